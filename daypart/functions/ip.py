@@ -43,10 +43,10 @@ def ip_to_join_key(address: Column | str, bucket_bits: int = BUCKET_BITS) -> Col
 
 def parse_ip(address: Column | str) -> Column:
     """The address as a struct of ``host``, ``family`` and ``ipv4``."""
-    parsed = F.named_struct(
-        F.lit("host"), address, F.lit("family"), F.lit(4), F.lit("ipv4"), ip_to_int(address)
-    )
-    return F.when(is_valid_ip(address), parsed)
+    valid = is_valid_ip(address)
+    family = F.when(valid, 4)
+    parsed = F.named_struct(F.lit("host"), address, F.lit("family"), family, F.lit("ipv4"), ip_to_int(address))
+    return F.when(valid, parsed)
 
 
 def register_ip_functions(spark: SparkSession) -> None:

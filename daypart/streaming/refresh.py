@@ -53,6 +53,10 @@ class LoadThenMerge:
     def wait(self, seconds: float) -> bool:
         return self.pipe.wait(seconds)
 
+    def status(self) -> DataFrame:
+        """One row for the ``loader``, which the merge is a step of."""
+        return _loader_status(self.pipe)
+
     def _merge_after_load(self) -> None:
         """Merge, unless this batch is being repeated and its merge was stored the first time."""
         if self._enriched.notes.get(self._note) != self._raw.version:
@@ -136,10 +140,14 @@ class EventDrivenRefresh:
         The loader's queue is the staged files it has not tried yet; the merge's, the files with pending rows.
         ``last_load_ltz`` is the newest load that the job has dealt with.
         """
-        queued = self.pipe.queued_files().agg(F.count("*"), F.lit(None).cast("long"))
         pending = self.changes.pending().agg(F.count_distinct("log_file_name"), F.count("*"))
-        loader = _job_status("loader", self.pipe, queued, self.pipe.loader.history.loaded())
-        return loader.union(_job_status("merge", self.merge, pending, self.changes.last_consumed()))
+        merge = _job_status("merge", self.merge, pending, self.changes.last_consumed())
+        return _loader_status(self.pipe).union(merge)
+
+
+def _loader_status(pipe: Pipe) -> DataFrame:
+    queued = pipe.queued_files().agg(F.count("*"), F.lit(None).cast("long"))
+    return _job_status("loader", pipe, queued, pipe.loader.history.loaded())
 
 
 def _job_status(name: str, job: StreamJob, queue: DataFrame, done: DataFrame) -> DataFrame:
