@@ -87,11 +87,11 @@ def _refresh(args: argparse.Namespace) -> None:
     enriched = Table.create(spark, f"{args.tables}/enriched", schemas.ENRICHED, **by_day, if_exists="keep")
     if args.full_history:
         raw = Table.create(spark, f"{args.tables}/raw", schemas.RAW, if_exists="keep")
-        job = LoadThenMerge(stage, raw, enriched, enricher)
+        job = LoadThenMerge(stage, raw, enriched, enricher, by_listing=args.by_listing)
     else:
         path = f"{args.tables}/landing"
         landing = Table.create(spark, path, schemas.LANDING, time_column="load_ltz", if_exists="keep")
-        job = EventDrivenRefresh(stage, landing, enriched, enricher)
+        job = EventDrivenRefresh(stage, landing, enriched, enricher, by_listing=args.by_listing)
     if args.every is None:
         job.run_once()
         return
@@ -178,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, stage, enrichment, prefix)
     refresh.add_argument("--every", type=int, metavar="SECONDS", help="keep running, such as every 300")
     refresh.add_argument("--full-history", action="store_true", help="merge all raw records every time")
+    refresh.add_argument("--by-listing", action="store_true", help="for stages of many millions of files")
     refresh.add_argument("--grain", choices=("day", "month"), default="day", help="for a new enriched table")
     command("status", _status, stage, table, prefix, result)
     command("rejected", _rejected, table, result)

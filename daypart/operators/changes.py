@@ -1,6 +1,6 @@
 """Merge, update and delete for stored tables, which Spark's SQL does not offer on Parquet.
 
-Each returns the number of rows it changed. Updates and deletes rewrite only the folders holding such rows.
+A change returns the number of rows it affected. Updates and deletes rewrite only the folders holding those.
 """
 
 import logging
@@ -18,29 +18,49 @@ log = logging.getLogger(__name__)
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def insert_missing(
-    table: Table,
-    source: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str] | None = None,
-    notes: Notes | None = None,
-) -> int:
-    """Insert the source rows whose key the table does not hold yet.
+def missing_from(table: Table, source: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    """The source rows whose key the table does not hold. ``on`` maps their key columns to the table's.
 
-    As in SQL's ``MERGE``, the source is not deduplicated: rows sharing a new key all go in, and so does every
-    row with a null in its key. Only ``columns`` are filled, all by default; the others stay null.
+    As in SQL's ``MERGE``, the source is not deduplicated: rows sharing a new key are all missing, and so is
+    every row with a null in its key.
+
+    Where the table is partitioned by a time in the key, only the source's days are read, and for a small
+    source the stored keys are thinned out before they are shuffled.
     """
+    key = list(on)
+    keys_as_in_source = [F.col(ours).alias(theirs) for theirs, ours in on.items()]
+    if table.grain is None or table.time_column not in on.values() or not table.folders:
+        return unmatched(source, table.read().select(*keys_as_in_source), key)
+    rows_per_day = _keys_as_in_table(source, on).groupBy(table.period("day")).count().collect()
+    stored = table.read(table.folders_covering(day for day, _ in rows_per_day)).select(*keys_as_in_source)
+    return unmatched(source, narrowed_to(stored, source, sum(rows for _, rows in rows_per_day), key), key)
+
+
+def insert(
+    table: Table, rows: DataFrame, columns: Sequence[str] | None = None, notes: Notes | None = None
+) -> int:
+    """Insert rows by column name. Only ``columns`` are filled, all by default; the others stay null."""
     names = table.schema.names
     filled = set(names if columns is None else columns)
     if unknown := filled - set(names):
         raise ValueError(f"{table.path} has no column {', '.join(sorted(unknown))}")
-    missing = unmatched(source, _possible_matches(table, source, key), key)
-    rows = missing.select(*(F.col(name) if name in filled else F.lit(None).alias(name) for name in names))
-    inserted = table.append(rows, notes).count()
+    values = (F.col(name) if name in filled else F.lit(None).alias(name) for name in names)
+    inserted = table.append(rows.select(*values), notes).count()
     log.info("Inserted %d rows into %s", inserted, table.path)
     return inserted
 
 
+def insert_missing(
+    table: Table,
+    source: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str] | None = None,
+    notes: Notes | None = None,
+) -> int:
+    """Merge: insert the source rows whose key, named alike on both sides, the table does not hold yet."""
+    return insert(table, missing_from(table, source, {name: name for name in key}), columns, notes)
+
+
 def update_matched(
     table: Table, source: DataFrame, on: Mapping[str, str], assignments: Mapping[str, Column]
 ) -> int:
@@ -50,18 +70,18 @@ def update_matched(
     source rows with one key cannot disagree.
     """
     key = list(on.values())
-    keys = checkpointed(source.select(*(F.col(theirs).alias(ours) for theirs, ours in on.items())))
+    keys = checkpointed(_keys_as_in_table(source, on))
 
     def update(rows: DataFrame) -> DataFrame:
         flagged = with_match_flag(rows, keys, key, "_matched")
         return _assign(flagged, F.col("_matched"), assignments).drop("_matched")
 
-    return _rewrite_affected(table, lambda rows: matched(rows, keys, key), update, "Updated")
+    return rewrite_affected(table, lambda rows: matched(rows, keys, key), update, "Updated")
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> int:
     """Apply ``assignments`` to the rows that meet the condition."""
-    return _rewrite_affected(
+    return rewrite_affected(
         table,
         lambda rows: rows.where(condition),
         lambda rows: _assign(rows, condition, assignments),
@@ -71,7 +91,7 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, Colu
 
 def delete_where(table: Table, condition: Column) -> int:
     """Delete the rows that meet the condition. Rows for which it is null stay."""
-    return _rewrite_affected(
+    return rewrite_affected(
         table,
         lambda rows: rows.where(condition),
         lambda rows: rows.where(~F.coalesce(condition, F.lit(False))),
@@ -79,24 +99,20 @@ def delete_where(table: Table, condition: Column) -> int:
     )
 
 
-def _possible_matches(table: Table, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The part of the table that a merge has to look at: where time is in the key, the source's days."""
-    if table.grain is None or table.time_column not in key or not table.folders:
-        return table.read()
-    rows_per_day = source.groupBy(table.period("day")).count().collect()
-    stored = table.read(table.folders_covering(day for day, _ in rows_per_day))
-    return narrowed_to(stored, source, sum(rows for _, rows in rows_per_day), key)
+def rewrite_affected(table: Table, affected: Transform, change: Transform, verb: str) -> int:
+    """Pass the folders in which ``affected`` finds any row through ``change``."""
+    rows_per_folder = table.count_per_folder(affected)
+    table.rewrite(list(rows_per_folder), change)
+    changed = sum(rows_per_folder.values())
+    log.info("%s %d rows in %s", verb, changed, table.path)
+    return changed
+
+
+def _keys_as_in_table(source: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    return source.select(*(F.col(theirs).alias(ours) for theirs, ours in on.items()))
 
 
 def _assign(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(
         {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
     )
-
-
-def _rewrite_affected(table: Table, affected: Transform, change: Transform, verb: str) -> int:
-    rows_per_folder = table.count_per_folder(affected)
-    table.rewrite(list(rows_per_folder), change)
-    changed = sum(rows_per_folder.values())
-    log.info("%s %d rows in %s", verb, changed, table.path)
-    return changed

@@ -79,10 +79,11 @@ def count_sum_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFram
 def with_sort_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort all rows and number them from 1, in a first column ``name``. Ties are in no particular order.
 
-    A row id joins the sort key so that the range partitioner can cut through a run of equal keys. The sorted
-    rows are checkpointed, because both passes over them must see the same partitions.
+    The input partition and a hash of the row join the sort key. That lets the range partitioner cut through a
+    run of equal keys, even of equal rows, and sends a row to the same place if its task is run again. The
+    sorted rows are checkpointed, because both passes over them must see the same partitions.
     """
-    in_order = rows.withColumn("_id", F.monotonically_increasing_id()).orderBy(*order, "_id")
+    in_order = rows.withColumn("_id", F.xxhash64(F.spark_partition_id(), *rows.columns)).orderBy(*order, "_id")
     numbered = checkpointed(in_order.withColumn("_id", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_part", F.shiftright("_id", _ROW_ID_BITS))
     rows_before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")

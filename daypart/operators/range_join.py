@@ -1,23 +1,20 @@
 """Join address numbers to the ranges that hold them, as an equi-join.
 
-Spark plans a bare ``BETWEEN`` join as a nested loop. One fixed bucket width is not enough either, because
-range widths are very uneven: wide buckets fill up with narrow ranges that every address has to be compared
-with, and narrow buckets multiply the wide ranges. So there are several grids, each with cells 16 times as
-wide as the one before, and a range is listed in the grid that suits its width. It then touches at most five
-cells, a cell holds only a few ranges that don't overlap, and an address looks up one cell per grid in use.
+Spark plans a bare ``BETWEEN`` join as a nested loop. Joining on the 65,536-address bucket is not enough
+either: a bucket can hold thousands of narrow ranges, and every address in it would be compared with them all.
+So each bucket is cut into cells about as wide as its own ranges are on average. That lists a bucket's ranges
+under at most three cells each on average, leaves few ranges in a cell, and gives an address exactly one key.
 """
 
 from functools import cached_property
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypart.functions.ip import LAST_ADDRESS
+from daypart.functions.ip import BUCKET_BITS, LAST_ADDRESS, bucket_of
 from daypart.session import fits_broadcast
 
-# A cell of each grid spans 2 ** bits addresses.
-_GRID_BITS = (3, 7, 11, 15, 19, 23, 27, 31)
-
 
 def usable_ranges(ranges: DataFrame, low: Column, high: Column, *columns: Column | str) -> DataFrame:
     """``low`` and ``high`` cut to the address space, and ``columns``, of the ranges that hold anything."""
@@ -26,9 +23,9 @@ def usable_ranges(ranges: DataFrame, low: Column, high: Column, *columns: Column
     )
 
 
-def _cell(number: Column, bits: Column) -> Column:
-    """One number for a grid and a cell in it, which lets Spark use its fastest hash table."""
-    return F.shiftleft(bits.cast("long"), 32) + F.call_function("shiftright", number, bits)
+class _Index(NamedTuple):
+    cell_widths: DataFrame
+    cells: DataFrame
 
 
 class RangeIndex:
@@ -38,35 +35,51 @@ class RangeIndex:
     """
 
     def __init__(self, ranges: DataFrame):
-        low, high = F.col("low"), F.col("high")
-        grid = F.coalesce(*(F.when(high - low < 4 << bits, bits) for bits in _GRID_BITS))
-        cells = F.sequence(_cell(low, F.col("_grid")), _cell(high, F.col("_grid")))
-        self._cells = ranges.withColumn("_grid", grid).withColumn("_cell", F.explode(cells))
+        self._ranges = ranges
 
-    def join(self, rows: DataFrame, number: str) -> DataFrame:
+    def join(self, rows: DataFrame, number: str, how: Literal["inner", "left"] = "inner") -> DataFrame:
         """One row for each of ``rows`` and range that holds its column ``number``, with both sides' columns.
 
-        An index measured to be small enough is broadcast, and ``rows`` are not shuffled at all. A larger one
-        is joined to the distinct numbers only, and the matches are joined back. Both sides of that last join
-        come straight from a shuffle, so adaptive execution can split a hot address over many tasks.
+        ``rows`` are read once and may be a stream. If the index is measured to be small it is broadcast, and
+        they are not shuffled at all. Otherwise both sides come straight from one shuffle, which lets adaptive
+        execution split a hot address over many tasks.
         """
-        if fits_broadcast(rows.sparkSession, self._measures.size_bytes or 0):
-            return self._look_up(rows, number, F.broadcast(self._cells))
-        matches = self._look_up(rows.select(number).distinct(), number, self._cells)
-        return rows.join(matches, number)
+        cell_widths, cells = self._index
+        placed = rows.withColumn("_bucket", bucket_of(number)).join(cell_widths, "_bucket", how)
+        holds = (_cell_of(number) == F.col("_cell")) & F.col(number).between(F.col("low"), F.col("high"))
+        return placed.join(cells, holds, how).select(*rows.columns, *self._ranges.columns)
 
     @cached_property
-    def _measures(self) -> Row:
-        """The grids in use, and the size of the index as a hash table."""
-        row_bytes = F.lit(32 + 12 * len(self._cells.columns))
-        for name, data_type in self._cells.dtypes:
-            if data_type == "string":
-                row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-        measures = F.collect_set("_grid").alias("grids"), F.sum(row_bytes).alias("size_bytes")
-        return self._cells.agg(*measures).first()
-
-    def _look_up(self, rows: DataFrame, number: str, cells: DataFrame) -> DataFrame:
-        grids = sorted(self._measures.grids) or _GRID_BITS[:1]
-        probes = F.explode(F.array(*(_cell(F.col(number), F.lit(bits)) for bits in grids)))
-        holds = (F.col("_probe") == F.col("_cell")) & F.col(number).between(F.col("low"), F.col("high"))
-        return rows.withColumn("_probe", probes).join(cells, holds).drop("_probe", "_cell", "_grid")
+    def _index(self) -> _Index:
+        spark = self._ranges.sparkSession
+        buckets = F.explode(F.sequence(bucket_of("low"), bucket_of("high")))
+        bucket_start = F.shiftleft("_bucket", BUCKET_BITS)
+        bucket_end = bucket_start + (2**BUCKET_BITS - 1)
+        pieces = self._ranges.withColumn("_bucket", buckets).withColumns(
+            {"_first": F.greatest("low", bucket_start), "_last": F.least("high", bucket_end)}
+        )
+
+        width, row_bytes = F.col("_last") - F.col("_first") + 1, _hash_table_bytes(self._ranges)
+        # One row per bucket: at most 65,536, however many ranges there are.
+        per_bucket = pieces.groupBy("_bucket").agg(
+            F.pow(2, F.ceil(F.log2(F.avg(width)))).cast("long").alias("_cell_width"),
+            (F.sum(row_bytes * width) / F.avg(width) + 2 * F.sum(row_bytes)).alias("bytes_at_most"),
+        )
+        measured = per_bucket.toArrow()
+        cell_widths = F.broadcast(spark.createDataFrame(measured.drop_columns("bytes_at_most")))
+
+        touched = F.explode(F.sequence(_cell_of("_first"), _cell_of("_last"), "_cell_width"))
+        cells = pieces.join(cell_widths, "_bucket").select(*self._ranges.columns, touched.alias("_cell"))
+        is_small = fits_broadcast(spark, measured["bytes_at_most"].to_numpy().sum())
+        return _Index(cell_widths, F.broadcast(cells) if is_small else cells)
+
+
+def _cell_of(number: str) -> Column:
+    """A cell is known by its first address. Its width is a power of two."""
+    return F.col(number).bitwiseAND(-F.col("_cell_width"))
+
+
+def _hash_table_bytes(rows: DataFrame) -> Column:
+    texts = (name for name, data_type in rows.dtypes if data_type == "string")
+    fixed = F.lit(32 + 8 * len(rows.columns))
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)

@@ -12,7 +12,7 @@ from daypart.sources.inputs import Inputs
 def audience_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each country plays, by local weekday and time of day."""
     inputs = Inputs(spark, data_dir)
-    return places.by_time_of_day(Enricher.from_inputs(inputs).enrich(inputs["landed_logs"]))
+    return places.by_time_of_day(Enricher.from_inputs(inputs).enrich(inputs.spread("landed_logs")))
 
 
 def audience_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

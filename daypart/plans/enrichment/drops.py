@@ -15,18 +15,17 @@ from daypart.session import checkpointed
 def dropped_events(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """The events that give no enriched row, each with the first ``reason`` that applies.
 
-    The ranges are first flattened into stretches that do not overlap. Every event then meets exactly one, so
+    The ranges are first flattened into stretches that do not overlap. Every event then meets at most one, so
     overlaps multiply nothing and no regrouping of the events is needed.
     """
     held = held_addresses(ranges, "timezone")
-    stretches = checkpointed(coverage(held, _listed=F.lit(True), _zoned=is_known_zone("timezone")))
+    stretches = coverage(held, _listed=F.lit(True), _zoned=is_known_zone("timezone")).where("_listed")
     numbered = computed_once(events, _ip=ip_to_int("ip_address"))
-    # An event without a number has its reason already; any stretch will do to keep it in the join.
-    placed = RangeIndex(stretches).join(numbered.withColumn("_at", F.coalesce("_ip", F.lit(0))), "_at")
+    placed = RangeIndex(checkpointed(stretches)).join(numbered, "_ip", "left")
     reason = (
         F.when(F.col("ip_address").isNull(), "no_address")
         .when(F.col("_ip").isNull(), "invalid_address")
-        .when(~F.col("_listed"), "no_range")
+        .when(F.col("_listed").isNull(), "no_range")
         .when(~F.col("_zoned"), "no_zone")
         .when(F.col("datetime_iso8601").isNull(), "no_time")
     )

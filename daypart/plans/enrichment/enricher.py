@@ -13,6 +13,9 @@ from daypart.plans.geo.lookup import Locator
 from daypart.plans.logs.views import logs_v2
 from daypart.sources.inputs import Inputs
 
+# All that the enrichment reads of an event.
+EVENT_COLUMNS = ("ip_address", *schemas.EVENT_KEY)
+
 
 class Enricher:
     """Turns logged events into rows of the enriched table, given the address ranges and the hour labels.
@@ -31,10 +34,8 @@ class Enricher:
 
     def enrich(self, events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Enrich typed events, such as landed rows. The columns in ``keep`` come first in the result."""
-        timed = events.select(*keep, "ip_address", *schemas.EVENT_KEY).where("datetime_iso8601 IS NOT NULL")
-        located = computed_once(
-            self._locator.locate(timed), game_event_ltz=local_time("datetime_iso8601", "timezone")
-        )
+        located = self._locator.locate(events.select(*keep, *EVENT_COLUMNS))
+        located = computed_once(located, game_event_ltz=local_time("datetime_iso8601", "timezone"))
         return (
             with_time_of_day(located, self._time_of_day, "game_event_ltz")
             .withColumn("dow_name", F.dayname("game_event_ltz"))

@@ -12,7 +12,7 @@ from daypart.sources.inputs import Inputs
 def enrich_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each event of the raw table its place, time zone, local time, weekday and time of day."""
     inputs = Inputs(spark, data_dir)
-    return Enricher.from_inputs(inputs).enrich_raw(inputs["game_logs"])
+    return Enricher.from_inputs(inputs).enrich_raw(inputs.spread("game_logs"))
 
 
 def time_of_day_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The lookup that gives each hour of the day a name."""
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -43,11 +44,13 @@ def create_lookup(
     return Table.create(spark, path, _LOOKUP, lookup_rows(spark, labels), if_exists="replace")
 
 
-def with_time_of_day(rows: DataFrame, lookup: DataFrame, local_time: Column | str) -> DataFrame:
-    """Add the ``tod_name`` of the local hour. Rows whose hour the lookup does not list drop out."""
+def with_time_of_day(
+    rows: DataFrame, lookup: DataFrame, local_time: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Add the ``tod_name`` of the local hour. In an inner join, rows whose hour is not listed drop out."""
     # The lookup lists an hour once, so at most 24 rows are broadcast.
     labels = F.broadcast(lookup.where(F.col("hour").between(0, 23)))
-    return rows.join(labels, F.hour(local_time) == F.col("hour")).drop("hour")
+    return rows.join(labels, F.hour(local_time) == F.col("hour"), how).drop("hour")
 
 
 def summarise_labels(lookup: DataFrame, enriched: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import is_known_zone
-from daypart.functions.ip import LAST_ADDRESS, bucket_of, ip_to_int, is_valid_ip
+from daypart.functions.ip import bucket_of, ip_to_int, ip_to_join_key
 from daypart.operators.frames import computed_once
 from daypart.operators.intervals import coverage, with_overlap_counts
 from daypart.operators.range_join import RangeIndex
-from daypart.plans.geo.lookup import PLACE, has_good_bounds, held_addresses
+from daypart.plans.geo.lookup import PLACE, STORED_PLACE, Locator, has_good_bounds, held_addresses
 from daypart.plans.geo.traffic import events_per_address
 from daypart.session import checkpointed
 
@@ -43,26 +43,28 @@ def coverage_gaps(ranges: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def bucket_key_losses(ranges: DataFrame, events: DataFrame) -> DataFrame:
+    """The ranges that hold events outside the bucket they are keyed by, with all their matches and those."""
+    listed_as = ("start_ip_int", "end_ip_int", "join_key")
+    is_found = F.col("join_key").eqNullSafe(ip_to_join_key("ip_address"))
+    lost = F.sum(F.when(~is_found, F.col("events"))).alias("lost_matches")
+    matches = Locator(ranges, listed_as).locate(events_per_address(events))
+    return matches.groupBy(*listed_as).agg(F.sum("events").alias("matches"), lost).where("lost_matches > 0")
+
+
 def audit_stored_places(enriched: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each stored address and place with its ``status`` under the current ranges.
 
     That is ``invalid``, ``unlisted`` (no range holds it), ``current`` (some range agrees) or ``changed``.
     """
-    stored_place = ("city", "region", "country", "gamer_ltz_name")
-    stored = enriched.groupBy("ip_address", *stored_place).agg(F.count("*").alias("stored_rows"))
-    # One unlisted range over all addresses keeps the rows that no real range holds.
-    everywhere = ranges.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("low"), F.lit(LAST_ADDRESS).alias("high"), F.lit(False).alias("listed")
-    )
-    listed_place = [f"listed_{name}" for name in PLACE]
-    listed = held_addresses(ranges, F.lit(True), *PLACE).toDF("low", "high", "listed", *listed_place)
-    candidates = RangeIndex(listed.unionByName(everywhere, allowMissingColumns=True)).join(
-        computed_once(stored, number=F.coalesce(ip_to_int("ip_address"), F.lit(0))), "number"
-    )
-    agrees = F.col("listed") & (F.array(*stored_place) == F.array(*listed_place))
+    stored = enriched.groupBy("ip_address", *STORED_PLACE).agg(F.count("*").alias("stored_rows"))
+    listed = held_addresses(ranges, *(F.col(name).alias(f"listed_{name}") for name in PLACE))
+    numbered = computed_once(stored, number=ip_to_int("ip_address"))
+    candidates = RangeIndex(listed).join(numbered, "number", "left")
+    agrees = F.array(*STORED_PLACE) == F.array(*(f"listed_{name}" for name in PLACE))
     status = (
-        F.when(~F.coalesce(is_valid_ip("ip_address"), F.lit(False)), "invalid")
-        .when(~F.bool_or("listed"), "unlisted")
+        F.when(F.count("number") == 0, "invalid")
+        .when(F.count("low") == 0, "unlisted")
         .when(F.bool_or(agrees), "current")
         .otherwise("changed")
     )

@@ -10,6 +10,7 @@ from daypart.operators.frames import computed_once
 from daypart.operators.range_join import RangeIndex, usable_ranges
 
 PLACE = ("city", "region", "country", "timezone")
+STORED_PLACE = ("city", "region", "country", "gamer_ltz_name")
 
 
 def has_good_bounds() -> Column:

@@ -34,7 +34,7 @@ def ip_point_lookup(spark: SparkSession, data_dir: str, address: str = "100.64.7
 def ip_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each version 2 record the place and zone of every range that holds its address."""
     inputs = Inputs(spark, data_dir)
-    return lookup.Locator(inputs["ip_locations"]).locate(logs_v2(inputs["game_logs"]))
+    return lookup.Locator(inputs["ip_locations"]).locate(logs_v2(inputs.spread("game_logs")))
 
 
 def ip_bucket_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,9 @@ def ip_bucket_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     locator = lookup.Locator(lookup.within_supplied_bucket(inputs["ip_locations"]))
-    logs = logs_v2(inputs["game_logs"]).select("ip_address", "user_login", "user_event", "datetime_iso8601")
-    return locator.locate(logs).withColumn("game_event_ltz", try_local_time("datetime_iso8601", "timezone"))
+    logs = logs_v2(inputs.spread("game_logs"))
+    located = locator.locate(logs.select("ip_address", "user_login", "user_event", "datetime_iso8601"))
+    return located.withColumn("game_event_ltz", try_local_time("datetime_iso8601", "timezone"))
 
 
 def geo_bucket_index(spark: SparkSession, data_dir: str, bucket_bits: int = BUCKET_BITS) -> DataFrame:
@@ -66,6 +67,12 @@ def geo_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.coverage_gaps(inputs["ip_locations"], inputs["landed_logs"])
 
 
+def bucket_key_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, range by range, how many landed events a join on the supplier's bucket key fails to locate."""
+    inputs = Inputs(spark, data_dir)
+    return audits.bucket_key_losses(inputs["ip_locations"], inputs["landed_logs"])
+
+
 def stale_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored places that the current ranges no longer confirm; merges never revise them."""
     inputs = Inputs(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.operators.frames import no_rows
-from daypart.operators.key_joins import narrowed_to, unmatched
+from daypart.operators.key_joins import narrowed_to
 from daypart.schemas import INSTANT, NUMBER, TEXT, schema_of
 from daypart.session import fits_broadcast
 from daypart.sources.folders import literal_glob
@@ -46,19 +46,21 @@ class LoadHistory:
         """The files that were turned away, each with the reason."""
         return self.entries().where(F.col("verdict") != OK).select("log_file_name", "load_ltz", "verdict")
 
-    def unseen(self, files: DataFrame) -> DataFrame:
-        """The staged files still to be tried. A rejected file gets another try once it has been replaced."""
+    def unseen(self, files: DataFrame, prefix: str = "") -> DataFrame:
+        """Those of the files under ``prefix`` still to be tried. A rejected one is, once it is replaced."""
         folder_bytes = self._folder_bytes()
-        if not folder_bytes:
-            return files
         seen = self._read(list(folder_bytes)).withColumnRenamed("log_file_name", "file_path")
+        seen = seen.where(F.col("file_path").startswith(prefix))
+        if not folder_bytes or seen.isEmpty():
+            return files
         if not fits_broadcast(self._table.spark, sum(folder_bytes.values()) * _INFLATION):
             seen = narrowed_to(seen, files, files.count(), ["file_path"])
         # File systems report modification times with different precision; all have milliseconds.
-        written = {"_written": F.unix_millis("modified_at")}
-        not_loaded = unmatched(files, seen.where(F.col("verdict") == OK), ["file_path"]).withColumns(written)
-        rejected = seen.where(F.col("verdict") != OK).withColumns(written)
-        return unmatched(not_loaded, rejected, ["file_path", "_written"]).drop("_written")
+        written = F.unix_millis("modified_at")
+        rejected_copy = F.when(F.col("verdict") != OK, written).alias("_rejected_copy")
+        tried = seen.select(F.col("file_path").alias("_tried"), rejected_copy).distinct()
+        is_settled = F.col("_rejected_copy").isNull() | (F.col("_rejected_copy") == written)
+        return files.join(tried, (F.col("file_path") == F.col("_tried")) & is_settled, "left_anti")
 
     def adopt(self, file_loads: DataFrame) -> None:
         """Take over a history kept elsewhere, so that its files are not loaded again."""

@@ -66,7 +66,7 @@ class Loader:
 
     def load(self, stage: Stage) -> LoadReport:
         """Load the stage's new files. Those loaded before are not even opened."""
-        return self.load_unseen(stage.files(self.history.unseen))
+        return self.load_unseen(stage.files(lambda files: self.history.unseen(files, stage.prefix)))
 
     def load_unseen(self, files: DataFrame) -> LoadReport:
         """Load files that have been passed through ``history.unseen``."""

@@ -18,3 +18,10 @@ def feed_upgrade_load(
     views.create_view("logs", views.logs_v1(raw.read()))
     logs = jobs.upgrade_feed(raw, inputs.stage(new_prefix), "logs")
     return logs.withColumn("raw_log", F.to_json("raw_log"))
+
+
+def live_logs_view(spark: SparkSession, data_dir: str, prefix: str = "live/") -> DataFrame:
+    """Load the running feed into a raw table of its own, and publish the view ``live_logs`` over it."""
+    raw = jobs.load_raw(spark, Inputs(spark, data_dir).stage(prefix), work_folder(spark, "raw"))
+    logs = views.create_view("live_logs", views.logs_v2(raw.read()), views.V2_COLUMNS)
+    return logs.withColumn("raw_log", F.to_json("raw_log"))

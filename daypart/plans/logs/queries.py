@@ -8,13 +8,13 @@ from daypart.sources.inputs import Inputs
 
 def logs_view_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view ``logs`` as the first feed needed it: every record, with its agent."""
-    return views.create_view("logs", views.logs_v1(Inputs(spark, data_dir)["game_logs"]))
+    return views.create_view("logs", views.logs_v1(Inputs(spark, data_dir).spread("game_logs")))
 
 
 def logs_view_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view ``logs`` for the current feed: records without an agent, with their address."""
-    column_names = ("user_event", "user_login", "datetime_iso8601", "ip_address", "raw_log")
-    return views.create_view("logs", views.logs_v2(Inputs(spark, data_dir)["game_logs"]), column_names)
+    raw = Inputs(spark, data_dir).spread("game_logs")
+    return views.create_view("logs", views.logs_v2(raw), views.V2_COLUMNS)
 
 
 def login_search(spark: SparkSession, data_dir: str, piece: str = "moth") -> DataFrame:

@@ -15,6 +15,7 @@ from daypart.operators.frames import computed_once
 from daypart.schemas import TEXT
 
 FIELDS = ("agent", "user_event", "user_login", "datetime_iso8601", "ip_address")
+V2_COLUMNS = ("user_event", "user_login", "datetime_iso8601", "ip_address", "raw_log")
 
 
 def holds_text(raw: DataFrame) -> bool:

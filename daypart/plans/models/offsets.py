@@ -96,7 +96,8 @@ def _fit(evidence: list[Row]) -> _Model:
 def _predict(models: list[_Model], folds: pa.Array, events: pa.Array, shares: pa.Array) -> pa.Array:
     shares_per_hour = shares.flatten().to_numpy().reshape(-1, len(HOURS))
     sightings = shares_per_hour * events.to_numpy()[:, None] / _EVENTS_PER_SIGHTING
-    errors = _apart(_OFFSETS[:, None], _OFFSETS)
+    # Where the evidence leaves offsets tied, the small second term picks the one nearest to UTC.
+    errors = _apart(_OFFSETS[:, None], _OFFSETS) + 1e-6 * np.abs(_OFFSETS - 1)
     predicted = np.zeros(len(folds), dtype=np.int32)
     for fold, model in enumerate(models):
         rows = folds.to_numpy() == fold

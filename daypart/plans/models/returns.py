@@ -1,14 +1,14 @@
 """The chance that a gamer plays again soon.
 
-The model is a logistic regression on how recently, how often and for how long a gamer has played. It learns
-from one horizon earlier: what was known then, and who came back between then and the cutoff. Nothing after the
-cutoff reaches either the training or the scores.
+The model is a logistic regression on the time since a gamer's last event and on their active days of late.
+It learns from one horizon earlier: what was known then, and who came back between then and the cutoff.
+Nothing after the cutoff reaches either the training or the scores.
 """
 
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,29 +18,34 @@ from daypart.session import checkpointed
 
 _DAY_SECONDS = 86_400
 
-# Keeps the weights finite when the features separate a small training set perfectly.
-_REGULARISATION = 0.001
+# The two features are strongly correlated; this keeps their weights steady on a small audience.
+_REGULARISATION = 0.02
 
 
 def return_scores(events: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
-    """For each login seen before ``cutoff``, a UTC wall-clock time, the chance of an event within ``horizon``.
+    """For each login seen before ``cutoff``, a UTC time, the chance of an event within ``horizon``.
 
     ``returned`` says whether there was one, so that the ``score`` can be checked against it.
     """
     gamers = checkpointed(_histories(events, cutoff, horizon))
     examples = gamers.where(F.col("then.events") > 0).select(
-        _features("then", cutoff - horizon).alias("features"),
+        array_to_vector(F.array(*_features("then", cutoff - horizon))).alias("features"),
         (F.col("now.events") > F.col("then.events")).cast("double").alias("label"),
     )
-    examples_seen, came_back = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < came_back < examples_seen:
-        model = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(examples)
-        scored = model.transform(gamers.withColumn("features", _features("now", cutoff)))
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
-    else:
+    score = _learned_chance(examples, _features("now", cutoff)).alias("score")
+    return gamers.select("user_login", "now.events", "now.last_seen_utc", "returned", score)
+
+
+def _learned_chance(examples: DataFrame, features: list[Column]) -> Column:
+    seen, came_back = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if came_back in (0, seen):
         # With one outcome only there is nothing to tell gamers apart by, just a smoothed rate.
-        scored = gamers.withColumn("score", F.lit((came_back + 1) / (examples_seen + 2)))
-    return scored.select("user_login", "now.events", "now.last_seen_utc", "returned", "score")
+        return F.lit((came_back + 1) / (seen + 2))
+    model = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(examples)
+    # The last digits depend on the order in which tasks were summed; without them, scores are repeatable.
+    intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(weight * feature for weight, feature in zip(weights, features, strict=True))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _wall_clock(time: datetime) -> Column:
@@ -61,9 +66,7 @@ def _histories(events: DataFrame, cutoff: datetime, horizon: timedelta) -> DataF
         is_past = first < _wall_clock(moment)
         return F.struct(
             F.sum(F.when(is_past, F.col("events"))).alias("events"),
-            F.count_if(is_past).alias("days"),
             F.count_if(is_past & (first >= _wall_clock(moment - horizon))).alias("recent_days"),
-            F.min(F.when(is_past, first)).alias("first_seen_utc"),
             F.max(F.when(is_past, F.col("last"))).alias("last_seen_utc"),
         )
 
@@ -72,9 +75,7 @@ def _histories(events: DataFrame, cutoff: datetime, horizon: timedelta) -> DataF
     return days.groupBy("user_login").agg(*histories).where(F.col("now.events") > 0)
 
 
-def _features(history: str, moment: datetime) -> Column:
+def _features(history: str, moment: datetime) -> list[Column]:
     known = F.col(history)
     days_away = seconds_between(known.last_seen_utc, _wall_clock(moment)) / _DAY_SECONDS
-    days_as_gamer = seconds_between(known.first_seen_utc, known.last_seen_utc) / _DAY_SECONDS
-    amounts = (days_away, days_as_gamer, known.days, known.recent_days)
-    return array_to_vector(F.array(*map(F.log1p, amounts)))
+    return [F.log1p(days_away), F.log1p(known.recent_days)]

@@ -8,7 +8,7 @@ from daypart import schemas
 from daypart.plans.enrichment.enricher import Enricher
 from daypart.plans.loading.jobs import load_raw
 from daypart.plans.monitoring import reports
-from daypart.plans.refresh.jobs import merge_events
+from daypart.plans.refresh.jobs import merge_raw
 from daypart.session import work_folder
 from daypart.sources.inputs import Inputs
 
@@ -21,6 +21,13 @@ WALL_CLOCKS = {
 }
 
 
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of every stored layer, to be noted before and after a refresh."""
+    inputs = Inputs(spark, data_dir)
+    layers = {"raw_rows": "game_logs", "landed_rows": "landed_logs", "enhanced_rows": "logs_enhanced"}
+    return reports.row_counts({column: inputs[table] for column, table in layers.items()})
+
+
 def layer_reconcile(spark: SparkSession, data_dir: str, prefix: str = "live/") -> DataFrame:
     """Load and merge a feed into empty tables, then check each layer's row count against the files."""
     inputs = Inputs(spark, data_dir)
@@ -29,7 +36,7 @@ def layer_reconcile(spark: SparkSession, data_dir: str, prefix: str = "live/") -
     enriched = inputs.new_table(
         "enriched", schemas.ENRICHED, time_column="game_event_utc", sized_like="stage_files"
     )
-    merge_events(enriched, Enricher.from_inputs(inputs).enrich_raw(raw.read()))
+    merge_raw(enriched, raw.read(), Enricher.from_inputs(inputs))
     return reports.reconcile_layers(stage, raw.read(), enriched.read())
 
 
@@ -50,6 +57,11 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.audit_files(inputs["landed_logs"], inputs["file_loads"])
 
 
+def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how often and how late events are resent; a merge stores copies that arrive together."""
+    return reports.resends_per_day(Inputs(spark, data_dir)["landed_logs"])
+
+
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per load day, how long events take to land."""
     return reports.lag_per_day(Inputs(spark, data_dir)["landed_logs"])

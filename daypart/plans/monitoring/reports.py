@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import local_time, seconds_between, time_slice, utc_clock
+from daypart.operators.frames import all_present
 from daypart.operators.key_joins import unmatched
 from daypart.operators.ordered import with_next
 from daypart.plans.logs.views import logs_v2
+from daypart.schemas import EVENT_KEY
 from daypart.sources.formats import OK, parse_files
 from daypart.sources.stage import Stage
 
@@ -19,6 +21,13 @@ RECORDS_PER_FILE = 10
 _QUANTILE_ACCURACY = 2000
 
 
+def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with each layer's row count, under its name."""
+    spark = next(iter(layers.values())).sparkSession
+    counts = (rows.agg(F.count("*")).scalar().alias(name) for name, rows in layers.items())
+    return spark.range(1, numPartitions=1).select(*counts)
+
+
 def reconcile_layers(
     stage: Stage, raw: DataFrame, enriched: DataFrame, records_per_file: int = RECORDS_PER_FILE
 ) -> DataFrame:
@@ -32,11 +41,8 @@ def reconcile_layers(
         "view_rows": logs_v2(raw),
         "enhanced_rows": enriched,
     }
-    counts = raw.sparkSession.range(1, numPartitions=1).select(
-        *(rows.agg(F.count("*")).scalar().alias(name) for name, rows in layers.items())
-    )
     expected = F.col("file_count") * records_per_file
-    return counts.select(
+    return row_counts(layers).select(
         "file_count",
         expected.alias("expected_rows"),
         "raw_rows",
@@ -51,10 +57,10 @@ def reconcile_layers(
 def file_status(stage: Stage, file_loads: DataFrame) -> DataFrame:
     """Each staged or loaded file as ``loaded``, ``cleared`` (left the stage), ``pending`` or ``malformed``.
 
-    Only the files that were never loaded are parsed.
+    In a stage folder, only the files that were never loaded are opened.
     """
     loads = file_loads.withColumnRenamed("log_file_name", "file_path")
-    waiting = parse_files(stage.files(lambda files: unmatched(files, loads, ["file_path"])))
+    waiting = parse_files(stage.files_at_least(lambda files: unmatched(files, loads, ["file_path"])))
     facts = (
         stage.listing()
         .select("file_path", "modified_at")
@@ -115,6 +121,28 @@ def audit_files(landed: DataFrame, file_loads: DataFrame) -> DataFrame:
     return files.withColumn("verdict", verdict)
 
 
+def resends_per_day(landed: DataFrame) -> DataFrame:
+    """Per event date, the events, those that landed more than once, and how the copies differ."""
+
+    def varies(name: str) -> Column:
+        return (F.min(name) != F.max(name)).alias(name)
+
+    delay = seconds_between(utc_clock(F.min("load_ltz")), utc_clock(F.max("load_ltz"))).alias("delay")
+    per_event = (
+        landed.where(all_present(EVENT_KEY))
+        .groupBy(*EVENT_KEY)
+        .agg(F.count("*").alias("copies"), delay, varies("log_file_name"), varies("ip_address"))
+    )
+    return per_event.groupBy(F.col("datetime_iso8601").cast("date").alias("event_date")).agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("copies") > 1).alias("resent_events"),
+        F.sum(F.col("copies") - 1).alias("extra_rows"),
+        F.count_if("log_file_name").alias("in_several_files"),
+        F.count_if("ip_address").alias("from_several_addresses"),
+        F.max("delay").alias("longest_delay_seconds"),
+    )
+
+
 def lag_per_day(landed: DataFrame) -> DataFrame:
     """Per UTC load date, estimated quantiles and the exact maximum of the seconds from event to load."""
     loaded = utc_clock("load_ltz")

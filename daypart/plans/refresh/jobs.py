@@ -7,9 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from daypart import schemas
-from daypart.operators.changes import insert_missing
-from daypart.plans.enrichment.enricher import Enricher
+from daypart.operators.changes import insert, missing_from
+from daypart.plans.enrichment.enricher import EVENT_COLUMNS, Enricher
 from daypart.plans.loading.loader import Loader, raw_columns
+from daypart.plans.logs.views import logs_v2
+from daypart.session import checkpointed
 from daypart.sources.stage import Stage
 from daypart.sources.table import Notes, Table, grain_for
 
@@ -49,7 +51,31 @@ def append_all(enriched: Table, rows: DataFrame) -> RowCounts:
 
 
 def merge_events(
-    enriched: Table, rows: DataFrame, columns: Sequence[str] | None = None, notes: Notes | None = None
+    enriched: Table,
+    events: DataFrame,
+    enricher: Enricher,
+    columns: Sequence[str] | None = None,
+    notes: Notes | None = None,
 ) -> int:
-    """Insert the enriched rows whose gamer, UTC time and event name are not stored yet; return how many."""
-    return insert_missing(enriched, rows, schemas.MERGE_KEY, columns, notes)
+    """Enrich and insert the events whose gamer, UTC time and name are not stored yet; return the rows added.
+
+    Enrichment leaves that key as it is, so it is tested first: four columns are shuffled and not eleven, and
+    events that are stored already are never enriched.
+    """
+    new_events = missing_from(enriched, events.select(*EVENT_COLUMNS), schemas.BUSINESS_NAMES)
+    return insert(enriched, enricher.enrich(new_events), columns, notes)
+
+
+def merge_raw(
+    enriched: Table,
+    raw: DataFrame,
+    enricher: Enricher,
+    columns: Sequence[str] | None = None,
+    notes: Notes | None = None,
+) -> int:
+    """``merge_events`` for the version 2 records of a raw table."""
+    events = logs_v2(raw).select(*EVENT_COLUMNS)
+    if enriched.grain and enriched.folders:
+        # The merge first asks the events for their days, and the JSON should be parsed only once.
+        events = checkpointed(events)
+    return merge_events(enriched, events, enricher, columns, notes)

@@ -1,4 +1,4 @@
-"""Refreshes and repairs, each run on a stored copy of the input tables and returned as read back."""
+"""Refreshes, repairs and their previews. A change is made to a stored copy and returned as read back."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypart.operators import changes
+from daypart.operators.key_joins import matched, unmatched
 from daypart.plans.enrichment.enricher import Enricher
 from daypart.plans.logs.views import logs_v2, record_text
 from daypart.plans.refresh import jobs, repairs, trials
-from daypart.schemas import BUSINESS_NAMES
+from daypart.schemas import BUSINESS_NAMES, ENRICHED, EVENT_KEY, MERGE_KEY
 from daypart.session import work_folder
 from daypart.sources.inputs import Inputs
 
@@ -18,11 +19,18 @@ TEST_LOGIN = "fake user"
 UPDATE_MARK = "Hey I updated matching rows!"
 
 
+def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the enriched table for the first time, from the whole raw table."""
+    inputs = Inputs(spark, data_dir)
+    rows = Enricher.from_inputs(inputs).enrich_raw(inputs.spread("game_logs"))
+    return inputs.new_table("enriched", ENRICHED, rows, "game_event_utc", sized_like="game_logs").read()
+
+
 def append_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the enriched table by appending the enrichment of the whole raw table."""
     inputs = Inputs(spark, data_dir)
     enriched = inputs.working_copy("logs_enhanced")
-    jobs.append_all(enriched, Enricher.from_inputs(inputs).enrich_raw(inputs["game_logs"]))
+    jobs.append_all(enriched, Enricher.from_inputs(inputs).enrich_raw(inputs.spread("game_logs")))
     return enriched.read()
 
 
@@ -30,7 +38,7 @@ def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the enriched table and refill it from the raw table, without readers ever seeing it empty."""
     inputs = Inputs(spark, data_dir)
     enriched = inputs.working_copy("logs_enhanced")
-    enriched.overwrite(Enricher.from_inputs(inputs).enrich_raw(inputs["game_logs"]))
+    enriched.overwrite(Enricher.from_inputs(inputs).enrich_raw(inputs.spread("game_logs")))
     return enriched.read()
 
 
@@ -39,7 +47,7 @@ def clone_and_merge_update(spark: SparkSession, data_dir: str, mark: str = UPDAT
     inputs = Inputs(spark, data_dir)
     enriched = inputs.working_copy("logs_enhanced")
     backup = enriched.clone(work_folder(spark, "backup"))
-    logs = logs_v2(inputs["game_logs"])
+    logs = logs_v2(inputs.spread("game_logs"))
     changes.update_matched(enriched, logs, BUSINESS_NAMES, {"ip_address": F.lit(mark)})
     current = enriched.read().select(F.lit("current").alias("table_name"), "*")
     return current.union(backup.read().select(F.lit("backup"), "*"))
@@ -51,7 +59,7 @@ def merge_insert_partial(
     """Merge the raw table's new events through a column list, by default one without the local time."""
     inputs = Inputs(spark, data_dir)
     enriched = inputs.working_copy("logs_enhanced")
-    jobs.merge_events(enriched, Enricher.from_inputs(inputs).enrich_raw(inputs["game_logs"]), columns)
+    jobs.merge_raw(enriched, inputs.spread("game_logs"), Enricher.from_inputs(inputs), columns)
     return enriched.read()
 
 
@@ -59,19 +67,33 @@ def merge_insert_missing(spark: SparkSession, data_dir: str, runs: int = 2) -> D
     """Merge the whole landing table, as often as a schedule would. Only null-key rows go in again."""
     inputs = Inputs(spark, data_dir)
     enriched = inputs.working_copy("logs_enhanced")
-    events = Enricher.from_inputs(inputs).enrich(inputs["landed_logs"])
+    enricher = Enricher.from_inputs(inputs)
     for _ in range(runs):
-        jobs.merge_events(enriched, events)
+        jobs.merge_events(enriched, inputs.spread("landed_logs"), enricher)
     return enriched.read()
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day, without writing, what a merge of the landing table would do."""
     inputs = Inputs(spark, data_dir)
-    source = Enricher.from_inputs(inputs).enrich(inputs["landed_logs"])
+    source = Enricher.from_inputs(inputs).enrich(inputs.spread("landed_logs"))
     return trials.preview_merge(source, inputs["logs_enhanced"])
 
 
+def key_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed rows whose event the enriched table does not hold, with the files they came from."""
+    inputs = Inputs(spark, data_dir)
+    stored = inputs["logs_enhanced"].select(*MERGE_KEY).toDF(*EVENT_KEY)
+    return unmatched(inputs["landed_logs"], stored, EVENT_KEY)
+
+
+def key_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored rows whose event is also in the raw table, which are those an update would change."""
+    inputs = Inputs(spark, data_dir)
+    logged = logs_v2(inputs.spread("game_logs")).withColumnsRenamed(BUSINESS_NAMES)
+    return matched(inputs["logs_enhanced"], logged, MERGE_KEY)
+
+
 def delete_raw_like(spark: SparkSession, data_dir: str, text: str = TEST_LOGIN) -> DataFrame:
     """Delete the raw records that mention a text anywhere, keys included."""
     raw = Inputs(spark, data_dir).working_copy("game_logs")
@@ -93,6 +115,14 @@ def backfill_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.read()
 
 
+def relocate_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored rows whose place the current ranges contradict, and work out their local time anew."""
+    inputs = Inputs(spark, data_dir)
+    enriched = inputs.working_copy("logs_enhanced")
+    repairs.relocate(enriched, inputs["ip_locations"], inputs["time_of_day_lu"])
+    return enriched.read()
+
+
 def deduplicate_enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo repeated appends: keep one row per event, and say how many copies there were."""
     return repairs.deduplicate(Inputs(spark, data_dir).working_copy("logs_enhanced"))

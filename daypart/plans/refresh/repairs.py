@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import is_known_zone, local_time
-from daypart.operators.changes import update_where
+from daypart.functions.ip import ip_to_int
+from daypart.operators.changes import rewrite_affected, update_where
 from daypart.operators.frames import all_present
+from daypart.operators.range_join import RangeIndex
+from daypart.plans.enrichment.time_of_day import with_time_of_day
+from daypart.plans.geo.audits import audit_stored_places
+from daypart.plans.geo.lookup import PLACE, STORED_PLACE, held_addresses
 from daypart.schemas import ENRICHED, MERGE_KEY
 from daypart.session import checkpointed
 from daypart.sources.table import Table
@@ -18,6 +23,35 @@ def backfill_local_time(enriched: Table) -> int:
     return update_where(enriched, missing & is_known_zone("gamer_ltz_name"), filled)
 
 
+def relocate(enriched: Table, ranges: DataFrame, time_of_day: DataFrame) -> int:
+    """Give the rows whose place no range of their address confirms a new one; return how many.
+
+    That is the place of the narrowest such range with a known zone. The local time and its labels follow.
+    """
+    stored = F.struct("ip_address", *STORED_PLACE)
+    stale = audit_stored_places(enriched.read(), ranges).where(F.col("status") == "changed")
+    numbered = stale.select(stored.alias("_stale"), ip_to_int("ip_address").alias("number"))
+    index = RangeIndex(held_addresses(ranges.where(is_known_zone("timezone")), *PLACE))
+    narrowest = F.min(F.struct(F.col("high") - F.col("low"), *PLACE)).alias("_new")
+    moves = checkpointed(index.join(numbered, "number").groupBy("_stale").agg(narrowest))
+    is_stale = stored == F.col("_stale")
+
+    def move(rows: DataFrame) -> DataFrame:
+        placed = rows.join(moves, is_stale, "left").select(
+            F.struct(*rows.columns).alias("_old"),
+            "_new",
+            local_time("game_event_utc", "_new.timezone").alias("_local"),
+        )
+        new = dict(zip(STORED_PLACE, (F.col("_new")[name] for name in PLACE), strict=True))
+        new.update(game_event_ltz=F.col("_local"), dow_name=F.dayname("_local"), tod_name=F.col("tod_name"))
+        old = F.col("_old")
+        moved = F.struct(*(new.get(name, old[name]).alias(name) for name in rows.columns))
+        row = F.when(F.col("_new").isNull(), old).otherwise(moved).alias("row")
+        return with_time_of_day(placed, time_of_day, "_local", "left").select(row).select("row.*")
+
+    return rewrite_affected(enriched, lambda rows: rows.join(moves, is_stale, "left_semi"), move, "Relocated")
+
+
 def best_copies(rows: DataFrame) -> DataFrame:
     """One whole row per event, with the number of its ``copies``.
 

@@ -11,7 +11,7 @@ from daypart.operators.changes import delete_where
 from daypart.operators.frames import all_present
 from daypart.plans.enrichment.enricher import Enricher
 from daypart.plans.logs.views import holds_text, record_text
-from daypart.plans.refresh.jobs import merge_events
+from daypart.plans.refresh.jobs import merge_raw
 from daypart.schemas import MERGE_KEY
 from daypart.sources.table import Table
 
@@ -78,11 +78,11 @@ def trace_record(
         enriched_counts = _counts(enriched.read(), in_enriched, "enhanced")
         steps.append(raw_counts.unionByName(enriched_counts, allowMissingColumns=True).select(step_no, "*"))
 
-    merge_events(enriched, enricher.enrich_raw(raw.read()), columns)
+    merge_raw(enriched, raw.read(), enricher, columns)
     note_step()
     insert_json_record(raw, json_text)
     note_step()
-    merge_events(enriched, enricher.enrich_raw(raw.read()), columns)
+    merge_raw(enriched, raw.read(), enricher, columns)
     note_step()
     delete_where(raw, in_raw)
     delete_where(enriched, in_enriched)

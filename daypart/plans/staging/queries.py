@@ -16,6 +16,11 @@ def stage_json_scan(spark: SparkSession, data_dir: str, prefix: str = "") -> Dat
     return scans.scan_json(Inputs(spark, data_dir).stage(prefix))
 
 
+def stage_file_lineage(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """Preview a load into the landing table: every record typed, with its file and its position there."""
+    return scans.scan_typed(Inputs(spark, data_dir).stage(prefix)).drop("load_ltz")
+
+
 def json_format_strict(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """Say of each staged file whether it would load, and if not, why."""
     return scans.validate(Inputs(spark, data_dir).stage(prefix))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.strict_json import text_field
+from daypart.plans.loading.loader import landing_columns, load_time
 from daypart.plans.logs.views import FIELDS
 from daypart.sources.formats import parse_files, read_lines, read_records
 from daypart.sources.stage import Stage
@@ -28,6 +29,11 @@ def scan_json(stage: Stage) -> DataFrame:
     return read_records(stage.files()).select("file_path", "row_no", *fields)
 
 
+def scan_typed(stage: Stage) -> DataFrame:
+    """The rows that a load into a landing table would add if it ran now."""
+    return read_records(stage.files()).select(*landing_columns(load_time()))
+
+
 def validate(stage: Stage) -> DataFrame:
     """Every file's verdict under the strict JSON format, and the record count of the good ones."""
     return parse_files(stage.files()).select("file_path", "verdict", "record_count")

@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,7 +34,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     inherited = sibling.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:
-            sibling.conf.set(key, value)
+            # Spark refuses the settings that belong to the whole application, which siblings share anyway.
+            with suppress(AnalysisException):
+                sibling.conf.set(key, value)
     return sibling
 
 

@@ -5,8 +5,8 @@ from pyspark.sql.types import StructType
 
 from daypart import schemas
 from daypart.session import work_folder
-from daypart.sources.folders import FileSystem, literal_glob, watchable
-from daypart.sources.stage import ANY_FILE_AGE, ArchivedStage
+from daypart.sources.folders import ANY_FILE_AGE, FileSystem, literal_glob, watchable
+from daypart.sources.stage import ArchivedStage
 from daypart.sources.table import Table, grain_for
 
 SCHEMAS = {
@@ -19,6 +19,10 @@ SCHEMAS = {
     "logs_enhanced": schemas.ENRICHED,
 }
 
+# The finest that Spark's scans split files by default, and the least Parquet that is worth a task.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALLEST_TASK_BYTES = 192 << 10
+
 _TIME_COLUMNS = {"landed_logs": "load_ltz", "logs_enhanced": "game_event_utc"}
 
 
@@ -32,6 +36,18 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(literal_glob(self._path(name)))
 
+    def spread(self, name: str) -> DataFrame:
+        """The table, for work that costs far more per row than reading does.
+
+        A table of a few megabytes would be scanned by one or two tasks, so it is dealt out to all cores. Any
+        larger one is split by the scan itself and is not shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        size_bytes = self.size_bytes(name)
+        tasks = min(cores, size_bytes // _SMALLEST_TASK_BYTES)
+        is_underused = 2 * max(1, size_bytes // _SMALLEST_SPLIT_BYTES) <= tasks
+        return self[name].repartition(tasks) if is_underused else self[name]
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files in it, and of those added later."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
@@ -39,11 +55,12 @@ class Inputs:
 
     def stage(self, prefix: str = "") -> ArchivedStage:
         """The files of ``stage_files`` under a prefix."""
-        return ArchivedStage(self["stage_files"]).under(prefix)
+        return ArchivedStage(self["stage_files"], prefix)
 
     def working_copy(self, name: str) -> Table:
         """A stored copy of a table, in the shared folder."""
-        return self.new_table(name, SCHEMAS[name], self[name], _TIME_COLUMNS.get(name), sized_like=name)
+        rows = self.spread(name)
+        return self.new_table(name, SCHEMAS[name], rows, _TIME_COLUMNS.get(name), sized_like=name)
 
     def new_table(
         self,

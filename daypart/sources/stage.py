@@ -1,9 +1,11 @@
 """Stages: the places where log files wait to be loaded. Files are named by their path within the stage."""
 
+import copy
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,7 @@ from daypart import schemas
 from daypart.operators.frames import no_rows
 from daypart.session import checkpointed, session_with
 from daypart.sources import file_tasks
-from daypart.sources.folders import FileSystem, literal_glob, watchable
-
-# By default a file stream silently skips files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "36500d"
+from daypart.sources.folders import ANY_FILE_AGE, FileSystem, literal_glob, watchable
 
 _ENTRIES = "file_path string, size_bytes long, modified_at timestamp, is_folder boolean"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -36,11 +35,17 @@ def _is_overlooked() -> Column:
 
 
 class Stage(ABC):
-    """A set of files that do not change once they are there."""
+    """A set of files whose paths start with ``prefix``. Files do not change once they are there."""
 
-    @abstractmethod
-    def under(self, prefix: str) -> "Stage":
-        """The part of the stage whose paths start with ``prefix``. Paths stay as they are."""
+    prefix: str
+
+    def under(self, prefix: str) -> Self:
+        """The part of the stage whose paths start with a longer prefix. Paths stay as they are."""
+        if not prefix.startswith(self.prefix):
+            raise ValueError(f"{prefix!r} is not under {self.prefix!r}")
+        part = copy.copy(self)
+        part.prefix = prefix
+        return part
 
     @abstractmethod
     def listing(self) -> DataFrame:
@@ -50,22 +55,27 @@ class Stage(ABC):
     def files(self, choose: Chooser = _every_file) -> DataFrame:
         """``file_path``, ``modified_at`` and ``content`` of the files ``choose`` keeps by the first two."""
 
+    def files_at_least(self, choose: Chooser) -> DataFrame:
+        """Like ``files``, but other files may come too where leaving them out would cost more."""
+        return self.files(choose)
+
 
 class ArchivedStage(Stage):
     """A stage kept as a table with one row per file, which is far cheaper to scan than tiny files are."""
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
-
-    def under(self, prefix: str) -> "ArchivedStage":
-        return ArchivedStage(self._rows.where(F.col("file_path").startswith(prefix))) if prefix else self
+    def __init__(self, rows: DataFrame, prefix: str = ""):
+        self._rows, self.prefix = rows, prefix
 
     def listing(self) -> DataFrame:
         size_bytes = F.octet_length("content").cast("long").alias("size_bytes")
-        return self._rows.select("file_path", size_bytes, "modified_at")
+        return self.files().select("file_path", size_bytes, "modified_at")
 
     def files(self, choose: Chooser = _every_file) -> DataFrame:
-        return choose(self._rows)
+        return choose(self._rows.where(F.col("file_path").startswith(self.prefix)))
+
+    def files_at_least(self, choose: Chooser) -> DataFrame:
+        # Choosing by a join would shuffle the content.
+        return self.files()
 
 
 class FolderStage(Stage):
@@ -75,11 +85,6 @@ class FolderStage(Stage):
         self.spark, self.prefix, self._entries_per_task = spark, prefix, entries_per_task
         self.root = FileSystem(spark, folder).root
 
-    def under(self, prefix: str) -> "FolderStage":
-        if not prefix.startswith(self.prefix):
-            raise ValueError(f"{prefix!r} is not under {self.prefix!r}")
-        return FolderStage(self.spark, self.root, prefix, self._entries_per_task)
-
     def listing(self) -> DataFrame:
         return self._walk(F.lit(True))
 
@@ -140,6 +145,6 @@ class FolderStage(Stage):
             entries = checkpointed(folders.mapInArrow(explore, _ENTRIES).where(keep))
             found.append(entries.where(~F.col("is_folder")).drop("is_folder"))
             folders = entries.where("is_folder").select("file_path")
-            if not (unopened := folders.count()):
+            if folders.isEmpty():
                 return reduce(DataFrame.union, found)
-            folders = folders.repartition(min(unopened, 4 * self.spark.sparkContext.defaultParallelism))
+            folders = folders.repartition(min(folders.count(), 4 * self.spark.sparkContext.defaultParallelism))

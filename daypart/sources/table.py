@@ -59,6 +59,7 @@ class Table:
         self.spark = spark
         self.files = FileSystem(spark, path)
         self.path = self.files.root
+        self.versions_folder = f"{self.path}/versions"
         self._versions = NumberedFiles(self.files, "versions")
 
     @classmethod
@@ -125,6 +126,10 @@ class Table:
         paths = [literal_glob(f"{self.path}/{folder.name}") for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def added(self, after: int, through: int) -> DataFrame:
+        """The rows that arrived after one version and by another."""
+        return self.read([folder for folder in self.folders if after < folder.version <= through])
+
     def size_bytes(self, folders: Sequence[Folder] | None = None) -> int:
         """The stored size of the table, or of some of its folders."""
         folders = self.folders if folders is None else folders

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from daypart.sources.folders import watchable
-from daypart.sources.stage import ANY_FILE_AGE
 from daypart.sources.table import Table
-from daypart.streaming.job import StreamJob, Write
+from daypart.streaming.job import StreamJob, Write, on_change
 
 
 class ChangeStream:
@@ -16,13 +14,16 @@ class ChangeStream:
         self._positions = table.stream_position(name)
 
     @classmethod
-    def create(cls, table: Table, name: str, from_start: bool = False) -> "ChangeStream":
-        """Track ``table`` from now on, or from its first row. An existing stream keeps its position."""
+    def create(cls, table: Table, name: str, after_version: int | None = None) -> "ChangeStream":
+        """Track ``table`` from now on, or after a version (0 for all rows). An existing stream is kept."""
         stream = cls(table, name)
-        if not stream._positions.latest()[0]:
-            stream._positions.add(1, 0 if from_start else table.version)
+        if not stream.exists():
+            stream._positions.add(1, table.version if after_version is None else after_version)
         return stream
 
+    def exists(self) -> bool:
+        return self._positions.latest()[0] > 0
+
     @property
     def position(self) -> int:
         """The last version of the table that has been consumed."""
@@ -33,7 +34,7 @@ class ChangeStream:
 
     def pending(self) -> DataFrame:
         """The rows not consumed yet. Only their folders are read, and reading consumes nothing."""
-        return self._added(self.position, self.table.version)
+        return self.table.added(self.position, self.table.version)
 
     def has_data(self) -> bool:
         """Whether any row is pending."""
@@ -41,13 +42,13 @@ class ChangeStream:
 
     def consumed(self) -> DataFrame:
         """All rows of the table that are not pending."""
-        return self._added(0, self.position)
+        return self.table.added(0, self.position)
 
     def last_consumed(self) -> DataFrame:
         """The rows of the newest version that is not pending."""
         position = self.position
         versions = (folder.version for folder in self.table.folders if folder.version <= position)
-        return self._added(max(versions, default=0) - 1, position)
+        return self.table.added(max(versions, default=0) - 1, position)
 
     def advance(self, version: int) -> None:
         """Record everything up to ``version`` as consumed."""
@@ -63,7 +64,7 @@ class ChangeStream:
         """
         note = f"changes/{self.name}/{self.table.path}"
         start, end = max(self.position, target.notes.get(note, 0)), self.table.version
-        rows = self._added(start, end)
+        rows = self.table.added(start, end)
         if any_pending := not rows.isEmpty():
             write(rows, {note: end})
         self.advance(end)
@@ -71,10 +72,4 @@ class ChangeStream:
 
     def consumer(self, target: Table, write: Write) -> StreamJob:
         """A standing job that consumes the stream whenever the table has published a new version."""
-        reader = self.table.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        new_versions = reader.text(watchable(f"{self.table.path}/versions"))
-        checkpoint = self.table.checkpoint_folder(f"changes-{self.name}")
-        return StreamJob(new_versions, lambda versions, batch_id: self.consume(target, write), checkpoint)
-
-    def _added(self, after: int, through: int) -> DataFrame:
-        return self.table.read([folder for folder in self.table.folders if after < folder.version <= through])
+        return on_change(self.table, f"changes-{self.name}", lambda: self.consume(target, write))

@@ -1,4 +1,4 @@
-"""The pipe: a standing load that takes each file as it arrives in a stage folder."""
+"""Pipes: standing loads that take each file as it arrives in a stage folder."""
 
 import hashlib
 from collections.abc import Callable
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from daypart.plans.loading.loader import Loader
 from daypart.sources.stage import FolderStage
-from daypart.streaming.job import StreamJob
+from daypart.streaming.job import StreamJob, clock_ticks
 
 
 class Pipe(StreamJob):
@@ -16,6 +16,9 @@ class Pipe(StreamJob):
     The stream carries file names only. The table's load history decides which of them are read, so neither a
     repeated batch nor a file that a batch load has already taken is loaded twice. ``after_load`` runs once a
     batch is stored, and ``files_per_batch`` cuts a large backlog into batches.
+
+    Spark's file stream lists the stage, and remembers every name, in a single process. For a stage that sees
+    many millions of files, ``by_listing`` replaces it with a listing made by tasks on every run.
     """
 
     def __init__(
@@ -24,18 +27,35 @@ class Pipe(StreamJob):
         loader: Loader,
         after_load: Callable[[], object] | None = None,
         files_per_batch: int | None = 1_000_000,
+        by_listing: bool = False,
     ):
         self.stage, self.loader, self._after_load = stage, loader, after_load
+        self._loads = 0
         watched = hashlib.sha256(f"{stage.root}/{stage.prefix}".encode()).hexdigest()[:16]
-        checkpoint = loader.table.checkpoint_folder(f"pipe-{watched}")
-        super().__init__(stage.arrivals(files_per_batch), self._load, checkpoint)
+        checkpoint = loader.table.checkpoint_folder(f"{'listing' if by_listing else 'pipe'}-{watched}")
+        if by_listing:
+            super().__init__(clock_ticks(stage.spark), self._on_tick, checkpoint)
+        else:
+            super().__init__(stage.arrivals(files_per_batch), self._on_arrivals, checkpoint)
+
+    def run_once(self) -> None:
+        loads_before = self._loads
+        super().run_once()
+        if self._loads == loads_before:
+            self._load(self.stage.overlooked())
 
     def queued_files(self) -> DataFrame:
         """Listing rows of the staged files that are waiting to be loaded."""
-        return self.loader.history.unseen(self.stage.listing())
+        return self.loader.history.unseen(self.stage.listing(), self.stage.prefix)
+
+    def _on_tick(self, tick: DataFrame, batch_id: int) -> None:
+        self._load(self.stage.listing())
+
+    def _on_arrivals(self, arrived: DataFrame, batch_id: int) -> None:
+        self._load(self.stage.overlooked().unionByName(arrived))
 
-    def _load(self, arrived: DataFrame, batch_id: int) -> None:
-        listing = self.stage.overlooked().unionByName(arrived)
-        self.loader.load_unseen(self.stage.fetch(self.loader.history.unseen(listing)))
+    def _load(self, listing: DataFrame) -> None:
+        self.loader.load_unseen(self.stage.fetch(self.loader.history.unseen(listing, self.stage.prefix)))
+        self._loads += 1
         if self._after_load:
             self._after_load()

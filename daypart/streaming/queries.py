@@ -9,11 +9,22 @@ from daypart.plans.enrichment.enricher import Enricher
 from daypart.sources.inputs import Inputs
 from daypart.streaming import events, summaries
 from daypart.streaming.job import write_once
+from daypart.streaming.refresh import HistoryMerge
 from daypart.streaming.running_table import RunningTable, Summary
 
 _LANDED = "landed_logs"
 
 
+def triggered_refresh(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Fire the standing merge of the landing table on demand. A run that finds no change does nothing."""
+    inputs = Inputs(spark, data_dir)
+    enriched = inputs.working_copy("logs_enhanced")
+    merge = HistoryMerge(inputs.working_copy(_LANDED), enriched, Enricher.from_inputs(inputs))
+    for _ in range(runs):
+        merge.job.run_once()
+    return enriched.read()
+
+
 def stream_static_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich landed rows as they arrive, keeping their file lineage."""
     inputs = Inputs(spark, data_dir)

@@ -1,70 +1,68 @@
 """The two standing ways to keep the enriched table current: the scheduled one and the event-driven one."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.plans.enrichment.enricher import Enricher
 from daypart.plans.loading.loader import Loader, landing_columns, raw_columns
-from daypart.plans.refresh.jobs import merge_events
-from daypart.schemas import INSTANT
+from daypart.plans.refresh.jobs import merge_events, merge_raw
+from daypart.schemas import INSTANT, LANDING
 from daypart.sources.stage import FolderStage
 from daypart.sources.table import Notes, Table
 from daypart.streaming.change_stream import ChangeStream
-from daypart.streaming.job import FIVE_MINUTES, StreamJob
+from daypart.streaming.job import FIVE_MINUTES, StreamJob, on_change
 from daypart.streaming.pipe import Pipe
 
 STREAM_NAME = "enrichment"
 
 
-class LoadThenMerge:
-    """The scheduled job: load new files into a raw table and then merge its whole history.
+class HistoryMerge:
+    """Merges everything that a raw or landing table holds, on every run.
 
-    Each merge enriches every record again. That picks up changes in the range table, but its cost grows with
-    the history, and rows with a null in their key go in every time. ``EventDrivenRefresh`` has neither fault.
+    That picks up events that a newer range table can locate, but its cost grows with the history, and rows
+    with a null in their key go in every time. ``ChangeMerge`` has neither fault.
     """
 
     def __init__(
-        self,
-        stage: FolderStage,
-        raw: Table,
-        enriched: Table,
-        enricher: Enricher,
-        columns: Sequence[str] | None = None,
+        self, source: Table, enriched: Table, enricher: Enricher, columns: Sequence[str] | None = None
     ):
-        self._raw, self._enriched, self._enricher, self._columns = raw, enriched, enricher, columns
-        self._note = f"history/{raw.path}"
-        self.pipe = Pipe(stage, Loader(raw, raw_columns), self._merge_after_load, files_per_batch=None)
+        self._source, self._enriched, self._enricher, self._columns = source, enriched, enricher, columns
+        self._note = f"history/{source.path}"
 
-    def run_once(self) -> None:
-        """Load and merge now. A run asked for merges even if no file is new."""
-        before = self._enriched.version
-        self.pipe.run_once()
-        if self._enriched.version == before:
-            self._merge()
+    @cached_property
+    def job(self) -> StreamJob:
+        """The merge as a job that can be left running."""
+        return on_change(self._source, "history-merge", self.run_if_behind)
 
-    def resume(self, every_seconds: int = FIVE_MINUTES) -> None:
-        self.pipe.resume(every_seconds)
+    @property
+    def merged_version(self) -> int:
+        """The version of the source that the last stored merge covered."""
+        return self._enriched.notes.get(self._note, 0)
 
-    def pause(self) -> None:
-        self.pipe.pause()
-
-    def wait(self, seconds: float) -> bool:
-        return self.pipe.wait(seconds)
+    def run_once(self) -> None:
+        version = self._source.version
+        merge = merge_events if self._source.schema == LANDING else merge_raw
+        rows = self._source.added(0, version)
+        merge(self._enriched, rows, self._enricher, self._columns, {self._note: version})
 
-    def status(self) -> DataFrame:
-        """One row for the ``loader``, which the merge is a step of."""
-        return _loader_status(self.pipe)
+    def run_if_behind(self) -> None:
+        """Merge unless the source's current version has been, as when a run is repeated after a crash."""
+        if self.merged_version != self._source.version:
+            self.run_once()
 
-    def _merge_after_load(self) -> None:
-        """Merge, unless this batch is being repeated and its merge was stored the first time."""
-        if self._enriched.notes.get(self._note) != self._raw.version:
-            self._merge()
+    def cut_over(self) -> "ChangeMerge":
+        """Stop this job, merge a last time, and return the change merge that takes the landing table over.
 
-    def _merge(self) -> None:
-        merged = {self._note: self._raw.version}
-        merge_events(self._enriched, self._enricher.enrich_raw(self._raw.read()), self._columns, merged)
+        The change stream starts at exactly the version merged last, so the loader can go on meanwhile.
+        """
+        self.job.pause()
+        if not ChangeStream(self._source, STREAM_NAME).exists():
+            self.run_if_behind()
+        changes = ChangeStream.create(self._source, STREAM_NAME, after_version=self.merged_version)
+        return ChangeMerge(changes, self._enriched, self._enricher)
 
 
 class ChangeMerge:
@@ -73,34 +71,54 @@ class ChangeMerge:
     def __init__(self, changes: ChangeStream, enriched: Table, enricher: Enricher):
         self.changes, self._enriched, self._enricher = changes, enriched, enricher
 
+    @cached_property
+    def job(self) -> StreamJob:
+        """The merge as a job that can be left running."""
+        return self.changes.consumer(self._enriched, self._merge)
+
     def run_once(self) -> bool:
         """Merge now and say whether anything was pending. If not, the enriched table is not even read."""
         return self.changes.consume(self._enriched, self._merge)
 
-    def standing_job(self) -> StreamJob:
-        """The same merge as a job that can be left running."""
-        return self.changes.consumer(self._enriched, self._merge)
-
     def _merge(self, pending: DataFrame, notes: Notes) -> None:
-        merge_events(self._enriched, self._enricher.enrich(pending), notes=notes)
+        merge_events(self._enriched, pending, self._enricher, notes=notes)
 
 
-def cut_over(
-    landing: Table, enriched: Table, enricher: Enricher, old_columns: Sequence[str] | None = None
-) -> ChangeMerge:
-    """Run the full-history merge one last time, and return the change merge that takes over from it.
+class LoadThenMerge:
+    """The scheduled job: load new files into a raw table and, once that is stored, merge its history."""
 
-    Both use one change stream, which the old merge leaves exactly where its rows ended. So the loader can go
-    on during the switch, the new job does not exist until the old one has finished, and no row falls between.
-    """
-    changes = ChangeStream.create(landing, STREAM_NAME, from_start=True)
+    def __init__(
+        self,
+        stage: FolderStage,
+        raw: Table,
+        enriched: Table,
+        enricher: Enricher,
+        columns: Sequence[str] | None = None,
+        by_listing: bool = False,
+    ):
+        self._merge = HistoryMerge(raw, enriched, enricher, columns)
+        loader = Loader(raw, raw_columns)
+        self.pipe = Pipe(stage, loader, self._merge.run_if_behind, files_per_batch=None, by_listing=by_listing)
+
+    def run_once(self) -> None:
+        """Load and merge now. A run asked for merges even if no file is new."""
+        before = self._merge.merged_version
+        self.pipe.run_once()
+        if self._merge.merged_version == before:
+            self._merge.run_once()
 
-    def merge_history(history: DataFrame, notes: Notes) -> None:
-        merge_events(enriched, enricher.enrich(history), old_columns, notes)
+    def resume(self, every_seconds: int = FIVE_MINUTES) -> None:
+        self.pipe.resume(every_seconds)
 
-    if changes.position == 0:
-        changes.consume(enriched, merge_history)
-    return ChangeMerge(changes, enriched, enricher)
+    def pause(self) -> None:
+        self.pipe.pause()
+
+    def wait(self, seconds: float) -> bool:
+        return self.pipe.wait(seconds)
+
+    def status(self) -> DataFrame:
+        """One row for the ``loader``, which the merge is a step of."""
+        return _loader_status(self.pipe)
 
 
 class EventDrivenRefresh:
@@ -110,11 +128,13 @@ class EventDrivenRefresh:
     the landing table before the job first existed are not merged.
     """
 
-    def __init__(self, stage: FolderStage, landing: Table, enriched: Table, enricher: Enricher):
+    def __init__(
+        self, stage: FolderStage, landing: Table, enriched: Table, enricher: Enricher, by_listing: bool = False
+    ):
         self.changes = ChangeStream.create(landing, STREAM_NAME)
         self._change_merge = ChangeMerge(self.changes, enriched, enricher)
-        self.pipe = Pipe(stage, Loader(landing, landing_columns))
-        self.merge = self._change_merge.standing_job()
+        self.pipe = Pipe(stage, Loader(landing, landing_columns), by_listing=by_listing)
+        self.merge = self._change_merge.job
 
     def run_once(self) -> None:
         """Land what has arrived, then merge once."""

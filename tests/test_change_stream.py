@@ -6,7 +6,7 @@ from daypart.operators.changes import delete_where
 from daypart.plans.refresh.jobs import WITHOUT_LOCAL_TIME
 from daypart.sources.table import Table
 from daypart.streaming.change_stream import ChangeStream
-from daypart.streaming.refresh import ChangeMerge, cut_over
+from daypart.streaming.refresh import ChangeMerge, HistoryMerge
 from tests.support import assert_rows, at, frame, landed, simple_enricher
 
 
@@ -94,8 +94,14 @@ def test_compaction_and_deletes_leave_every_stream_as_it_was(landing):
 
 def test_cutover_hands_over_without_a_gap_and_happens_once(spark, landing, enriched):
     land(landing, landed("old"), landed(None))
-    cut_over(landing, enriched, simple_enricher(spark), WITHOUT_LOCAL_TIME)
+    old = HistoryMerge(landing, enriched, simple_enricher(spark), WITHOUT_LOCAL_TIME)
+    old.job.resume()
+    try:
+        old.job.wait_for_first_run()
+    finally:
+        old.cut_over()
+    assert old.job.state == "paused"
     land(landing, landed("old"), landed("new"))
-    cut_over(landing, enriched, simple_enricher(spark), WITHOUT_LOCAL_TIME).run_once()
+    old.cut_over().run_once()
     expected = [("old", None), (None, None), ("new", at("2024-12-01 13:00"))]
     assert_rows(enriched.read().select("gamer_name", "game_event_ltz"), expected)

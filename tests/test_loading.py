@@ -38,13 +38,22 @@ def logins(table):
     return sorted(row["user_login"] for row in dicts(table.read()))
 
 
-@pytest.mark.parametrize("through_pipe", [False, True], ids=["batch", "pipe"])
-def test_every_file_is_landed_or_reported_exactly_once(odd_dir, folder, stage, loader, through_pipe):
+@pytest.mark.parametrize(
+    "load",
+    [
+        lambda stage, loader: loader.load(stage),
+        lambda stage, loader: Pipe(stage, loader, files_per_batch=20).run_once(),
+        lambda stage, loader: Pipe(stage, loader, by_listing=True).run_once(),
+    ],
+    ids=["batch", "pipe", "listing pipe"],
+)
+def test_every_file_is_landed_or_reported_exactly_once(odd_dir, folder, stage, loader, load):
+    load(stage, loader)
     files = read_table(odd_dir, "stage_files")
     for file in files:
         put_file(folder, file["file_path"], file["content"], file["modified_at"])
     for _ in range(2):
-        Pipe(stage, loader, files_per_batch=20).run_once() if through_pipe else loader.load(stage)
+        load(stage, loader)
     assert_rows(loader.table.read().drop("load_ltz"), brute_force.typed_records(files, "live/"))
     live = [(file["file_path"], file["content"]) for file in files if file["file_path"].startswith("live/")]
     verdicts = [(path, brute_force.parse(path, content)[0]) for path, content in live]
@@ -127,6 +136,13 @@ def test_files_that_arrive_during_a_pause_load_once_however_old(folder, stage, l
     assert logins(loader.table) == ["ada", "bo"]
 
 
+def test_a_run_on_demand_finds_files_that_start_no_batch(folder, stage, loader):
+    put_file(folder, "live/_a.json", [record("ada")])
+    put_file(folder, "live/empty.json", b"")
+    Pipe(stage, loader).run_once()
+    assert (logins(loader.table), loader.history.rejected().count()) == (["ada"], 1)
+
+
 def test_a_batch_that_is_repeated_after_a_failure_loads_nothing_twice(folder, stage, loader):
     def fail():
         raise RuntimeError("made-up failure")

@@ -43,7 +43,9 @@ def test_join_equals_a_nested_loop(spark, session_settings, bounds, others):
 
 def test_an_index_over_the_limit_is_not_forced_into_a_broadcast(spark):
     def is_hinted():
-        return "broadcast" in joined(spark, [(1, 5)], [3])._jdf.queryExecution().analyzed().toString()
+        plan = joined(spark, [(1, 5)], [3])._jdf.queryExecution().optimizedPlan().toString()
+        (range_join,) = (line for line in plan.splitlines() if "Join" in line and "low#" in line)
+        return "strategy=broadcast" in range_join
 
     assert is_hinted()
     with settings(spark, {BROADCAST_LIMIT_SETTING: "10"}):

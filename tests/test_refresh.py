@@ -71,13 +71,13 @@ def test_the_scheduled_job_merges_the_whole_history_on_every_run(spark, folder,
 
 def test_the_scheduled_job_does_not_repeat_a_merge_after_a_crash(spark, folder, stage, new_table, enriched):
     def merge_and_crash(*arguments):
-        jobs.merge_events(*arguments)
+        jobs.merge_raw(*arguments)
         raise RuntimeError("made-up crash")
 
     job = refresh.LoadThenMerge(stage, new_table("raw", schemas.RAW), enriched, simple_enricher(spark))
     put_file(folder, "1.json", [record(None)])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(refresh, "merge_events", merge_and_crash)
+        patch.setattr(refresh, "merge_raw", merge_and_crash)
         job.run_once()
     job.resume()
     try:

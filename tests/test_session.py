@@ -19,6 +19,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_sibling_session_inherits_settings_and_changes_none(spark):
     with settings(spark, {"spark.daypart.inherited": "yes"}):
-        sibling = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
-    assert (sibling.conf.get("spark.daypart.inherited"), sibling.conf.get("spark.sql.shuffle.partitions")) == ("yes", "3")
+        sibling = session_with(spark, {"spark.sql.shuffle.partitions": "3", SHARED_FOLDER_SETTING: "fixed"})
+    assert sibling.conf.get("spark.daypart.inherited") == "yes"
+    assert sibling.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
