@@ -9,8 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypart.operators.key_joins import matched, narrowed_to, unmatched, with_match_flag
-from daypart.session import checkpointed
+from daypart.operators.frames import broadcast_if_small
+from daypart.operators.key_joins import distinct_keys, narrowed_to, unmatched
 from daypart.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
@@ -70,13 +70,13 @@ def update_matched(
     source rows with one key cannot disagree.
     """
     key = list(on.values())
-    keys = checkpointed(_keys_as_in_table(source, on))
+    keys = distinct_keys(_keys_as_in_table(source, on), key)
+    keys = broadcast_if_small(keys.withColumn("_matched", F.lit(True)))
 
     def update(rows: DataFrame) -> DataFrame:
-        flagged = with_match_flag(rows, keys, key, "_matched")
-        return _assign(flagged, F.col("_matched"), assignments).drop("_matched")
+        return _assign(rows.join(keys, key, "left"), F.col("_matched"), assignments).select(*rows.columns)
 
-    return rewrite_affected(table, lambda rows: matched(rows, keys, key), update, "Updated")
+    return rewrite_affected(table, lambda rows: rows.join(keys, key, "left_semi"), update, "Updated")
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> int:

@@ -21,7 +21,7 @@ from daypart.session import checkpointed
 # Tasks receive this module's helpers by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task contracts this many Arrow batches at a time, which bounds its memory whatever the skew.
+# A task groups this many Arrow batches at a time, which bounds its memory whatever the skew.
 _BATCHES_AT_A_TIME = 100
 
 
@@ -58,11 +58,11 @@ def _local_groups(edges: DataFrame, seed: int) -> DataFrame:
         edges.select(F.inline(both_ways))
         .hint("rebalance", "a")
         .withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(_contract, "node string, group string")
+        .mapInArrow(_group_locally, "node string, group string")
     )
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _group_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while some := list(itertools.islice(batches, _BATCHES_AT_A_TIME)):
         edges = pa.Table.from_batches(some)
         ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()

@@ -6,7 +6,9 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructType
+
+from daypart.session import checkpointed, fits_broadcast
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -24,6 +26,24 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def hash_table_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in a broadcast hash table."""
+
+    def size(value: Column, data_type: DataType) -> Column | int:
+        if isinstance(data_type, StructType):
+            return 16 + sum(size(value[field.name], field.dataType) for field in data_type)
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(data_type, StringType) else 8
+
+    return sum((size(F.col(field.name), field.dataType) for field in rows.schema), F.lit(32))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint and measure ``rows``, and mark them for a broadcast if they fit."""
+    rows = checkpointed(rows)
+    size_bytes = rows.agg(F.sum(hash_table_bytes(rows))).first()[0] or 0
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_bytes) else rows
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

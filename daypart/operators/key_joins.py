@@ -38,12 +38,6 @@ def matched(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame
     return rows.join(distinct_keys(others, key), list(key), "left_semi").select(*rows.columns)
 
 
-def with_match_flag(rows: DataFrame, others: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """All rows, with a column that says whether the key occurs in ``others``."""
-    flagged = rows.join(distinct_keys(others, key).withColumn(name, F.lit(True)), list(key), "left")
-    return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))
-
-
 def narrowed_to(stored: DataFrame, batch: DataFrame, batch_rows: int, key: Sequence[str]) -> DataFrame:
     """Drop, during the scan, stored rows that cannot match ``batch``, if it is small enough to broadcast.
 

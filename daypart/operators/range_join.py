@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.ip import BUCKET_BITS, LAST_ADDRESS, bucket_of
+from daypart.operators.frames import hash_table_bytes
 from daypart.session import fits_broadcast
 
 
@@ -59,7 +60,7 @@ class RangeIndex:
             {"_first": F.greatest("low", bucket_start), "_last": F.least("high", bucket_end)}
         )
 
-        width, row_bytes = F.col("_last") - F.col("_first") + 1, _hash_table_bytes(self._ranges)
+        width, row_bytes = F.col("_last") - F.col("_first") + 1, hash_table_bytes(self._ranges)
         # One row per bucket: at most 65,536, however many ranges there are.
         per_bucket = pieces.groupBy("_bucket").agg(
             F.pow(2, F.ceil(F.log2(F.avg(width)))).cast("long").alias("_cell_width"),
@@ -77,9 +78,3 @@ class RangeIndex:
 def _cell_of(number: str) -> Column:
     """A cell is known by its first address. Its width is a power of two."""
     return F.col(number).bitwiseAND(-F.col("_cell_width"))
-
-
-def _hash_table_bytes(rows: DataFrame) -> Column:
-    texts = (name for name, data_type in rows.dtypes if data_type == "string")
-    fixed = F.lit(32 + 8 * len(rows.columns))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)

@@ -11,7 +11,7 @@ from daypart.operators.key_joins import unmatched
 from daypart.operators.ordered import with_next
 from daypart.plans.logs.views import logs_v2
 from daypart.schemas import EVENT_KEY
-from daypart.sources.formats import OK, parse_files
+from daypart.sources.formats import OK, check_files
 from daypart.sources.stage import Stage
 
 # The live feed writes this many records to a file.
@@ -60,7 +60,7 @@ def file_status(stage: Stage, file_loads: DataFrame) -> DataFrame:
     In a stage folder, only the files that were never loaded are opened.
     """
     loads = file_loads.withColumnRenamed("log_file_name", "file_path")
-    waiting = parse_files(stage.files_at_least(lambda files: unmatched(files, loads, ["file_path"])))
+    waiting = check_files(stage.files_at_least(lambda files: unmatched(files, loads, ["file_path"])))
     facts = (
         stage.listing()
         .select("file_path", "modified_at")

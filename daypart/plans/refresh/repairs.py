@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daypart.functions.clock import is_known_zone, local_time
 from daypart.functions.ip import ip_to_int
 from daypart.operators.changes import rewrite_affected, update_where
-from daypart.operators.frames import all_present
+from daypart.operators.frames import all_present, broadcast_if_small
 from daypart.operators.range_join import RangeIndex
 from daypart.plans.enrichment.time_of_day import with_time_of_day
 from daypart.plans.geo.audits import audit_stored_places
@@ -33,7 +33,7 @@ def relocate(enriched: Table, ranges: DataFrame, time_of_day: DataFrame) -> int:
     numbered = stale.select(stored.alias("_stale"), ip_to_int("ip_address").alias("number"))
     index = RangeIndex(held_addresses(ranges.where(is_known_zone("timezone")), *PLACE))
     narrowest = F.min(F.struct(F.col("high") - F.col("low"), *PLACE)).alias("_new")
-    moves = checkpointed(index.join(numbered, "number").groupBy("_stale").agg(narrowest))
+    moves = broadcast_if_small(index.join(numbered, "number").groupBy("_stale").agg(narrowest))
     is_stale = stored == F.col("_stale")
 
     def move(rows: DataFrame) -> DataFrame:

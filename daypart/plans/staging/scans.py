@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daypart.functions.strict_json import text_field
 from daypart.plans.loading.loader import landing_columns, load_time
 from daypart.plans.logs.views import FIELDS
-from daypart.sources.formats import parse_files, read_lines, read_records
+from daypart.sources.formats import check_files, read_lines, read_records
 from daypart.sources.stage import Stage
 
 # How a value's JSON text begins, and the kind of value that makes it. Everything else is a number.
@@ -36,13 +36,13 @@ def scan_typed(stage: Stage) -> DataFrame:
 
 def validate(stage: Stage) -> DataFrame:
     """Every file's verdict under the strict JSON format, and the record count of the good ones."""
-    return parse_files(stage.files()).select("file_path", "verdict", "record_count")
+    return check_files(stage.files())
 
 
 def scan_text(stage: Stage) -> DataFrame:
     """Every line up to its first comma, which is how a stage reads when no format is named."""
     first_field = F.substring_index("line", ",", 1).alias("first_field")
-    return read_lines(stage.files()).select("file_path", "line_no", first_field)
+    return read_lines(stage.whole_files()).select("file_path", "line_no", first_field)
 
 
 def profile_fields(stage: Stage) -> DataFrame:

@@ -5,12 +5,14 @@ one broken gzip file, and cannot be told by a join which files to leave unopened
 """
 
 import gzip
+import io
 import re
 import sys
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# Long arrays are parsed in pieces of about this size.
+PIECE_BYTES = 8 << 20
+
 _ENTRIES = pa.schema(
     {
         "file_path": pa.string(),
@@ -34,9 +39,14 @@ _ENTRIES = pa.schema(
 # Object stores answer slowly but in parallel.
 _CONCURRENT_FETCHES = 16
 
-# What matters for finding the outer array's commas. Strings and flat objects are skipped in one step.
+_BROKEN_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
+
+# No longer JSON value fits in a variant.
+_LONGEST_RECORD_BYTES = 128 << 20
+
+# What matters for finding the outer array's commas. Whole strings and flat objects are skipped in one step.
 _STRING = rb'"(?:[^"\\]++|\\.)*+"'
-_TOKEN = re.compile(rb'\{(?:[^"{}\[\]]++|%b)*+\}|%b|([\[{])|([\]}])|(,)' % (_STRING, _STRING), re.DOTALL)
+_TOKEN = re.compile(rb'\{(?:[^"{}\[\]]++|%b)*+\}|%b|([\[{])|([\]}])|(,)|(")' % (_STRING, _STRING), re.DOTALL)
 
 
 def _file_system(root: str) -> tuple[FileSystem, str]:
@@ -86,29 +96,71 @@ def fetch(root: str, listing: Batches) -> Batches:
             yield batch.append_column("content", content).filter(content.is_valid())
 
 
+def fetch_pieces(root: str, piece_bytes: int, listing: Batches) -> Batches:
+    """Stream each listed file, of any length, into rows of decompressed ``content`` and ``piece_no``.
+
+    Broken gzip data end in a piece without content.
+    """
+    files, base = _file_system(root)
+
+    def pieces(path: str) -> Iterator[bytes | None]:
+        try:
+            with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                yield from cut_array(gzip.open(stream) if path.endswith(".gz") else stream, piece_bytes)
+        except _BROKEN_GZIP:
+            yield None
+        except FileNotFoundError:
+            return
+
+    for batch in listing:
+        for place, path in enumerate(batch["file_path"].to_pylist()):
+            for piece_no, piece in enumerate(pieces(path)):
+                row = batch.slice(place, 1).append_column("content", pa.array([piece], pa.binary()))
+                yield row.append_column("piece_no", pa.array([piece_no], pa.int64()))
+
+
 def gunzip(content: bytes | None) -> bytes | None:
     """The decompressed bytes, or None unless the content is complete, valid gzip data."""
     try:
         return gzip.decompress(content) if content else None
-    except (OSError, EOFError, zlib.error):
+    except _BROKEN_GZIP:
         return None
 
 
-def cut_array(text: bytes, piece_bytes: int) -> list[bytes]:
-    """Cut a long JSON array into arrays of about ``piece_bytes``. They all parse only if the whole does."""
-    opening = re.match(rb"[ \t\r\n]*\[", text)
-    if len(text) <= piece_bytes or not opening:
-        return [text]
-    pieces, start, depth = [], opening.end(), 1
-    for token in _TOKEN.finditer(text, start):
-        opens, closes, comma = token.groups()
+def cut_array(text: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
+    """Cut a JSON array into arrays of about ``piece_bytes``. They all parse only if the whole text does.
+
+    Nothing is validated here, except for what cutting would hide. That gives an empty, so invalid, piece.
+    """
+    rest, is_cut = text.read(piece_bytes), False
+    while more := text.read(piece_bytes):
+        if comma := _last_outer_comma(rest):
+            yield _unless_hollow(rest[:comma] + b"]")
+            rest, is_cut = b"[" + rest[comma + 1 :], True
+        if len(rest) > _LONGEST_RECORD_BYTES:
+            yield b""
+            return
+        rest += more
+    yield _unless_hollow(rest) if is_cut else rest
+
+
+def _unless_hollow(piece: bytes) -> bytes:
+    """A piece without elements comes from a stray comma."""
+    return b"" if re.match(rb"\s*\[\s*\]", piece) else piece
+
+
+def _last_outer_comma(text: bytes) -> int | None:
+    if not re.match(rb"\s*\[", text):
+        return None
+    last, depth = None, 0
+    for token in _TOKEN.finditer(text):
+        opens, closes, comma, unfinished_string = token.groups()
+        if unfinished_string:
+            break
         depth += bool(opens) - bool(closes)
-        if comma and depth == 1 and token.start() - start >= piece_bytes:
-            pieces.append(b"[%b]" % text[start : token.start()])
-            start = token.end()
-    pieces.append(b"[" + text[start:])
-    # An empty piece would hide a stray comma from the parser.
-    return [text] if any(re.match(rb"\[\s*\]", piece) for piece in pieces) else pieces
+        if comma and depth == 1:
+            last = token.start()
+    return last
 
 
 def gunzip_all(contents: pa.Array) -> pa.Array:
@@ -123,7 +175,7 @@ def opener(piece_bytes: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
             gunzip(content) if is_compressed else content
             for content, is_compressed in zip(contents.to_pylist(), compressed.to_pylist(), strict=True)
         )
-        pieces = [None if text is None else cut_array(text, piece_bytes) for text in texts]
+        pieces = [None if text is None else list(cut_array(io.BytesIO(text), piece_bytes)) for text in texts]
         return pa.array(pieces, pa.list_(pa.binary()))
 
     return open_all

@@ -5,54 +5,22 @@ exactly one standard JSON value with no key twice in an object. Its records are
 array, or else that one value. Keys that hold null are kept. A malformed file gives no records at all.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypart.functions.strict_json import enveloped_value, is_single_value, parse_in_envelope
-from daypart.operators.frames import computed_once
+from daypart.operators.frames import broadcast_if_small, computed_once
 from daypart.sources import file_tasks
 
 OK = "ok"
 
-# A variant holds 128 MiB at most, so longer arrays are parsed in pieces.
-PIECE_BYTES = 16 << 20
+# A file gets the first of these that applies.
+VERDICTS = ("bad_compression", "bad_utf8", "bad_json", OK)
 
 
-def _is_compressed() -> Column:
-    return F.col("file_path").endswith(".gz")
-
-
-def parse_files(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """One row per file: ``file_path``, ``modified_at``, ``verdict``, ``record_count`` and ``records``.
-
-    The verdict is ``bad_compression``, ``bad_utf8``, ``bad_json`` or ``ok``. The last two columns are null
-    unless it is ``ok``. Only compressed and very long files pass through Python.
-    """
-    content = F.col("content")
-    needs_python = _is_compressed() | (F.octet_length(content) > piece_bytes)
-    open_all = F.arrow_udf(file_tasks.opener(piece_bytes), "array<binary>")
-    opened = open_all(F.when(needs_python, content), _is_compressed())
-    pieces = F.when(needs_python, opened).otherwise(F.array(content)).cast("array<string>")
-
-    texts = files.select("file_path", "modified_at", pieces.alias("pieces"))
-    texts = texts.withColumn("is_text", F.forall("pieces", F.is_valid_utf8))
-    records = F.flatten(F.zip_with(F.transform("pieces", parse_in_envelope), "pieces", _records_in))
-    parsed = computed_once(texts, readable=F.col("is_text"), records=F.when(F.col("is_text"), records))
-    verdict = (
-        F.when(F.col("readable").isNull(), "bad_compression")
-        .when(~F.col("readable"), "bad_utf8")
-        .when(F.col("records").isNull(), "bad_json")
-        .otherwise(OK)
-    )
-    record_count = F.array_size("records").cast("long")
-    return parsed.select(
-        "file_path", "modified_at", verdict.alias("verdict"), record_count.alias("record_count"), "records"
-    )
-
-
-def _records_in(envelope: Column, text: Column) -> Column:
-    elements, lone_value = enveloped_value(envelope, "array<variant>"), enveloped_value(envelope, "variant")
-    return F.when(is_single_value(envelope, text), F.coalesce(elements, F.array(lone_value)))
+def check_files(files: DataFrame) -> DataFrame:
+    """Each file's ``file_path`` and ``verdict``, and its ``record_count`` if that is ``ok``."""
+    return _parse(files).where(F.col("records_before") == 0).select("file_path", "verdict", "record_count")
 
 
 def read_records(files: DataFrame, keep_every_file: bool = False) -> DataFrame:
@@ -61,10 +29,9 @@ def read_records(files: DataFrame, keep_every_file: bool = False) -> DataFrame:
     With ``keep_every_file``, a file without records gives one row whose ``row_no`` is null.
     """
     explode = F.posexplode_outer if keep_every_file else F.posexplode
-    rows = parse_files(files).select(
-        "file_path", "modified_at", "verdict", "record_count", explode("records").alias("row_no", "record")
-    )
-    return rows.withColumn("row_no", F.col("row_no").cast("long") + 1)
+    rows = _parse(files).select("*", explode("records").alias("place", "record"))
+    row_no = (F.col("records_before") + F.col("place") + 1).alias("row_no")
+    return rows.select("file_path", "modified_at", "verdict", "record_count", row_no, "record")
 
 
 def read_lines(files: DataFrame) -> DataFrame:
@@ -81,3 +48,68 @@ def read_lines(files: DataFrame) -> DataFrame:
         .select("file_path", F.posexplode(lines).alias("line_no", "line"))
         .withColumn("line_no", F.col("line_no").cast("long") + 1)
     )
+
+
+def _is_compressed() -> Column:
+    return F.col("file_path").endswith(".gz")
+
+
+def _parse(files: DataFrame) -> DataFrame:
+    """One row per file, or per piece of a sound long file: its ``records`` and how many come before them."""
+    has_pieces = "piece_no" in files.columns
+    whole_files = files.where(F.col("piece_no").isNull()).drop("piece_no") if has_pieces else files
+    parsed = _parse_rows(whole_files, _is_compressed()).withColumn("records_before", F.lit(0).cast("long"))
+    if has_pieces:
+        parsed = parsed.unionByName(_parse_pieces(files.where(F.col("piece_no").isNotNull())))
+    return parsed.withColumn("verdict", F.get(F.array(*map(F.lit, VERDICTS)), "checks_passed"))
+
+
+def _parse_pieces(pieces: DataFrame) -> DataFrame:
+    """A file is as bad as its worst piece. Only the counts of its pieces meet in one task, not the records."""
+    parsed = _parse_rows(pieces, F.lit(False))
+    same_file = Window.partitionBy("file_path")
+    checks_passed = F.min("checks_passed").over(same_file)
+    is_sound = checks_passed == VERDICTS.index(OK)
+    before = F.sum("record_count").over(same_file.orderBy("piece_no")) - F.col("record_count")
+    in_file = parsed.select(
+        "file_path",
+        "piece_no",
+        checks_passed.alias("checks_passed"),
+        F.when(is_sound, F.sum("record_count").over(same_file)).alias("record_count"),
+        F.when(is_sound, before).otherwise(0).alias("records_before"),
+    )
+    has_records = F.col("record_count").isNotNull()
+    in_file = broadcast_if_small(in_file.where(has_records | (F.col("piece_no") == 0)))
+    # Spark takes the pieces to be as small as the listing they came from. The hint stops it broadcasting them.
+    return (
+        parsed.drop("checks_passed", "record_count")
+        .hint("merge")
+        .join(in_file, ["file_path", "piece_no"])
+        .withColumn("records", F.when(has_records, F.col("records")))
+        .drop("piece_no")
+    )
+
+
+def _parse_rows(rows: DataFrame, is_compressed: Column) -> DataFrame:
+    """Replace ``content`` by what parsing it gives. Only compressed and long content passes through Python."""
+    content, piece_bytes = F.col("content"), file_tasks.PIECE_BYTES
+    needs_python = is_compressed | (F.octet_length(content) > 2 * piece_bytes)
+    open_all = F.arrow_udf(file_tasks.opener(piece_bytes), "array<binary>")
+    opened = F.when(needs_python, open_all(F.when(needs_python, content), is_compressed))
+    texts = rows.withColumn("texts", opened.otherwise(F.array(content)).cast("array<string>"))
+    texts = texts.withColumn("is_utf8", F.forall("texts", F.is_valid_utf8))
+
+    records = F.flatten(F.zip_with(F.transform("texts", parse_in_envelope), "texts", _records_in))
+    parsed = computed_once(texts, is_text=F.col("is_utf8"), records=F.when(F.col("is_utf8"), records))
+    checks = F.col("is_text").isNotNull(), F.col("is_text").eqNullSafe(True), F.col("records").isNotNull()
+    return parsed.select(
+        *rows.drop("content").columns,
+        sum(check.cast("int") for check in checks).alias("checks_passed"),
+        F.array_size("records").cast("long").alias("record_count"),
+        "records",
+    )
+
+
+def _records_in(envelope: Column, text: Column) -> Column:
+    elements, lone_value = enveloped_value(envelope, "array<variant>"), enveloped_value(envelope, "variant")
+    return F.when(is_single_value(envelope, text), F.coalesce(elements, F.array(lone_value)))

@@ -17,11 +17,16 @@ from daypart.sources import file_tasks
 from daypart.sources.folders import ANY_FILE_AGE, FileSystem, literal_glob, watchable
 
 _ENTRIES = "file_path string, size_bytes long, modified_at timestamp, is_folder boolean"
+_PIECES = "file_path string, modified_at timestamp, content binary, piece_no long"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-# How fetching is divided: the bytes for one task, and the bytes that opening a file counts as.
+# How fetching is divided: the text for one task, what opening a file counts as, and what gzip hides.
 _TASK_BYTES = 64 << 20
 _OPEN_COST_BYTES = 32 << 10
+_USUAL_INFLATION = 10
+
+# A listing task hands back the folders it has not opened once it has seen this many entries.
+_ENTRIES_PER_TASK = 50_000
 
 Chooser = Callable[[DataFrame], DataFrame]
 
@@ -53,7 +58,15 @@ class Stage(ABC):
 
     @abstractmethod
     def files(self, choose: Chooser = _every_file) -> DataFrame:
-        """``file_path``, ``modified_at`` and ``content`` of the files ``choose`` keeps by the first two."""
+        """``file_path``, ``modified_at`` and ``content`` of the files ``choose`` keeps by the first two.
+
+        A file too long for one task may come as several rows. Each then has a ``piece_no`` from 0, and a
+        decompressed part of the file's JSON array as its content.
+        """
+
+    def whole_files(self) -> DataFrame:
+        """All files, each in one row with its bytes as stored."""
+        return self.files()
 
     def files_at_least(self, choose: Chooser) -> DataFrame:
         """Like ``files``, but other files may come too where leaving them out would cost more."""
@@ -81,8 +94,8 @@ class ArchivedStage(Stage):
 class FolderStage(Stage):
     """A stage folder on a shared file system or object store. Tasks do both the listing and the reading."""
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = "", entries_per_task: int = 50_000):
-        self.spark, self.prefix, self._entries_per_task = spark, prefix, entries_per_task
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
+        self.spark, self.prefix = spark, prefix
         self.root = FileSystem(spark, folder).root
 
     def listing(self) -> DataFrame:
@@ -91,15 +104,33 @@ class FolderStage(Stage):
     def files(self, choose: Chooser = _every_file) -> DataFrame:
         return self.fetch(choose(self.listing()))
 
-    def fetch(self, listing: DataFrame) -> DataFrame:
-        """Read the listed files. The list is fixed first, so a retried task reads the same ones."""
-        listing = checkpointed(listing)
-        count, cost = listing.agg(F.count("*"), F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
-        if not count:
-            return no_rows(self.spark, schemas.STAGE_FILES)
-        tasks = min(count, max(self.spark.sparkContext.defaultParallelism, math.ceil(cost / _TASK_BYTES)))
-        wanted = listing.select("file_path", "modified_at").repartition(tasks, "file_path")
-        return wanted.mapInArrow(partial(file_tasks.fetch, self.root), schemas.STAGE_FILES)
+    def whole_files(self) -> DataFrame:
+        return self.fetch(self.listing(), cut_long_files=False)
+
+    def fetch(self, listing: DataFrame, cut_long_files: bool = True) -> DataFrame:
+        """Read the listed files. The list is fixed first, so a retried task reads the same ones.
+
+        One task only decompresses and cuts a long file; its pieces are dealt out to be parsed by many.
+        """
+        inflation = F.when(F.col("file_path").endswith(".gz"), _USUAL_INFLATION).otherwise(1)
+        listing = checkpointed(listing.withColumn("cost", F.col("size_bytes") * inflation + _OPEN_COST_BYTES))
+        is_long = (F.col("cost") > max(_TASK_BYTES, _OPEN_COST_BYTES)) & F.lit(cut_long_files)
+        totals = F.count_if(is_long), F.count_if(~is_long), F.sum(F.when(~is_long, F.col("cost")))
+        long_files, short_files, cost = listing.agg(*totals).first()
+
+        def in_tasks(which: Column, tasks: int) -> DataFrame:
+            return listing.where(which).select("file_path", "modified_at").repartition(tasks)
+
+        files = no_rows(self.spark, schemas.STAGE_FILES)
+        if short_files:
+            tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(cost / _TASK_BYTES))
+            fetch = partial(file_tasks.fetch, self.root)
+            files = in_tasks(~is_long, min(short_files, tasks)).mapInArrow(fetch, schemas.STAGE_FILES)
+        if long_files:
+            fetch = partial(file_tasks.fetch_pieces, self.root, file_tasks.PIECE_BYTES)
+            pieces = in_tasks(is_long, long_files).mapInArrow(fetch, _PIECES).repartition("file_path", "piece_no")
+            files = files.unionByName(checkpointed(pieces), allowMissingColumns=True)
+        return files
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of listing rows, one for each file as it appears. It leaves out ``overlooked`` files."""
@@ -137,7 +168,7 @@ class FolderStage(Stage):
 
     def _walk(self, wanted: Column) -> DataFrame:
         """Walk the tree in steps: the folders that one step's tasks leave unopened are the next one's."""
-        explore = partial(file_tasks.explore, self.root, self._entries_per_task)
+        explore = partial(file_tasks.explore, self.root, _ENTRIES_PER_TASK)
         keep = F.col("is_folder") | (F.col("file_path").startswith(self.prefix) & wanted)
         folders = self.spark.range(1, numPartitions=1).select(F.lit(self._top_folder()).alias("file_path"))
         found = []

@@ -5,20 +5,20 @@ import pytest
 
 from daypart.session import start_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import NO_BROADCASTS, NO_COALESCING, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that anything depending on its zone shows."""
-    settings = {
+    local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Denver",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
     }
-    session = start_session("local[*]", settings)
+    session = start_session("local[*]", local)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -43,3 +43,11 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each folder of input tables in turn: realistic ones, small ones full of edge cases, and empty ones."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Nothing fits a broadcast, every shuffle has several tasks, and stored tables are partitioned by day."""
+    monkeypatch.setattr("daypart.sources.inputs.grain_for", lambda size_bytes: "day")
+    with settings(spark, NO_BROADCASTS | NO_COALESCING):
+        yield

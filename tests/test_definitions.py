@@ -13,3 +13,10 @@ DEFINED = {name: query for name, query in all_queries().items() if definition_of
 def test_query_matches_its_definition(spark, data_dir, name):
     query = DEFINED[name]
     assert_matches_sql(query(spark, data_dir), definition_of(query), data_dir)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition_on_the_paths_taken_by_large_tables(spark, odd_dir, name):
+    query = DEFINED[name]
+    assert_matches_sql(query(spark, odd_dir), definition_of(query), odd_dir)

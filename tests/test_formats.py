@@ -1,22 +1,22 @@
 """Reading staged files. The corrupted files and texts here are made up for the tests."""
 
+import io
 import json
 import re
 from collections import defaultdict
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daypart import schemas
 from daypart.plans.staging import queries
+from daypart.sources import file_tasks
 from daypart.sources.file_tasks import cut_array
-from daypart.sources.formats import parse_files, read_records
-from daypart.sources.inputs import Inputs
+from daypart.sources.formats import check_files, read_records
 from tests import brute_force
 from tests.odd_tables import MALFORMED_FILES, UNUSUAL_FILES
-from tests.support import assert_rows, bag, dicts, frame, read_table
+from tests.support import assert_rows, dicts, frame, read_table
 
 TRICKY_TEXT = st.text('a,[]{}"\\ \u661f', max_size=4)
 JSON_VALUES = st.recursive(
@@ -35,7 +35,7 @@ def verdicts_of(files):
 
 def test_each_kind_of_fault_is_caught_and_nothing_else_is(spark):
     files = [(name, None, content) for name, content in (MALFORMED_FILES | UNUSUAL_FILES).items()]
-    accepted = parse_files(frame(spark, schemas.STAGE_FILES, files)).where("verdict = 'ok'")
+    accepted = check_files(frame(spark, schemas.STAGE_FILES, files)).where("verdict = 'ok'")
     assert {row["file_path"] for row in dicts(accepted.select("file_path"))} == set(UNUSUAL_FILES)
 
 
@@ -43,33 +43,32 @@ def test_each_kind_of_fault_is_caught_and_nothing_else_is(spark):
 @settings(max_examples=5, deadline=None, database=None)
 def test_verdicts_agree_with_a_strict_parser_on_near_json(spark, texts):
     files = [{"file_path": str(n), "content": text.encode()} for n, text in enumerate(texts)]
-    parsed = parse_files(frame(spark, schemas.STAGE_FILES, files))
-    assert_rows(parsed.select("file_path", "verdict", "record_count"), verdicts_of(files))
+    parsed = check_files(frame(spark, schemas.STAGE_FILES, files))
+    assert_rows(parsed, verdicts_of(files))
 
 
 @given(st.lists(JSON_VALUES, max_size=8), st.integers(1, 30), st.sampled_from([None, 1]))
 @settings(database=None)
 def test_the_pieces_of_an_array_hold_its_elements_in_order(values, piece_bytes, indent):
-    pieces = cut_array(json.dumps(values, indent=indent, ensure_ascii=False).encode(), piece_bytes)
+    pieces = list(cut_array(io.BytesIO(json.dumps(values, indent=indent, ensure_ascii=False).encode()), piece_bytes))
     assert [value for piece in pieces for value in json.loads(piece)] == values
     if piece_bytes == 1:
         assert len(pieces) == max(len(values), 1)
 
 
-@given(JSON_LIKE)
+@given(JSON_LIKE, st.integers(1, 5))
 @settings(max_examples=1000, database=None)
-def test_cutting_never_changes_whether_a_text_is_valid(inside):
+def test_cutting_never_changes_whether_a_text_is_valid(inside, piece_bytes):
     text = f"[{inside}]".encode()
-    all_valid = all(brute_force.parse("", piece)[0] == "ok" for piece in cut_array(text, 1))
+    all_valid = all(brute_force.parse("", piece)[0] == "ok" for piece in cut_array(io.BytesIO(text), piece_bytes))
     assert all_valid == (brute_force.parse("", text)[0] == "ok")
 
 
-def test_files_parsed_in_pieces_give_the_same_records(spark, odd_dir):
-    def parsed(piece_bytes):
-        files = parse_files(Inputs(spark, odd_dir)["stage_files"], piece_bytes)
-        return bag(files.withColumn("records", F.to_json("records")))
-
-    assert parsed(5) == parsed(1 << 20)
+def test_files_parsed_in_pieces_give_the_same_verdicts_and_records(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(file_tasks, "PIECE_BYTES", 3)
+    files = read_table(odd_dir, "stage_files")
+    assert_rows(queries.json_format_strict(spark, odd_dir), verdicts_of(files))
+    assert_rows(queries.stage_json_scan(spark, odd_dir), brute_force.staged_records(files))
 
 
 def test_records_keep_keys_that_hold_null(spark):

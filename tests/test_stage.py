@@ -1,5 +1,6 @@
 import pytest
 
+from daypart.plans.staging import scans
 from daypart.sources.inputs import Inputs
 from daypart.sources.stage import FolderStage
 from tests.support import assert_rows, dicts, put_file, read_table
@@ -20,9 +21,19 @@ def test_a_folder_reads_like_its_archive(spark, folder, odd_dir, prefix):
     assert_rows(stage.files(), dicts(archive.files()))
 
 
-def test_a_tree_too_large_for_one_task_is_listed_in_steps(spark, folder, odd_dir):
-    listing = FolderStage(spark, folder, entries_per_task=1).listing()
-    assert_rows(listing, dicts(Inputs(spark, odd_dir).stage().listing()))
+def test_a_tree_too_large_for_one_task_is_listed_in_steps(spark, folder, odd_dir, monkeypatch):
+    monkeypatch.setattr("daypart.sources.stage._ENTRIES_PER_TASK", 1)
+    assert_rows(FolderStage(spark, folder).listing(), dicts(Inputs(spark, odd_dir).stage().listing()))
+
+
+@pytest.mark.parametrize("task_bytes", [-1, 100], ids=["all long", "some long"])
+@pytest.mark.parametrize("report", [scans.validate, scans.scan_json, scans.scan_text])
+def test_files_too_long_for_one_task_read_the_same(spark, folder, odd_dir, monkeypatch, task_bytes, report):
+    expected = dicts(report(Inputs(spark, odd_dir).stage("live/")))
+    monkeypatch.setattr("daypart.sources.stage._TASK_BYTES", task_bytes)
+    monkeypatch.setattr("daypart.sources.stage._OPEN_COST_BYTES", 0)
+    monkeypatch.setattr("daypart.sources.file_tasks.PIECE_BYTES", 16)
+    assert_rows(report(FolderStage(spark, folder, "live/")), expected)
 
 
 def test_a_prefix_cannot_be_widened(spark, folder):
