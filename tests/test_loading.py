@@ -102,6 +102,24 @@ def test_emptying_a_table_makes_its_files_loadable_again(spark, folder, stage, t
     assert logins(landing) == ["ada"]
 
 
+def test_rows_and_history_agree_if_the_cache_is_lost_while_a_file_arrives(spark, folder, stage, loader):
+    write_history = loader.history.write
+
+    def write_and_lose_the_cache(entries):
+        notes = write_history(entries)
+        spark.catalog.clearCache()
+        put_file(folder, "live/b.json", [record("bo")])
+        return notes
+
+    put_file(folder, "live/a.json", [record("ada")])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loader.history, "write", write_and_lose_the_cache)
+        loader.load(stage)
+    assert logins(loader.table) == ["ada"]
+    loader.load(stage)
+    assert logins(loader.table) == ["ada", "bo"]
+
+
 def test_an_adopted_history_is_respected(spark, folder, stage, loader):
     loader.history.adopt(frame(spark, schemas.FILE_LOADS, [(1, "live/a.json", instant("2024-12-01"), 0)]))
     put_file(folder, "live/a.json", [record("ada")])
