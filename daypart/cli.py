@@ -19,8 +19,10 @@ from daypart.plans.monitoring.reports import file_status
 from daypart.plans.refresh.jobs import build_from_files
 from daypart.plans.staging import scans
 from daypart.session import start_session
+from daypart.sources.inputs import SCHEMAS, Inputs
 from daypart.sources.stage import FolderStage
 from daypart.sources.table import Table
+from daypart.sql_access import open_to_sql
 from daypart.streaming.refresh import EventDrivenRefresh, LoadThenMerge
 
 _STAGE_REPORTS = {
@@ -59,6 +61,16 @@ def _query(args: argparse.Namespace) -> None:
     _deliver(query(start_session(), args.data_dir, **settings), args)
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over input tables and stored tables."""
+    spark = start_session()
+    tables = {name: Inputs(spark, args.data_dir)[name] for name in SCHEMAS if args.data_dir}
+    for name, _, path in (table.partition("=") for table in args.table):
+        tables[name] = Table(spark, path).read()
+    open_to_sql(spark, tables)
+    _deliver(spark.sql(args.statement), args)
+
+
 def _inspect(args: argparse.Namespace) -> None:
     """Look at a stage folder without loading it."""
     _deliver(_STAGE_REPORTS[args.report](FolderStage(start_session(), args.stage, args.prefix)), args)
@@ -169,6 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name")
     query.add_argument("data_dir", help="the folder of input tables")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
+    sql = command("sql", _sql, result)
+    sql.add_argument("statement")
+    sql.add_argument("--data-dir", help="a folder of input tables, to be offered under their names")
+    sql.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="offer a stored table")
     command("inspect", _inspect, stage, prefix, result).add_argument("report", choices=_STAGE_REPORTS)
     load = command("load", _load, stage, table, prefix)
     load.add_argument("--landing", action="store_true", help="store typed fields with file lineage")

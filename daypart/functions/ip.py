@@ -50,13 +50,18 @@ def parse_ip(address: Column | str) -> Column:
 
 
 def register_ip_functions(spark: SparkSession) -> None:
-    """Make ``ip_to_int`` and ``ip_to_join_key`` callable in SQL. Spark inlines them into the plan."""
+    """Make ``ip_to_int``, ``ip_to_join_key`` and ``parse_ip`` callable in SQL. Spark inlines them."""
     number = " + ".join(
         f"shiftleft(try_cast(split_part(address, '.', {position}) AS BIGINT), {32 - 8 * position})"
         for position in (1, 2, 3, 4)
     )
-    for name, value in {"ip_to_int": number, "ip_to_join_key": f"({number}) >> {BUCKET_BITS}"}.items():
+    functions = {
+        "ip_to_int": number,
+        "ip_to_join_key": f"({number}) >> {BUCKET_BITS}",
+        "parse_ip": f"named_struct('host', address, 'family', 4, 'ipv4', {number})",
+    }
+    for name, value in functions.items():
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING) RETURNS BIGINT "
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING) "
             f"RETURN CASE WHEN address RLIKE r'{_ADDRESS}' THEN {value} END"
         )

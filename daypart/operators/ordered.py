@@ -1,7 +1,7 @@
 """Order-dependent operators for groups too large for one task.
 
 A window sends a whole group to one task, and one login can hold a third of all rows. The operators here cut
-the order into slices, such as minutes, work inside each slice, and connect the slices through one or two
+the order into slices, such as ten minutes, work inside each slice, and connect the slices through one or two
 rows each. A ``slice_id`` must not be null and must never decrease along the order.
 """
 
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from daypart.session import checkpointed
 
+# A good slice for orders by time. A year has about 50,000, few enough for one task to connect.
+SLICE_SECONDS = 600
+
 # ``monotonically_increasing_id`` keeps the row's place in its partition in this many low bits.
 _ROW_ID_BITS = 33
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daypart.functions.clock import seconds_between, time_slice
 from daypart.operators.frames import all_present
-from daypart.operators.ordered import with_next
+from daypart.operators.ordered import SLICE_SECONDS, with_next
 
 
 def profiles(enriched: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def country_hops(enriched: DataFrame, within_seconds: int) -> DataFrame:
     """Each time a gamer's next sighting is in another country and at most ``within_seconds`` later."""
     sighting = ["gamer_name", "game_event_utc", "country"]
     sightings = enriched.where(all_present(sighting)).select(*sighting).distinct()
-    steps = with_next(sightings, sighting[:1], sighting[1:], time_slice("game_event_utc", 60)).select(
+    slice_id = time_slice("game_event_utc", SLICE_SECONDS)
+    steps = with_next(sightings, ["gamer_name"], ["game_event_utc", "country"], slice_id).select(
         "gamer_name",
         F.col("game_event_utc").alias("from_utc"),
         F.col("country").alias("from_country"),

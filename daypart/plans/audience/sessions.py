@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from daypart.functions.clock import seconds_between, time_slice
 from daypart.operators.frames import all_present
-from daypart.operators.ordered import count_sum_median, with_next, with_running_totals
+from daypart.operators.ordered import SLICE_SECONDS, count_sum_median, with_next, with_running_totals
 from daypart.schemas import EVENT_KEY, MERGE_KEY
 
-# A shared login's events, and the steps of the global count, are ordered this many seconds at a time.
-_SLICE_SECONDS = 60
-
 
 def play_sessions(events: DataFrame) -> DataFrame:
     """One row per distinct login event. ``logoff_utc`` and the duration are null if it was never closed.
@@ -23,7 +20,7 @@ def play_sessions(events: DataFrame) -> DataFrame:
         .toDF("user_login", "at", "is_login")
         .distinct()
     )
-    followed = with_next(marks, ["user_login"], ["at", "is_login"], time_slice("at", _SLICE_SECONDS))
+    followed = with_next(marks, ["user_login"], ["at", "is_login"], time_slice("at", SLICE_SECONDS))
     sessions = followed.where("is_login").select(
         "user_login",
         F.col("at").alias("login_utc"),
@@ -69,7 +66,7 @@ def daily_peaks(events: DataFrame) -> DataFrame:
         .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     )
     totals = {"started": "starts", "ended": "ends"}
-    swept = with_running_totals(instants, [], "at", time_slice("at", _SLICE_SECONDS), totals)
+    swept = with_running_totals(instants, [], "at", time_slice("at", SLICE_SECONDS), totals)
     fullest_then_earliest = F.struct(F.col("ended") - F.col("started"), "at")
     return (
         swept.where(F.col("starts") > 0)

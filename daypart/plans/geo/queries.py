@@ -52,7 +52,7 @@ def ip_bucket_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_bucket_index(spark: SparkSession, data_dir: str, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Store the ranges under every bucket they touch, so that SQL joins on the bucket lose no match."""
     inputs = Inputs(spark, data_dir)
-    listed = lookup.under_every_bucket(inputs["ip_locations"], bucket_bits)
+    listed = lookup.under_every_bucket(inputs["ip_locations"], bucket_bits).sortWithinPartitions("join_key")
     return inputs.new_table("range_index", schemas.IP_LOCATIONS, listed).read()
 
 

@@ -108,8 +108,14 @@ def audit_files(landed: DataFrame, file_loads: DataFrame) -> DataFrame:
     recorded = file_loads.groupBy("log_file_name").agg(
         F.count("*").alias("loads"), F.max("row_count").alias("recorded_rows")
     )
-    found = landed.groupBy("log_file_name").agg(
-        F.count("*").alias("landed_rows"), F.count_distinct("log_file_row_id").alias("distinct_rows")
+    # Positions travel as bits, 64 to a row, so an ordinary file is shuffled as one row and not one per record.
+    position = F.col("log_file_row_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+    found = (
+        landed.groupBy("log_file_name", F.shiftright(position, 6))
+        .agg(F.count("*").alias("rows"), F.bit_or(bit).alias("positions"))
+        .groupBy("log_file_name")
+        .agg(F.sum("rows").alias("landed_rows"), F.sum(F.bit_count("positions")).alias("distinct_rows"))
     )
     verdict = (
         F.when(F.col("loads") == 0, "unrecorded")

@@ -1,4 +1,4 @@
-"""The few file-system calls that stored tables need, made through the session's Hadoop configuration."""
+"""The few file-system calls that tables need, made through the session's Hadoop configuration."""
 
 import json
 import re
@@ -31,7 +31,8 @@ class FileSystem:
     """The file system that holds ``root``. It offers no way to delete."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(self._path(root)).toString().rstrip("/")
 
@@ -48,6 +49,13 @@ class FileSystem:
         summary = self._fs.getContentSummary(self._at(name))
         return Size(summary.getFileCount() - self.exists(f"{name}/_SUCCESS"), summary.getLength())
 
+    def row_groups(self, name: str) -> int | None:
+        """The parts that a Parquet file can be scanned in; None for a folder."""
+        if not self._fs.isFile(self._at(name)):
+            return None
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._fs.getConf(), self._at(name)).getBlocks().size()
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._at(name))
         try:

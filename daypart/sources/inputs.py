@@ -23,6 +23,8 @@ SCHEMAS = {
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SMALLEST_TASK_BYTES = 192 << 10
 
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 _TIME_COLUMNS = {"landed_logs": "load_ltz", "logs_enhanced": "game_event_utc"}
 
 
@@ -39,23 +41,20 @@ class Inputs:
     def spread(self, name: str) -> DataFrame:
         """The table, for work that costs far more per row than reading does.
 
-        A table of a few megabytes would be scanned by one or two tasks, so it is dealt out to all cores. Any
-        larger one is split by the scan itself and is not shuffled.
+        One that is too small for its scan to keep the cores busy is dealt out to them. No other is shuffled.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        size_bytes = self.size_bytes(name)
-        tasks = min(cores, size_bytes // _SMALLEST_TASK_BYTES)
-        is_underused = 2 * max(1, size_bytes // _SMALLEST_SPLIT_BYTES) <= tasks
-        return self[name].repartition(tasks) if is_underused else self[name]
+        tasks = self._tasks_beyond_scan(name)
+        return self[name].repartition(tasks) if tasks else self[name]
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of the files in it, and of those added later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
-        return reader.parquet(watchable(self._path(name)))
+        """The table as a stream of the files in it, and of those added later. A backlog comes in batches."""
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        reader = self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+        return reader.schema(SCHEMAS[name]).parquet(watchable(self._path(name)))
 
     def stage(self, prefix: str = "") -> ArchivedStage:
         """The files of ``stage_files`` under a prefix."""
-        return ArchivedStage(self["stage_files"], prefix)
+        return ArchivedStage(self["stage_files"], prefix, self._tasks_beyond_scan("stage_files"))
 
     def working_copy(self, name: str) -> Table:
         """A stored copy of a table, in the shared folder."""
@@ -78,5 +77,13 @@ class Inputs:
     def size_bytes(self, name: str) -> int:
         return self._files.size(f"{name}.parquet").bytes
 
+    def _tasks_beyond_scan(self, name: str) -> int | None:
+        """How many tasks the table is worth, if that is at least twice as many as its scan would get."""
+        size_bytes = self.size_bytes(name)
+        splits = max(1, size_bytes // _SMALLEST_SPLIT_BYTES)
+        splits = min(splits, self._files.row_groups(f"{name}.parquet") or splits)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size_bytes // _SMALLEST_TASK_BYTES)
+        return tasks if tasks >= 2 * splits else None
+
     def _path(self, name: str) -> str:
         return f"{self._files.root}/{name}.parquet"

@@ -74,22 +74,29 @@ class Stage(ABC):
 
 
 class ArchivedStage(Stage):
-    """A stage kept as a table with one row per file, which is far cheaper to scan than tiny files are."""
+    """A stage kept as a table with one row per file, which is far cheaper to scan than tiny files are.
 
-    def __init__(self, rows: DataFrame, prefix: str = ""):
-        self._rows, self.prefix = rows, prefix
+    With ``tasks``, the files are dealt out to that many, for a table that its scan cannot split.
+    """
+
+    def __init__(self, rows: DataFrame, prefix: str = "", tasks: int | None = None):
+        self._rows, self.prefix, self._tasks = rows, prefix, tasks
 
     def listing(self) -> DataFrame:
         size_bytes = F.octet_length("content").cast("long").alias("size_bytes")
-        return self.files().select("file_path", size_bytes, "modified_at")
+        return self._own_rows().select("file_path", size_bytes, "modified_at")
 
     def files(self, choose: Chooser = _every_file) -> DataFrame:
-        return choose(self._rows.where(F.col("file_path").startswith(self.prefix)))
+        chosen = choose(self._own_rows())
+        return chosen.repartition(self._tasks) if self._tasks else chosen
 
     def files_at_least(self, choose: Chooser) -> DataFrame:
         # Choosing by a join would shuffle the content.
         return self.files()
 
+    def _own_rows(self) -> DataFrame:
+        return self._rows.where(F.col("file_path").startswith(self.prefix))
+
 
 class FolderStage(Stage):
     """A stage folder on a shared file system or object store. Tasks do both the listing and the reading."""

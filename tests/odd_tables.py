@@ -87,7 +87,7 @@ UNUSUAL_FILES = {
 }
 
 FILE_NAMES = ["a.json", "2024/12/01/b.json.gz", "_c.json", ".d.json", "_e/f.json", "g h%20[1]{2}*.json"]
-FILE_NAMES += ["day=1/\u661f.json", "A.json"]
+FILE_NAMES += ["day=1/\u661f.json", "A.json", "10:00:00.json", "i?#+\\.json"]
 
 
 def build():

@@ -39,6 +39,16 @@ def test_a_query_takes_settings_and_writes_its_result(spark, run, odd_dir, tmp_p
         run("query", "login_search", odd_dir, "--set", "text=Gue")
 
 
+def test_sql_sees_stored_tables_their_typed_views_and_the_address_functions(spark, run, stage, odd_dir, tmp_path):
+    run("load", stage, tmp_path / "raw")
+    statement = """
+        SELECT raw_log:user_login::string, parse_ip(ip_address).ipv4, ip_to_join_key(ip_address), tod_name
+        FROM raw_typed JOIN time_of_day_lu ON hour = hour(datetime_iso8601)
+    """
+    run("sql", statement, "--table", f"raw={tmp_path}/raw", "--data-dir", odd_dir, "--output", tmp_path / "out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [("ada", 167772161, 2560, "part 2")])
+
+
 def test_inspect_load_and_follow_up(run, stage, tmp_path):
     assert "bad_json" in run("inspect", stage, "verdicts")
     run("load", stage, tmp_path / "landing", "--landing", "--prefix", "live/")
