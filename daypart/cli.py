@@ -4,6 +4,8 @@ import argparse
 import inspect
 import json
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from daypart.plans.monitoring.reports import file_status
 from daypart.plans.refresh.jobs import build_from_files
 from daypart.plans.staging import scans
 from daypart.session import start_session
+from daypart.sources import upkeep
 from daypart.sources.inputs import SCHEMAS, Inputs
 from daypart.sources.stage import FolderStage
 from daypart.sources.table import Table
@@ -106,10 +109,18 @@ def _refresh(args: argparse.Namespace) -> None:
         job = EventDrivenRefresh(stage, landing, enriched, enricher, by_listing=args.by_listing)
     if args.every is None:
         job.run_once()
-        return
+    else:
+        _keep_running(job, args.every)
+
+
+def _keep_running(job: EventDrivenRefresh | LoadThenMerge, every_seconds: int) -> None:
+    """Show the job's status on its interval until it fails, or until the process is asked to stop."""
+    asked_to_stop = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: asked_to_stop.set())
     try:
-        job.resume(args.every)
-        while not job.wait(args.every):
+        job.resume(every_seconds)
+        while not asked_to_stop.wait(every_seconds) and not job.wait(0.1):
             job.status().show(truncate=False)
     finally:
         job.pause()
@@ -137,8 +148,8 @@ def _show(args: argparse.Namespace) -> None:
 def _compact(args: argparse.Namespace) -> None:
     """Merge a table's small files, and print the folders that it no longer uses."""
     table = Table(start_session(), args.table)
-    table.compact(args.grain)
-    print(*table.retired_folders(), sep="\n")
+    upkeep.compact(table, args.grain)
+    print(*upkeep.retired_folders(table), sep="\n")
 
 
 def _enricher(spark: SparkSession, args: argparse.Namespace) -> Enricher:

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_LARGE_BYTES = 64 << 20
+
 
 def missing_from(table: Table, source: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """The source rows whose key the table does not hold. ``on`` maps their key columns to the table's.
@@ -24,16 +26,25 @@ def missing_from(table: Table, source: DataFrame, on: Mapping[str, str]) -> Data
     As in SQL's ``MERGE``, the source is not deduplicated: rows sharing a new key are all missing, and so is
     every row with a null in its key.
 
-    Where the table is partitioned by a time in the key, only the source's days are read, and for a small
-    source the stored keys are thinned out before they are shuffled.
+    Against a large table the source is read up to three times. In return only its days are read, if the table
+    is partitioned by a time in the key, and a small source thins the stored keys out before they are shuffled.
     """
     key = list(on)
     keys_as_in_source = [F.col(ours).alias(theirs) for theirs, ours in on.items()]
-    if table.grain is None or table.time_column not in on.values() or not table.folders:
+    if not is_large(table):
         return unmatched(source, table.read().select(*keys_as_in_source), key)
-    rows_per_day = _keys_as_in_table(source, on).groupBy(table.period("day")).count().collect()
-    stored = table.read(table.folders_covering(day for day, _ in rows_per_day)).select(*keys_as_in_source)
-    return unmatched(source, narrowed_to(stored, source, sum(rows for _, rows in rows_per_day), key), key)
+    if table.grain and table.time_column in on.values():
+        rows_per_day = dict(_keys_as_in_table(source, on).groupBy(table.period("day")).count().collect())
+        folders, source_rows = table.folders_covering(rows_per_day), sum(rows_per_day.values())
+    else:
+        folders, source_rows = table.folders, source.count()
+    stored = table.read(folders).select(*keys_as_in_source)
+    return unmatched(source, narrowed_to(stored, source, source_rows, key), key)
+
+
+def is_large(table: Table) -> bool:
+    """Whether shuffling all of the table's keys would cost more than a first look at a merge's source."""
+    return bool(table.folders) and (table.grain is not None or table.size_bytes() > _LARGE_BYTES)
 
 
 def insert(

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from daypart import schemas
-from daypart.operators.changes import insert, missing_from
+from daypart.operators.changes import insert, is_large, missing_from
 from daypart.plans.enrichment.enricher import EVENT_COLUMNS, Enricher
 from daypart.plans.loading.loader import Loader, raw_columns
 from daypart.plans.logs.views import logs_v2
@@ -75,7 +75,7 @@ def merge_raw(
 ) -> int:
     """``merge_events`` for the version 2 records of a raw table."""
     events = logs_v2(raw).select(*EVENT_COLUMNS)
-    if enriched.grain and enriched.folders:
-        # The merge first asks the events for their days, and the JSON should be parsed only once.
+    if is_large(enriched):
+        # The merge will read the events more than once, but the JSON should be parsed only once.
         events = checkpointed(events)
     return merge_events(enriched, events, enricher, columns, notes)

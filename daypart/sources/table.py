@@ -7,8 +7,8 @@ file that names the folders now making up the table. A job that dies before that
     <table>/data/<id>/[period=2024-09/]*.parquet
     <table>/versions/<n>.json
 
-Nothing is ever deleted; ``retired_folders`` names what a retention job may remove. A table has one writing
-job at a time, and any number of readers.
+Nothing is ever deleted; ``upkeep.retired_folders`` names what a retention job may remove. A table has one
+writing job at a time, and any number of readers.
 """
 
 import uuid
@@ -33,8 +33,8 @@ Notes = Mapping[str, Any]
 # The schema metadata that limits the characters of a text column.
 MAX_LENGTH = "max_length"
 
-_PERIOD_LENGTH = {None: 0, "month": len("2024-09"), "day": len("2024-09-01")}
-_SMALL_FILE_BYTES = 32 << 20
+# How much of a date's text names its period.
+PERIOD_LENGTH = {None: 0, "month": len("2024-09"), "day": len("2024-09-01")}
 
 
 def grain_for(size_bytes: int) -> Grain | None:
@@ -115,7 +115,7 @@ class Table:
 
     def folders_covering(self, days: Iterable[str]) -> list[Folder]:
         """The folders that can hold rows of these days."""
-        periods = {day[:length] for day in days for length in _PERIOD_LENGTH.values()}
+        periods = {day[:length] for day in days for length in PERIOD_LENGTH.values()}
         return [folder for folder in self.folders if folder.period in periods]
 
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
@@ -152,7 +152,10 @@ class Table:
         return self.read(added)
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Empty the table and refill it in one step. ``rows`` may be computed from the table itself."""
+        """Empty the table and refill it in one step. ``rows`` may be computed from the table itself.
+
+        To a change stream, all of the new rows are added rows.
+        """
         replaced = self.folders
         self._publish(self._write(rows, self._layout()), replaced, notes)
 
@@ -176,7 +179,7 @@ class Table:
 
         Folders that every change stream has consumed are rewritten together, the others version by version.
         """
-        layout, consumed = self._layout()._replace(grain=grain or self.grain), self._consumed_version()
+        layout, consumed = self._layout()._replace(grain=grain or self.grain), self.consumed_version()
         by_version = defaultdict(list)
         for folder in folders:
             by_version[max(folder.version, consumed)].append(folder)
@@ -186,24 +189,6 @@ class Table:
         if folders:
             self._publish(added, folders)
 
-    def compact(self, grain: Grain | None = None) -> int:
-        """Merge the small files that every change stream has consumed; return how many were replaced.
-
-        A ``grain`` coarser than the table's also merges across periods, such as quiet days into a month.
-        """
-        grain, consumed = grain or self.grain, self._consumed_version()
-        small = defaultdict(dict)
-        for folder in self.folders:
-            size = self.files.size(folder.name)
-            if folder.version <= consumed and size.bytes < size.files * _SMALL_FILE_BYTES:
-                small[folder.period[: _PERIOD_LENGTH[grain]]][folder] = size.files
-        file_counts = {}
-        for period in small.values():
-            if sum(period.values()) > 1:
-                file_counts |= period
-        self.rewrite(list(file_counts), lambda rows: rows if grain else rows.hint("rebalance"), grain)
-        return sum(file_counts.values())
-
     def stream_position(self, name: str) -> NumberedFiles:
         """Where the change stream ``name`` keeps the last version it has consumed."""
         return NumberedFiles(self.files, f"streams/{name}")
@@ -212,14 +197,14 @@ class Table:
         """Where a streaming job that fills this table keeps its progress. Emptying the table renews it."""
         return f"{self.path}/checkpoints/{self._current()[1]['emptied_in']}/{job}"
 
-    def retired_folders(self) -> list[str]:
-        """Data folders that the table no longer uses. A write under way, or a running reader, still may."""
-        in_use = {folder.name for folder in self.folders}
-        partly_in_use = {name.partition("/period=")[0] for name in in_use} - in_use
-        found = []
-        for write in (f"data/{name}" for name in self.files.children("data")):
-            found += self._period_folders(write) if write in partly_in_use else [write]
-        return [f"{self.path}/{name}" for name in found if name not in in_use]
+    def consumed_version(self) -> int:
+        """The last version that all of the table's change streams have consumed."""
+        positions = (self.stream_position(name).latest()[1] for name in self.files.children("streams"))
+        return min((position for position in positions if position is not None), default=self.version)
+
+    def period_folders(self, write: str) -> list[str]:
+        """The folders that a partitioned write has made inside its own."""
+        return [f"{write}/{child}" for child in self.files.children(write) if child.startswith("period=")]
 
     def _current(self) -> tuple[int, dict]:
         version, state = self._versions.latest()
@@ -231,13 +216,6 @@ class Table:
         state = self._current()[1]
         return _Layout(StructType.fromJson(state["schema"]), state["time_column"], state["grain"])
 
-    def _consumed_version(self) -> int:
-        positions = (self.stream_position(name).latest()[1] for name in self.files.children("streams"))
-        return min((position for position in positions if position is not None), default=self.version)
-
-    def _period_folders(self, write: str) -> list[str]:
-        return [f"{write}/{child}" for child in self.files.children(write) if child.startswith("period=")]
-
     def _write(self, rows: DataFrame, layout: "_Layout", version: int = 0) -> list[Folder]:
         """Write new, unpublished folders. Without a ``version`` they get the one that publishes them."""
         name = f"data/{uuid.uuid4().hex}"
@@ -250,7 +228,7 @@ class Table:
         by_period.sortWithinPartitions("period", layout.time_column).write.parquet(
             f"{self.path}/{name}", partitionBy="period"
         )
-        return [Folder(folder, folder.rpartition("=")[2], version) for folder in self._period_folders(name)]
+        return [Folder(folder, folder.rpartition("=")[2], version) for folder in self.period_folders(name)]
 
     def _publish(
         self, added: Sequence[Folder], replaced: Sequence[Folder] = (), notes: Notes | None = None
@@ -277,7 +255,7 @@ class _Layout(NamedTuple):
     def period(self) -> Column:
         is_instant = self.schema[self.time_column].dataType == INSTANT
         time = utc_clock(self.time_column) if is_instant else F.col(self.time_column)
-        period = time.cast("date").cast("string").substr(1, _PERIOD_LENGTH[self.grain])
+        period = time.cast("date").cast("string").substr(1, PERIOD_LENGTH[self.grain])
         return F.coalesce(period, F.lit("undated"))
 
 

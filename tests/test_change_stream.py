@@ -5,6 +5,7 @@ from daypart import schemas
 from daypart.operators.changes import delete_where
 from daypart.plans.refresh.jobs import WITHOUT_LOCAL_TIME
 from daypart.sources.table import Table
+from daypart.sources.upkeep import compact
 from daypart.streaming.change_stream import ChangeStream
 from daypart.streaming.refresh import ChangeMerge, HistoryMerge
 from tests.support import assert_rows, at, frame, landed, simple_enricher
@@ -83,7 +84,7 @@ def test_compaction_and_deletes_leave_every_stream_as_it_was(landing):
     fast = ChangeStream.create(landing, "fast")
     land(landing, landed("d"), landed("test"))
     pending_files = slow.pending().inputFiles()
-    assert landing.compact() >= 2
+    assert compact(landing) >= 2
     assert sorted(slow.pending().inputFiles()) == sorted(pending_files)
     assert len(slow.consumed().inputFiles()) == 1
     delete_where(landing, F.col("user_login") == "test")

@@ -7,6 +7,7 @@ from daypart.operators.key_joins import unmatched
 from daypart.plans.enrichment.time_of_day import create_lookup
 from daypart.schemas import TEXT, WALL_CLOCK, schema_of
 from daypart.sources.table import Table
+from daypart.sources.upkeep import compact, retired_folders
 from tests.support import NO_BROADCASTS, assert_rows, at, executed_plan, frame, settings
 
 SCHEMA = schema_of(name=TEXT, time=WALL_CLOCK, note=TEXT)
@@ -97,7 +98,7 @@ def test_only_the_folders_with_affected_rows_are_rewritten(spark, table):
     (touched,) = set(table.folders) - untouched
     changes.delete_where(table, F.col("name") == "di")
     assert untouched < set(table.folders)
-    (retired,) = table.retired_folders()
+    (retired,) = retired_folders(table)
     assert f"{table.path}/{touched.name}".startswith(retired)
 
 
@@ -119,6 +120,13 @@ def test_merge_skips_stored_keys_but_not_repeats_in_the_source_or_null_keys(spar
     assert_rows(table.read(), STORED + new + null_keys * 2)
 
 
+def test_a_small_merge_into_a_large_table_need_not_have_time_in_its_key(spark, table, monkeypatch):
+    monkeypatch.setattr(changes, "_LARGE_BYTES", 0)
+    new = [("di", MAY, "new"), (None, MAY, "new")]
+    changes.insert_missing(table, frame(spark, SCHEMA, [("ada", MAY, "stored"), *new]), ["name"])
+    assert_rows(table.read(), STORED + new)
+
+
 def test_merge_fills_only_the_listed_columns(spark, table):
     source = frame(spark, SCHEMA, [("di", MAY, "new")])
     with pytest.raises(ValueError, match="no column nte"):
@@ -152,8 +160,8 @@ def test_compaction_keeps_the_rows_and_merges_still_find_them(spark, table):
     for row in added:
         table.append(frame(spark, SCHEMA, [row]))
     files_before = len(table.read().inputFiles())
-    assert table.compact("month") >= 4
-    assert table.compact("month") == 0
+    assert compact(table, "month") >= 4
+    assert compact(table, "month") == 0
     assert len(table.read().inputFiles()) < files_before
     assert changes.insert_missing(table, frame(spark, SCHEMA, added), KEY) == 0
     assert_rows(table.read(), STORED + added)
