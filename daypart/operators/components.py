@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daypart.operators.frames import never_broadcast
 from daypart.session import checkpointed
 
 # Tasks receive this module's helpers by value, so executors need not have the package installed.
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         chosen = members.groupBy("node").agg(F.min("group").alias("component"))
         levels.append(chosen)
         edges = checkpointed(
-            members.join(chosen, "node")
+            members.join(never_broadcast(chosen), "node")
             .where(F.col("group") != F.col("component"))
             .select(F.col("group").alias("a"), F.col("component").alias("b"))
             .distinct()
@@ -45,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = levels.pop()
     for finer in reversed(levels):
         coarser = checkpointed(components.toDF("component", "_merged"))
-        components = finer.join(coarser, "component", "left").select(
+        components = finer.join(never_broadcast(coarser), "component", "left").select(
             "node", F.coalesce("_merged", "component").alias("component")
         )
     return components

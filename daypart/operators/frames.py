@@ -37,11 +37,19 @@ def hash_table_bytes(rows: DataFrame) -> Column:
     return sum((size(F.col(field.name), field.dataType) for field in rows.schema), F.lit(32))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join in which both sides grow with the data.
+
+    Left alone, Spark broadcasts on an estimate from compressed file sizes, which can be 25 times too low.
+    """
+    return rows.hint("merge")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint and measure ``rows``, and mark them for a broadcast if they fit."""
     rows = checkpointed(rows)
     size_bytes = rows.agg(F.sum(hash_table_bytes(rows))).first()[0] or 0
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_bytes) else never_broadcast(rows)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.ip import LAST_ADDRESS, bucket_of
+from daypart.operators.frames import never_broadcast
 from daypart.operators.ordered import with_next, with_running_totals
 from daypart.session import checkpointed
 
@@ -50,7 +51,7 @@ def with_overlap_counts(ranges: DataFrame, name: str) -> DataFrame:
         .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     )
     totals = {"_started": "starts", "_ended": "ends"}
-    swept = checkpointed(with_running_totals(points, [], "at", bucket_of("at"), totals))
+    swept = never_broadcast(checkpointed(with_running_totals(points, [], "at", bucket_of("at"), totals)))
     started = swept.select(F.col("at").alias("high"), "_started")
     ended_before = swept.select(F.col("at").alias("low"), (F.col("_ended") - F.col("ends")).alias("_ended"))
     return (

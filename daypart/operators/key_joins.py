@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypart.operators.frames import all_present
+from daypart.operators.frames import all_present, never_broadcast
 from daypart.session import fits_broadcast
 
 # What one 64-bit hash takes in a broadcast hash table.
@@ -20,7 +20,7 @@ def summary_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) ->
     key's hash as well gives the join a stage of its own.
     """
     grouped = rows.groupBy(*key, F.xxhash64(*key).alias("_hash"))
-    return grouped.agg(*aggregates, F.count("*").alias("_rows")).drop("_hash", "_rows")
+    return never_broadcast(grouped.agg(*aggregates, F.count("*").alias("_rows")).drop("_hash", "_rows"))
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

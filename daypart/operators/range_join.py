@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.ip import BUCKET_BITS, LAST_ADDRESS, bucket_of
-from daypart.operators.frames import hash_table_bytes
+from daypart.operators.frames import hash_table_bytes, never_broadcast
 from daypart.session import fits_broadcast
 
 
@@ -72,7 +72,7 @@ class RangeIndex:
         touched = F.explode(F.sequence(_cell_of("_first"), _cell_of("_last"), "_cell_width"))
         cells = pieces.join(cell_widths, "_bucket").select(*self._ranges.columns, touched.alias("_cell"))
         is_small = fits_broadcast(spark, measured["bytes_at_most"].to_numpy().sum())
-        return _Index(cell_widths, F.broadcast(cells) if is_small else cells)
+        return _Index(cell_widths, F.broadcast(cells) if is_small else never_broadcast(cells))
 
 
 def _cell_of(number: str) -> Column:

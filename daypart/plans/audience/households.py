@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daypart.functions.ip import ip_to_int
 from daypart.operators.components import connected_components
+from daypart.operators.frames import never_broadcast
 from daypart.operators.key_joins import summary_per_key
 from daypart.session import checkpointed
 
@@ -40,7 +41,7 @@ def address_groups(events: DataFrame, max_logins: int) -> DataFrame:
     members = checkpointed(
         uses.select("user_login")
         .distinct()
-        .join(linked, "user_login", "left")
+        .join(never_broadcast(linked), "user_login", "left")
         .withColumn("component", F.coalesce("component", "user_login"))
     )
     groups = summary_per_key(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import seconds_between, time_slice
-from daypart.operators.frames import all_present
+from daypart.operators.frames import all_present, never_broadcast
 from daypart.operators.ordered import SLICE_SECONDS, count_sum_median, with_next, with_running_totals
 from daypart.schemas import EVENT_KEY, MERGE_KEY
 
@@ -43,7 +43,7 @@ def lengths_by_time_of_day(enriched: DataFrame) -> DataFrame:
         .select("user_login", F.col("datetime_iso8601").alias("login_utc"), *labels)
         .distinct()
     )
-    labelled = closed_sessions(events).join(starts, ["user_login", "login_utc"])
+    labelled = closed_sessions(events).join(never_broadcast(starts), ["user_login", "login_utc"])
     return count_sum_median(labelled, labels, "duration_seconds").select(
         *labels,
         F.col("count").alias("sessions"),

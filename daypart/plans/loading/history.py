@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daypart.operators.frames import no_rows
+from daypart.operators.frames import never_broadcast, no_rows
 from daypart.operators.key_joins import narrowed_to
 from daypart.schemas import INSTANT, NUMBER, TEXT, schema_of
 from daypart.session import fits_broadcast
@@ -60,7 +60,7 @@ class LoadHistory:
         rejected_copy = F.when(F.col("verdict") != OK, written).alias("_rejected_copy")
         tried = seen.select(F.col("file_path").alias("_tried"), rejected_copy).distinct()
         is_settled = F.col("_rejected_copy").isNull() | (F.col("_rejected_copy") == written)
-        return files.join(tried, (F.col("file_path") == F.col("_tried")) & is_settled, "left_anti")
+        return files.join(never_broadcast(tried), (F.col("file_path") == F.col("_tried")) & is_settled, "left_anti")
 
     def adopt(self, file_loads: DataFrame) -> None:
         """Take over a history kept elsewhere, so that its files are not loaded again."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import is_known_zone, local_time, seconds_between
-from daypart.operators.frames import all_present
+from daypart.operators.frames import all_present, never_broadcast
 from daypart.plans.models.hours import HOURS, hour_profiles, sum_of_shares
 from daypart.session import checkpointed
 
@@ -57,7 +57,7 @@ def known_offsets(enriched: DataFrame) -> DataFrame:
 def estimate_offsets(events: DataFrame, enriched: DataFrame) -> DataFrame:
     """Each login with timed events, its known offset if there is one, and its estimated offset."""
     profiles = hour_profiles(events, "user_login", "datetime_iso8601")
-    gamers = checkpointed(profiles.join(known_offsets(enriched), "user_login", "left"))
+    gamers = checkpointed(profiles.join(never_broadcast(known_offsets(enriched)), "user_login", "left"))
     gamers = gamers.withColumn("fold", F.pmod(F.xxhash64("shares"), F.lit(_FOLDS)))
     # At most one row per fold and minute of the day.
     evidence = (

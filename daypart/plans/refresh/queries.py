@@ -69,7 +69,7 @@ def merge_insert_missing(spark: SparkSession, data_dir: str, runs: int = 2) -> D
     enriched = inputs.working_copy("logs_enhanced")
     enricher = Enricher.from_inputs(inputs)
     for _ in range(runs):
-        jobs.merge_events(enriched, inputs.spread("landed_logs"), enricher)
+        jobs.merge_events(enriched, inputs["landed_logs"], enricher)
     return enriched.read()
 
 

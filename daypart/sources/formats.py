@@ -80,10 +80,8 @@ def _parse_pieces(pieces: DataFrame) -> DataFrame:
     )
     has_records = F.col("record_count").isNotNull()
     in_file = broadcast_if_small(in_file.where(has_records | (F.col("piece_no") == 0)))
-    # Spark takes the pieces to be as small as the listing they came from. The hint stops it broadcasting them.
     return (
         parsed.drop("checks_passed", "record_count")
-        .hint("merge")
         .join(in_file, ["file_path", "piece_no"])
         .withColumn("records", F.when(has_records, F.col("records")))
         .drop("piece_no")

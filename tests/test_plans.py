@@ -61,3 +61,8 @@ def test_reports_scan_their_table_once(plan_of, name):
 
 def test_top_cities_are_cut_before_the_shuffle(plan_of):
     assert ", 10, Partial" in plan_of("top_cities_by_time_of_day")
+
+
+@pytest.mark.parametrize("name", ["key_anti_join", "key_match_join", "geo_range_audit", "shared_address_groups"])
+def test_sides_that_grow_are_not_broadcast_on_an_estimate(plan_of, name):
+    assert "Broadcast" not in plan_of(name)
