@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from daypart.operators.frames import never_broadcast, no_rows
 from daypart.operators.key_joins import narrowed_to
 from daypart.schemas import INSTANT, NUMBER, TEXT, schema_of
-from daypart.session import fits_broadcast
 from daypart.sources.folders import literal_glob
 from daypart.sources.formats import OK
 from daypart.sources.table import Notes, Table
@@ -20,8 +19,8 @@ _FOLDER = "loads/"
 _SMALL_BYTES = 32 << 20
 _MAX_SMALL_FOLDERS = 24
 
-# Roughly how much larger file names are in memory than in Parquet.
-_INFLATION = 10
+# A longer history is thinned out to the staged names before it is shuffled.
+_LONG_BYTES = 8 << 20
 
 
 class LoadHistory:
@@ -47,20 +46,21 @@ class LoadHistory:
         return self.entries().where(F.col("verdict") != OK).select("log_file_name", "load_ltz", "verdict")
 
     def unseen(self, files: DataFrame, prefix: str = "") -> DataFrame:
-        """Those of the files under ``prefix`` still to be tried. A rejected one is, once it is replaced."""
+        """Of files under ``prefix``, those never tried, and those replaced since they were rejected."""
         folder_bytes = self._folder_bytes()
         seen = self._read(list(folder_bytes)).withColumnRenamed("log_file_name", "file_path")
         seen = seen.where(F.col("file_path").startswith(prefix))
         if not folder_bytes or seen.isEmpty():
             return files
-        if not fits_broadcast(self._table.spark, sum(folder_bytes.values()) * _INFLATION):
+        if sum(folder_bytes.values()) > _LONG_BYTES:
             seen = narrowed_to(seen, files, files.count(), ["file_path"])
         # File systems report modification times with different precision; all have milliseconds.
         written = F.unix_millis("modified_at")
         rejected_copy = F.when(F.col("verdict") != OK, written).alias("_rejected_copy")
         tried = seen.select(F.col("file_path").alias("_tried"), rejected_copy).distinct()
         is_settled = F.col("_rejected_copy").isNull() | (F.col("_rejected_copy") == written)
-        return files.join(never_broadcast(tried), (F.col("file_path") == F.col("_tried")) & is_settled, "left_anti")
+        is_same_name = F.col("file_path") == F.col("_tried")
+        return files.join(never_broadcast(tried), is_same_name & is_settled, "left_anti")
 
     def adopt(self, file_loads: DataFrame) -> None:
         """Take over a history kept elsewhere, so that its files are not loaded again."""

@@ -1,6 +1,7 @@
 """Copy staged JSON files into a table, each file once."""
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -17,6 +18,9 @@ from daypart.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_FEWEST_ROWS_PER_FILE = 5_000
+_MOST_ROWS_PER_FILE = 5_000_000
+
 # A table's columns, in order, from a staged ``record``, its ``file_path`` and ``row_no``, and the load time.
 Projection = Callable[[Column], list[Column]]
 
@@ -82,7 +86,7 @@ class Loader:
             report = self._check(entries)
             if report.rows_loaded:
                 rows = records.where(F.col("row").isNotNull()).select("row.*")
-                self.table.append(rows, self.history.write(entries))
+                self.table.append(rows.coalesce(self._output_files(report)), self.history.write(entries))
             elif report != LoadReport():
                 self.table.annotate(self.history.write(entries))
         finally:
@@ -90,6 +94,12 @@ class Loader:
         log.log(logging.WARNING if report.files_rejected else logging.INFO, "%s: %s", self.table.path, report)
         return report
 
+    def _output_files(self, report: LoadReport) -> int:
+        """Staged files are tiny, so what a task reads makes a poor output file. All cores write, if it pays."""
+        cores = self.table.spark.sparkContext.defaultParallelism
+        fewest = math.ceil(report.rows_loaded / _MOST_ROWS_PER_FILE)
+        return max(fewest, min(cores, report.rows_loaded // _FEWEST_ROWS_PER_FILE))
+
     def _check(self, entries: DataFrame) -> LoadReport:
         is_ok = F.col("verdict") == OK
         counts = F.count_if(is_ok), F.count_if(~is_ok), F.coalesce(F.sum("row_count"), F.lit(0))

@@ -95,11 +95,13 @@ def _parse_rows(rows: DataFrame, is_compressed: Column) -> DataFrame:
     open_all = F.arrow_udf(file_tasks.opener(piece_bytes), "array<binary>")
     opened = F.when(needs_python, open_all(F.when(needs_python, content), is_compressed))
     texts = rows.withColumn("texts", opened.otherwise(F.array(content)).cast("array<string>"))
-    texts = texts.withColumn("is_utf8", F.forall("texts", F.is_valid_utf8))
 
+    is_utf8 = F.forall("texts", F.is_valid_utf8)
     records = F.flatten(F.zip_with(F.transform("texts", parse_in_envelope), "texts", _records_in))
-    parsed = computed_once(texts, is_text=F.col("is_utf8"), records=F.when(F.col("is_utf8"), records))
-    checks = F.col("is_text").isNotNull(), F.col("is_text").eqNullSafe(True), F.col("records").isNotNull()
+    parsed = computed_once(texts, is_utf8=is_utf8, records=records)
+    parsed = parsed.withColumn("records", F.when(F.col("is_utf8"), F.col("records")))
+    # In the order of the verdicts; each check can only pass if the one before it has.
+    checks = F.col("is_utf8").isNotNull(), F.col("is_utf8").eqNullSafe(True), F.col("records").isNotNull()
     return parsed.select(
         *rows.drop("content").columns,
         sum(check.cast("int") for check in checks).alias("checks_passed"),

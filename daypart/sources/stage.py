@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypart import schemas
-from daypart.operators.frames import no_rows
+from daypart.operators.frames import broadcast_if_small, no_rows
 from daypart.session import checkpointed, session_with
 from daypart.sources import file_tasks
 from daypart.sources.folders import ANY_FILE_AGE, FileSystem, literal_glob, watchable
@@ -87,11 +87,13 @@ class ArchivedStage(Stage):
         return self._own_rows().select("file_path", size_bytes, "modified_at")
 
     def files(self, choose: Chooser = _every_file) -> DataFrame:
-        chosen = choose(self._own_rows())
-        return chosen.repartition(self._tasks) if self._tasks else chosen
+        rows = self._own_rows()
+        if (chosen := choose(rows)) is not rows:
+            rows = rows.join(broadcast_if_small(chosen.select("file_path")), "file_path", "left_semi")
+        return rows.repartition(self._tasks) if self._tasks else rows
 
     def files_at_least(self, choose: Chooser) -> DataFrame:
-        # Choosing by a join would shuffle the content.
+        # Choosing more names than fit a broadcast would shuffle the content.
         return self.files()
 
     def _own_rows(self) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from daypart.sources.table import Notes, Table
 
+_WAITING = "waiting_batches"
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -43,23 +45,27 @@ class RunningTable:
     def read(self) -> DataFrame:
         """The summary of all batches so far."""
         folders = self.table.folders
-        rows = self.table.read(folders)
-        return rows if len({folder.version for folder in folders}) <= 1 else self._combine(rows)
+        is_combined = not self._waiting_batches() and len({folder.version for folder in folders}) <= 1
+        return self.table.read(folders) if is_combined else self._combine(self.table.read(folders))
 
     def upsert(self, events: DataFrame, notes: Notes | None = None) -> None:
         """Count a batch of events in."""
         arrived = self._summary.from_events(events).toDF(*self._summary.schema.names)
+        notes = dict(notes or {})
         if self._rewrite_is_due():
-            self.table.overwrite(self._combine(self.table.read().unionByName(arrived)), notes)
+            self.table.overwrite(self._combine(self.table.read().unionByName(arrived)), notes | {_WAITING: 0})
         else:
-            self.table.append(self._combine(arrived), notes)
+            self.table.append(self._combine(arrived), notes | {_WAITING: self._waiting_batches() + 1})
+
+    def _waiting_batches(self) -> int:
+        return self.table.notes.get(_WAITING, 0)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return self._summary.combine(rows).toDF(*self._summary.schema.names)
 
     def _rewrite_is_due(self) -> bool:
         folders = self.table.folders
-        versions = sorted({folder.version for folder in folders})
-        waiting_bytes = self.table.size_bytes([folder for folder in folders if folder.version != versions[0]])
-        total_bytes = self.table.size_bytes(folders)
-        return total_bytes <= max(self._rewrite_bytes, 4 * waiting_bytes) or len(versions) > self._max_waiting
+        oldest = min((folder.version for folder in folders), default=0)
+        waiting_bytes = self.table.size_bytes([folder for folder in folders if folder.version > oldest])
+        is_cheap = self.table.size_bytes(folders) <= max(self._rewrite_bytes, 4 * waiting_bytes)
+        return is_cheap or self._waiting_batches() >= self._max_waiting

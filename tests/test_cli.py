@@ -1,7 +1,10 @@
+import signal
+
 import pytest
 
 from daypart.cli import main
 from daypart.sources.table import Table
+from daypart.streaming.refresh import EventDrivenRefresh
 from tests.support import assert_rows, put_file, record, write_tables
 
 
@@ -65,3 +68,17 @@ def test_from_files_to_the_enriched_table(spark, run, stage, ranges, tmp_path, c
     assert "/enriched/data/" in run("compact", tmp_path / "tables" / "enriched")
     enriched = Table(spark, str(tmp_path / "tables" / "enriched")).read()
     assert_rows(enriched.select("gamer_name", "tod_name"), [("ada", "Early evening"), ("bo", "Early evening")])
+
+
+def test_a_standing_refresh_reports_its_status_until_it_is_asked_to_stop(run, stage, ranges, tmp_path, monkeypatch):
+    handlers, jobs, status = {}, [], EventDrivenRefresh.status
+
+    def status_then_stop(job):
+        jobs.append(job)
+        handlers[signal.SIGTERM]()
+        return status(job)
+
+    monkeypatch.setattr(signal, "signal", handlers.__setitem__)
+    monkeypatch.setattr(EventDrivenRefresh, "status", status_then_stop)
+    assert "running" in run("refresh", stage, ranges, tmp_path / "tables", "--every", 1)
+    assert [(job.pipe.state, job.merge.state) for job in jobs] == [("paused", "paused")]

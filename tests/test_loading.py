@@ -12,6 +12,7 @@ from daypart import schemas
 from daypart.plans.loading import history, queries
 from daypart.plans.loading.jobs import load_landing, load_raw, reload_landing
 from daypart.plans.loading.loader import Loader, LoadReport, MalformedFilesError, landing_columns
+from daypart.sources.inputs import Inputs
 from daypart.sources.stage import FolderStage
 from daypart.sources.table import Table
 from daypart.streaming.pipe import Pipe
@@ -120,6 +121,15 @@ def test_rows_and_history_agree_if_the_cache_is_lost_while_a_file_arrives(spark,
     assert logins(loader.table) == ["ada", "bo"]
 
 
+def test_an_archive_is_loaded_once_too(spark, odd_dir, loader):
+    archive = Inputs(spark, odd_dir).stage("live/")
+    for part in (archive.under("live/2024/"), archive, archive):
+        report = loader.load(part)
+    assert report == LoadReport()
+    expected = brute_force.typed_records(read_table(odd_dir, "stage_files"), "live/")
+    assert_rows(loader.table.read().drop("load_ltz"), expected)
+
+
 def test_an_adopted_history_is_respected(spark, folder, stage, loader):
     loader.history.adopt(frame(spark, schemas.FILE_LOADS, [(1, "live/a.json", instant("2024-12-01"), 0)]))
     put_file(folder, "live/a.json", [record("ada")])

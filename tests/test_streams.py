@@ -11,6 +11,7 @@ from daypart.definitions import definition_of
 from daypart.plans.enrichment.enricher import Enricher
 from daypart.sources.inputs import Inputs
 from daypart.sources.table import Table
+from daypart.sources.upkeep import compact
 from daypart.streaming import events, queries, summaries
 from daypart.streaming.change_stream import ChangeStream
 from daypart.streaming.job import write_once
@@ -97,5 +98,8 @@ def test_a_late_event_joins_two_sessions_before_the_table_is_rewritten(spark, tm
         landing.append(frame(spark, schemas.LANDING, [landed("ada", f"2024-12-01 {time}") for time in times]))
         job.run_once()
     alone = at("2024-12-01 11:30:00.000001")
+    sessions = [("ada", at("2024-12-01 10:00"), at("2024-12-01 11:00"), 3), ("ada", alone, alone, 1)]
     assert len(running.table.folders) == 2
-    assert_rows(running.read(), [("ada", at("2024-12-01 10:00"), at("2024-12-01 11:00"), 3), ("ada", alone, alone, 1)])
+    assert_rows(running.read(), sessions)
+    compact(running.table)
+    assert_rows(running.read(), sessions)
