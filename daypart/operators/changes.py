@@ -9,14 +9,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypart.operators.frames import broadcast_if_small
-from daypart.operators.key_joins import distinct_keys, narrowed_to, unmatched
+from daypart.operators.key_joins import Lookup, distinct_keys, narrowed_to, unmatched
 from daypart.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Up to this size, shuffling all of a table's keys is cheaper than thinning them out first.
 _LARGE_BYTES = 64 << 20
 
 
@@ -26,25 +26,22 @@ def missing_from(table: Table, source: DataFrame, on: Mapping[str, str]) -> Data
     As in SQL's ``MERGE``, the source is not deduplicated: rows sharing a new key are all missing, and so is
     every row with a null in its key.
 
-    Against a large table the source is read up to three times. In return only its days are read, if the table
-    is partitioned by a time in the key, and a small source thins the stored keys out before they are shuffled.
+    The source's keys are read several times, so it should be cheap to read. In return a large table is read
+    only for the source's days, if it is partitioned by a time in the key, and a small source thins the stored
+    keys out before they are shuffled.
     """
-    key = list(on)
-    keys_as_in_source = [F.col(ours).alias(theirs) for theirs, ours in on.items()]
-    if not is_large(table):
-        return unmatched(source, table.read().select(*keys_as_in_source), key)
-    if table.grain and table.time_column in on.values():
+    key, folders, source_rows = list(on), table.folders, None
+    if folders and table.grain and table.time_column in on.values():
         rows_per_day = dict(_keys_as_in_table(source, on).groupBy(table.period("day")).count().collect())
         folders, source_rows = table.folders_covering(rows_per_day), sum(rows_per_day.values())
-    else:
-        folders, source_rows = table.folders, source.count()
-    stored = table.read(folders).select(*keys_as_in_source)
-    return unmatched(source, narrowed_to(stored, source, source_rows, key), key)
-
-
-def is_large(table: Table) -> bool:
-    """Whether shuffling all of the table's keys would cost more than a first look at a merge's source."""
-    return bool(table.folders) and (table.grain is not None or table.size_bytes() > _LARGE_BYTES)
+    elif table.size_bytes(folders) > _LARGE_BYTES:
+        source_rows = source.count()
+    if not folders:
+        return source
+    stored = table.read(folders).select(*(F.col(ours).alias(theirs) for theirs, ours in on.items()))
+    if source_rows is not None:
+        stored = narrowed_to(stored, source, source_rows, key)
+    return unmatched(source, stored, key)
 
 
 def insert(
@@ -81,13 +78,12 @@ def update_matched(
     source rows with one key cannot disagree.
     """
     key = list(on.values())
-    keys = distinct_keys(_keys_as_in_table(source, on), key)
-    keys = broadcast_if_small(keys.withColumn("_matched", F.lit(True)))
+    keys = Lookup(distinct_keys(_keys_as_in_table(source, on), key).withColumn("_matched", F.lit(True)), key)
 
     def update(rows: DataFrame) -> DataFrame:
-        return _assign(rows.join(keys, key, "left"), F.col("_matched"), assignments).select(*rows.columns)
+        return _assign(keys.join(rows, "left"), F.col("_matched"), assignments).select(*rows.columns)
 
-    return rewrite_affected(table, lambda rows: rows.join(keys, key, "left_semi"), update, "Updated")
+    return rewrite_affected(table, lambda rows: keys.join(rows, "left_semi"), update, "Updated")
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> int:

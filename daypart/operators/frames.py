@@ -37,6 +37,11 @@ def hash_table_bytes(rows: DataFrame) -> Column:
     return sum((size(F.col(field.name), field.dataType) for field in rows.schema), F.lit(32))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About what all of ``rows`` take in a broadcast hash table."""
+    return rows.agg(F.sum(hash_table_bytes(rows))).first()[0] or 0
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a side of a join in which both sides grow with the data.
 
@@ -48,7 +53,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint and measure ``rows``, and mark them for a broadcast if they fit."""
     rows = checkpointed(rows)
-    size_bytes = rows.agg(F.sum(hash_table_bytes(rows))).first()[0] or 0
+    size_bytes = measured_bytes(rows)
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_bytes) else never_broadcast(rows)
 
 

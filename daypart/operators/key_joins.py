@@ -1,41 +1,55 @@
-"""Test rows against the keys of another table. A key with a null in it matches nothing."""
+"""Join rows to at most one row per key, however often a key occurs. A key with a null matches nothing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypart.operators.frames import all_present, never_broadcast
-from daypart.session import fits_broadcast
+from daypart.operators.frames import all_present, measured_bytes, never_broadcast
+from daypart.operators.salting import Salt, sample_of
+from daypart.session import checkpointed, fits_broadcast
 
 # What one 64-bit hash takes in a broadcast hash table.
 _BYTES_PER_HASH = 64
 
 
-def summary_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, in a form that leaves a join on that key open to skew handling.
+def salted_join(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that spreads the hot keys of ``rows``, which are first read once for the key alone."""
+    key, key_hash = list(key), _hash_like(rows, key)
+    salt = Salt(sample_of(rows.select(*key)), key_hash)
+    if salt.is_needed:
+        rows = rows.withColumn("_salt", salt.one(key_hash))
+        per_key = per_key.withColumn("_salt", salt.every(key_hash))
+        key.append("_salt")
+    return rows.join(never_broadcast(per_key), key, how).drop("_salt")
 
-    Copies of a hot key collapse before the shuffle. A plain ``groupBy`` would then share its stage with the
-    join, and adaptive execution does not split the other side's hot keys in such a stage. Grouping by the
-    key's hash as well gives the join a stage of its own.
-    """
-    grouped = rows.groupBy(*key, F.xxhash64(*key).alias("_hash"))
-    return never_broadcast(grouped.agg(*aggregates, F.count("*").alias("_rows")).drop("_hash", "_rows"))
+
+class Lookup:
+    """One row per key, computed once for several joins: broadcast if measured to be small, else salted."""
+
+    def __init__(self, per_key: DataFrame, key: Sequence[str]):
+        self._per_key, self._key = checkpointed(per_key), list(key)
+        self._is_small = fits_broadcast(per_key.sparkSession, measured_bytes(self._per_key))
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self._per_key), self._key, how)
+        return salted_join(rows, self._per_key, self._key, how)
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each complete key once."""
-    return summary_per_key(rows.where(all_present(key)), key)
+    """Each complete key once. Copies of a hot key collapse before the shuffle."""
+    return rows.where(all_present(key)).select(*key).distinct()
 
 
 def unmatched(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, repeats kept."""
-    return rows.join(distinct_keys(others, key), list(key), "left_anti").select(*rows.columns)
+    return salted_join(rows, distinct_keys(others, key), key, "left_anti").select(*rows.columns)
 
 
 def matched(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, however often, repeats kept."""
-    return rows.join(distinct_keys(others, key), list(key), "left_semi").select(*rows.columns)
+    return salted_join(rows, distinct_keys(others, key), key, "left_semi").select(*rows.columns)
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, batch_rows: int, key: Sequence[str]) -> DataFrame:
@@ -45,5 +59,11 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, batch_rows: int, key: Seque
     """
     if not fits_broadcast(stored.sparkSession, batch_rows * _BYTES_PER_HASH):
         return stored
-    hashes = batch.select(F.xxhash64(*key).alias("_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    key_hash = _hash_like(batch, key)
+    hashes = F.broadcast(batch.select(key_hash.alias("_hash")))
+    return stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+
+def _hash_like(rows: DataFrame, key: Sequence[str]) -> Column:
+    """The key's hash, taken with the column types of ``rows`` so that both sides of a join agree on it."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))

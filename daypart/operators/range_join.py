@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daypart.functions.ip import BUCKET_BITS, LAST_ADDRESS, bucket_of
 from daypart.operators.frames import hash_table_bytes, never_broadcast
+from daypart.operators.salting import Salt
 from daypart.session import fits_broadcast
 
 
@@ -27,6 +28,7 @@ def usable_ranges(ranges: DataFrame, low: Column, high: Column, *columns: Column
 class _Index(NamedTuple):
     cell_widths: DataFrame
     cells: DataFrame
+    is_small: bool
 
 
 class RangeIndex:
@@ -38,17 +40,33 @@ class RangeIndex:
     def __init__(self, ranges: DataFrame):
         self._ranges = ranges
 
-    def join(self, rows: DataFrame, number: str, how: Literal["inner", "left"] = "inner") -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        number: str,
+        how: Literal["inner", "left"] = "inner",
+        sample: DataFrame | None = None,
+    ) -> DataFrame:
         """One row for each of ``rows`` and range that holds its column ``number``, with both sides' columns.
 
-        ``rows`` are read once and may be a stream. If the index is measured to be small it is broadcast, and
-        they are not shuffled at all. Otherwise both sides come straight from one shuffle, which lets adaptive
-        execution split a hot address over many tasks.
+        If the index is measured to be small it is broadcast, and ``rows`` are not shuffled at all. Otherwise
+        it is a shuffle join, salted for the cells that are hot in ``sample``, a sample of the numbers. Rows
+        that are already grouped by address need none.
         """
-        cell_widths, cells = self._index
-        placed = rows.withColumn("_bucket", bucket_of(number)).join(cell_widths, "_bucket", how)
-        holds = (_cell_of(number) == F.col("_cell")) & F.col(number).between(F.col("low"), F.col("high"))
-        return placed.join(cells, holds, how).select(*rows.columns, *self._ranges.columns)
+        cell_widths, cells, is_small = self._index
+
+        def placed(numbered: DataFrame) -> DataFrame:
+            return numbered.withColumn("_bucket", bucket_of(number)).join(cell_widths, "_bucket", how)
+
+        probes, cell = placed(rows), _cell_of(number)
+        holds = (cell == F.col("_cell")) & F.col(number).between(F.col("low"), F.col("high"))
+        can_salt = not is_small and sample is not None and not sample.isStreaming
+        if can_salt and (salt := Salt(placed(sample), F.xxhash64(cell))).is_needed:
+            probes = probes.withColumn("_probe_salt", salt.one(F.xxhash64(cell)))
+            cells = cells.withColumn("_salt", salt.every(F.xxhash64("_cell")))
+            holds &= F.col("_probe_salt") == F.col("_salt")
+        cells = F.broadcast(cells) if is_small else never_broadcast(cells)
+        return probes.join(cells, holds, how).select(*rows.columns, *self._ranges.columns)
 
     @cached_property
     def _index(self) -> _Index:
@@ -72,7 +90,7 @@ class RangeIndex:
         touched = F.explode(F.sequence(_cell_of("_first"), _cell_of("_last"), "_cell_width"))
         cells = pieces.join(cell_widths, "_bucket").select(*self._ranges.columns, touched.alias("_cell"))
         is_small = fits_broadcast(spark, measured["bytes_at_most"].to_numpy().sum())
-        return _Index(cell_widths, F.broadcast(cells) if is_small else never_broadcast(cells))
+        return _Index(cell_widths, cells, is_small)
 
 
 def _cell_of(number: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daypart.functions.ip import ip_to_int
 from daypart.operators.components import connected_components
 from daypart.operators.frames import never_broadcast
-from daypart.operators.key_joins import summary_per_key
+from daypart.operators.key_joins import salted_join
 from daypart.session import checkpointed
 
 
@@ -44,7 +44,7 @@ def address_groups(events: DataFrame, max_logins: int) -> DataFrame:
         .join(never_broadcast(linked), "user_login", "left")
         .withColumn("component", F.coalesce("component", "user_login"))
     )
-    groups = summary_per_key(
-        members, ["component"], F.min("user_login").alias("group_login"), F.count("*").alias("group_size")
+    groups = members.groupBy("component").agg(
+        F.min("user_login").alias("group_login"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").drop("component")
+    return salted_join(members, groups, ["component"], "inner").drop("component")

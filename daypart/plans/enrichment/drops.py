@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import is_known_zone
-from daypart.functions.ip import ip_to_int
-from daypart.operators.frames import computed_once
 from daypart.operators.intervals import coverage
 from daypart.operators.range_join import RangeIndex
-from daypart.plans.geo.lookup import held_addresses
+from daypart.operators.salting import sample_of
+from daypart.plans.geo.lookup import held_addresses, with_ip_number
 from daypart.session import checkpointed
 
 
@@ -20,8 +19,8 @@ def dropped_events(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     held = held_addresses(ranges, "timezone")
     stretches = coverage(held, _listed=F.lit(True), _zoned=is_known_zone("timezone")).where("_listed")
-    numbered = computed_once(events, _ip=ip_to_int("ip_address"))
-    placed = RangeIndex(checkpointed(stretches)).join(numbered, "_ip", "left")
+    sample = with_ip_number(sample_of(events.select("ip_address")))
+    placed = RangeIndex(checkpointed(stretches)).join(with_ip_number(events), "_ip", "left", sample)
     reason = (
         F.when(F.col("ip_address").isNull(), "no_address")
         .when(F.col("_ip").isNull(), "invalid_address")

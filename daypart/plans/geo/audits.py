@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import is_known_zone
-from daypart.functions.ip import bucket_of, ip_to_int, ip_to_join_key
-from daypart.operators.frames import computed_once
+from daypart.functions.ip import bucket_of, ip_to_join_key
 from daypart.operators.intervals import coverage, with_overlap_counts
 from daypart.operators.range_join import RangeIndex
-from daypart.plans.geo.lookup import PLACE, STORED_PLACE, Locator, has_good_bounds, held_addresses
+from daypart.plans.geo.lookup import PLACE, STORED_PLACE, Locator, has_good_bounds, held_addresses, with_ip_number
 from daypart.plans.geo.traffic import events_per_address
 from daypart.session import checkpointed
 
@@ -34,12 +33,11 @@ def coverage_gaps(ranges: DataFrame, events: DataFrame) -> DataFrame:
     """Each stretch of the address space that no range holds, with the events and addresses seen in it."""
     stretches = coverage(held_addresses(ranges), covered=F.lit(True))
     gaps = checkpointed(stretches.where(~F.col("covered")).drop("covered"))
-    addresses = computed_once(events_per_address(events), number=ip_to_int("ip_address"))
-    traffic = RangeIndex(gaps).join(addresses, "number")
+    traffic = RangeIndex(gaps).join(with_ip_number(events_per_address(events)), "_ip")
     return (
         traffic.unionByName(gaps, allowMissingColumns=True)
         .groupBy(F.col("low").alias("gap_start"), F.col("high").alias("gap_end"))
-        .agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events"), F.count("number").alias("addresses"))
+        .agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events"), F.count("_ip").alias("addresses"))
     )
 
 
@@ -59,11 +57,10 @@ def audit_stored_places(enriched: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     stored = enriched.groupBy("ip_address", *STORED_PLACE).agg(F.count("*").alias("stored_rows"))
     listed = held_addresses(ranges, *(F.col(name).alias(f"listed_{name}") for name in PLACE))
-    numbered = computed_once(stored, number=ip_to_int("ip_address"))
-    candidates = RangeIndex(listed).join(numbered, "number", "left")
+    candidates = RangeIndex(listed).join(with_ip_number(stored), "_ip", "left")
     agrees = F.array(*STORED_PLACE) == F.array(*(f"listed_{name}" for name in PLACE))
     status = (
-        F.when(F.count("number") == 0, "invalid")
+        F.when(F.count("_ip") == 0, "invalid")
         .when(F.count("low") == 0, "unlisted")
         .when(F.bool_or(agrees), "current")
         .otherwise("changed")

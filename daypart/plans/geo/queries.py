@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daypart import schemas
 from daypart.functions.clock import try_local_time
 from daypart.functions.ip import BUCKET_BITS
+from daypart.operators.salting import sample_of
 from daypart.plans.geo import audits, lookup, traffic
 from daypart.plans.logs.views import logs_v2
 from daypart.sources.inputs import Inputs
@@ -34,7 +35,8 @@ def ip_point_lookup(spark: SparkSession, data_dir: str, address: str = "100.64.7
 def ip_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each version 2 record the place and zone of every range that holds its address."""
     inputs = Inputs(spark, data_dir)
-    return lookup.Locator(inputs["ip_locations"]).locate(logs_v2(inputs.spread("game_logs")))
+    raw = inputs.spread("game_logs")
+    return lookup.Locator(inputs["ip_locations"]).locate(logs_v2(raw), logs_v2(sample_of(raw)))
 
 
 def ip_bucket_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,9 @@ def ip_bucket_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     locator = lookup.Locator(lookup.within_supplied_bucket(inputs["ip_locations"]))
-    logs = logs_v2(inputs.spread("game_logs"))
-    located = locator.locate(logs.select("ip_address", "user_login", "user_event", "datetime_iso8601"))
+    raw = inputs.spread("game_logs")
+    logs = logs_v2(raw).select("ip_address", "user_login", "user_event", "datetime_iso8601")
+    located = locator.locate(logs, logs_v2(sample_of(raw)))
     return located.withColumn("game_event_ltz", try_local_time("datetime_iso8601", "timezone"))
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import local_time, seconds_between, time_slice, utc_clock
-from daypart.operators.frames import all_present
-from daypart.operators.key_joins import unmatched
+from daypart.operators.frames import all_present, never_broadcast
 from daypart.operators.ordered import with_next
 from daypart.plans.logs.views import logs_v2
 from daypart.schemas import EVENT_KEY
@@ -60,7 +59,8 @@ def file_status(stage: Stage, file_loads: DataFrame) -> DataFrame:
     In a stage folder, only the files that were never loaded are opened.
     """
     loads = file_loads.withColumnRenamed("log_file_name", "file_path")
-    waiting = check_files(stage.files_at_least(lambda files: unmatched(files, loads, ["file_path"])))
+    loaded = never_broadcast(loads.select("file_path").distinct())
+    waiting = check_files(stage.files_at_least(lambda files: files.join(loaded, "file_path", "left_anti")))
     facts = (
         stage.listing()
         .select("file_path", "modified_at")

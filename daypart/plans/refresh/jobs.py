@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from daypart import schemas
-from daypart.operators.changes import insert, is_large, missing_from
+from daypart.operators.changes import insert, missing_from
+from daypart.operators.salting import sample_of
 from daypart.plans.enrichment.enricher import EVENT_COLUMNS, Enricher
 from daypart.plans.loading.loader import Loader, raw_columns
 from daypart.plans.logs.views import logs_v2
@@ -63,7 +64,8 @@ def merge_events(
     events that are stored already are never enriched.
     """
     new_events = missing_from(enriched, events.select(*EVENT_COLUMNS), schemas.BUSINESS_NAMES)
-    return insert(enriched, enricher.enrich(new_events), columns, notes)
+    rows = enricher.enrich(new_events, sample=sample_of(events.select("ip_address")))
+    return insert(enriched, rows, columns, notes)
 
 
 def merge_raw(
@@ -75,7 +77,7 @@ def merge_raw(
 ) -> int:
     """``merge_events`` for the version 2 records of a raw table."""
     events = logs_v2(raw).select(*EVENT_COLUMNS)
-    if is_large(enriched):
+    if enriched.folders:
         # The merge will read the events more than once, but the JSON should be parsed only once.
         events = checkpointed(events)
     return merge_events(enriched, events, enricher, columns, notes)

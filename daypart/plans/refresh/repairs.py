@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from daypart.functions.clock import is_known_zone, local_time
 from daypart.functions.ip import ip_to_int
 from daypart.operators.changes import rewrite_affected, update_where
-from daypart.operators.frames import all_present, broadcast_if_small
+from daypart.operators.frames import all_present
+from daypart.operators.key_joins import Lookup
 from daypart.operators.range_join import RangeIndex
 from daypart.plans.enrichment.time_of_day import with_time_of_day
 from daypart.plans.geo.audits import audit_stored_places
@@ -33,11 +34,13 @@ def relocate(enriched: Table, ranges: DataFrame, time_of_day: DataFrame) -> int:
     numbered = stale.select(stored.alias("_stale"), ip_to_int("ip_address").alias("number"))
     index = RangeIndex(held_addresses(ranges.where(is_known_zone("timezone")), *PLACE))
     narrowest = F.min(F.struct(F.col("high") - F.col("low"), *PLACE)).alias("_new")
-    moves = broadcast_if_small(index.join(numbered, "number").groupBy("_stale").agg(narrowest))
-    is_stale = stored == F.col("_stale")
+    moves = Lookup(index.join(numbered, "number").groupBy("_stale").agg(narrowest), ["_stale"])
+
+    def affected(rows: DataFrame) -> DataFrame:
+        return moves.join(rows.withColumn("_stale", stored), "left_semi")
 
     def move(rows: DataFrame) -> DataFrame:
-        placed = rows.join(moves, is_stale, "left").select(
+        placed = moves.join(rows.withColumn("_stale", stored), "left").select(
             F.struct(*rows.columns).alias("_old"),
             "_new",
             local_time("game_event_utc", "_new.timezone").alias("_local"),
@@ -49,7 +52,7 @@ def relocate(enriched: Table, ranges: DataFrame, time_of_day: DataFrame) -> int:
         row = F.when(F.col("_new").isNull(), old).otherwise(moved).alias("row")
         return with_time_of_day(placed, time_of_day, "_local", "left").select(row).select("row.*")
 
-    return rewrite_affected(enriched, lambda rows: rows.join(moves, is_stale, "left_semi"), move, "Relocated")
+    return rewrite_affected(enriched, affected, move, "Relocated")
 
 
 def best_copies(rows: DataFrame) -> DataFrame:

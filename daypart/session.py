@@ -21,6 +21,8 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.showConsoleProgress": "false",
             # Standing jobs checkpoint on every run; let Spark clear what is no longer in use.
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # The default, INT96, has no statistics for time filters to use.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

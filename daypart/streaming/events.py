@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daypart.operators.changes import insert_missing
+from daypart.operators.changes import missing_from
 from daypart.operators.frames import all_present
 from daypart.plans.enrichment.enricher import Enricher
 from daypart.schemas import ENRICHED, EVENT_KEY, LANDING, LINEAGE
@@ -36,8 +36,8 @@ def deduplicating_writer(events: Table, unidentified: Table) -> Write:
         has_key = all_present(EVENT_KEY)
         if not notes.items() <= unidentified.notes.items():
             unidentified.append(landed.where(~has_key).hint("rebalance"), notes)
+        unseen = missing_from(events, landed.where(has_key), {name: name for name in EVENT_KEY})
         one_copy = F.min(F.struct(*_FROM_ONE_COPY)).alias("copy")
-        unique = landed.where(has_key).groupBy(*EVENT_KEY).agg(one_copy).select(*EVENT_KEY, "copy.*")
-        insert_missing(events, unique, EVENT_KEY, notes=notes)
+        events.append(unseen.groupBy(*EVENT_KEY).agg(one_copy).select(*EVENT_KEY, "copy.*"), notes)
 
     return write

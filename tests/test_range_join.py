@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from daypart.functions.ip import LAST_ADDRESS
 from daypart.operators.intervals import coverage, with_overlap_counts
 from daypart.operators.range_join import RangeIndex, usable_ranges
+from daypart.operators.salting import sample_of
 from daypart.session import BROADCAST_LIMIT_SETTING
-from tests.support import NO_BROADCASTS, assert_rows, dicts, executed_plan, frame, settings
+from tests.support import NO_BROADCASTS, NO_COALESCING, assert_rows, bag, dicts, executed_plan, frame, settings
 
 # Numbers on and next to the cell borders of every grid.
 BORDERS = st.builds(
@@ -52,7 +53,7 @@ def test_an_index_over_the_limit_is_not_forced_into_a_broadcast(spark):
         assert not is_hinted()
 
 
-def test_a_hot_address_is_split_when_the_index_is_not_broadcast(spark):
+def test_adaptive_execution_can_split_a_hot_address_without_a_sample(spark):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -64,6 +65,17 @@ def test_a_hot_address_is_split_when_the_index_is_not_broadcast(spark):
         assert "skew=true" in executed_plan(index.join(rows, "number"))
 
 
+@pytest.mark.parametrize("hot", [7, 900_000_000], ids=["held", "in no range"])
+def test_copies_from_one_address_are_salted_when_the_index_is_not_broadcast(spark, hot):
+    rows = spark.range(90_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {hot}, id) AS number")
+    ranges = spark.range(0, 90_000, 10).selectExpr("id AS low", "id + 12 AS high")
+    expected = dicts(RangeIndex(ranges).join(rows, "number", "left"))
+    with settings(spark, NO_BROADCASTS | NO_COALESCING):
+        salted = RangeIndex(ranges).join(rows, "number", "left", sample_of(rows))
+        assert_rows(salted, expected)
+        assert max(bag(salted.select(F.spark_partition_id())).values()) < len(expected) / 4
+
+
 def test_coverage_splits_the_address_space_without_gaps_or_overlaps(spark):
     ranges = [(low, high, low % 2 == 0) for low, high in random_ranges(30)] + [(LAST_ADDRESS,) * 2 + (True,)]
     rows = frame(spark, "low long, high long, is_even boolean", ranges)

@@ -16,7 +16,17 @@ from daypart.streaming import events, queries, summaries
 from daypart.streaming.change_stream import ChangeStream
 from daypart.streaming.job import write_once
 from daypart.streaming.running_table import RunningTable
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame, landed, read_table
+from tests.support import (
+    NO_BROADCASTS,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    landed,
+    read_table,
+    settings,
+)
 
 
 @pytest.fixture
@@ -50,6 +60,16 @@ def test_enrichment(spark, odd_dir, replay):
     assert_matches_sql(output.read(), definition_of(queries.stream_static_enrich), odd_dir)
 
 
+@pytest.mark.parametrize("session_settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
+def test_enrichment_as_a_stream_static_join(spark, odd_dir, tmp_path, session_settings):
+    inputs, output = Inputs(spark, odd_dir), str(tmp_path / "output")
+    with settings(spark, session_settings):
+        enriched = Enricher.from_inputs(inputs).enrich(inputs.stream("landed_logs"), schemas.LINEAGE)
+        writer = enriched.writeStream.trigger(availableNow=True)
+        writer.start(output, "parquet", checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_matches_sql(spark.read.parquet(output), definition_of(queries.stream_static_enrich), odd_dir)
+
+
 def test_deduplication(spark, odd_dir, replay, tmp_path):
     path = str(tmp_path / "unique")
     unique = Table.create(spark, path, events.UNIQUE_EVENTS, time_column="datetime_iso8601", grain="month")

@@ -3,12 +3,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from daypart.operators import changes
-from daypart.operators.key_joins import unmatched
 from daypart.plans.enrichment.time_of_day import create_lookup
 from daypart.schemas import TEXT, WALL_CLOCK, schema_of
 from daypart.sources.table import Table
 from daypart.sources.upkeep import compact, retired_folders
-from tests.support import NO_BROADCASTS, assert_rows, at, executed_plan, frame, settings
+from tests.support import NO_BROADCASTS, assert_rows, at, frame, settings
 
 SCHEMA = schema_of(name=TEXT, time=WALL_CLOCK, note=TEXT)
 KEY = ["name", "time"]
@@ -144,17 +143,6 @@ def test_merge_does_not_open_the_days_that_the_source_lacks(spark, tmp_path):
     assert changes.insert_missing(table, frame(spark, SCHEMA, [("ada", MARCH, ""), ("di", MARCH, "")]), KEY) == 1
 
 
-def test_a_hot_key_of_the_source_is_split_in_the_anti_join(spark):
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS x")
-    with settings(spark, NO_BROADCASTS | tiny_partitions):
-        assert "skew=true" in executed_plan(unmatched(rows, rows.where("key < 100"), ["key"]))
-
-
 def test_compaction_keeps_the_rows_and_merges_still_find_them(spark, table):
     added = [("di", at(f"2024-03-{day} 12:00"), "new") for day in (10, 11, 12)]
     for row in added:
