@@ -1,6 +1,6 @@
 """Small DataFrame helpers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import and_
 
@@ -29,12 +29,16 @@ def all_present(names: Iterable[str]) -> Column:
 def hash_table_bytes(rows: DataFrame) -> Column:
     """About what a row takes in a broadcast hash table."""
 
-    def size(value: Column, data_type: DataType) -> Column | int:
-        if isinstance(data_type, StructType):
-            return 16 + sum(size(value[field.name], field.dataType) for field in data_type)
-        return 8 + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(data_type, StringType) else 8
+    def nested(schema: StructType, parent: str = "") -> Iterator[tuple[str, DataType]]:
+        for field in schema:
+            name = f"{parent}`{field.name}`"
+            yield name, field.dataType
+            if isinstance(field.dataType, StructType):
+                yield from nested(field.dataType, f"{name}.")
 
-    return sum((size(F.col(field.name), field.dataType) for field in rows.schema), F.lit(32))
+    columns = list(nested(rows.schema))
+    texts = (f"coalesce(octet_length({name}), 0)" for name, data_type in columns if data_type == StringType())
+    return F.expr(" + ".join([str(32 + 8 * len(columns)), *texts]))
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -59,5 +63,4 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema.toDDL()}>>)) LIMIT 0")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daypart.functions.ip import BUCKET_BITS, LAST_ADDRESS, bucket_of
 from daypart.operators.frames import hash_table_bytes, never_broadcast
-from daypart.operators.salting import Salt
+from daypart.operators.salting import Salt, Sampler
 from daypart.session import fits_broadcast
 
 
@@ -41,16 +41,12 @@ class RangeIndex:
         self._ranges = ranges
 
     def join(
-        self,
-        rows: DataFrame,
-        number: str,
-        how: Literal["inner", "left"] = "inner",
-        sample: DataFrame | None = None,
+        self, rows: DataFrame, number: str, how: Literal["inner", "left"] = "inner", sample: Sampler | None = None
     ) -> DataFrame:
         """One row for each of ``rows`` and range that holds its column ``number``, with both sides' columns.
 
         If the index is measured to be small it is broadcast, and ``rows`` are not shuffled at all. Otherwise
-        it is a shuffle join, salted for the cells that are hot in ``sample``, a sample of the numbers. Rows
+        it is a shuffle join, salted for the cells that are hot in a ``sample`` of the numbers. Rows
         that are already grouped by address need none.
         """
         cell_widths, cells, is_small = self._index
@@ -60,11 +56,12 @@ class RangeIndex:
 
         probes, cell = placed(rows), _cell_of(number)
         holds = (cell == F.col("_cell")) & F.col(number).between(F.col("low"), F.col("high"))
-        can_salt = not is_small and sample is not None and not sample.isStreaming
-        if can_salt and (salt := Salt(placed(sample), F.xxhash64(cell))).is_needed:
-            probes = probes.withColumn("_probe_salt", salt.one(F.xxhash64(cell)))
-            cells = cells.withColumn("_salt", salt.every(F.xxhash64("_cell")))
-            holds &= F.col("_probe_salt") == F.col("_salt")
+        if sample and not is_small and not rows.isStreaming:
+            salt = Salt(placed(sample()), F.xxhash64(cell))
+            if salt.is_needed:
+                probes = probes.withColumn("_probe_salt", salt.one(F.xxhash64(cell)))
+                cells = cells.withColumn("_salt", salt.every(F.xxhash64("_cell")))
+                holds &= F.col("_probe_salt") == F.col("_salt")
         cells = F.broadcast(cells) if is_small else never_broadcast(cells)
         return probes.join(cells, holds, how).select(*rows.columns, *self._ranges.columns)
 

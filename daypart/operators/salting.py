@@ -4,9 +4,14 @@ Adaptive execution alone is not enough. It measures partitions by their compress
 event compress to almost nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Gives a sample when asked, which only happens if a join turns out to need a shuffle.
+Sampler = Callable[[], DataFrame]
+
 _SAMPLED_SHARE = 0.01
 
 # A key seen less often than this in the sample has too few rows to be worth spreading.

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from daypart.functions.clock import is_known_zone
 from daypart.operators.intervals import coverage
 from daypart.operators.range_join import RangeIndex
-from daypart.operators.salting import sample_of
-from daypart.plans.geo.lookup import held_addresses, with_ip_number
+from daypart.plans.geo.lookup import address_sampler, held_addresses, with_ip_number
 from daypart.session import checkpointed
 
 
@@ -19,8 +18,8 @@ def dropped_events(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     held = held_addresses(ranges, "timezone")
     stretches = coverage(held, _listed=F.lit(True), _zoned=is_known_zone("timezone")).where("_listed")
-    sample = with_ip_number(sample_of(events.select("ip_address")))
-    placed = RangeIndex(checkpointed(stretches)).join(with_ip_number(events), "_ip", "left", sample)
+    index, sample = RangeIndex(checkpointed(stretches)), address_sampler(events)
+    placed = index.join(with_ip_number(events), "_ip", "left", lambda: with_ip_number(sample()))
     reason = (
         F.when(F.col("ip_address").isNull(), "no_address")
         .when(F.col("_ip").isNull(), "invalid_address")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daypart import schemas
 from daypart.functions.clock import is_known_zone, local_time
 from daypart.operators.frames import computed_once
-from daypart.operators.salting import sample_of
+from daypart.operators.salting import Sampler, sample_of
 from daypart.plans.enrichment.time_of_day import with_time_of_day
 from daypart.plans.geo.lookup import Locator
 from daypart.plans.logs.views import logs_v2
@@ -33,7 +33,7 @@ class Enricher:
     def from_inputs(cls, inputs: Inputs) -> "Enricher":
         return cls(inputs["ip_locations"], inputs["time_of_day_lu"])
 
-    def enrich(self, events: DataFrame, keep: Sequence[str] = (), sample: DataFrame | None = None) -> DataFrame:
+    def enrich(self, events: DataFrame, keep: Sequence[str] = (), sample: Sampler | None = None) -> DataFrame:
         """Enrich typed events, such as landed rows. The columns in ``keep`` come first in the result.
 
         ``sample`` is passed on to ``Locator.locate``.
@@ -49,4 +49,4 @@ class Enricher:
 
     def enrich_raw(self, raw: DataFrame) -> DataFrame:
         """Enrich the version 2 records of a raw table."""
-        return self.enrich(logs_v2(raw), sample=logs_v2(sample_of(raw)))
+        return self.enrich(logs_v2(raw), sample=lambda: logs_v2(sample_of(raw)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daypart.functions.ip import BUCKET_BITS, LAST_ADDRESS, bucket_of, ip_to_int
 from daypart.operators.frames import computed_once
 from daypart.operators.range_join import RangeIndex, usable_ranges
-from daypart.operators.salting import sample_of
+from daypart.operators.salting import Sampler, sample_of
 
 PLACE = ("city", "region", "country", "timezone")
 STORED_PLACE = ("city", "region", "country", "gamer_ltz_name")
@@ -31,13 +31,18 @@ class Locator:
     def __init__(self, ranges: DataFrame, columns: Sequence[str] = PLACE):
         self._index = RangeIndex(held_addresses(ranges, *columns))
 
-    def locate(self, rows: DataFrame, sample: DataFrame | None = None) -> DataFrame:
-        """Where ``rows`` are costly to compute twice, pass a ``sample`` of their addresses taken earlier on."""
-        sample = sample_of(rows.select("ip_address")) if sample is None else sample
-        located = self._index.join(with_ip_number(rows), "_ip", sample=with_ip_number(sample))
+    def locate(self, rows: DataFrame, sample: Sampler | None = None) -> DataFrame:
+        """Where ``rows`` are costly to compute twice, ``sample`` their addresses at an earlier step."""
+        sample = sample or address_sampler(rows)
+        located = self._index.join(with_ip_number(rows), "_ip", sample=lambda: with_ip_number(sample()))
         return located.drop("_ip", "low", "high")
 
 
+def address_sampler(rows: DataFrame) -> Sampler:
+    """Samples the rows' addresses, reading no other column."""
+    return lambda: sample_of(rows.select("ip_address"))
+
+
 def with_ip_number(rows: DataFrame) -> DataFrame:
     """Add ``_ip``, the number of the row's ``ip_address``."""
     return computed_once(rows, _ip=ip_to_int("ip_address"))

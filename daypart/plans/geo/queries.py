@@ -36,7 +36,7 @@ def ip_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each version 2 record the place and zone of every range that holds its address."""
     inputs = Inputs(spark, data_dir)
     raw = inputs.spread("game_logs")
-    return lookup.Locator(inputs["ip_locations"]).locate(logs_v2(raw), logs_v2(sample_of(raw)))
+    return lookup.Locator(inputs["ip_locations"]).locate(logs_v2(raw), lambda: logs_v2(sample_of(raw)))
 
 
 def ip_bucket_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def ip_bucket_join(spark: SparkSession, data_dir: str) -> DataFrame:
     locator = lookup.Locator(lookup.within_supplied_bucket(inputs["ip_locations"]))
     raw = inputs.spread("game_logs")
     logs = logs_v2(raw).select("ip_address", "user_login", "user_event", "datetime_iso8601")
-    located = locator.locate(logs, logs_v2(sample_of(raw)))
+    located = locator.locate(logs, lambda: logs_v2(sample_of(raw)))
     return located.withColumn("game_event_ltz", try_local_time("datetime_iso8601", "timezone"))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daypart import schemas
 from daypart.operators.changes import insert, missing_from
-from daypart.operators.salting import sample_of
 from daypart.plans.enrichment.enricher import EVENT_COLUMNS, Enricher
+from daypart.plans.geo.lookup import address_sampler
 from daypart.plans.loading.loader import Loader, raw_columns
 from daypart.plans.logs.views import logs_v2
 from daypart.session import checkpointed
@@ -64,8 +64,7 @@ def merge_events(
     events that are stored already are never enriched.
     """
     new_events = missing_from(enriched, events.select(*EVENT_COLUMNS), schemas.BUSINESS_NAMES)
-    rows = enricher.enrich(new_events, sample=sample_of(events.select("ip_address")))
-    return insert(enriched, rows, columns, notes)
+    return insert(enriched, enricher.enrich(new_events, sample=address_sampler(events)), columns, notes)
 
 
 def merge_raw(

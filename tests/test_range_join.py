@@ -71,7 +71,7 @@ def test_copies_from_one_address_are_salted_when_the_index_is_not_broadcast(spar
     ranges = spark.range(0, 90_000, 10).selectExpr("id AS low", "id + 12 AS high")
     expected = dicts(RangeIndex(ranges).join(rows, "number", "left"))
     with settings(spark, NO_BROADCASTS | NO_COALESCING):
-        salted = RangeIndex(ranges).join(rows, "number", "left", sample_of(rows))
+        salted = RangeIndex(ranges).join(rows, "number", "left", lambda: sample_of(rows))
         assert_rows(salted, expected)
         assert max(bag(salted.select(F.spark_partition_id())).values()) < len(expected) / 4
 
