@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from daypart.plans.loading.loader import Loader
+from daypart.session import checkpointed
 from daypart.sources.stage import FolderStage
 from daypart.streaming.job import StreamJob, clock_ticks
 
@@ -52,7 +53,8 @@ class Pipe(StreamJob):
         self._load(self.stage.listing())
 
     def _on_arrivals(self, arrived: DataFrame, batch_id: int) -> None:
-        self._load(self.stage.overlooked().unionByName(arrived))
+        # Without the checkpoint, Spark would join each half of the union to the load history separately.
+        self._load(checkpointed(self.stage.overlooked().unionByName(arrived)))
 
     def _load(self, listing: DataFrame) -> None:
         self.loader.load_unseen(self.stage.fetch(self.loader.history.unseen(listing, self.stage.prefix)))

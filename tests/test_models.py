@@ -1,4 +1,4 @@
-"""The models beat simple baselines on data that they did not learn from."""
+"""The models against simple baselines; the predictions on outcomes that they did not learn from."""
 
 from collections import Counter, defaultdict
 from datetime import UTC, timedelta
