@@ -1,19 +1,20 @@
-"""The queries by name: every public function of every ``queries`` module in the package."""
+"""The queries on game logs by name: every public function of their ``queries`` modules."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import daypart
+from daypart import plans, streaming
 
 
-def all_queries(package: ModuleType = daypart) -> dict[str, Callable[..., DataFrame]]:
+def all_queries(packages: Iterable[ModuleType] = (plans, streaming)) -> dict[str, Callable[..., DataFrame]]:
     """Each takes a session and a folder of input tables, and perhaps settings that have defaults."""
-    names = (found.name for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."))
+    walks = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in packages)
+    names = (found.name for walk in walks for found in walk)
     modules = (importlib.import_module(name) for name in names if name.endswith(".queries"))
     return {
         name: query

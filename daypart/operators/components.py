@@ -7,6 +7,7 @@ the number of passes grows with the logarithm of a component's size, not with it
 """
 
 import itertools
+import math
 import sys
 from collections.abc import Iterator
 
@@ -25,15 +26,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task groups this many Arrow batches at a time, which bounds its memory whatever the skew.
 _BATCHES_AT_A_TIME = 100
 
+# Once contraction has left no more edges than this, they are not spread out again.
+_FEW_EDGES = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between the text columns ``a`` and ``b``, each ``node`` with the ``component`` it lies in.
+    """For edges between the text or integer columns ``a`` and ``b``, each ``node`` with its ``component``.
 
     A component is named after one of its nodes.
     """
-    levels = []
-    while not levels or not edges.isEmpty():
-        members = checkpointed(_local_groups(edges, seed=len(levels)))
+    levels, remaining = [], math.inf
+    while remaining:
+        dealt = edges.repartition(1) if remaining <= _FEW_EDGES else _by_node(edges)
+        members = checkpointed(_local_groups(dealt, seed=len(levels)))
         chosen = members.groupBy("node").agg(F.min("group").alias("component"))
         levels.append(chosen)
         edges = checkpointed(
@@ -42,6 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.col("group").alias("a"), F.col("component").alias("b"))
             .distinct()
         )
+        remaining = edges.count()
 
     components = levels.pop()
     for finer in reversed(levels):
@@ -52,15 +58,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _by_node(edges: DataFrame) -> DataFrame:
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return edges.select(F.inline(both_ways)).hint("rebalance", "a")
+
+
 def _local_groups(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with its ``group``, once for every task that saw it."""
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return (
-        edges.select(F.inline(both_ways))
-        .hint("rebalance", "a")
-        .withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(_group_locally, "node string, group string")
-    )
+    node_type = edges.schema["a"].dataType.simpleString()
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    return ranked.mapInArrow(_group_locally, f"node {node_type}, group {node_type}")
 
 
 def _group_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,10 +80,10 @@ def _group_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         by_rank = np.argsort(ranks)
         a, b = np.split(np.argsort(by_rank)[codes], 2)
         nodes = ends.dictionary.take(by_rank)
-        yield pa.record_batch({"node": nodes, "group": nodes.take(_lowest_reachable(a, b, len(nodes)))})
+        yield pa.record_batch({"node": nodes, "group": nodes.take(lowest_reachable(a, b, len(nodes)))})
 
 
-def _lowest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def lowest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For nodes 0 to ``size - 1`` and the edges ``a[i]``-``b[i]``, the lowest node each is connected to."""
     lowest = np.arange(size)
     while (apart := lowest[a] != lowest[b]).any():

@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from daypart.session import checkpointed, fits_broadcast
 
@@ -29,16 +29,15 @@ def all_present(names: Iterable[str]) -> Column:
 def hash_table_bytes(rows: DataFrame) -> Column:
     """About what a row takes in a broadcast hash table."""
 
-    def nested(schema: StructType, parent: str = "") -> Iterator[tuple[str, DataType]]:
-        for field in schema:
-            name = f"{parent}`{field.name}`"
-            yield name, field.dataType
-            if isinstance(field.dataType, StructType):
-                yield from nested(field.dataType, f"{name}.")
+    def size_of(value: str, data_type: DataType) -> str:
+        if isinstance(data_type, StructType):
+            return " + ".join(["16", *(size_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+        if isinstance(data_type, ArrayType):
+            each = size_of("element", data_type.elementType)
+            return f"coalesce(aggregate({value}, 24L, (total, element) -> total + {each}), 8)"
+        return f"8 + coalesce(octet_length({value}), 0)" if isinstance(data_type, StringType | BinaryType) else "8"
 
-    columns = list(nested(rows.schema))
-    texts = (f"coalesce(octet_length({name}), 0)" for name, data_type in columns if data_type == StringType())
-    return F.expr(" + ".join([str(32 + 8 * len(columns)), *texts]))
+    return F.expr(" + ".join(["32L", *(size_of(f"`{field.name}`", field.dataType) for field in rows.schema)]))
 
 
 def measured_bytes(rows: DataFrame) -> int:

@@ -29,7 +29,8 @@ class Lookup:
 
     def __init__(self, per_key: DataFrame, key: Sequence[str]):
         self._per_key, self._key = checkpointed(per_key), list(key)
-        self._is_small = fits_broadcast(per_key.sparkSession, measured_bytes(self._per_key))
+        size_bytes = measured_bytes(self._per_key)
+        self.is_empty, self._is_small = size_bytes == 0, fits_broadcast(per_key.sparkSession, size_bytes)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         if self._is_small:

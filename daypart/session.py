@@ -68,6 +68,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: for large results, which it compresses and reads by column."""
+    path = work_folder(rows.sparkSession, label)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether data of a measured size may be broadcast. Nothing may where broadcasts are switched off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -29,14 +29,15 @@ _TIME_COLUMNS = {"landed_logs": "load_ltz", "logs_enhanced": "game_event_utc"}
 
 
 class Inputs:
-    """Reads the tables with their declared schemas. They are never changed: jobs work on copies."""
+    """Reads the tables with their declared schemas, if any. They are never changed: jobs work on copies."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._files = FileSystem(spark, str(data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(literal_glob(self._path(name)))
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        return reader.parquet(literal_glob(self._path(name)))
 
     def spread(self, name: str) -> DataFrame:
         """The table, for work that costs far more per row than reading does.
