@@ -164,7 +164,7 @@ class _Level:
     def ordered_seeds(self, order: np.ndarray, shared_names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The seeds in their final order. Each shares with the last its equal substrings and part of one more."""
         for block in self.scratch.blocks(len(order)):
-            previous = order.take(np.arange(block.start, block.stop) - 1)
+            previous = order[np.arange(block.start, block.stop) - 1]
             a, b = self.seeds[order[block] + shared_names[block]], self.seeds[previous + shared_names[block]]
             open_ = np.flatnonzero(a != b)
             while len(open_ := open_[self.keys[a[open_]] == self.keys[b[open_]]]):

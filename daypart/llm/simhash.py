@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daypart.llm import arrays
 from daypart.llm.buckets import linked_components
-from daypart.llm.columns import document_key, let, whole_text, with_findings, words
+from daypart.llm.columns import document_key, let, whole_text, with_fields, with_findings, words
 from daypart.operators.frames import never_broadcast
 from daypart.operators.key_joins import Lookup
 from daypart.session import checkpointed

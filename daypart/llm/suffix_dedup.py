@@ -40,12 +40,17 @@ _MOST_HOT_ANCHORS = 1 << 18
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 50, shard_bytes: int = 2 << 20, scratch: Scratch = Scratch()
+    docs: DataFrame,
+    length: int = 50,
+    shard_bytes: int = 2 << 20,
+    route_bytes: int = 16 << 20,
+    scratch: Scratch = Scratch(),
 ) -> DataFrame:
     """Add to ``docs`` the ``removed`` spans of each ``text`` as UTF-8, and the ``kept_bytes`` between them.
 
     A byte is removed if it lies in a string of ``length`` bytes that a document with a smaller ``doc_id`` holds too.
     Strings are judged on the input and never cross documents. Spans are maximal runs, and may cut a character.
+    Shards hold about ``shard_bytes``. A route with more than ``route_bytes`` is spread over them string by string.
 
     Texts of any length count whole, and a null one as empty. Rows with the same ``doc_id`` remove nothing from each
     other, and rows without one take no part. No rows give no rows, and the added columns replace any of the same names.
@@ -60,9 +65,9 @@ def remove_repeated_bytes(
     )
     loads = checkpointed(per_route.where("is_contested").select("route", "load"))
     total, heaviest = loads.agg(F.sum("load"), F.max("load")).first()
-    contested, is_heavy = Lookup(loads, ["route"]).join(fresh, "inner"), F.col("load") > 8 * shard_bytes
+    contested, is_heavy = Lookup(loads, ["route"]).join(fresh, "inner"), F.col("load") > route_bytes
     to_sort = contested.where(~is_heavy).drop("load")
-    if (heaviest or 0) > 8 * shard_bytes:
+    if (heaviest or 0) > route_bytes:
         singles, more_copies = _split_off_copies(_single_strings(contested.where(is_heavy), length))
         to_sort, copies = to_sort.unionByName(singles), copies.union(more_copies)
         total = to_sort.agg(F.sum(F.length("piece"))).first()[0]
