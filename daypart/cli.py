@@ -6,7 +6,7 @@ import json
 import logging
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ from daypart import schemas
 from daypart.catalog import all_queries
 from daypart.plans.enrichment.enricher import Enricher
 from daypart.plans.enrichment.time_of_day import lookup_rows
+from daypart.plans.loading import repair
 from daypart.plans.loading.history import LoadHistory
 from daypart.plans.loading.jobs import load_landing, load_raw
 from daypart.plans.monitoring.reports import file_status
+from daypart.plans.refresh import commands
 from daypart.plans.refresh.jobs import build_from_files
+from daypart.plans.refresh.trials import insert_json_record
 from daypart.plans.staging import scans
 from daypart.session import start_session
 from daypart.sources import upkeep
@@ -26,11 +29,14 @@ from daypart.sources.inputs import SCHEMAS, Inputs
 from daypart.sources.stage import FolderStage
 from daypart.sources.table import Table
 from daypart.sql_access import open_to_sql
-from daypart.streaming.refresh import EventDrivenRefresh, LoadThenMerge
+from daypart.streaming.change_stream import ChangeStream
+from daypart.streaming.refresh import EventDrivenRefresh, LoadThenMerge, StandingRefresh
+from daypart.streaming.runs import RunHistory
 
 _STAGE_REPORTS = {
     "files": scans.list_files,
     "records": scans.scan_json,
+    "whole": scans.scan_whole,
     "lines": scans.scan_text,
     "verdicts": scans.validate,
     "fields": scans.profile_fields,
@@ -57,7 +63,7 @@ def _query(args: argparse.Namespace) -> None:
         raise SystemExit(f"There is no query {args.name}; 'daypart queries' lists them.")
     defaults = {name: each.default for name, each in list(inspect.signature(query).parameters.items())[2:]}
     settings = {}
-    for name, _, text in (setting.partition("=") for setting in args.set):
+    for name, text in _pairs(args.set).items():
         if name not in defaults:
             raise SystemExit(f"{args.name} has no setting {name}. It has: {', '.join(defaults) or 'none'}.")
         settings[name] = text if isinstance(defaults[name], str) else json.loads(text)
@@ -65,13 +71,63 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run a Spark SQL query over input tables and stored tables."""
-    spark = start_session()
-    tables = {name: Inputs(spark, args.data_dir)[name] for name in SCHEMAS if args.data_dir}
-    for name, _, path in (table.partition("=") for table in args.table):
-        tables[name] = Table(spark, path).read()
-    open_to_sql(spark, tables)
-    _deliver(spark.sql(args.statement), args)
+    """Run a Spark SQL query over input tables, stored tables and stage folders."""
+    _deliver(_session_with_sources(args).sql(args.statement), args)
+
+
+def _clone(args: argparse.Namespace) -> None:
+    """Copy a stored table to a new backup."""
+    print(commands.clone(start_session(), args.table, args.backup), "rows copied")
+
+
+def _update(args: argparse.Namespace) -> None:
+    """Set columns in the rows of a stored table that meet a condition or match a source."""
+    spark, values = _session_with_sources(args), _pairs(args.set)
+    if bool(args.source) != bool(args.on):
+        raise SystemExit("--source and --on go together.")
+    if args.source:
+        matched = commands.update_matched(spark, args.table, values, spark.sql(args.source), _pairs(args.on))
+    else:
+        matched = commands.update(spark, args.table, values, args.where)
+    print(matched, "rows updated")
+
+
+def _delete(args: argparse.Namespace) -> None:
+    """Delete the rows of a stored table that meet a condition."""
+    print(commands.delete(_session_with_sources(args), args.table, args.where), "rows deleted")
+
+
+def _truncate(args: argparse.Namespace) -> None:
+    """Empty a stored table, which also forgets the files that it has loaded."""
+    print(commands.truncate(start_session(), args.table), "rows deleted")
+
+
+def _insert(args: argparse.Namespace) -> None:
+    """Append the result of a query to a stored table, or one JSON record to a raw table."""
+    spark = _session_with_sources(args)
+    if args.source:
+        print(commands.insert(spark, args.table, spark.sql(args.source), args.key), "rows inserted")
+    else:
+        insert_json_record(Table(spark, args.table), args.json)
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Keep each record of a landing table once, and land lost ones again from a stage folder."""
+    landing = Table(start_session(), args.table)
+    stage = FolderStage(landing.spark, args.stage, args.prefix)
+    repair.remove_surplus_rows(landing)
+    repair.land_lost_records(landing, stage, LoadHistory(landing).loaded())
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Show a change stream's pending rows, start it anew from now, or drop it."""
+    stream = ChangeStream(Table(start_session(), args.table), args.name)
+    if args.action == "peek":
+        _deliver(stream.pending(), args)
+    elif args.action == "reset":
+        ChangeStream.create(stream.table, args.name, if_exists="replace")
+    else:
+        stream.drop()
 
 
 def _inspect(args: argparse.Namespace) -> None:
@@ -90,7 +146,7 @@ def _build(args: argparse.Namespace) -> None:
     """Load new files and rebuild the enriched table from all loaded so far."""
     spark = start_session()
     feeds = [FolderStage(spark, args.stage, prefix) for prefix in args.prefix or [""]]
-    enriched = build_from_files(spark, feeds, _enricher(spark, args), args.tables)
+    enriched = build_from_files(spark, feeds, _enricher(spark, args), args.tables, args.grain)
     print(f"{enriched.path} has {enriched.read().count()} rows")
 
 
@@ -102,18 +158,18 @@ def _refresh(args: argparse.Namespace) -> None:
     enriched = Table.create(spark, f"{args.tables}/enriched", schemas.ENRICHED, **by_day, if_exists="keep")
     if args.full_history:
         raw = Table.create(spark, f"{args.tables}/raw", schemas.RAW, if_exists="keep")
-        job = LoadThenMerge(stage, raw, enriched, enricher, by_listing=args.by_listing)
+        job = LoadThenMerge(stage, raw, enriched, enricher)
     else:
         path = f"{args.tables}/landing"
         landing = Table.create(spark, path, schemas.LANDING, time_column="load_ltz", if_exists="keep")
-        job = EventDrivenRefresh(stage, landing, enriched, enricher, by_listing=args.by_listing)
+        job = EventDrivenRefresh(stage, landing, enriched, enricher)
     if args.every is None:
         job.run_once()
     else:
         _keep_running(job, args.every)
 
 
-def _keep_running(job: EventDrivenRefresh | LoadThenMerge, every_seconds: int) -> None:
+def _keep_running(job: StandingRefresh, every_seconds: int) -> None:
     """Show the job's status on its interval until it fails, or until the process is asked to stop."""
     asked_to_stop = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
@@ -127,14 +183,21 @@ def _keep_running(job: EventDrivenRefresh | LoadThenMerge, every_seconds: int) -
 
 
 def _status(args: argparse.Namespace) -> None:
-    """Count a stage folder's files by whether a table has loaded them."""
+    """Show whether the job that loads a table runs and when it last did, and count the stage's files by status."""
     spark = start_session()
-    loaded = LoadHistory(Table(spark, args.table)).loaded()
-    files = file_status(FolderStage(spark, args.stage, args.prefix), loaded)
+    stage, table = FolderStage(spark, args.stage, args.prefix), Table(spark, args.table)
+    if (runs := RunHistory(table)).table.exists():
+        runs.status(stage).show(truncate=False)
+    files = file_status(stage, LoadHistory(table).loaded())
     totals = F.count("*").alias("files"), F.sum("loaded_rows").alias("loaded_rows")
     _deliver(files.groupBy("status").agg(*totals, F.max("last_load_ltz").alias("last_load_ltz")), args)
 
 
+def _runs(args: argparse.Namespace) -> None:
+    """List the runs, pauses and resumes of the job that loads a table, latest first."""
+    _deliver(RunHistory(Table(start_session(), args.table)).entries().orderBy(F.desc("entry_no")), args)
+
+
 def _rejected(args: argparse.Namespace) -> None:
     """List the malformed files that a table's loads have turned away."""
     _deliver(LoadHistory(Table(start_session(), args.table)).rejected(), args)
@@ -146,10 +209,23 @@ def _show(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Merge a table's small files, and print the folders that it no longer uses."""
+    """Merge a table's small files, and list the paths that it no longer uses."""
     table = Table(start_session(), args.table)
     upkeep.compact(table, args.grain)
-    print(*upkeep.retired_folders(table), sep="\n")
+    _deliver(table.unused_paths(), args, width=0)
+
+
+def _pairs(texts: Iterable[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (text.partition("=") for text in texts)}
+
+
+def _session_with_sources(args: argparse.Namespace) -> SparkSession:
+    spark = start_session()
+    inputs = {name: Inputs(spark, args.data_dir)[name] for name in SCHEMAS if args.data_dir}
+    tables = {name: Table(spark, path).read() for name, path in _pairs(args.tables).items()}
+    stages = {name: FolderStage(spark, path, args.prefix) for name, path in _pairs(args.stages).items()}
+    open_to_sql(spark, inputs | tables | stages)
+    return spark
 
 
 def _enricher(spark: SparkSession, args: argparse.Namespace) -> Enricher:
@@ -157,11 +233,11 @@ def _enricher(spark: SparkSession, args: argparse.Namespace) -> Enricher:
     return Enricher(spark.read.schema(schemas.IP_LOCATIONS).parquet(args.ranges), labels)
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, args: argparse.Namespace, width: int = 60) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(args.rows, truncate=60)
+        rows.show(args.rows, truncate=width)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -178,6 +254,13 @@ def _parser() -> argparse.ArgumentParser:
     enrichment.add_argument("ranges", help="the address ranges, as Parquet")
     enrichment.add_argument("tables", help="the folder that holds the job's stored tables")
     enrichment.add_argument("--labels", help="hour labels as Parquet, in place of the standard ones")
+    enrichment.add_argument("--grain", choices=("day", "month"), default="day", help="of a new enriched table")
+    sources = argparse.ArgumentParser(add_help=False)
+    named = {"action": "append", "default": [], "metavar": "NAME=PATH"}
+    sources.add_argument("--data-dir", help="a folder of input tables, to be offered to SQL under their names")
+    sources.add_argument("--table", dest="tables", help="offer a stored table to SQL", **named)
+    sources.add_argument("--stage", dest="stages", help="offer a stage folder to SQL", **named)
+    sources.add_argument("--prefix", default="", help="only staged files whose path starts like this")
 
     parser = argparse.ArgumentParser(prog="daypart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -192,10 +275,21 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name")
     query.add_argument("data_dir", help="the folder of input tables")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
-    sql = command("sql", _sql, result)
-    sql.add_argument("statement")
-    sql.add_argument("--data-dir", help="a folder of input tables, to be offered under their names")
-    sql.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="offer a stored table")
+    command("sql", _sql, sources, result).add_argument("statement")
+    command("clone", _clone, table).add_argument("backup", help="the folder of the copy")
+    update = command("update", _update, table, sources)
+    update.add_argument("--set", action="append", required=True, metavar="COLUMN=SQL", help="a new value")
+    update.add_argument("--on", action="append", default=[], metavar="SOURCE_COLUMN=COLUMN", help="part of the key")
+    rows = update.add_mutually_exclusive_group(required=True)
+    rows.add_argument("--where", metavar="SQL", help="a condition on the table's rows")
+    rows.add_argument("--source", metavar="SQL", help="a query whose keys the rows must match")
+    command("delete", _delete, table, sources).add_argument("--where", required=True, metavar="SQL")
+    command("truncate", _truncate, table)
+    insert = command("insert", _insert, table, sources)
+    insert.add_argument("--key", action="append", default=[], metavar="COLUMN", help="skip keys that are stored")
+    rows = insert.add_mutually_exclusive_group(required=True)
+    rows.add_argument("--source", metavar="SQL", help="a query with columns named as the table's")
+    rows.add_argument("--json", metavar="TEXT", help="one record")
     command("inspect", _inspect, stage, prefix, result).add_argument("report", choices=_STAGE_REPORTS)
     load = command("load", _load, stage, table, prefix)
     load.add_argument("--landing", action="store_true", help="store typed fields with file lineage")
@@ -205,11 +299,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, stage, enrichment, prefix)
     refresh.add_argument("--every", type=int, metavar="SECONDS", help="keep running, such as every 300")
     refresh.add_argument("--full-history", action="store_true", help="merge all raw records every time")
-    refresh.add_argument("--by-listing", action="store_true", help="for stages of many millions of files")
-    refresh.add_argument("--grain", choices=("day", "month"), default="day", help="for a new enriched table")
     command("status", _status, stage, table, prefix, result)
+    command("runs", _runs, table, result)
+    command("repair", _repair, stage, table, prefix)
+    stream = command("stream", _stream, table, result)
+    stream.add_argument("name")
+    stream.add_argument("action", choices=("peek", "reset", "drop"))
     command("rejected", _rejected, table, result)
     command("show", _show, table, result)
-    compact = command("compact", _compact, table)
+    compact = command("compact", _compact, table, result)
     compact.add_argument("--grain", choices=("day", "month"), help="the period that a new folder covers")
     return parser

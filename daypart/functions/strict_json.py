@@ -1,29 +1,86 @@
-"""Strict JSON parsing on top of Spark's variant parser.
+"""Strict and lossless JSON parsing on top of Spark's variant parser.
 
-``try_parse_json`` refuses repeated keys, leading zeros and trailing commas, but it ignores whatever follows
-the first value, so a text with two values would silently lose the second. The text is therefore parsed
-inside an envelope, ``[<text>, <hash of the text>]``. The hash arrives as the second element only if the text
-was exactly one value.
+``try_parse_json`` refuses repeated keys, leading zeros and trailing commas. It needs help with three things:
+
+- It ignores whatever follows the first value. So the text is parsed inside an envelope, ``[<text>, <its hash>]``,
+  whose second element is the hash only if the text was exactly one value.
+- It rounds numbers that fit neither a decimal nor a double. Those are kept as strings with a mark in front, which
+  ``text_field``, ``json_text`` and ``json_type`` show as the numbers that they are.
+- It refuses very long strings and keys and very deep nesting. So long texts that it refuses are parsed again in Python.
 """
 
-from pyspark.sql import Column
+import itertools
+import json
+import re
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType
+from pyspark.sql.variant_utils import VariantBuilder
+
+from daypart.operators.frames import computed_once
+
+# Tasks receive this module's helpers by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LARGEST_VARIANT_BYTES = 128 << 20
+
+# Two of the code points that Unicode sets aside for internal use.
+_MARK = "\ufdd0\ufdef"
+
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MAY_BE_ROUNDED = r"\d(?:[eE][-+]?\d{3}|[\d.]{15,}+[eE]|[\d.]{38})"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_ROUNDED_NUMBER = rf"(?=-?[\d.]{{0,40}}{_MAY_BE_ROUNDED}){_NUMBER}(?=\s*+(?:[,\]}}]|\z))"
+_UP_TO_A_ROUNDED_NUMBER = rf'\G((?:{STRING}|[^"\d-]++|(?!{_ROUNDED_NUMBER})[\d.eE+-]++)*+)({_ROUNDED_NUMBER})'
+
+# The lowest of the parser's limits is on nesting, which no shorter text can reach.
+_SHORTEST_BEYOND_LIMITS = 1998
+_DEEPEST_NESTING = 2500
 
+# SQL functions of a variant.
+_FUNCTIONS = {
+    "json_text": f"""regexp_replace(to_json({{0}}), '"{_MARK}([^"]*)"', '$1')""",
+    "json_type": f"""
+        CASE substr(replace(substr(to_json({{0}}), 1, 3), '"{_MARK}', '0'), 1, 1)
+        WHEN '"' THEN 'string' WHEN '{{{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE if({{0}} IS NULL, NULL, 'number') END""",
+}
 
-def parse_in_envelope(text: Column) -> Column:
-    """Parse the text inside its envelope. Keep the result in a column of its own: it is used twice."""
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
+class UnstorableJsonError(RuntimeError):
+    """A value may be well-formed, but is more than a variant can hold."""
 
-def is_single_value(envelope: Column, text: Column) -> Column:
-    """True if the envelope's text was exactly one standard JSON value; false or null otherwise."""
-    return F.try_variant_get(envelope, "$[1]", "long") == F.xxhash64(text)
 
+class _WideVariantBuilder(VariantBuilder):
+    """PySpark's builder stops at three-byte offsets, though the format and the JVM allow four."""
 
-def enveloped_value(envelope: Column, data_type: str) -> Column:
-    """The value in the envelope as ``data_type``, or null if it has another shape."""
-    return F.try_variant_get(envelope, "$[0]", data_type)
+    def _get_integer_size(self, value: int) -> int:
+        return max(1, (value.bit_length() + 7) // 8)
+
+
+def with_parsed(rows: DataFrame, text: Column, name: str, data_type: str = "variant") -> DataFrame:
+    """Add the text's value as ``data_type``: null unless it is exactly one standard JSON value of that shape."""
+    quoted = F.regexp_replace(text, _UP_TO_A_ROUNDED_NUMBER, f'$1"{_MARK}$2"')
+    exact, seal = F.when(text.rlike(_MAY_BE_ROUNDED), quoted).otherwise(text), F.xxhash64(text)
+    envelope = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_one_value = F.try_variant_get("_envelope", "$[1]", "long") == seal
+    value = F.when(is_one_value, F.try_variant_get("_envelope", "$[0]", data_type))
+    parsed = computed_once(rows.withColumn("_envelope", envelope), _value=value)
+
+    is_in_doubt = F.col("_value").isNull() & (F.octet_length(text) >= _SHORTEST_BEYOND_LIMITS) & F.is_valid_utf8(text)
+    reparsed = F.arrow_udf(_parse_beyond_limits, VariantType())(F.when(is_in_doubt, exact))
+    either = F.coalesce("_value", reparsed.try_cast(data_type))
+    return computed_once(parsed, **{name: either}).drop("_envelope", "_value")
+
+
+def unmarked(text: Column) -> Column:
+    """Part of a parsed value that was cast to a string, with its numbers as they were written."""
+    return F.when(text.contains(_MARK), F.regexp_replace(text, rf'\A{_MARK}|"{_MARK}([^"]*)"', "$1")).otherwise(text)
 
 
 def text_field(record: Column | str, name: str) -> Column:
@@ -31,4 +88,61 @@ def text_field(record: Column | str, name: str) -> Column:
 
     Null if the member is missing or JSON null, or if the record is not an object. Case matters.
     """
-    return F.try_variant_get(record, f'$["{name}"]', "string")
+    return unmarked(F.try_variant_get(record, f'$["{name}"]', "string"))
+
+
+def json_text(column_name: str) -> Column:
+    """A variant as compact JSON."""
+    return F.expr(_FUNCTIONS["json_text"].format(f"`{column_name}`"))
+
+
+def json_type(column_name: str) -> Column:
+    """A variant's kind: string, number, boolean, null, array or object."""
+    return F.expr(_FUNCTIONS["json_type"].format(f"`{column_name}`"))
+
+
+def register_json_functions(spark: SparkSession) -> None:
+    """Make ``json_text`` and ``json_type`` callable in SQL."""
+    for name, body in _FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(v VARIANT) RETURNS STRING RETURN {body.format('v')}")
+
+
+def record_count(text: str) -> int | None:
+    """The length of the outer array, or 1 for another value; None unless the text is one standard JSON value."""
+
+    def refuse(what: object) -> None:
+        raise ValueError(what)
+
+    def check_keys(members: list) -> None:
+        return None if len(dict(members)) == len(members) else refuse("a repeated key")
+
+    try:
+        value = json.loads(text, object_pairs_hook=check_keys, parse_constant=refuse, parse_int=len, parse_float=len)
+    except ValueError:
+        return None
+    except RecursionError:
+        if sum(_nesting_steps(text)):
+            return None
+        raise UnstorableJsonError(f"A value is nested more than {_DEEPEST_NESTING} levels deep.") from None
+    return len(value) if isinstance(value, list) else 1
+
+
+def _nesting_steps(text: str) -> list[int]:
+    return [1 if bracket in "[{" else -1 for bracket in re.findall(rf"{STRING}|([\[\]{{}}])", text) if bracket]
+
+
+def _parse_beyond_limits(texts: pa.Array) -> pa.Array:
+    variant = to_arrow_type(VariantType())
+    if texts.null_count == len(texts):
+        return pa.array([None], variant).take(pa.repeat(0, len(texts)))
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * _DEEPEST_NESTING))
+
+    def parse(text: str | None) -> dict | None:
+        if text is None or record_count(text) is None:
+            return None
+        if max(itertools.accumulate(_nesting_steps(text)), default=0) > _DEEPEST_NESTING:
+            raise UnstorableJsonError(f"A value is nested more than {_DEEPEST_NESTING} levels deep.")
+        value, metadata = _WideVariantBuilder(LARGEST_VARIANT_BYTES).build(text)
+        return {"value": value, "metadata": metadata}
+
+    return pa.array(map(parse, texts.to_pylist()), variant)

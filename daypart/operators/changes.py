@@ -1,21 +1,19 @@
 """Merge, update and delete for stored tables, which Spark's SQL does not offer on Parquet.
 
-A change returns the number of rows it affected. Updates and deletes rewrite only the folders holding those.
+A change returns the number of rows it affected. Updates and deletes rewrite only the files holding those.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypart.operators.key_joins import Lookup, distinct_keys, narrowed_to, unmatched
-from daypart.sources.table import Notes, Table
+from daypart.sources.table import Notes, Table, Transform
 
 log = logging.getLogger(__name__)
 
-Transform = Callable[[DataFrame], DataFrame]
-
 # Up to this size, shuffling all of a table's keys is cheaper than thinning them out first.
 _LARGE_BYTES = 64 << 20
 
@@ -30,15 +28,14 @@ def missing_from(table: Table, source: DataFrame, on: Mapping[str, str]) -> Data
     only for the source's days, if it is partitioned by a time in the key, and a small source thins the stored
     keys out before they are shuffled.
     """
-    key, folders, source_rows = list(on), table.folders, None
-    if folders and table.grain and table.time_column in on.values():
-        rows_per_day = dict(_keys_as_in_table(source, on).groupBy(table.period("day")).count().collect())
-        folders, source_rows = table.folders_covering(rows_per_day), sum(rows_per_day.values())
-    elif table.size_bytes(folders) > _LARGE_BYTES:
-        source_rows = source.count()
-    if not folders:
+    if not table.size_bytes:
         return source
-    stored = table.read(folders).select(*(F.col(ours).alias(theirs) for theirs, ours in on.items()))
+    key, source_rows = list(on), None
+    if (rows_per_day := _rows_per_day(table, _keys_as_in_table(source, on))) is not None:
+        source_rows = sum(rows_per_day.values())
+    elif table.size_bytes > _LARGE_BYTES:
+        source_rows = source.count()
+    stored = table.read(rows_per_day).select(*(F.col(ours).alias(theirs) for theirs, ours in on.items()))
     if source_rows is not None:
         stored = narrowed_to(stored, source, source_rows, key)
     return unmatched(source, stored, key)
@@ -83,7 +80,8 @@ def update_matched(
     def update(rows: DataFrame) -> DataFrame:
         return _assign(keys.join(rows, "left"), F.col("_matched"), assignments).select(*rows.columns)
 
-    return rewrite_affected(table, lambda rows: keys.join(rows, "left_semi"), update, "Updated")
+    days = _rows_per_day(table, keys.rows)
+    return rewrite_affected(table, lambda rows: keys.join(rows, "left_semi"), update, "Updated", days)
 
 
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> int:
@@ -106,20 +104,29 @@ def delete_where(table: Table, condition: Column) -> int:
     )
 
 
-def rewrite_affected(table: Table, affected: Transform, change: Transform, verb: str) -> int:
-    """Pass the folders in which ``affected`` finds any row through ``change``."""
-    rows_per_folder = table.count_per_folder(affected)
-    table.rewrite(list(rows_per_folder), change)
-    changed = sum(rows_per_folder.values())
+def rewrite_affected(
+    table: Table, affected: Transform, change: Transform, verb: str, days: Iterable[str] | None = None
+) -> int:
+    """Pass the files in which ``affected`` finds any row through ``change``, searching only ``days`` if given."""
+    changed = table.rewrite(affected, change, days)
     log.info("%s %d rows in %s", verb, changed, table.path)
     return changed
 
 
+def _rows_per_day(table: Table, keys: DataFrame) -> dict[str, int] | None:
+    """How many keys fall on each day, if the table is partitioned by a time that is part of them."""
+    if table.grain and table.time_column in keys.columns:
+        return dict(keys.groupBy(table.period("day")).count().collect())
+    return None
+
+
 def _keys_as_in_table(source: DataFrame, on: Mapping[str, str]) -> DataFrame:
     return source.select(*(F.col(theirs).alias(ours) for theirs, ours in on.items()))
 
 
 def _assign(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
+    if unknown := set(assignments) - set(rows.columns):
+        raise ValueError(f"The table has no column {', '.join(sorted(unknown))}")
     return rows.withColumns(
         {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
     )

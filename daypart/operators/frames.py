@@ -26,6 +26,12 @@ def all_present(names: Iterable[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def nulls_last(names: Iterable[str]) -> Iterator[Column]:
+    """Fields for a struct that sorts by these columns with nulls last."""
+    for name in names:
+        yield from (F.col(name).isNull(), F.col(name))
+
+
 def hash_table_bytes(rows: DataFrame) -> Column:
     """About what a row takes in a broadcast hash table."""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daypart.functions.ip import LAST_ADDRESS, bucket_of
 from daypart.operators.frames import never_broadcast
+from daypart.operators.key_joins import Lookup
 from daypart.operators.ordered import with_next, with_running_totals
 from daypart.session import checkpointed
 
@@ -35,6 +36,34 @@ def coverage(ranges: DataFrame, **kinds: Column) -> DataFrame:
     )
 
 
+def flatten(ranges: DataFrame, value: str, *priority: Column) -> DataFrame:
+    """Give each address the ``value`` of the range holding it that comes first by ``priority``, then by value.
+
+    The result is the maximal runs ``low`` to ``high`` with one value. Each range is cut into at most two aligned
+    blocks of every power of two, and each block keeps its best range. An address lies in one block of each size, so
+    its winner is found in 33 lookups at most, however deeply the ranges nest.
+    """
+    size = F.col("size")
+    first, beyond = F.expr("(low + size - 1) div size"), F.expr("(high + 1) div size")
+    blocks = (
+        ranges.withColumn("size", F.explode(F.lit([2**bits for bits in range(LAST_ADDRESS.bit_length() + 1)])))
+        .where(first < beyond)
+        .withColumn("block", F.explode(F.array(F.when(first % 2 == 1, first), F.when(beyond % 2 == 1, beyond - 1))))
+        .where(F.col("block").isNotNull())
+    )
+    key = ["size", "block"]
+    best = Lookup(blocks.groupBy(key).agg(F.min(F.struct(*priority, value)).alias("best")), key)
+    sizes = F.lit([row.size for row in best.rows.select("size").distinct().collect()]).cast("array<long>")
+
+    # The winner can change only where a range starts or has just ended. Before the address space there is none.
+    points = ranges.select(F.explode(F.array(F.lit(-1), "low", F.col("high") + 1)).alias("at")).distinct()
+    asked = points.withColumn("size", F.explode(sizes)).withColumn("block", F.floor(F.col("at") / size))
+    winners = checkpointed(best.join(asked, "left").groupBy("at").agg(F.min("best")[value].alias(value)))
+    changes = with_next(winners, [], ["at"], bucket_of("at")).where(~F.col(value).eqNullSafe(F.col("next")[value]))
+    runs = with_next(checkpointed(changes.select("next.*")), [], ["at"], bucket_of("at"))
+    return runs.where(F.col(value).isNotNull()).select("at", F.col("next.at") - 1, value).toDF("low", "high", value)
+
+
 def with_overlap_counts(ranges: DataFrame, name: str) -> DataFrame:
     """Add how many other rows share an address with each row; 0 where ``low`` and ``high`` are null.
 

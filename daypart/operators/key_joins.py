@@ -18,7 +18,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: st
     key, key_hash = list(key), _hash_like(rows, key)
     salt = Salt(sample_of(rows.select(*key)), key_hash)
     if salt.is_needed:
-        rows = rows.withColumn("_salt", salt.one(key_hash))
+        rows = salt.deal(rows, key_hash, "_salt")
         per_key = per_key.withColumn("_salt", salt.every(key_hash))
         key.append("_salt")
     return rows.join(never_broadcast(per_key), key, how).drop("_salt")
@@ -28,14 +28,14 @@ class Lookup:
     """One row per key, computed once for several joins: broadcast if measured to be small, else salted."""
 
     def __init__(self, per_key: DataFrame, key: Sequence[str]):
-        self._per_key, self._key = checkpointed(per_key), list(key)
-        size_bytes = measured_bytes(self._per_key)
+        self.rows, self._key = checkpointed(per_key), list(key)
+        size_bytes = measured_bytes(self.rows)
         self.is_empty, self._is_small = size_bytes == 0, fits_broadcast(per_key.sparkSession, size_bytes)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         if self._is_small:
-            return rows.join(F.broadcast(self._per_key), self._key, how)
-        return salted_join(rows, self._per_key, self._key, how)
+            return rows.join(F.broadcast(self.rows), self._key, how)
+        return salted_join(rows, self.rows, self._key, how)
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,11 +5,12 @@ the order into slices, such as ten minutes, work inside each slice, and connect
 rows each. A ``slice_id`` must not be null and must never decrease along the order.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daypart.operators.salting import Salt, sample_of
 from daypart.session import checkpointed
 
 # A good slice for orders by time. A year has about 50,000, few enough for one task to connect.
@@ -19,41 +20,59 @@ SLICE_SECONDS = 600
 _ROW_ID_BITS = 33
 
 
-def with_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_id: Column) -> DataFrame:
-    """Add ``next``, a struct of the following row in the group, or null for the group's last row."""
-    values = F.struct(*(name for name in rows.columns if name not in by))
+def with_next(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_id: Column, distinct: bool = False
+) -> DataFrame:
+    """Add ``next``, a struct of the following row in the group, or null for the group's last row.
+
+    With ``distinct``, rows that are equal in ``order`` count once. Rows are shuffled once. Only groups that a sample
+    shows to be hot are sliced, and only the first and last rows of their slices are shuffled again.
+    """
+    is_sliced = True
+    if by:
+        salt = Salt(sample_of(rows.select(*by)), F.xxhash64(*by))
+        is_sliced, slice_id = salt.is_needed, F.when(salt.is_hot(F.xxhash64(*by)), slice_id)
+    values, place = F.struct(*(name for name in rows.columns if name not in by)), F.struct(*order)
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    sliced = rows.withColumn("_slice", slice_id).withColumns(
-        {"next": F.lead(values).over(in_slice), "_place": F.row_number().over(in_slice)}
-    )
-    # The first and last rows of all of a group's slices meet under a null ``_inside``.
-    is_inner = (F.col("_place") > 1) & F.col("next").isNotNull()
-    across_slices = Window.partitionBy(*by, "_inside").orderBy(*order)
-    return sliced.withColumn("_inside", F.when(is_inner, F.col("_slice"))).select(
-        *rows.columns, F.coalesce("next", F.lead(values).over(across_slices)).alias("next")
-    )
+    sliced = rows.withColumn("_slice", slice_id).withColumn("_previous", F.lag(place).over(in_slice))
+    if distinct:
+        sliced = sliced.where(~F.col("_previous").eqNullSafe(place))
+    followed = sliced.withColumn("next", F.lead(values).over(in_slice))
+    if not is_sliced:
+        return followed.select(*rows.columns, "next")
+    # One indivisible test, so that no part of it is pushed below the shuffle and both branches share that.
+    at_edge = F.col("_previous").isNull() | F.col("next").isNull()
+    is_border = F.least(at_edge, F.col("_slice").isNotNull())
+    across_slices = F.lead(values).over(Window.partitionBy(*by).orderBy(*order))
+    borders = followed.where(is_border).select(*rows.columns, F.coalesce("next", across_slices).alias("next"))
+    return followed.where(~is_border).select(*rows.columns, "next").union(borders)
 
 
 def with_running_totals(
-    rows: DataFrame, by: Sequence[str], order: str, slice_id: Column, totals: Mapping[str, str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: str,
+    slice_id: Column,
+    totals: Mapping[str, str],
+    combine: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
-    """Add, for each ``total: amount`` of ``totals``, the sum of ``amount`` up to and including the row.
+    """Add, for each ``total: amount`` of ``totals``, the sum of ``amount`` up to the row and those tied with it.
 
-    ``order`` must be unique within a group and not null, as it is after grouping by it.
+    ``order`` must not be null. ``combine`` may be another aggregate that applies to its own results, such as ``min``.
     """
     amounts = list(totals.values())
     sliced = rows.withColumn("_slice", slice_id)
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
         sliced.groupBy(*by, "_slice")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .withColumns({amount: F.sum(amount).over(earlier_slices) for amount in amounts})
+        .agg(*(combine(amount).alias(amount) for amount in amounts))
+        .withColumns({amount: combine(amount).over(earlier_slices) for amount in amounts})
     )
     # What earlier slices add up to enters each slice as one more row, whose null order sorts first.
-    so_far = Window.partitionBy(*by, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*by, "_slice").orderBy(order)
     return (
         sliced.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumns({total: F.sum(amount).over(so_far) for total, amount in totals.items()})
+        .withColumns({total: combine(amount).over(so_far) for total, amount in totals.items()})
         .where(F.col(order).isNotNull())
         .drop("_slice")
     )

@@ -59,7 +59,7 @@ class RangeIndex:
         if sample and not is_small and not rows.isStreaming:
             salt = Salt(placed(sample()), F.xxhash64(cell))
             if salt.is_needed:
-                probes = probes.withColumn("_probe_salt", salt.one(F.xxhash64(cell)))
+                probes = salt.deal(probes, F.xxhash64(cell), "_probe_salt")
                 cells = cells.withColumn("_salt", salt.every(F.xxhash64("_cell")))
                 holds &= F.col("_probe_salt") == F.col("_salt")
         cells = F.broadcast(cells) if is_small else never_broadcast(cells)

@@ -4,6 +4,7 @@ Adaptive execution alone is not enough. It measures partitions by their compress
 event compress to almost nothing.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -41,10 +42,21 @@ class Salt:
     def is_needed(self) -> bool:
         return bool(self._hot)
 
-    def one(self, key_hash: Column) -> Column:
-        """For the skewed side: a hot key's rows stay as spread out as they were read, also on a retry."""
-        return F.when(key_hash.isin(self._hot), F.spark_partition_id() % self._tasks).otherwise(0)
+    def is_hot(self, key_hash: Column) -> Column:
+        return key_hash.isin(self._hot)
+
+    def deal(self, rows: DataFrame, key_hash: Column, name: str) -> DataFrame:
+        """For the skewed side: a hot key's rows, even exact copies stored together, get the salts in turn.
+
+        They are sorted first, as in Spark's own round-robin shuffle, so that a retried task deals them alike.
+        """
+        hashable = {name: not re.search("map<|variant", kind) for name, kind in rows.dtypes}
+        columns = ((F.col(f"`{name.replace('`', '``')}`"), is_hashable) for name, is_hashable in hashable.items())
+        content = F.xxhash64(*(column if is_hashable else column.cast("string") for column, is_hashable in columns))
+        turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % self._tasks
+        in_order = rows.sortWithinPartitions(F.when(self.is_hot(key_hash), content))
+        return in_order.withColumn(name, F.when(self.is_hot(key_hash), turn.cast("int")).otherwise(0))
 
     def every(self, key_hash: Column) -> Column:
         """For the other side: a hot key's rows are repeated under each of its salts."""
-        return F.explode(F.sequence(F.lit(0), F.when(key_hash.isin(self._hot), self._tasks - 1).otherwise(0)))
+        return F.explode(F.sequence(F.lit(0), F.when(self.is_hot(key_hash), self._tasks - 1).otherwise(0)))

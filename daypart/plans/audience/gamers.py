@@ -59,9 +59,9 @@ def hours_played(enriched: DataFrame) -> DataFrame:
 def country_hops(enriched: DataFrame, within_seconds: int) -> DataFrame:
     """Each time a gamer's next sighting is in another country and at most ``within_seconds`` later."""
     sighting = ["gamer_name", "game_event_utc", "country"]
-    sightings = enriched.where(all_present(sighting)).select(*sighting).distinct()
+    sightings = enriched.where(all_present(sighting)).select(*sighting)
     slice_id = time_slice("game_event_utc", SLICE_SECONDS)
-    steps = with_next(sightings, ["gamer_name"], ["game_event_utc", "country"], slice_id).select(
+    steps = with_next(sightings, ["gamer_name"], ["game_event_utc", "country"], slice_id, distinct=True).select(
         "gamer_name",
         F.col("game_event_utc").alias("from_utc"),
         F.col("country").alias("from_country"),

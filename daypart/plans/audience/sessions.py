@@ -18,9 +18,8 @@ def play_sessions(events: DataFrame) -> DataFrame:
         events.where(all_present(EVENT_KEY) & F.col("user_event").isin("login", "logoff"))
         .select("user_login", "datetime_iso8601", F.col("user_event") == "login")
         .toDF("user_login", "at", "is_login")
-        .distinct()
     )
-    followed = with_next(marks, ["user_login"], ["at", "is_login"], time_slice("at", SLICE_SECONDS))
+    followed = with_next(marks, ["user_login"], ["at", "is_login"], time_slice("at", SLICE_SECONDS), distinct=True)
     sessions = followed.where("is_login").select(
         "user_login",
         F.col("at").alias("login_utc"),

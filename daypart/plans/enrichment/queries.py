@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daypart.plans.enrichment import time_of_day
 from daypart.plans.enrichment.drops import dropped_events
 from daypart.plans.enrichment.enricher import Enricher
+from daypart.plans.enrichment.recovery import recover_unlocated
 from daypart.session import work_folder
 from daypart.sources.inputs import Inputs
 
@@ -26,3 +27,9 @@ def enrichment_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     dropped = dropped_events(inputs["landed_logs"], inputs["ip_locations"])
     return inputs.new_table("quarantine", dropped.schema, dropped).read()
+
+
+def recover_unlocated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the landed events that no range locates the place where their gamer was last seen."""
+    inputs = Inputs(spark, data_dir)
+    return recover_unlocated(inputs["landed_logs"].drop("load_ltz"), inputs["ip_locations"], inputs["time_of_day_lu"])

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daypart.functions.clock import is_known_zone
 from daypart.functions.ip import BUCKET_BITS, LAST_ADDRESS, bucket_of, ip_to_int
-from daypart.operators.frames import computed_once
+from daypart.operators.frames import computed_once, nulls_last
+from daypart.operators.intervals import flatten
 from daypart.operators.range_join import RangeIndex, usable_ranges
 from daypart.operators.salting import Sampler, sample_of
 
@@ -63,6 +65,14 @@ def under_every_bucket(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> Dat
     return ranges.where(has_good_bounds()).withColumn("join_key", F.explode(buckets))
 
 
+def disjoint_ranges(ranges: DataFrame) -> DataFrame:
+    """The well-bounded ranges with a known zone, without overlaps: the narrowest wins, then the first to start."""
+    place = F.struct(*nulls_last(PLACE)).alias("place")
+    usable = held_addresses(ranges.where(has_good_bounds() & is_known_zone("timezone")), place)
+    runs = flatten(usable, "place", F.col("high") - F.col("low"), F.col("low"))
+    return runs.select("low", "high", *(f"place.{name}" for name in PLACE)).toDF("start_ip_int", "end_ip_int", *PLACE)
+
+
 def ranges_holding(ranges: DataFrame, address: str) -> DataFrame:
     """The ranges that hold one address. Its number folds to a constant, so both tests reach the scan."""
     number = ip_to_int(F.lit(address))

@@ -59,6 +59,13 @@ def geo_bucket_index(spark: SparkSession, data_dir: str, bucket_bits: int = BUCK
     return inputs.new_table("range_index", schemas.IP_LOCATIONS, listed).read()
 
 
+def geo_range_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ranges without their overlaps, so that enriching with them gives an event one place at most."""
+    inputs = Inputs(spark, data_dir)
+    disjoint = lookup.disjoint_ranges(inputs["ip_locations"])
+    return inputs.new_table("disjoint_ranges", disjoint.schema, disjoint).read()
+
+
 def geo_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the range table for bad bounds, unknown zones, short bucket keys, repeats and overlaps."""
     return audits.audit_ranges(Inputs(spark, data_dir)["ip_locations"])

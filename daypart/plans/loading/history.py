@@ -1,33 +1,22 @@
 """A table's load history: which files it has taken, and which it has rejected."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.operators.frames import never_broadcast, no_rows
 from daypart.operators.key_joins import narrowed_to
-from daypart.schemas import INSTANT, NUMBER, TEXT, schema_of
-from daypart.sources.folders import literal_glob
+from daypart.schemas import INSTANT, LOAD_HISTORY
 from daypart.sources.formats import OK
-from daypart.sources.table import Notes, Table
-
-# ``row_count`` is null for a rejected file, whose ``verdict`` says what is wrong with it.
-HISTORY = schema_of(log_file_name=TEXT, load_ltz=INSTANT, row_count=NUMBER, verdict=TEXT, modified_at=INSTANT)
+from daypart.sources.table import LOAD_ENTRY, Table
 
-_FOLDER = "loads/"
-_SMALL_BYTES = 32 << 20
-_MAX_SMALL_FOLDERS = 24
-
-# A longer history is thinned out to the staged names before it is shuffled.
-_LONG_BYTES = 8 << 20
+# The history of a larger table is thinned out to the staged names before it is shuffled.
+_LARGE_BYTES = 64 << 20
 
 
 class LoadHistory:
-    """Parquet folders beside the table's data, each named in one of the table's notes.
+    """A load stores its entries in the same write as its rows, so neither is ever seen without the other.
 
-    A load publishes its rows and the note on its history in one step, so neither is ever seen without the
-    other, and emptying the table forgets its files.
+    Emptying the table forgets its files.
     """
 
     def __init__(self, table: Table):
@@ -35,7 +24,8 @@ class LoadHistory:
 
     def entries(self) -> DataFrame:
         """One row for each attempt to load a file."""
-        return self._read(list(self._folder_bytes()))
+        entries = self._table.load_history()
+        return no_rows(self._table.spark, LOAD_HISTORY) if entries is None else entries
 
     def loaded(self) -> DataFrame:
         """The files that were loaded, those without records too."""
@@ -47,44 +37,22 @@ class LoadHistory:
 
     def unseen(self, files: DataFrame, prefix: str = "") -> DataFrame:
         """Of files under ``prefix``, those never tried, and those replaced since they were rejected."""
-        folder_bytes = self._folder_bytes()
-        seen = self._read(list(folder_bytes)).withColumnRenamed("log_file_name", "file_path")
-        seen = seen.where(F.col("file_path").startswith(prefix))
-        if not folder_bytes or seen.isEmpty():
+        if (entries := self._table.load_history()) is None:
             return files
-        if sum(folder_bytes.values()) > _LONG_BYTES:
+        seen = entries.withColumnRenamed("log_file_name", "file_path").where(F.col("file_path").startswith(prefix))
+        if self._table.size_bytes > _LARGE_BYTES:
             seen = narrowed_to(seen, files, files.count(), ["file_path"])
         # File systems report modification times with different precision; all have milliseconds.
         written = F.unix_millis("modified_at")
         rejected_copy = F.when(F.col("verdict") != OK, written).alias("_rejected_copy")
-        tried = seen.select(F.col("file_path").alias("_tried"), rejected_copy).distinct()
+        tried = seen.select(F.col("file_path").alias("_tried"), rejected_copy)
         is_settled = F.col("_rejected_copy").isNull() | (F.col("_rejected_copy") == written)
         is_same_name = F.col("file_path") == F.col("_tried")
         return files.join(never_broadcast(tried), is_same_name & is_settled, "left_anti")
 
     def adopt(self, file_loads: DataFrame) -> None:
         """Take over a history kept elsewhere, so that its files are not loaded again."""
-        modified_at = F.lit(None).cast(INSTANT).alias("modified_at")
-        entries = file_loads.select("*", F.lit(OK).alias("verdict"), modified_at)
-        self._table.annotate(self.write(entries))
-
-    def write(self, entries: DataFrame) -> Notes:
-        """Write entries, which count once the table publishes the notes returned.
-
-        Frequent small loads would leave many small folders, so now and then those are written along.
-        """
-        small = [folder for folder, size in self._folder_bytes().items() if size < _SMALL_BYTES]
-        absorbed = small if len(small) >= _MAX_SMALL_FOLDERS else []
-        folder = f"{_FOLDER}{uuid.uuid4().hex}"
-        entries = entries.select(*HISTORY.names).union(self._read(absorbed))
-        entries.hint("rebalance").write.parquet(f"{self._table.path}/{folder}")
-        return dict.fromkeys(absorbed) | {folder: self._table.files.size(folder).bytes}
-
-    def _folder_bytes(self) -> dict[str, int]:
-        return {key: size for key, size in self._table.notes.items() if key.startswith(_FOLDER)}
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self._table.spark, HISTORY)
-        paths = (literal_glob(f"{self._table.path}/{folder}") for folder in folders)
-        return self._table.spark.read.schema(HISTORY).parquet(*paths)
+        outcome = F.lit(OK).alias("verdict"), F.lit(None).cast(INSTANT).alias("modified_at")
+        entry = F.struct("log_file_name", "load_ltz", "row_count", *outcome).alias(LOAD_ENTRY)
+        no_row = (F.lit(None).alias(name) for name in self._table.schema.names)
+        self._table.append_load(file_loads.select(*no_row, entry))

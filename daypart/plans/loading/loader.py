@@ -1,9 +1,8 @@
 """Copy staged JSON files into a table, each file once."""
 
 import logging
-import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +13,10 @@ from daypart.functions.strict_json import text_field
 from daypart.plans.loading.history import LoadHistory
 from daypart.sources.formats import OK, read_records
 from daypart.sources.stage import Stage
-from daypart.sources.table import Table
+from daypart.sources.table import LOAD_ENTRY, Table
 
 log = logging.getLogger(__name__)
 
-_FEWEST_ROWS_PER_FILE = 5_000
-_MOST_ROWS_PER_FILE = 5_000_000
-
 # A table's columns, in order, from a staged ``record``, its ``file_path`` and ``row_no``, and the load time.
 Projection = Callable[[Column], list[Column]]
 
@@ -54,14 +50,14 @@ class LoadReport:
 
 
 class MalformedFilesError(ValueError):
-    """A strict load met malformed files, and has loaded nothing."""
+    """A strict load met malformed files, and has loaded nothing of their batch."""
 
 
 class Loader:
     """Loads files into ``table`` through a projection.
 
     A malformed file is rejected whole and listed in ``history.rejected()``; the others load. If ``strict``,
-    it fails the whole load instead.
+    it fails the load instead, and nothing of its batch is stored.
     """
 
     def __init__(self, table: Table, projection: Projection, strict: bool = False):
@@ -69,37 +65,23 @@ class Loader:
         self._projection, self._strict = projection, strict
 
     def load(self, stage: Stage) -> LoadReport:
-        """Load the stage's new files. Those loaded before are not even opened."""
-        return self.load_unseen(stage.files(lambda files: self.history.unseen(files, stage.prefix)))
-
-    def load_unseen(self, files: DataFrame) -> LoadReport:
-        """Load files that have been passed through ``history.unseen``."""
-        now = load_time()
-        # Each file is read and parsed once, for the table and its history alike.
-        records = read_records(files, keep_every_file=True).select(
-            F.when(F.coalesce("row_no", F.lit(1)) == 1, _history_entry(now)).alias("entry"),
-            F.when(F.col("row_no").isNotNull(), F.struct(*self._projection(now))).alias("row"),
-        )
-        records.persist()
-        try:
-            entries = records.where(F.col("entry").isNotNull()).select("entry.*")
-            report = self._check(entries)
-            if report.rows_loaded:
-                rows = records.where(F.col("row").isNotNull()).select("row.*")
-                self.table.append(rows.coalesce(self._output_files(report)), self.history.write(entries))
-            elif report != LoadReport():
-                self.table.annotate(self.history.write(entries))
-        finally:
-            records.unpersist()
+        """Load the stage's new files. Those loaded before are not even opened.
+
+        Each file is read, parsed and written once, and nothing is cached. A large backlog is stored batch by batch,
+        so a load that is stopped goes on after its last batch.
+        """
+        reports = [LoadReport()]
+        for files in stage.batches(lambda listed: self.history.unseen(listed, stage.prefix)):
+            now, stands_for_file = load_time(), F.col("row_no").isNull()
+            rows = read_records(files, keep_every_file=True).select(
+                *self._projection(now), F.when(stands_for_file, _history_entry(now))
+            )
+            named = rows.toDF(*self.table.schema.names, LOAD_ENTRY)
+            self.table.append_load(named, lambda entries: reports.append(self._check(entries)))
+        report = LoadReport(*map(sum, zip(*map(astuple, reports), strict=True)))
         log.log(logging.WARNING if report.files_rejected else logging.INFO, "%s: %s", self.table.path, report)
         return report
 
-    def _output_files(self, report: LoadReport) -> int:
-        """Staged files are tiny, so what a task reads makes a poor output file. All cores write, if it pays."""
-        cores = self.table.spark.sparkContext.defaultParallelism
-        fewest = math.ceil(report.rows_loaded / _MOST_ROWS_PER_FILE)
-        return max(fewest, min(cores, report.rows_loaded // _FEWEST_ROWS_PER_FILE))
-
     def _check(self, entries: DataFrame) -> LoadReport:
         is_ok = F.col("verdict") == OK
         counts = F.count_if(is_ok), F.count_if(~is_ok), F.coalesce(F.sum("row_count"), F.lit(0))

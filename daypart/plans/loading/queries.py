@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypart.plans.loading import jobs
+from daypart.functions.strict_json import json_text
+from daypart.operators.frames import never_broadcast
+from daypart.plans.loading import jobs, repair
 from daypart.plans.logs import views
+from daypart.schemas import LINEAGE
 from daypart.session import work_folder
 from daypart.sources.inputs import Inputs
 
@@ -17,11 +20,21 @@ def feed_upgrade_load(
     raw = jobs.load_raw(spark, inputs.stage(old_prefix), work_folder(spark, "raw"))
     views.create_view("logs", views.logs_v1(raw.read()))
     logs = jobs.upgrade_feed(raw, inputs.stage(new_prefix), "logs")
-    return logs.withColumn("raw_log", F.to_json("raw_log"))
+    return logs.withColumn("raw_log", json_text("raw_log"))
 
 
 def live_logs_view(spark: SparkSession, data_dir: str, prefix: str = "live/") -> DataFrame:
     """Load the running feed into a raw table of its own, and publish the view ``live_logs`` over it."""
     raw = jobs.load_raw(spark, Inputs(spark, data_dir).stage(prefix), work_folder(spark, "raw"))
     logs = views.create_view("live_logs", views.logs_v2(raw.read()), views.V2_COLUMNS)
-    return logs.withColumn("raw_log", F.to_json("raw_log"))
+    return logs.withColumn("raw_log", json_text("raw_log"))
+
+
+def landing_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each landed record once and land the lost ones again; ``copies`` says how often each was there."""
+    inputs = Inputs(spark, data_dir)
+    landing = inputs.working_copy("landed_logs")
+    copies = landing.read().groupBy(*LINEAGE).agg(F.count("*").alias("copies"))
+    repair.remove_surplus_rows(landing)
+    repair.land_lost_records(landing, inputs.stage(), inputs["file_loads"])
+    return landing.read().drop("load_ltz").join(never_broadcast(copies), list(LINEAGE), "left").fillna(0, ["copies"])

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import parse_event_time
-from daypart.functions.strict_json import enveloped_value, is_single_value, parse_in_envelope, text_field
-from daypart.operators.frames import computed_once
+from daypart.functions.strict_json import json_text, text_field, unmarked, with_parsed
 from daypart.schemas import TEXT
 
 FIELDS = ("agent", "user_event", "user_login", "datetime_iso8601", "ip_address")
@@ -25,19 +24,16 @@ def holds_text(raw: DataFrame) -> bool:
 
 def record_text(raw: DataFrame) -> Column:
     """The raw table's record as JSON text."""
-    record = F.col(raw.columns[0])
-    return record if holds_text(raw) else F.to_json(record)
+    return F.col(raw.columns[0]) if holds_text(raw) else json_text(raw.columns[0])
 
 
 def typed_records(raw: DataFrame) -> DataFrame:
     """Every record's fields, with the event time typed, beside the record itself as ``raw_log``."""
     records = raw.select(F.col(raw.columns[0]).alias("raw_log"))
     if holds_text(raw):
-        text, envelope = F.col("raw_log"), F.col("envelope")
         shape = "struct<{}>".format(", ".join(f"{name}: string" for name in FIELDS))
-        fields = F.when(is_single_value(envelope, text), enveloped_value(envelope, shape))
-        parsed = computed_once(records.withColumn("envelope", parse_in_envelope(text)), fields=fields)
-        untyped = parsed.select("fields.*", "raw_log")
+        fields = (unmarked(F.col(f"fields.{name}")).alias(name) for name in FIELDS)
+        untyped = with_parsed(records, F.col("raw_log"), "fields", shape).select(*fields, "raw_log")
     else:
         untyped = records.select(*(text_field("raw_log", name).alias(name) for name in FIELDS), "raw_log")
     return untyped.withColumn("datetime_iso8601", parse_event_time("datetime_iso8601"))
@@ -62,7 +58,7 @@ def create_view(name: str, rows: DataFrame, column_names: Sequence[str] | None =
 def search_logins(raw: DataFrame, piece: str) -> DataFrame:
     """The version 2 records whose login contains ``piece``. Case matters."""
     # Letters reach a login only from the same letters in the stored text, from an escape, or from the way a
-    # huge number is printed. So most records can be ruled out without being parsed.
-    if holds_text(raw) and piece.isalpha() and piece not in "E Infinity":
+    # number is printed. So most records can be ruled out without being parsed.
+    if holds_text(raw) and piece.isalpha() and piece != "E":
         raw = raw.where(record_text(raw).contains(piece) | record_text(raw).contains("\\"))
     return logs_v2(raw).where(F.col("user_login").contains(piece))

@@ -33,9 +33,7 @@ def layer_reconcile(spark: SparkSession, data_dir: str, prefix: str = "live/") -
     inputs = Inputs(spark, data_dir)
     stage = inputs.stage(prefix)
     raw = load_raw(spark, stage, work_folder(spark, "raw"))
-    enriched = inputs.new_table(
-        "enriched", schemas.ENRICHED, time_column="game_event_utc", sized_like="stage_files"
-    )
+    enriched = inputs.new_table("enriched", schemas.ENRICHED, time_column="game_event_utc")
     merge_raw(enriched, raw.read(), Enricher.from_inputs(inputs))
     return reports.reconcile_layers(stage, raw.read(), enriched.read())
 

@@ -14,7 +14,7 @@ from daypart.plans.loading.loader import Loader, raw_columns
 from daypart.plans.logs.views import logs_v2
 from daypart.session import checkpointed
 from daypart.sources.stage import Stage
-from daypart.sources.table import Notes, Table, grain_for
+from daypart.sources.table import Grain, Notes, Table
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,9 @@ class RowCounts(NamedTuple):
     after: int
 
 
-def build_from_files(spark: SparkSession, feeds: Iterable[Stage], enricher: Enricher, output: str) -> Table:
+def build_from_files(
+    spark: SparkSession, feeds: Iterable[Stage], enricher: Enricher, output: str, grain: Grain | None = "day"
+) -> Table:
     """The whole batch job: load new files into ``<output>/raw``, then replace ``<output>/enriched``."""
     raw = Table.create(spark, f"{output}/raw", schemas.RAW, if_exists="keep")
     for feed in feeds:
@@ -38,7 +40,7 @@ def build_from_files(spark: SparkSession, feeds: Iterable[Stage], enricher: Enri
         schemas.ENRICHED,
         enricher.enrich_raw(raw.read()),
         time_column="game_event_utc",
-        grain=grain_for(raw.size_bytes()),
+        grain=grain,
         if_exists="replace",
     )
 
@@ -76,7 +78,7 @@ def merge_raw(
 ) -> int:
     """``merge_events`` for the version 2 records of a raw table."""
     events = logs_v2(raw).select(*EVENT_COLUMNS)
-    if enriched.folders:
+    if enriched.size_bytes:
         # The merge will read the events more than once, but the JSON should be parsed only once.
         events = checkpointed(events)
     return merge_events(enriched, events, enricher, columns, notes)

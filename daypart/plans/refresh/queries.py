@@ -1,6 +1,7 @@
 """Refreshes, repairs and their previews. A change is made to a stored copy and returned as read back."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from daypart.operators import changes
 from daypart.operators.key_joins import matched, unmatched
 from daypart.plans.enrichment.enricher import Enricher
 from daypart.plans.logs.views import logs_v2, record_text
-from daypart.plans.refresh import jobs, repairs, trials
+from daypart.plans.monitoring.reports import row_counts
+from daypart.plans.refresh import commands, jobs, repairs, trials
 from daypart.schemas import BUSINESS_NAMES, ENRICHED, EVENT_KEY, MERGE_KEY
 from daypart.session import work_folder
 from daypart.sources.inputs import Inputs
+from daypart.sources.table import Table
 
 # The login that marks test records, and the text that marks the rows an update has matched.
 TEST_LOGIN = "fake user"
@@ -23,7 +26,7 @@ def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the enriched table for the first time, from the whole raw table."""
     inputs = Inputs(spark, data_dir)
     rows = Enricher.from_inputs(inputs).enrich_raw(inputs.spread("game_logs"))
-    return inputs.new_table("enriched", ENRICHED, rows, "game_event_utc", sized_like="game_logs").read()
+    return inputs.new_table("enriched", ENRICHED, rows, "game_event_utc").read()
 
 
 def append_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +129,23 @@ def relocate_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo repeated appends: keep one row per event, and say how many copies there were."""
     return repairs.deduplicate(Inputs(spark, data_dir).working_copy("logs_enhanced"))
+
+
+def stored_table_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the enriched table up, update, thin out and empty it, restore it, and count after each command."""
+    inputs = Inputs(spark, data_dir)
+    path, backup = inputs.working_copy("logs_enhanced").path, Table(spark, work_folder(spark, "backup"))
+    logs, marked = logs_v2(inputs.spread("game_logs")), {"ip_address": f"'{UPDATE_MARK}'"}
+    steps = {
+        "clone": lambda: commands.clone(spark, path, backup.path),
+        "update": lambda: commands.update_matched(spark, path, marked, logs, BUSINESS_NAMES),
+        "delete": lambda: commands.delete(spark, path, f"gamer_name = '{TEST_LOGIN}'"),
+        "truncate": lambda: commands.truncate(spark, path),
+        "insert": lambda: commands.insert(spark, path, backup.read()),
+    }
+    reports = []
+    for step_no, (name, command) in enumerate(steps.items(), start=1):
+        affected, rows = F.lit(command()).cast("long").alias("affected_rows"), Table(spark, path).read()
+        counts = row_counts({"table_rows": rows, "missing_rows": backup.read().exceptAll(rows)})
+        reports.append(counts.select(F.lit(step_no).alias("step_no"), F.lit(name).alias("command"), affected, "*"))
+    return reduce(DataFrame.union, reports)

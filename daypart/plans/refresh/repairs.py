@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daypart.functions.clock import is_known_zone, local_time
 from daypart.functions.ip import ip_to_int
 from daypart.operators.changes import rewrite_affected, update_where
-from daypart.operators.frames import all_present
+from daypart.operators.frames import all_present, nulls_last
 from daypart.operators.key_joins import Lookup
 from daypart.operators.range_join import RangeIndex
 from daypart.plans.enrichment.time_of_day import with_time_of_day
@@ -62,8 +62,7 @@ def best_copies(rows: DataFrame) -> DataFrame:
     null in the key cannot be told to be one event unless they are equal throughout.
     """
     others = [name for name in ENRICHED.names if name not in MERGE_KEY]
-    nulls_last = (part for name in others for part in (F.col(name).isNull(), F.col(name)))
-    ranked = F.struct(F.col("game_event_ltz").isNull(), *nulls_last)
+    ranked = F.struct(F.col("game_event_ltz").isNull(), *nulls_last(others))
     return (
         rows.groupBy(*MERGE_KEY, F.when(~all_present(MERGE_KEY), F.struct(*others)))
         .agg(F.min(ranked).alias("best"), F.count("*").alias("copies"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypart.functions.strict_json import enveloped_value, is_single_value, parse_in_envelope
+from daypart.functions.strict_json import with_parsed
 from daypart.operators.changes import delete_where
 from daypart.operators.frames import all_present
 from daypart.plans.enrichment.enricher import Enricher
@@ -50,11 +50,10 @@ def preview_merge(source: DataFrame, target: DataFrame) -> DataFrame:
 def insert_json_record(raw: Table, json_text: str) -> None:
     """Append one record to a raw table. Text that is not exactly one standard JSON value is refused."""
     text = F.lit(json_text)
-    envelope = parse_in_envelope(text)
-    record = raw.spark.range(1, numPartitions=1).where(is_single_value(envelope, text))
+    record = with_parsed(raw.spark.range(1, numPartitions=1), text, "record").where("record IS NOT NULL")
     if record.isEmpty():
         raise ValueError(f"Not well-formed JSON: {json_text!r}")
-    raw.append(record.select(text if holds_text(raw.read()) else enveloped_value(envelope, "variant")))
+    raw.append(record.select(text if holds_text(raw.read()) else "record"))
 
 
 def trace_record(

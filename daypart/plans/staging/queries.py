@@ -2,8 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daypart.plans.logs.views import FIELDS
 from daypart.plans.staging import scans
 from daypart.sources.inputs import Inputs
+from daypart.sql_access import open_to_sql
+
+NEW_AND_NESTED_KEYS = f"""
+    SELECT file_path, row_no, json_text(record) AS raw_log,
+           concat_ws(',', sort_array(array_except(map_keys(members), array{FIELDS}))) AS new_keys,
+           if(json_type(agent) = 'string', agent::string, NULL) AS device_agent,
+           if(json_type(first_mod) = 'string', first_mod::string, NULL) AS first_mod,
+           if(json_type(ping) = 'number', try_cast(json_text(ping) AS double), NULL) AS ping_ms
+    FROM (SELECT *, try_cast(record AS map<string, variant>) AS members,
+                 record:device.agent AS agent, record:mods[0] AS first_mod, record:ping_ms AS ping
+          FROM stage)
+"""
 
 
 def stage_list(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
@@ -34,3 +47,11 @@ def stage_text_scan(spark: SparkSession, data_dir: str, prefix: str = "") -> Dat
 def feed_schema_profile(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """Show which keys each feed sends, with which types and since when, so that changes get noticed."""
     return scans.profile_fields(Inputs(spark, data_dir).stage(prefix))
+
+
+def stage_record_sql(
+    spark: SparkSession, data_dir: str, prefix: str = "", statement: str = NEW_AND_NESTED_KEYS
+) -> DataFrame:
+    """Run SQL over the whole staged records, as the view ``stage``; by default, to show new and nested keys."""
+    open_to_sql(spark, {"stage": Inputs(spark, data_dir).stage(prefix)})
+    return spark.sql(statement)

@@ -3,15 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypart.functions.strict_json import text_field
+from daypart.functions.strict_json import json_type, text_field
 from daypart.plans.loading.loader import landing_columns, load_time
 from daypart.plans.logs.views import FIELDS
 from daypart.sources.formats import check_files, read_lines, read_records
 from daypart.sources.stage import Stage
 
-# How a value's JSON text begins, and the kind of value that makes it. Everything else is a number.
-_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-
 
 def _prefix() -> Column:
     path = F.col("file_path")
@@ -29,6 +26,11 @@ def scan_json(stage: Stage) -> DataFrame:
     return read_records(stage.files()).select("file_path", "row_no", *fields)
 
 
+def scan_whole(stage: Stage) -> DataFrame:
+    """Every record of the well-formed files: its file, its position there, and the whole ``record`` as a variant."""
+    return read_records(stage.files()).select("file_path", "row_no", "record")
+
+
 def scan_typed(stage: Stage) -> DataFrame:
     """The rows that a load into a landing table would add if it ran now."""
     return read_records(stage.files()).select(*landing_columns(load_time()))
@@ -42,7 +44,7 @@ def validate(stage: Stage) -> DataFrame:
 def scan_text(stage: Stage) -> DataFrame:
     """Every line up to its first comma, which is how a stage reads when no format is named."""
     first_field = F.substring_index("line", ",", 1).alias("first_field")
-    return read_lines(stage.whole_files()).select("file_path", "line_no", first_field)
+    return read_lines(stage.files()).select("file_path", "line_no", first_field)
 
 
 def profile_fields(stage: Stage) -> DataFrame:
@@ -52,9 +54,7 @@ def profile_fields(stage: Stage) -> DataFrame:
         "modified_at",
         F.explode(F.col("record").try_cast("map<string, variant>")).alias("field_name", "value"),
     )
-    types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    json_type = F.coalesce(F.try_element_at(types, F.to_json("value").substr(1, 1)), F.lit("number"))
-    return members.groupBy(_prefix(), "field_name", json_type.alias("json_type")).agg(
+    return members.groupBy(_prefix(), "field_name", json_type("value").alias("json_type")).agg(
         F.count("*").alias("records"),
         F.count_distinct("file_path").alias("files"),
         F.min("modified_at").alias("first_seen"),

@@ -41,6 +41,11 @@ LANDING = schema_of(
 
 FILE_LOADS = schema_of(load_id=NUMBER, log_file_name=TEXT, load_ltz=INSTANT, row_count=NUMBER)
 
+# ``row_count`` is null for a rejected file, whose ``verdict`` says what is wrong with it.
+LOAD_HISTORY = schema_of(
+    log_file_name=TEXT, load_ltz=INSTANT, row_count=NUMBER, verdict=TEXT, modified_at=INSTANT, load_batch_id=NUMBER
+)
+
 IP_LOCATIONS = schema_of(
     start_ip=TEXT,
     end_ip=TEXT,

@@ -1,149 +1,214 @@
-"""The Python that runs inside tasks to list, fetch and decompress staged files.
+"""The Python that runs inside tasks for what Spark's file reader cannot do.
 
-Spark's own file sources do not see empty files or names that start with ``_`` or ``.``, fail the whole job on
-one broken gzip file, and cannot be told by a join which files to leave unopened. Parsing stays in the JVM.
+That reader does not see empty files or names that start with ``_`` or ``.``, holds a whole listing in one process,
+fails the job on one broken gzip file, and cannot split a long JSON array. Ordinary files are never opened here.
 """
 
+import codecs
 import gzip
 import io
+import itertools
+import json
+import os
 import re
 import sys
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
+from daypart.functions.strict_json import LARGEST_VARIANT_BYTES, STRING, UnstorableJsonError, record_count
+
 # Tasks receive this module's helpers by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
+Opener = Callable[[], BinaryIO]
+
+# Cuts a long text, which is valid UTF-8, into rows of about the given size.
+Cutter = Callable[[Opener, int], Iterator[dict]]
 
-# Long arrays are parsed in pieces of about this size.
+# Longer files are cut into pieces of about this size.
 PIECE_BYTES = 8 << 20
 
-_ENTRIES = pa.schema(
+# A file has the first of these faults that applies.
+BAD_COMPRESSION, BAD_UTF8, BAD_JSON = "bad_compression", "bad_utf8", "bad_json"
+
+_INSTANT = pa.timestamp("us", "UTC")
+_ENTRIES = pa.struct(
+    {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": _INSTANT, "is_folder": pa.bool_()}
+)
+_PIECES = pa.schema(
     {
         "file_path": pa.string(),
-        "size_bytes": pa.int64(),
-        "modified_at": pa.timestamp("us", "UTC"),
-        "is_folder": pa.bool_(),
+        "modified_at": _INSTANT,
+        "content": pa.binary(),
+        "fault": pa.string(),
+        "before": pa.int64(),
+        "total": pa.int64(),
     }
 )
 
-# Object stores answer slowly but in parallel.
-_CONCURRENT_FETCHES = 16
-
 _BROKEN_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
 
-# No longer JSON value fits in a variant.
-_LONGEST_RECORD_BYTES = 128 << 20
-
 # What matters for finding the outer array's commas. Whole strings and flat objects are skipped in one step.
-_STRING = rb'"(?:[^"\\]++|\\.)*+"'
-_TOKEN = re.compile(rb'\{(?:[^"{}\[\]]++|%b)*+\}|%b|([\[{])|([\]}])|(,)|(")' % (_STRING, _STRING), re.DOTALL)
-
-
-def _file_system(root: str) -> tuple[FileSystem, str]:
-    if root.startswith("file:"):
-        return LocalFileSystem(), root.removeprefix("file:")
-    return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", root), safe=":/@"))
+_TOKEN = re.compile(rf'\{{(?:[^"{{}}\[\]]++|{STRING})*+\}}|{STRING}|([\[{{])|([\]}}])|(,)|(")'.encode(), re.DOTALL)
 
 
 def explore(root: str, budget: int, folders: Batches) -> Batches:
-    """List below each folder until ``budget`` entries are seen; hand back the folders not yet opened."""
-    files, base = _file_system(root)
-    for batch in folders:
-        for start in batch["file_path"].to_pylist():
-            waiting, seen = deque([start]), 0
-            while waiting and seen < budget:
-                folder = f"{base}/{waiting.popleft()}".rstrip("/")
-                found = []
-                for entry in files.get_file_info(FileSelector(folder, allow_not_found=True)):
-                    path, seen = entry.path[len(base) + 1 :], seen + 1
-                    if entry.type == FileType.Directory:
-                        waiting.append(path)
-                    elif entry.type == FileType.File:
-                        found.append(_entry(path, entry.size, entry.mtime_ns // 1000, False))
-                yield pa.RecordBatch.from_pylist(found, _ENTRIES)
-            yield pa.RecordBatch.from_pylist([_entry(path, None, None, True) for path in waiting], _ENTRIES)
-
-
-def _entry(*values: object) -> dict:
-    return dict(zip(_ENTRIES.names, values, strict=True))
-
-
-def fetch(root: str, listing: Batches) -> Batches:
-    """Add each listed file's ``content``. A file that has left the stage since gives no row."""
-    files, base = _file_system(root)
-
-    def read(path: str) -> bytes | None:
-        try:
-            with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                return stream.read()
-        except FileNotFoundError:
-            return None
-
-    with ThreadPoolExecutor(_CONCURRENT_FETCHES) as pool:
-        read_all = map if isinstance(files, LocalFileSystem) else pool.map
-        for batch in listing:
-            content = pa.array(list(read_all(read, batch["file_path"].to_pylist())), pa.binary())
-            yield batch.append_column("content", content).filter(content.is_valid())
+    """List below each folder, in batches, until ``budget`` entries are seen; hand back the folders not yet opened."""
 
+    def entries(start: str) -> Iterator[tuple]:
+        waiting, seen = deque([start]), 0
+        while waiting and seen < budget:
+            for seen, (path, *details, is_folder) in enumerate(_children(root, waiting.popleft()), seen + 1):
+                if is_folder and seen < budget:
+                    waiting.append(path)
+                else:
+                    yield path, *details, is_folder
+        yield from ((path, None, None, True) for path in waiting)
 
-def fetch_pieces(root: str, piece_bytes: int, listing: Batches) -> Batches:
-    """Stream each listed file, of any length, into rows of decompressed ``content`` and ``piece_no``.
+    found = (entry for batch in folders for start in batch["file_path"].to_pylist() for entry in entries(start))
+    while some := list(itertools.islice(found, budget)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRIES))
 
-    Broken gzip data end in a piece without content.
-    """
-    files, base = _file_system(root)
-
-    def pieces(path: str) -> Iterator[bytes | None]:
-        try:
-            with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                yield from cut_array(gzip.open(stream) if path.endswith(".gz") else stream, piece_bytes)
-        except _BROKEN_GZIP:
-            yield None
-        except FileNotFoundError:
-            return
 
-    for batch in listing:
-        for place, path in enumerate(batch["file_path"].to_pylist()):
-            for piece_no, piece in enumerate(pieces(path)):
-                row = batch.slice(place, 1).append_column("content", pa.array([piece], pa.binary()))
-                yield row.append_column("piece_no", pa.array([piece_no], pa.int64()))
+def _children(root: str, folder: str) -> Iterator[tuple]:
+    """Path, size, modification time and whether it is a folder. PyArrow gives a remote folder's entries at once."""
+    if root.startswith("file:"):
+        base = root.removeprefix("file:")
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(f"{base}/{folder}".rstrip("/")) as found:
+            for entry in found:
+                with suppress(FileNotFoundError):
+                    status = entry.stat()
+                    yield entry.path[len(base) + 1 :], status.st_size, status.st_mtime_ns // 1000, entry.is_dir()
+    else:
+        files, base = _remote(root)
+        for entry in files.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)):
+            yield entry.path[len(base) + 1 :], entry.size, (entry.mtime_ns or 0) // 1000, entry.type != FileType.File
+
+
+def _remote(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", root), safe=":/@"))
 
 
-def gunzip(content: bytes | None) -> bytes | None:
-    """The decompressed bytes, or None unless the content is complete, valid gzip data."""
+def open_files(cut: Cutter, piece_bytes: int, batches: Batches) -> Batches:
+    """Decompress and cut files, which bring their ``content`` or lie under a ``root``. Vanished ones give no row."""
+    rows, size = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        try:
+            for piece in _pieces_of(partial(_open, file), cut, piece_bytes):
+                rows.append({"file_path": file["file_path"], "modified_at": file["modified_at"], "before": 0} | piece)
+                if (size := size + 100 + len(piece.get("content", b""))) > piece_bytes:
+                    yield pa.RecordBatch.from_pylist(rows, _PIECES)
+                    rows, size = [], 0
+        except UnstorableJsonError as error:
+            raise UnstorableJsonError(f"{file['file_path']}: {error}") from None
+    yield pa.RecordBatch.from_pylist(rows, _PIECES)
+
+
+def _open(file: dict) -> BinaryIO:
+    if file["content"] is not None:
+        stream = io.BytesIO(file["content"])
+    elif file["root"].startswith("file:"):
+        stream = pa.OSFile(f"{file['root'].removeprefix('file:')}/{file['file_path']}")
+    else:
+        files, base = _remote(file["root"])
+        stream = files.open_input_file(f"{base}/{file['file_path']}")
+    if not file["file_path"].endswith(".gz"):
+        return stream
+    if not stream.read(1):
+        raise EOFError
+    stream.seek(0)
+    return gzip.open(stream)
+
+
+def _pieces_of(open_text: Opener, cut: Cutter, piece_bytes: int) -> Iterator[dict]:
+    """A file counts whole or not at all, so a long one is checked to its end before any piece is given out."""
+    decoder, fault = codecs.getincrementaldecoder("utf-8")(), None
     try:
-        return gzip.decompress(content) if content else None
+        with open_text() as text:
+            start = block = text.read(piece_bytes + 1)
+            while len(start) > piece_bytes and block:
+                following = text.read(piece_bytes)
+                try:
+                    decoder.decode(block, final=not following)
+                except UnicodeDecodeError:
+                    fault = BAD_UTF8
+                block = following
     except _BROKEN_GZIP:
-        return None
-
-
-def cut_array(text: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
+        fault = BAD_COMPRESSION
+    except FileNotFoundError:
+        return
+    if fault:
+        yield {"fault": fault}
+    elif len(start) <= piece_bytes:
+        yield {"content": start}
+    else:
+        yield from cut(open_text, piece_bytes)
+
+
+def line_pieces(open_text: Opener, piece_bytes: int) -> Iterator[dict]:
+    """Whole lines. The last line read is always held back, since more of it or of its ending may follow."""
+    rest, before = b"", 0
+    with open_text() as text:
+        while more := text.read(piece_bytes):
+            *lines, rest = (rest + more).splitlines(keepends=True)
+            yield {"content": b"".join(lines), "before": before}
+            before += len(lines)
+    yield {"content": rest, "before": before}
+
+
+def json_pieces(open_text: Opener, piece_bytes: int) -> Iterator[dict]:
+    """Arrays of whole records, once all of them are known to be well-formed."""
+    before = [0]
+    with open_text() as text:
+        for piece in cut_array(text, piece_bytes):
+            if (count := record_count(piece.decode())) is None:
+                yield {"fault": BAD_JSON}
+                return
+            before.append(before[-1] + count)
+    with open_text() as text:
+        for piece, records_before in zip(cut_array(text, piece_bytes), before[:-1], strict=True):
+            yield {"content": piece, "before": records_before, "total": before[-1]}
+
+
+def cut_array(text: BinaryIO, piece_bytes: int, longest: int = LARGEST_VARIANT_BYTES) -> Iterator[bytes]:
     """Cut a JSON array into arrays of about ``piece_bytes``. They all parse only if the whole text does.
 
-    Nothing is validated here, except for what cutting would hide. That gives an empty, so invalid, piece.
+    Nothing is validated here, except for what cutting would hide. That gives an empty, so invalid, piece. A record
+    that is still without fault after ``longest`` bytes raises an error.
     """
     rest, is_cut = text.read(piece_bytes), False
     while more := text.read(piece_bytes):
         if comma := _last_outer_comma(rest):
             yield _unless_hollow(rest[:comma] + b"]")
             rest, is_cut = b"[" + rest[comma + 1 :], True
-        if len(rest) > _LONGEST_RECORD_BYTES:
+        if len(rest) > longest:
+            if not _is_beyond_repair(rest):
+                raise UnstorableJsonError(f"A record is longer than the {longest} bytes that a variant can hold.")
             yield b""
             return
         rest += more
     yield _unless_hollow(rest) if is_cut else rest
 
 
+def _is_beyond_repair(start: bytes) -> bool:
+    """Whether the start of a text has a fault that does not come from its being cut off."""
+    try:
+        json.loads(start.decode(errors="ignore"), object_pairs_hook=len, parse_int=len)
+    except json.JSONDecodeError as error:
+        return not error.msg.startswith("Unterminated string") and error.pos < len(error.doc) - len("\\u0000\\u0000")
+    return False
+
+
 def _unless_hollow(piece: bytes) -> bytes:
     """A piece without elements comes from a stray comma."""
     return b"" if re.match(rb"\s*\[\s*\]", piece) else piece
@@ -161,21 +226,3 @@ def _last_outer_comma(text: bytes) -> int | None:
         if comma and depth == 1:
             last = token.start()
     return last
-
-
-def gunzip_all(contents: pa.Array) -> pa.Array:
-    return pa.array([gunzip(content) for content in contents.to_pylist()], pa.binary())
-
-
-def opener(piece_bytes: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """A function that gives each file's text in pieces that Spark can parse, or null if it is broken gzip."""
-
-    def open_all(contents: pa.Array, compressed: pa.Array) -> pa.Array:
-        texts = (
-            gunzip(content) if is_compressed else content
-            for content, is_compressed in zip(contents.to_pylist(), compressed.to_pylist(), strict=True)
-        )
-        pieces = [None if text is None else list(cut_array(io.BytesIO(text), piece_bytes)) for text in texts]
-        return pa.array(pieces, pa.list_(pa.binary()))
-
-    return open_all

@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +11,6 @@ from pyspark.sql import SparkSession
 ANY_FILE_AGE = "36500d"
 
 
-class Size(NamedTuple):
-    files: int
-    bytes: int
-
-
 def literal_glob(path: str) -> str:
     """Escape a path so that Spark's readers do not take parts of it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -31,10 +26,14 @@ class FileSystem:
     """The file system that holds ``root``. It offers no way to delete."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
+        self._path = self._class("fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(self._path(root)).toString().rstrip("/")
+        self._is_local = self.root.startswith("file:")
+        if self._is_local:
+            # A checksum file could not be renamed in the same step as the file that it belongs to.
+            self._fs = self._fs.getRawFileSystem()
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
@@ -42,12 +41,14 @@ class FileSystem:
     def children(self, name: str) -> list[str]:
         if not self.exists(name):
             return []
-        return sorted(child.getPath().getName() for child in self._fs.listStatus(self._at(name)))
+        # One call for all the names; asking each entry for its own would take two calls apiece.
+        paths = self._class("fs.FileUtil").stat2Paths(self._fs.listStatus(self._at(name)))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
-    def size(self, name: str) -> Size:
-        """The data files at or below ``name``."""
-        summary = self._fs.getContentSummary(self._at(name))
-        return Size(summary.getFileCount() - self.exists(f"{name}/_SUCCESS"), summary.getLength())
+    def size(self, name: str) -> int:
+        """The bytes of the files at or below ``name``."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def row_groups(self, name: str) -> int | None:
         """The parts that a Parquet file can be scanned in; None for a folder."""
@@ -63,45 +64,27 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_json(self, name: str, value: Any) -> None:
-        """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._at(f"{name.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    def write_json(self, name: str, value: Any) -> None:
+        """Store a small value, so that readers see either all of it or the value before."""
+        draft, target = self._at(f"{name.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.root}/{name} was written by another job")
+        if self._is_local:
+            self._fs.rename(draft, target)
+        else:
+            modes = self._gateway.new_array(self._class("fs.Options$Rename"), 1)
+            modes[0] = self._class("fs.Options$Rename").OVERWRITE
+            context = self._class("fs.FileContext").getFileContext(target.toUri(), self._fs.getConf())
+            context.rename(draft, target, modes)
 
-    def _at(self, name: str):
-        return self._path(f"{self.root}/{name}")
+    def rename(self, name: str, new_name: str) -> None:
+        self._fs.rename(self._at(name), self._at(new_name))
 
+    def _class(self, name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
 
-class NumberedFiles:
-    """A small JSON value that changes over time, kept as ``1.json``, ``2.json`` and so on in one folder."""
-
-    def __init__(self, files: FileSystem, folder: str):
-        self._files, self._folder = files, folder
-        self._last_seen: tuple[int, Any] = (0, None)
-
-    def latest(self) -> tuple[int, Any]:
-        """The highest number and its value, or ``(0, None)``. Found in doubling steps, without a listing."""
-        number, value = self._last_seen
-        newest, step = number, 1
-        while step:
-            if self._files.exists(self._name(newest + step)):
-                newest, step = newest + step, step * 2
-            else:
-                step //= 2
-        if newest != number:
-            value = self._files.read_json(self._name(newest))
-            self._last_seen = (newest, value)
-        return newest, value
-
-    def add(self, number: int, value: Any) -> None:
-        self._files.create_json(self._name(number), value)
-        self._last_seen = (number, value)
-
-    def _name(self, number: int) -> str:
-        return f"{self._folder}/{number}.json"
+    def _at(self, name: str):
+        return self._path(f"{self.root}/{name}")

@@ -3,34 +3,42 @@
 A file is well-formed JSON if, once decompressed when its name ends in ``.gz``, it is valid UTF-8 and holds
 exactly one standard JSON value with no key twice in an object. Its records are the elements of its outer
 array, or else that one value. Keys that hold null are kept. A malformed file gives no records at all.
+
+A file may have any length, since a long one becomes several rows before it is parsed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daypart.functions.strict_json import enveloped_value, is_single_value, parse_in_envelope
-from daypart.operators.frames import broadcast_if_small, computed_once
+from daypart.functions.strict_json import with_parsed
+from daypart.operators.frames import computed_once
 from daypart.sources import file_tasks
+from daypart.sources.file_tasks import BAD_JSON, BAD_UTF8
 
 OK = "ok"
 
-# A file gets the first of these that applies.
-VERDICTS = ("bad_compression", "bad_utf8", "bad_json", OK)
+_PIECES = "file_path string, modified_at timestamp, content binary, fault string, before long, total long"
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Each file's ``file_path`` and ``verdict``, and its ``record_count`` if that is ``ok``."""
-    return _parse(files).where(F.col("records_before") == 0).select("file_path", "verdict", "record_count")
+    return _parse(files).where(F.col("before") == 0).select("file_path", "verdict", "record_count")
 
 
 def read_records(files: DataFrame, keep_every_file: bool = False) -> DataFrame:
     """One row per record: its file's columns, its ``row_no`` from 1, and the ``record`` as a variant.
 
-    With ``keep_every_file``, a file without records gives one row whose ``row_no`` is null.
+    With ``keep_every_file``, each file, even a malformed one, also gives one row whose ``row_no`` is null.
     """
-    explode = F.posexplode_outer if keep_every_file else F.posexplode
-    rows = _parse(files).select("*", explode("records").alias("place", "record"))
-    row_no = (F.col("records_before") + F.col("place") + 1).alias("row_no")
+    pieces, records, first = _parse(files), F.col("records"), F.col("before") + 1
+    if keep_every_file:
+        opens_file = F.col("before") == 0
+        records = F.when(opens_file, F.concat(F.array(F.lit(None)), F.coalesce(records, F.array()))).otherwise(records)
+        first = F.when(opens_file, 0).otherwise(first)
+    rows = pieces.select("*", F.posexplode(records).alias("place", "record"))
+    row_no = F.nullif(first + F.col("place"), F.lit(0)).alias("row_no")
     return rows.select("file_path", "modified_at", "verdict", "record_count", row_no, "record")
 
 
@@ -39,77 +47,41 @@ def read_lines(files: DataFrame) -> DataFrame:
 
     Lines end at LF, CRLF or CR. Files that are not valid gzip or UTF-8 give no rows.
     """
-    content = F.col("content")
-    inflated = F.arrow_udf(file_tasks.gunzip_all, "binary")(F.when(_is_compressed(), content))
-    texts = computed_once(files, text=F.when(_is_compressed(), inflated).otherwise(content).cast("string"))
     lines = F.regexp_extract_all("text", F.lit(r"(?!\z)([^\r\n]*)(?:\r\n?|\n|\z)"), 1)
     return (
-        texts.where(F.is_valid_utf8("text"))
-        .select("file_path", F.posexplode(lines).alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no").cast("long") + 1)
+        _pieces(files, file_tasks.line_pieces)
+        .where(F.is_valid_utf8("text"))
+        .select("file_path", "before", F.posexplode(lines).alias("place", "line"))
+        .select("file_path", (F.col("before") + F.col("place") + 1).alias("line_no"), "line")
     )
 
 
-def _is_compressed() -> Column:
-    return F.col("file_path").endswith(".gz")
-
+def _pieces(files: DataFrame, cut: file_tasks.Cutter) -> DataFrame:
+    """The ``text`` of each short file, and of each piece of a long one with the number of items ``before`` it.
 
-def _parse(files: DataFrame) -> DataFrame:
-    """One row per file, or per piece of a sound long file: its ``records`` and how many come before them."""
-    has_pieces = "piece_no" in files.columns
-    whole_files = files.where(F.col("piece_no").isNull()).drop("piece_no") if has_pieces else files
-    parsed = _parse_rows(whole_files, _is_compressed()).withColumn("records_before", F.lit(0).cast("long"))
-    if has_pieces:
-        parsed = parsed.unionByName(_parse_pieces(files.where(F.col("piece_no").isNotNull())))
-    return parsed.withColumn("verdict", F.get(F.array(*map(F.lit, VERDICTS)), "checks_passed"))
-
-
-def _parse_pieces(pieces: DataFrame) -> DataFrame:
-    """A file is as bad as its worst piece. Only the counts of its pieces meet in one task, not the records."""
-    parsed = _parse_rows(pieces, F.lit(False))
-    same_file = Window.partitionBy("file_path")
-    checks_passed = F.min("checks_passed").over(same_file)
-    is_sound = checks_passed == VERDICTS.index(OK)
-    before = F.sum("record_count").over(same_file.orderBy("piece_no")) - F.col("record_count")
-    in_file = parsed.select(
-        "file_path",
-        "piece_no",
-        checks_passed.alias("checks_passed"),
-        F.when(is_sound, F.sum("record_count").over(same_file)).alias("record_count"),
-        F.when(is_sound, before).otherwise(0).alias("records_before"),
-    )
-    has_records = F.col("record_count").isNotNull()
-    in_file = broadcast_if_small(in_file.where(has_records | (F.col("piece_no") == 0)))
-    return (
-        parsed.drop("checks_passed", "record_count")
-        .join(in_file, ["file_path", "piece_no"])
-        .withColumn("records", F.when(has_records, F.col("records")))
-        .drop("piece_no")
-    )
+    Only files that are compressed or long, or that Spark could not read, pass through Python.
+    """
+    if "is_plain" in files.columns:
+        is_plain = F.col("is_plain")
+    else:
+        is_plain = ~F.col("file_path").endswith(".gz") & (F.octet_length("content") <= file_tasks.PIECE_BYTES)
+    plain = files.where(is_plain).select("file_path", "modified_at", "content", F.lit(0).cast("long").alias("before"))
+    opened = files.where(~is_plain).mapInArrow(partial(file_tasks.open_files, cut, file_tasks.PIECE_BYTES), _PIECES)
+    pieces = plain.unionByName(opened, allowMissingColumns=True)
+    return computed_once(pieces, text=F.col("content").cast("string")).drop("content")
 
 
-def _parse_rows(rows: DataFrame, is_compressed: Column) -> DataFrame:
-    """Replace ``content`` by what parsing it gives. Only compressed and long content passes through Python."""
-    content, piece_bytes = F.col("content"), file_tasks.PIECE_BYTES
-    needs_python = is_compressed | (F.octet_length(content) > 2 * piece_bytes)
-    open_all = F.arrow_udf(file_tasks.opener(piece_bytes), "array<binary>")
-    opened = F.when(needs_python, open_all(F.when(needs_python, content), is_compressed))
-    texts = rows.withColumn("texts", opened.otherwise(F.array(content)).cast("array<string>"))
-
-    is_utf8 = F.forall("texts", F.is_valid_utf8)
-    records = F.flatten(F.zip_with(F.transform("texts", parse_in_envelope), "texts", _records_in))
-    parsed = computed_once(texts, is_utf8=is_utf8, records=records)
-    parsed = parsed.withColumn("records", F.when(F.col("is_utf8"), F.col("records")))
-    # In the order of the verdicts; each check can only pass if the one before it has.
-    checks = F.col("is_utf8").isNotNull(), F.col("is_utf8").eqNullSafe(True), F.col("records").isNotNull()
-    return parsed.select(
-        *rows.drop("content").columns,
-        sum(check.cast("int") for check in checks).alias("checks_passed"),
-        F.array_size("records").cast("long").alias("record_count"),
-        "records",
+def _parse(files: DataFrame) -> DataFrame:
+    """One row per file, or per piece of a sound long file, with its ``records``."""
+    parsed = with_parsed(_pieces(files, file_tasks.json_pieces), F.col("text"), "value")
+    value = F.col("value")
+    verdict = F.coalesce("fault", F.when(~F.is_valid_utf8("text"), BAD_UTF8).when(value.isNull(), BAD_JSON), F.lit(OK))
+    records = F.coalesce(value.try_cast("array<variant>"), F.array(value))
+    judged = computed_once(parsed, verdict=verdict, records=records)
+    is_ok = F.col("verdict") == OK
+    return judged.withColumns(
+        {
+            "records": F.when(is_ok, F.col("records")),
+            "record_count": F.when(is_ok, F.coalesce("total", F.array_size("records"))),
+        }
     )
-
-
-def _records_in(envelope: Column, text: Column) -> Column:
-    elements, lone_value = enveloped_value(envelope, "array<variant>"), enveloped_value(envelope, "variant")
-    return F.when(is_single_value(envelope, text), F.coalesce(elements, F.array(lone_value)))

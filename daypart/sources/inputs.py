@@ -7,7 +7,7 @@ from daypart import schemas
 from daypart.session import work_folder
 from daypart.sources.folders import ANY_FILE_AGE, FileSystem, literal_glob, watchable
 from daypart.sources.stage import ArchivedStage
-from daypart.sources.table import Table, grain_for
+from daypart.sources.table import Grain, Table
 
 SCHEMAS = {
     "stage_files": schemas.STAGE_FILES,
@@ -25,6 +25,9 @@ _SMALLEST_TASK_BYTES = 192 << 10
 
 _BATCH_BYTES_PER_CORE = 1 << 30
 
+# ``day`` or ``month``, to partition the tables that queries store. They change whole histories, so by default none is.
+GRAIN_SETTING = "spark.daypart.grain"
+
 _TIME_COLUMNS = {"landed_logs": "load_ltz", "logs_enhanced": "game_event_utc"}
 
 
@@ -60,23 +63,21 @@ class Inputs:
     def working_copy(self, name: str) -> Table:
         """A stored copy of a table, in the shared folder."""
         rows = self.spread(name)
-        return self.new_table(name, SCHEMAS[name], rows, _TIME_COLUMNS.get(name), sized_like=name)
+        return self.new_table(name, SCHEMAS[name], rows, _TIME_COLUMNS.get(name))
 
     def new_table(
-        self,
-        label: str,
-        schema: StructType,
-        rows: DataFrame | None = None,
-        time_column: str | None = None,
-        sized_like: str = "landed_logs",
+        self, label: str, schema: StructType, rows: DataFrame | None = None, time_column: str | None = None
     ) -> Table:
-        """A new table in the shared folder, partitioned by time if the input ``sized_like`` is large."""
-        grain = grain_for(self.size_bytes(sized_like)) if time_column else None
+        """A new table in the shared folder."""
         path = work_folder(self.spark, label)
-        return Table.create(self.spark, path, schema, rows, time_column=time_column, grain=grain)
+        return Table.create(self.spark, path, schema, rows, time_column=time_column, grain=self.grain)
+
+    @property
+    def grain(self) -> Grain | None:
+        return self.spark.conf.get(GRAIN_SETTING, None)
 
     def size_bytes(self, name: str) -> int:
-        return self._files.size(f"{name}.parquet").bytes
+        return self._files.size(f"{name}.parquet")
 
     def _tasks_beyond_scan(self, name: str) -> int | None:
         """How many tasks the table is worth, if that is at least twice as many as its scan would get."""

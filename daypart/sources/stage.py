@@ -1,29 +1,34 @@
 """Stages: the places where log files wait to be loaded. Files are named by their path within the stage."""
 
 import copy
-import math
+import itertools
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from functools import partial, reduce
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial, reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from daypart import schemas
 from daypart.operators.frames import broadcast_if_small, no_rows
 from daypart.session import checkpointed, session_with
 from daypart.sources import file_tasks
-from daypart.sources.folders import ANY_FILE_AGE, FileSystem, literal_glob, watchable
+from daypart.sources.folders import FileSystem, literal_glob
 
 _ENTRIES = "file_path string, size_bytes long, modified_at timestamp, is_folder boolean"
-_PIECES = "file_path string, modified_at timestamp, content binary, piece_no long"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_FETCHED = StructType([*schemas.STAGE_FILES, *schemas.schema_of(is_plain=BooleanType(), root=schemas.TEXT)])
 
-# How fetching is divided: the text for one task, what opening a file counts as, and what gzip hides.
-_TASK_BYTES = 64 << 20
-_OPEN_COST_BYTES = 32 << 10
-_USUAL_INFLATION = 10
+# Paths that Spark's reader neither hides nor misreads.
+_ORDINARY_PATH = re.compile(r"(?!.*\._COPYING_)(?:[A-Za-z0-9][\w.=-]*+/?)+", re.ASCII)
+
+# So many paths are handed to Spark's reader at a time. A load stores each such batch by itself.
+_FILES_PER_BATCH = 100_000
 
 # A listing task hands back the folders it has not opened once it has seen this many entries.
 _ENTRIES_PER_TASK = 50_000
@@ -35,10 +40,6 @@ def _every_file(files: DataFrame) -> DataFrame:
     return files
 
 
-def _is_overlooked() -> Column:
-    return (F.col("size_bytes") == 0) | F.col("file_path").rlike(r"(^|/)[._]|\._COPYING_")
-
-
 class Stage(ABC):
     """A set of files whose paths start with ``prefix``. Files do not change once they are there."""
 
@@ -58,15 +59,11 @@ class Stage(ABC):
 
     @abstractmethod
     def files(self, choose: Chooser = _every_file) -> DataFrame:
-        """``file_path``, ``modified_at`` and ``content`` of the files ``choose`` keeps by the first two.
+        """``file_path``, ``modified_at`` and ``content`` of the files ``choose`` keeps by the first two."""
 
-        A file too long for one task may come as several rows. Each then has a ``piece_no`` from 0, and a
-        decompressed part of the file's JSON array as its content.
-        """
-
-    def whole_files(self) -> DataFrame:
-        """All files, each in one row with its bytes as stored."""
-        return self.files()
+    def batches(self, choose: Chooser = _every_file) -> Iterator[DataFrame]:
+        """The same files in parts that can be loaded one after the other."""
+        yield self.files(choose)
 
     def files_at_least(self, choose: Chooser) -> DataFrame:
         """Like ``files``, but other files may come too where leaving them out would cost more."""
@@ -101,85 +98,20 @@ class ArchivedStage(Stage):
 
 
 class FolderStage(Stage):
-    """A stage folder on a shared file system or object store. Tasks do both the listing and the reading."""
+    """A stage folder on a shared file system or object store. Tasks list it, and Spark's reader reads it.
+
+    A file that is long, empty or oddly named comes without ``content``, but with the ``root`` to stream it from.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
         self.spark, self.prefix = spark, prefix
         self.root = FileSystem(spark, folder).root
 
     def listing(self) -> DataFrame:
-        return self._walk(F.lit(True))
-
-    def files(self, choose: Chooser = _every_file) -> DataFrame:
-        return self.fetch(choose(self.listing()))
-
-    def whole_files(self) -> DataFrame:
-        return self.fetch(self.listing(), cut_long_files=False)
-
-    def fetch(self, listing: DataFrame, cut_long_files: bool = True) -> DataFrame:
-        """Read the listed files. The list is fixed first, so a retried task reads the same ones.
-
-        One task only decompresses and cuts a long file; its pieces are dealt out to be parsed by many.
-        """
-        inflation = F.when(F.col("file_path").endswith(".gz"), _USUAL_INFLATION).otherwise(1)
-        listing = checkpointed(listing.withColumn("cost", F.col("size_bytes") * inflation + _OPEN_COST_BYTES))
-        is_long = (F.col("cost") > max(_TASK_BYTES, _OPEN_COST_BYTES)) & F.lit(cut_long_files)
-        totals = F.count_if(is_long), F.count_if(~is_long), F.sum(F.when(~is_long, F.col("cost")))
-        long_files, short_files, cost = listing.agg(*totals).first()
-
-        def in_tasks(which: Column, tasks: int) -> DataFrame:
-            return listing.where(which).select("file_path", "modified_at").repartition(tasks)
-
-        files = no_rows(self.spark, schemas.STAGE_FILES)
-        if short_files:
-            tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(cost / _TASK_BYTES))
-            fetch = partial(file_tasks.fetch, self.root)
-            files = in_tasks(~is_long, min(short_files, tasks)).mapInArrow(fetch, schemas.STAGE_FILES)
-        if long_files:
-            fetch = partial(file_tasks.fetch_pieces, self.root, file_tasks.PIECE_BYTES)
-            pieces = in_tasks(is_long, long_files).mapInArrow(fetch, _PIECES).repartition("file_path", "piece_no")
-            files = files.unionByName(checkpointed(pieces), allowMissingColumns=True)
-        return files
-
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of listing rows, one for each file as it appears. It leaves out ``overlooked`` files."""
-        # With the default settings, Spark would run one task per new file just to look up its size.
-        watcher = session_with(
-            self.spark,
-            {
-                "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                    self.spark.sparkContext.defaultParallelism
-                ),
-                "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
-            },
-        )
-        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": ANY_FILE_AGE}
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = files_per_batch
-        top = self._top_folder()
-        path = watchable(f"{self.root}/{top}") if top else literal_glob(f"{self.root}/")
-        return (
-            watcher.readStream.load(path, "binaryFile", _BINARY_FILE, **options)
-            .select(
-                F.substr("path", F.lit(len(self.root) + 2)).alias("file_path"),
-                F.col("length").alias("size_bytes"),
-                F.col("modificationTime").alias("modified_at"),
-            )
-            .where(F.col("file_path").startswith(self.prefix) & ~_is_overlooked())
-        )
-
-    def overlooked(self) -> DataFrame:
-        """Listing rows of the files that Spark's file stream may not report: empty ones and hidden names."""
-        return self._walk(_is_overlooked())
-
-    def _top_folder(self) -> str:
-        return self.prefix.rpartition("/")[0]
-
-    def _walk(self, wanted: Column) -> DataFrame:
         """Walk the tree in steps: the folders that one step's tasks leave unopened are the next one's."""
         explore = partial(file_tasks.explore, self.root, _ENTRIES_PER_TASK)
-        keep = F.col("is_folder") | (F.col("file_path").startswith(self.prefix) & wanted)
-        folders = self.spark.range(1, numPartitions=1).select(F.lit(self._top_folder()).alias("file_path"))
+        keep = F.col("is_folder") | F.col("file_path").startswith(self.prefix)
+        folders = self.spark.range(1, numPartitions=1).select(F.lit(self.prefix.rpartition("/")[0]).alias("file_path"))
         found = []
         while True:
             entries = checkpointed(folders.mapInArrow(explore, _ENTRIES).where(keep))
@@ -188,3 +120,43 @@ class FolderStage(Stage):
             if folders.isEmpty():
                 return reduce(DataFrame.union, found)
             folders = folders.repartition(min(folders.count(), 4 * self.spark.sparkContext.defaultParallelism))
+
+    def files(self, choose: Chooser = _every_file) -> DataFrame:
+        return reduce(DataFrame.union, self.batches(choose), no_rows(self.spark, _FETCHED))
+
+    def batches(self, choose: Chooser = _every_file) -> Iterator[DataFrame]:
+        chosen = choose(self.listing()).select("file_path", "size_bytes", F.unix_micros("modified_at"))
+        listed = chosen.toLocalIterator()
+        while files := list(itertools.islice(listed, _FILES_PER_BATCH)):
+            yield reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), self._fetched(files))
+
+    def _fetched(self, files: list[Row]) -> Iterator[DataFrame]:
+        yield no_rows(self.spark, _FETCHED)
+        ordinary, others = defaultdict(list), []
+        for path, size_bytes, micros in files:
+            if 0 < size_bytes <= file_tasks.PIECE_BYTES and _ORDINARY_PATH.fullmatch(path):
+                ordinary[not path.endswith(".gz")].append(f"{literal_glob(self.root)}/{path}")
+            else:
+                others.append({"file_path": path, "micros": micros})
+        for is_plain, paths in ordinary.items():
+            reader = self._reading_session.read.options(ignoreMissingFiles=True, recursiveFileLookup=True)
+            yield reader.load(paths, "binaryFile", _BINARY_FILE).select(
+                F.substr("path", F.lit(len(self.root) + 2)).alias("file_path"),
+                F.col("modificationTime").alias("modified_at"),
+                "content",
+                F.lit(is_plain).alias("is_plain"),
+            )
+        if others:
+            yield self.spark.createDataFrame(pa.Table.from_pylist(others)).select(
+                "file_path",
+                F.timestamp_micros("micros").alias("modified_at"),
+                F.lit(False).alias("is_plain"),
+                F.lit(self.root).alias("root"),
+            )
+
+    @cached_property
+    def _reading_session(self) -> SparkSession:
+        """By default Spark runs one task per file to look up its size, and gives a task only 32 small files."""
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        return session_with(self.spark, lookups | {"spark.sql.files.openCostInBytes": "32k"})

@@ -1,66 +1,101 @@
-"""Stored tables: plain Parquet, changed by writing first and publishing afterwards.
+"""Stored tables: partitioned Parquet that is only ever added to.
 
-Spark cannot safely overwrite a Parquet folder that it is reading, and an append that fails halfway leaves
-rows behind. So every change is an ordinary ``DataFrame.write`` into a new folder, followed by one small JSON
-file that names the folders now making up the table. A job that dies before that has changed nothing.
+    <table>/data/write_id=7/load_batch_id=7/period=2024-09-01/*.parquet
 
-    <table>/data/<id>/[period=2024-09/]*.parquet
-    <table>/versions/<n>.json
+Spark finds and prunes the partitions; no list of them is kept. ``load_batch_id`` says with which write a row arrived,
+and stays with the row when it is rewritten, so a consumer needs to store just one offset. Each write goes to a hidden
+folder that is renamed once it is complete, with a marker file of constant size inside.
 
-Nothing is ever deleted; ``upkeep.retired_folders`` names what a retention job may remove. A table has one
-writing job at a time, and any number of readers.
+Spark's overwrite mode would delete files, which this library never does. So old rows are hidden by a partition filter
+or, after an update or delete, by an anti join with the names of the files that were rewritten. ``upkeep`` names what
+a retention job may remove. A table has one writing job at a time, and any number of readers.
 """
 
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any, Literal, NamedTuple
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from daypart.functions.clock import utc_clock
-from daypart.operators.frames import no_rows
-from daypart.schemas import INSTANT
-from daypart.sources.folders import FileSystem, NumberedFiles, literal_glob
+from daypart.operators.frames import never_broadcast
+from daypart.schemas import INSTANT, LOAD_HISTORY, NUMBER, TEXT, schema_of
+from daypart.session import checkpointed, fits_broadcast
+from daypart.sources.folders import FileSystem, literal_glob
 
 Grain = Literal["day", "month"]
+Transform = Callable[[DataFrame], DataFrame]
 
-# Small facts published together with a change, such as the last batch it includes. None removes a note.
+# Small facts stored together with a write, such as the last batch that it includes.
 Notes = Mapping[str, Any]
 
 # The schema metadata that limits the characters of a text column.
 MAX_LENGTH = "max_length"
 
-# How much of a date's text names its period.
-PERIOD_LENGTH = {None: 0, "month": len("2024-09"), "day": len("2024-09-01")}
+BATCH = "load_batch_id"
 
+# The column of a load's rows that describe its files. They are stored as batch 0, which is no part of the table.
+LOAD_ENTRY = "load_entry"
+_HISTORY_BATCH = 0
 
-def grain_for(size_bytes: int) -> Grain | None:
-    """How finely to partition a table of this size so that its files stay large."""
-    if size_bytes < 2 << 30:
-        return None
-    return "month" if size_bytes < 200 << 30 else "day"
+# Compacted rows join the batch that the table was created with.
+_FIRST_BATCH = 1
+
+# How much of a date's text names its period.
+_PERIOD_LENGTH = {None: 0, "month": len("2024-09"), "day": len("2024-09-01")}
+_ANY_PERIOD = "all"
+
+_PARTITIONS = schema_of(write_id=NUMBER, load_batch_id=NUMBER, period=TEXT)
+_FILE = [*_PARTITIONS.names, "_file_name"]
+_BYTES_PER_FILE_NAME = 200
+_MOST_NAMES_IN_A_FILTER = 1000
 
 
-class Folder(NamedTuple):
-    """Part of a table. Its rows' UTC dates start with ``period``, and they arrived by ``version``."""
+@dataclass(frozen=True)
+class _Marker:
+    """A table as of the write ``version``. The other numbers are writes too, up to ``replaced_files``."""
 
-    name: str
-    period: str
+    schema: dict
+    time_column: str | None
+    grain: Grain | None
     version: int
+    emptied_in: int
+    rows_from: int
+    history_from: int
+    last_append: int = 0
+    compacted_through: int = _FIRST_BATCH
+    replaced_in: int = 0
+    replaced_files: int = 0
+    size_bytes: int = 0
+    notes: dict = field(default_factory=dict)
+    draft: str = ""
+
+    def next(self, notes: Notes | None = None, **changes: Any) -> "_Marker":
+        draft = f"data/_draft-{uuid.uuid4().hex}"
+        return replace(self, version=self.version + 1, draft=draft, notes={**self.notes, **(notes or {})}, **changes)
+
+    def without_older_rows(self) -> "_Marker":
+        return replace(self, rows_from=self.version, replaced_in=0, replaced_files=0, size_bytes=0)
+
+    def period(self, grain: Grain | None) -> Column:
+        if grain is None:
+            return F.lit(_ANY_PERIOD)
+        is_instant = StructType.fromJson(self.schema)[self.time_column].dataType == INSTANT
+        time = utc_clock(self.time_column) if is_instant else F.col(self.time_column)
+        return F.coalesce(time.cast("date").cast("string").substr(1, _PERIOD_LENGTH[grain]), F.lit("undated"))
 
 
 class Table:
-    """The stored table at ``path``. Every call sees its latest published version."""
+    """The stored table at ``path``. Every call sees its latest complete write."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.files = FileSystem(spark, path)
         self.path = self.files.root
-        self.versions_folder = f"{self.path}/versions"
-        self._versions = NumberedFiles(self.files, "versions")
+        self._last_seen: _Marker | None = None
 
     @classmethod
     def create(
@@ -76,187 +111,261 @@ class Table:
     ) -> "Table":
         """Create a table, empty or with ``rows``. With a ``grain`` it is partitioned by ``time_column``."""
         table = cls(spark, path)
-        version, _ = table._versions.latest()
+        version = max(table.writes(), default=0)
         if version and if_exists == "fail":
             raise FileExistsError(f"There is a table at {path} already")
+        if reserved := {*_FILE, LOAD_ENTRY} & {name.lower() for name in schema.names}:
+            raise ValueError(f"A table cannot have a column called {min(reserved)}")
         if not version or if_exists == "replace":
-            layout = _Layout(schema, time_column, grain if time_column else None)
-            folders = [] if rows is None else table._write(rows, layout, version + 1)
-            table._start_afresh(version + 1, layout, folders)
+            empty = _Marker(schema.jsonValue(), time_column, time_column and grain, version, *[version + 1] * 3)
+            table._add(rows, empty.next())
         return table
 
+    def exists(self) -> bool:
+        return bool(self.writes())
+
+    def writes(self) -> list[int]:
+        """The numbers of the writes that are still on disk."""
+        names = (name.partition("=") for name in self.files.children("data"))
+        return sorted(int(number) for key, _, number in names if key == "write_id")
+
     @property
     def version(self) -> int:
-        return self._current()[0]
+        """The number of the latest write."""
+        return self._marker().version
 
     @property
     def schema(self) -> StructType:
-        return self._layout().schema
+        return StructType.fromJson(self._marker().schema)
 
     @property
     def time_column(self) -> str | None:
-        return self._layout().time_column
+        return self._marker().time_column
 
     @property
     def grain(self) -> Grain | None:
-        return self._layout().grain
+        return self._marker().grain
 
     @property
     def notes(self) -> Notes:
-        return self._current()[1]["notes"]
+        return self._marker().notes
 
     @property
-    def folders(self) -> list[Folder]:
-        return [Folder(*folder) for folder in self._current()[1]["folders"]]
+    def size_bytes(self) -> int:
+        """The stored size of the rows as they were added."""
+        return self._marker().size_bytes
 
     def period(self, grain: Grain) -> Column:
-        """The day or month of a row's time, as folders are labelled."""
-        return self._layout()._replace(grain=grain).period()
-
-    def folders_covering(self, days: Iterable[str]) -> list[Folder]:
-        """The folders that can hold rows of these days."""
-        periods = {day[:length] for day in days for length in PERIOD_LENGTH.values()}
-        return [folder for folder in self.folders if folder.period in periods]
-
-    def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its folders. Later changes do not affect the result."""
-        folders = self.folders if folders is None else folders
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        paths = [literal_glob(f"{self.path}/{folder.name}") for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """The day or month of a row's time, as partitions are labelled."""
+        return self._marker().period(grain)
+
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of the partitions that can hold ``days``. Later changes do not affect the result."""
+        return self._rows(self._marker(), _covers(days)).drop(*_FILE)
 
     def added(self, after: int, through: int) -> DataFrame:
-        """The rows that arrived after one version and by another."""
-        return self.read([folder for folder in self.folders if after < folder.version <= through])
-
-    def size_bytes(self, folders: Sequence[Folder] | None = None) -> int:
-        """The stored size of the table, or of some of its folders."""
-        folders = self.folders if folders is None else folders
-        return sum(self.files.size(folder.name).bytes for folder in folders)
-
-    def count_per_folder(self, select: Callable[[DataFrame], DataFrame]) -> dict[Folder, int]:
-        """How many rows ``select`` keeps in each folder where it keeps any."""
-        by_name = {folder.name: folder for folder in self.folders}
-        if not by_name:
-            return {}
-        folder_name = F.regexp_extract("_file", r"/(data/\w{32}(/period=[^/]+)?)/[^/]+$", 1)
-        rows = self.read(list(by_name.values())).withColumn("_file", F.col("_metadata.file_path"))
-        counts = select(rows).groupBy("_file").count().groupBy(folder_name).sum("count")
-        return {by_name[name]: count for name, count in counts.collect()}
+        """The rows that arrived after one version and by another. Older writes are not even listed."""
+        return self._rows(self._marker(), F.col(BATCH).between(after + 1, through), after + 1).drop(*_FILE)
+
+    def has_added(self, after: int) -> bool:
+        """Whether rows have arrived after a version. Rewrites add none."""
+        marker = self._marker()
+        if marker.last_append <= after:
+            return False
+        return 0 < after < marker.compacted_through or not self.added(after, marker.version).isEmpty()
+
+    def load_history(self) -> DataFrame | None:
+        """The entries that loads have stored since the table was last emptied; None if there are none."""
+        marker = self._marker()
+        if LOAD_ENTRY not in marker.notes:
+            return None
+        entries = self._scan(schema_of(load_entry=LOAD_HISTORY), marker, marker.history_from)
+        return entries.where(F.col(BATCH) == _HISTORY_BATCH).select(f"{LOAD_ENTRY}.*")
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows by column position, and return them as read back."""
-        added = self._write(rows, self._layout())
-        self._publish(added, notes=notes)
-        return self.read(added)
+        marker = self._marker().next(notes)
+        self._add(rows, marker)
+        return self.added(marker.version - 1, marker.version)
+
+    def append_load(self, rows: DataFrame, accept: Callable[[DataFrame], object] = lambda entries: None) -> None:
+        """Add rows, by column name, and the history entries among them, which have a ``LOAD_ENTRY``, in one write.
+
+        ``accept`` sees the entries as written and may raise to call the load off. Without entries nothing changes.
+        """
+        marker = self._marker().next({LOAD_ENTRY: True})
+        batch = F.when(F.col(LOAD_ENTRY).isNull(), marker.version).otherwise(_HISTORY_BATCH)
+        entry = F.col(LOAD_ENTRY).withField(BATCH, F.lit(marker.version).cast("long"))
+        self._write(rows.withColumns({BATCH: batch, LOAD_ENTRY: entry}), marker, marker.grain)
+        entries = f"{marker.draft}/{BATCH}={_HISTORY_BATCH}"
+        if self.files.exists(entries):
+            reader = self.spark.read.schema(schema_of(load_entry=LOAD_HISTORY))
+            accept(reader.parquet(literal_glob(f"{self.path}/{entries}")).select(f"{LOAD_ENTRY}.*"))
+            self._complete(self._counting_added_rows(marker))
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Empty the table and refill it in one step. ``rows`` may be computed from the table itself.
 
         To a change stream, all of the new rows are added rows.
         """
-        replaced = self.folders
-        self._publish(self._write(rows, self._layout()), replaced, notes)
-
-    def annotate(self, notes: Notes) -> None:
-        """Publish notes without changing any row."""
-        self._publish([], notes=notes)
+        self._add(rows, self._marker().next(notes).without_older_rows())
 
     def truncate(self) -> None:
         """Empty the table. It keeps its schema, and forgets what was loaded and streamed into it."""
-        self._start_afresh(self.version + 1, self._layout(), [])
+        layout = {"time_column": self.time_column, "grain": self.grain}
+        Table.create(self.spark, self.path, self.schema, **layout, if_exists="replace")
 
     def clone(self, path: str) -> "Table":
         """Copy the table to ``path``, where there must be none yet. The two share no files."""
-        schema, time_column, grain = self._layout()
-        return Table.create(self.spark, path, schema, self.read(), time_column=time_column, grain=grain)
+        return Table.create(self.spark, path, self.schema, self.read(), time_column=self.time_column, grain=self.grain)
 
-    def rewrite(
-        self, folders: Sequence[Folder], change: Callable[[DataFrame], DataFrame], grain: Grain | None = None
-    ) -> None:
-        """Pass some folders through a row-by-row ``change``, leaving consumed and pending rows as they are.
+    def rewrite(self, affected: Transform, change: Transform, days: Iterable[str] | None = None) -> int:
+        """Pass the files in which ``affected`` finds rows through ``change``, and return how many rows it found.
 
-        Folders that every change stream has consumed are rewritten together, the others version by version.
+        Both get further columns, which they must pass on. Consumed rows stay consumed and pending ones pending.
+        Once most files on disk have been replaced, the others are copied along, so that reads skip them all again.
         """
-        layout, consumed = self._layout()._replace(grain=grain or self.grain), self.consumed_version()
-        by_version = defaultdict(list)
-        for folder in folders:
-            by_version[max(folder.version, consumed)].append(folder)
-        added = []
-        for version, group in by_version.items():
-            added += self._write(change(self.read(group)), layout, version)
-        if folders:
-            self._publish(added, folders)
-
-    def stream_position(self, name: str) -> NumberedFiles:
-        """Where the change stream ``name`` keeps the last version it has consumed."""
-        return NumberedFiles(self.files, f"streams/{name}")
+        old = self._marker()
+        files = checkpointed(affected(self._rows(old, _covers(days))).groupBy(_FILE).count())
+        some = files.coalesce(1).take(_MOST_NAMES_IN_A_FILTER + 1)
+        if not some:
+            return 0
+        if len(some) <= _MOST_NAMES_IN_A_FILTER:
+            count, found = len(some), sum(file["count"] for file in some)
+            names, periods = (list({file[key] for file in some}) for key in ("_file_name", "period"))
+            opened = F.col("_metadata.file_name").isin(names) & F.col("period").isin(periods)
+        else:
+            (count, found), opened = files.agg(F.count("*"), F.sum("count")).first(), _covers(days)
+
+        marker, files = old.next(), self._sized(files.select(_FILE), count)
+        rows = change(self._rows(old, opened).join(files, _FILE, "left_semi"))
+        other_files = len(self._scan(self.schema, old, old.rows_from).inputFiles()) - count
+        if 2 * other_files <= 3 * old.replaced_files:
+            rows = rows.unionByName(self._rows(old).join(files, _FILE, "left_anti")) if other_files else rows
+            marker = replace(marker.without_older_rows(), size_bytes=old.size_bytes)
+        else:
+            marker = replace(marker, replaced_in=marker.version, replaced_files=old.replaced_files + count)
+        self._write(rows, marker, marker.grain)
+        if marker.replaced_in:
+            replaced = files.union(self._replaced(old)) if old.replaced_in else files
+            replaced.hint("rebalance").write.parquet(f"{self.path}/{marker.draft}/_replaced/files")
+        self._complete(marker)
+        return found
+
+    def compact(self, through: int, grain: Grain | None = None) -> int:
+        """Join the files of the batches up to ``through`` that are not compacted yet; return how many there were.
+
+        A coarser ``grain`` than the table's joins them across periods. A finer one becomes the table's own, for which
+        all rows are rewritten.
+        """
+        old = self._marker()
+        marker, grain = old.next(compacted_through=max(through, old.compacted_through)), grain or old.grain
+        if _PERIOD_LENGTH[grain] > _PERIOD_LENGTH[old.grain]:
+            rows = self._rows(old)
+            marker = replace(marker.without_older_rows(), grain=grain, size_bytes=old.size_bytes)
+        else:
+            rows = self._rows(old, F.col(BATCH).between(old.compacted_through + 1, through), old.compacted_through + 1)
+        files = rows.select(_FILE).distinct().count()
+        if files > 1 or marker.grain != old.grain:
+            rows = rows.withColumn(BATCH, F.when(F.col(BATCH) > through, F.col(BATCH)).otherwise(_FIRST_BATCH))
+            if (history := self.load_history()) is not None:
+                entries = history.select(F.struct("*").alias(LOAD_ENTRY), F.lit(_HISTORY_BATCH).alias(BATCH))
+                rows = rows.unionByName(entries, allowMissingColumns=True)
+            self._write(rows if grain else rows.hint("rebalance", BATCH), marker, grain)
+            self._complete(replace(marker, history_from=marker.version))
+            return files
+        return 0
+
+    def unused_paths(self) -> DataFrame:
+        """The ``path`` of each write that the table no longer reads, and of each replaced file in the others."""
+        marker = self._marker()
+        used = {row.write_id for row in self._rows(marker).select("write_id").distinct().collect()}
+        needed_from = marker.history_from if LOAD_ENTRY in marker.notes else marker.version
+        unused = [n for n in self.writes() if n < needed_from and n != marker.replaced_in and n not in used]
+        paths = self.spark.createDataFrame([(self._folder(n),) for n in unused], schema_of(path=TEXT))
+        if not marker.replaced_in:
+            return paths
+        file = F.format_string(f"%s/data/write_id=%d/{BATCH}=%d/period=%s/%s", F.lit(self.path), *_FILE)
+        return paths.union(self._replaced(marker).where(~F.col("write_id").isin(unused)).select(file))
 
     def checkpoint_folder(self, job: str) -> str:
         """Where a streaming job that fills this table keeps its progress. Emptying the table renews it."""
-        return f"{self.path}/checkpoints/{self._current()[1]['emptied_in']}/{job}"
-
-    def consumed_version(self) -> int:
-        """The last version that all of the table's change streams have consumed."""
-        positions = (self.stream_position(name).latest()[1] for name in self.files.children("streams"))
-        return min((position for position in positions if position is not None), default=self.version)
-
-    def period_folders(self, write: str) -> list[str]:
-        """The folders that a partitioned write has made inside its own."""
-        return [f"{write}/{child}" for child in self.files.children(write) if child.startswith("period=")]
+        return f"{self.path}/checkpoints/{self._marker().emptied_in}/{job}"
 
-    def _current(self) -> tuple[int, dict]:
-        version, state = self._versions.latest()
+    def _marker(self) -> _Marker:
+        marker, version = self._last_seen, max(self.writes(), default=0)
         if not version:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return version, state
-
-    def _layout(self) -> "_Layout":
-        state = self._current()[1]
-        return _Layout(StructType.fromJson(state["schema"]), state["time_column"], state["grain"])
-
-    def _write(self, rows: DataFrame, layout: "_Layout", version: int = 0) -> list[Folder]:
-        """Write new, unpublished folders. Without a ``version`` they get the one that publishes them."""
-        name = f"data/{uuid.uuid4().hex}"
-        rows = rows.toDF(*layout.schema.names).select(*map(_conformed, layout.schema))
-        if layout.grain is None:
-            rows.write.parquet(f"{self.path}/{name}")
-            return [Folder(name, "", version)]
-        # Rebalancing splits busy periods and joins quiet ones; sorting lets time filters skip row groups.
-        by_period = rows.withColumn("period", layout.period()).hint("rebalance", "period")
-        by_period.sortWithinPartitions("period", layout.time_column).write.parquet(
-            f"{self.path}/{name}", partitionBy="period"
-        )
-        return [Folder(folder, folder.rpartition("=")[2], version) for folder in self.period_folders(name)]
-
-    def _publish(
-        self, added: Sequence[Folder], replaced: Sequence[Folder] = (), notes: Notes | None = None
-    ) -> None:
-        version, state = self._current()
-        folders, gone = [Folder(*folder) for folder in state["folders"]], set(replaced)
-        if not gone <= set(folders):
-            raise RuntimeError(f"Another job has rewritten {self.path} meanwhile")
-        kept = [folder for folder in folders if folder not in gone]
-        stamped = [folder._replace(version=folder.version or version + 1) for folder in added]
-        noted = {key: note for key, note in {**state["notes"], **(notes or {})}.items() if note is not None}
-        self._versions.add(version + 1, state | {"folders": kept + stamped, "notes": noted})
-
-    def _start_afresh(self, version: int, layout: "_Layout", folders: Sequence[Folder]) -> None:
-        state = layout._asdict() | {"schema": layout.schema.jsonValue()}
-        self._versions.add(version, state | {"emptied_in": version, "folders": folders, "notes": {}})
-
-
-class _Layout(NamedTuple):
-    schema: StructType
-    time_column: str | None
-    grain: Grain | None
-
-    def period(self) -> Column:
-        is_instant = self.schema[self.time_column].dataType == INSTANT
-        time = utc_clock(self.time_column) if is_instant else F.col(self.time_column)
-        period = time.cast("date").cast("string").substr(1, PERIOD_LENGTH[self.grain])
-        return F.coalesce(period, F.lit("undated"))
+        if marker is None or marker.version != version:
+            marker = self._last_seen = _Marker(**self.files.read_json(f"data/write_id={version}/_marker.json"))
+        return marker
+
+    def _folder(self, write: int) -> str:
+        return f"{self.path}/data/write_id={write}"
+
+    def _scan(self, schema: StructType, marker: _Marker, first_write: int) -> DataFrame:
+        writes = (n for n in self.writes() if min(first_write, marker.version) <= n <= marker.version)
+        reader = self.spark.read.schema(StructType([*schema, *_PARTITIONS])).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(literal_glob(self._folder(n)) for n in writes))
+
+    def _rows(self, marker: _Marker, where: Column | None = None, first_write: int = 0) -> DataFrame:
+        """The current rows that meet a condition on partitions or files, with the columns that name their file."""
+        is_current = (F.col(BATCH) == _FIRST_BATCH) | (F.col(BATCH) > marker.compacted_through)
+        rows = self._scan(StructType.fromJson(marker.schema), marker, max(first_write, marker.rows_from))
+        rows = rows.where(is_current if where is None else is_current & where)
+        rows = rows.withColumn("_file_name", F.col("_metadata.file_name"))
+        if marker.replaced_in:
+            return rows.join(self._sized(self._replaced(marker), marker.replaced_files), _FILE, "left_anti")
+        return rows
+
+    def _replaced(self, marker: _Marker) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*_PARTITIONS, StructField("_file_name", TEXT)]))
+        return reader.parquet(literal_glob(f"{self._folder(marker.replaced_in)}/_replaced/files"))
+
+    def _sized(self, files: DataFrame, count: int) -> DataFrame:
+        is_small = fits_broadcast(self.spark, count * _BYTES_PER_FILE_NAME)
+        return F.broadcast(files) if is_small else never_broadcast(files)
+
+    def _add(self, rows: DataFrame | None, marker: _Marker) -> None:
+        if rows is not None:
+            self._write(rows.toDF(*StructType.fromJson(marker.schema).names), marker, marker.grain)
+        self._complete(self._counting_added_rows(marker))
+
+    def _counting_added_rows(self, marker: _Marker) -> _Marker:
+        if not self.files.exists(batch := f"{marker.draft}/{BATCH}={marker.version}"):
+            return marker
+        return replace(marker, last_append=marker.version, size_bytes=marker.size_bytes + self.files.size(batch))
+
+    def _write(self, rows: DataFrame, marker: _Marker, grain: Grain | None) -> None:
+        """Write rows into the draft folder. Unless they bring their batches along, they make a new one."""
+        extras = [name for name in (LOAD_ENTRY, BATCH) if name in rows.columns]
+        rows = rows.select(*map(_conformed, StructType.fromJson(marker.schema)), *extras)
+        path, partitions = f"{self.path}/{marker.draft}", [BATCH, "period"]
+        if not extras:
+            path, partitions = f"{path}/{BATCH}={marker.version}", ["period"]
+            if grain is None:
+                return rows.write.parquet(f"{path}/period={_ANY_PERIOD}")
+        rows = rows.withColumn("period", marker.period(grain))
+        if grain:
+            # Rebalancing splits busy periods and joins quiet ones; sorting lets time filters skip row groups.
+            rows = rows.hint("rebalance", *partitions).sortWithinPartitions(*partitions, marker.time_column)
+        return rows.write.parquet(path, partitionBy=partitions)
+
+    def _complete(self, marker: _Marker) -> None:
+        """Give the draft its number. If another job took that first, the draft stays hidden."""
+        folder = f"data/write_id={marker.version}"
+        self.files.write_json(f"{marker.draft}/_marker.json", asdict(marker))
+        if not self.files.exists(folder):
+            self.files.rename(marker.draft, folder)
+        if self.files.read_json(f"{folder}/_marker.json")["draft"] != marker.draft:
+            raise RuntimeError(f"Another job has written to {self.path} meanwhile")
+
+
+def _covers(days: Iterable[str] | None) -> Column | None:
+    if days is None:
+        return None
+    periods = {day[:length] or _ANY_PERIOD for day in days for length in _PERIOD_LENGTH.values()}
+    return F.expr("period IN ('{}')".format("', '".join(sorted(periods))))
 
 
 def _conformed(field: StructField) -> Column:

@@ -1,40 +1,18 @@
 """Upkeep for stored tables that are written every few minutes."""
 
 import logging
-from collections import defaultdict
 
-from daypart.sources.table import PERIOD_LENGTH, Grain, Table
+from daypart.sources.table import Grain, Table
+from daypart.streaming.change_stream import consumed_by_all
 
 log = logging.getLogger(__name__)
 
-_SMALL_FILE_BYTES = 32 << 20
-
 
 def compact(table: Table, grain: Grain | None = None) -> int:
-    """Merge the small files that every change stream has consumed; return how many were replaced.
+    """Join the files of the batches that every change stream has consumed; return how many were replaced.
 
-    A ``grain`` coarser than the table's also merges across periods, such as quiet days into a month.
+    ``Table.unused_paths`` then names what may be removed once no running job reads it any more.
     """
-    grain, consumed = grain or table.grain, table.consumed_version()
-    small_files = defaultdict(dict)
-    for folder in table.folders:
-        size = table.files.size(folder.name)
-        if folder.version <= consumed and size.bytes < size.files * _SMALL_FILE_BYTES:
-            small_files[folder.period[: PERIOD_LENGTH[grain]]][folder] = size.files
-    crowded = [period for period in small_files.values() if sum(period.values()) > 1]
-    folders = [folder for period in crowded for folder in period]
-    # A partitioned write rebalances by itself.
-    table.rewrite(folders, lambda rows: rows if grain else rows.hint("rebalance"), grain)
-    replaced = sum(sum(period.values()) for period in crowded)
+    replaced = table.compact(consumed_by_all(table), grain)
     log.info("Compacted %d files of %s", replaced, table.path)
     return replaced
-
-
-def retired_folders(table: Table) -> list[str]:
-    """Data folders that the table no longer uses. A write under way, or a running reader, still may."""
-    in_use = {folder.name for folder in table.folders}
-    partitioned_writes = {folder.name.rpartition("/")[0] for folder in table.folders if folder.period}
-    found = []
-    for write in (f"data/{name}" for name in table.files.children("data")):
-        found += table.period_folders(write) if write in partitioned_writes else [write]
-    return [f"{table.path}/{name}" for name in found if name not in in_use]

@@ -1,4 +1,4 @@
-"""Everything an SQL user needs: the tables as views, a typed view of each raw table, and the address functions."""
+"""Everything an SQL user needs: tables and stages as views, and the address and JSON functions."""
 
 from collections.abc import Mapping
 
@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daypart import schemas
 from daypart.functions.ip import register_ip_functions
+from daypart.functions.strict_json import register_json_functions
 from daypart.plans.logs.views import create_view, logs_v2
+from daypart.plans.staging.scans import scan_whole
+from daypart.sources.stage import Stage
 
 
-def open_to_sql(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Register each table under its name. A raw table's version 2 records also appear as ``<name>_typed``."""
+def open_to_sql(spark: SparkSession, sources: Mapping[str, DataFrame | Stage]) -> None:
+    """Register each table or stage under its name.
+
+    A raw table's version 2 records also appear as ``<name>_typed``. A stage is read in place and has the columns
+    ``file_path``, ``row_no`` and ``record``, a variant in which any path can be named, as in ``record:device.agent``.
+    """
     register_ip_functions(spark)
-    for name, rows in tables.items():
+    register_json_functions(spark)
+    for name, source in sources.items():
+        rows = scan_whole(source) if isinstance(source, Stage) else source
         create_view(name, rows)
         if rows.columns == schemas.RAW.names:
             create_view(f"{name}_typed", logs_v2(rows))

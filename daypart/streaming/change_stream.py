@@ -1,75 +1,83 @@
 """Change streams: the rows added to a stored table that one consumer has not dealt with yet."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 
 from daypart.sources.table import Table
-from daypart.streaming.job import StreamJob, Write, on_change
+from daypart.streaming.job import StreamJob, Write, on_schedule
 
 
 class ChangeStream:
-    """A named, stored position in a table's versions. Only added rows are offered, not updates or deletes."""
+    """A stored offset into a table's ``load_batch_id``. Only added rows are offered, not updates or deletes."""
 
     def __init__(self, table: Table, name: str):
-        self.table, self.name = table, name
-        self._positions = table.stream_position(name)
+        self.table, self.name, self._file = table, name, f"streams/{name}.json"
 
     @classmethod
-    def create(cls, table: Table, name: str, after_version: int | None = None) -> "ChangeStream":
-        """Track ``table`` from now on, or after a version (0 for all rows). An existing stream is kept."""
+    def create(
+        cls, table: Table, name: str, after_version: int | None = None, if_exists: Literal["keep", "replace"] = "keep"
+    ) -> "ChangeStream":
+        """Track ``table`` from now on, or after a version (0 for all rows). Replacing a stream resets it."""
         stream = cls(table, name)
-        if not stream.exists():
-            stream._positions.add(1, table.version if after_version is None else after_version)
+        if if_exists == "replace" or not stream.exists():
+            table.files.write_json(stream._file, table.version if after_version is None else after_version)
         return stream
 
     def exists(self) -> bool:
-        return self._positions.latest()[0] > 0
+        return self._offset() is not None
+
+    def drop(self) -> None:
+        """Give the stream up, so that it no longer holds back compaction."""
+        self.table.files.write_json(self._file, None)
 
     @property
     def position(self) -> int:
-        """The last version of the table that has been consumed."""
-        number, position = self._positions.latest()
-        if not number:
+        """The last batch of the table that has been consumed."""
+        if (offset := self._offset()) is None:
             raise FileNotFoundError(f"{self.table.path} has no change stream {self.name}")
-        return position
+        return offset
 
     def pending(self) -> DataFrame:
-        """The rows not consumed yet. Only their folders are read, and reading consumes nothing."""
+        """The rows not consumed yet. Only their partitions are read, and reading consumes nothing."""
         return self.table.added(self.position, self.table.version)
 
     def has_data(self) -> bool:
         """Whether any row is pending."""
-        return not self.pending().isEmpty()
+        return self.table.has_added(self.position)
 
     def consumed(self) -> DataFrame:
         """All rows of the table that are not pending."""
         return self.table.added(0, self.position)
 
-    def last_consumed(self) -> DataFrame:
-        """The rows of the newest version that is not pending."""
-        position = self.position
-        versions = (folder.version for folder in self.table.folders if folder.version <= position)
-        return self.table.added(max(versions, default=0) - 1, position)
-
     def advance(self, version: int) -> None:
         """Record everything up to ``version`` as consumed."""
-        number, position = self._positions.latest()
-        if version > position:
-            self._positions.add(number + 1, version)
+        if version > self.position:
+            self.table.files.write_json(self._file, version)
 
     def consume(self, target: Table, write: Write) -> bool:
         """Have ``write`` store the pending rows in ``target``, exactly once; say whether there were any.
 
-        The write and the new position cannot be stored in one step. So ``write`` publishes the notes it is
-        given along with its rows, and after a crash between the two the target itself says how far it got.
+        The write and the new position cannot be stored in one step. So ``write`` stores the notes it is given along
+        with its rows, and after a crash between the two the target itself says how far it got.
         """
         note = f"changes/{self.name}/{self.table.path}"
         start, end = max(self.position, target.notes.get(note, 0)), self.table.version
-        rows = self.table.added(start, end)
-        if any_pending := not rows.isEmpty():
+        if any_pending := start < end and not (rows := self.table.added(start, end)).isEmpty():
             write(rows, {note: end})
         self.advance(end)
         return any_pending
 
     def consumer(self, target: Table, write: Write) -> StreamJob:
-        """A standing job that consumes the stream whenever the table has published a new version."""
-        return on_change(self.table, f"changes-{self.name}", lambda: self.consume(target, write))
+        """A standing job that consumes the stream. A run with nothing pending reads no rows."""
+        return on_schedule(self.table, f"changes-{self.name}", lambda: self.consume(target, write))
+
+    def _offset(self) -> int | None:
+        return self.table.files.read_json(self._file) if self.table.files.exists(self._file) else None
+
+
+def consumed_by_all(table: Table) -> int:
+    """The last batch that all of the table's change streams have consumed."""
+    names = (name.removesuffix(".json") for name in table.files.children("streams") if name.endswith(".json"))
+    streams = (ChangeStream(table, name) for name in names)
+    return min((stream.position for stream in streams if stream.exists()), default=table.version)

@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from daypart.sources.folders import ANY_FILE_AGE, watchable
 from daypart.sources.table import Notes, Table
 
 FIVE_MINUTES = 300
@@ -75,11 +74,9 @@ def clock_ticks(spark: SparkSession) -> DataFrame:
     return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
 
-def on_change(table: Table, name: str, action: Callable[[], object]) -> StreamJob:
-    """A job that calls ``action`` in every run before which ``table`` has published a new version."""
-    reader = table.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    new_versions = reader.text(watchable(table.versions_folder))
-    return StreamJob(new_versions, lambda versions, batch_id: action(), table.checkpoint_folder(name))
+def on_schedule(table: Table, name: str, action: Callable[[], object]) -> StreamJob:
+    """A job on ``table`` that calls ``action`` in every run."""
+    return StreamJob(clock_ticks(table.spark), lambda tick, batch_id: action(), table.checkpoint_folder(name))
 
 
 def write_once(stream: DataFrame, table: Table, name: str, write: Write) -> StreamJob:

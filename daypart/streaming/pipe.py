@@ -5,8 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from daypart.plans.loading.loader import Loader
-from daypart.session import checkpointed
+from daypart.plans.loading.loader import Loader, LoadReport
 from daypart.sources.stage import FolderStage
 from daypart.streaming.job import StreamJob, clock_ticks
 
@@ -14,50 +13,21 @@ from daypart.streaming.job import StreamJob, clock_ticks
 class Pipe(StreamJob):
     """Watches ``stage`` and gives new files to ``loader``, however old their modification times are.
 
-    The stream carries file names only. The table's load history decides which of them are read, so neither a
-    repeated batch nor a file that a batch load has already taken is loaded twice. ``after_load`` runs once a
-    batch is stored, and ``files_per_batch`` cuts a large backlog into batches.
-
-    Spark's file stream lists the stage, and remembers every name, in a single process. For a stage that sees
-    many millions of files, ``by_listing`` replaces it with a listing made by tasks on every run.
+    Each run lists the stage once, in tasks, and the table's load history alone decides what is new. Spark's file
+    stream would remember every name in one process, overlook hidden names, and never retry a repaired file.
+    ``after_load`` is called with the report of every run, idle ones too.
     """
 
-    def __init__(
-        self,
-        stage: FolderStage,
-        loader: Loader,
-        after_load: Callable[[], object] | None = None,
-        files_per_batch: int | None = 1_000_000,
-        by_listing: bool = False,
-    ):
+    def __init__(self, stage: FolderStage, loader: Loader, after_load: Callable[[LoadReport], object] | None = None):
         self.stage, self.loader, self._after_load = stage, loader, after_load
-        self._loads = 0
         watched = hashlib.sha256(f"{stage.root}/{stage.prefix}".encode()).hexdigest()[:16]
-        checkpoint = loader.table.checkpoint_folder(f"{'listing' if by_listing else 'pipe'}-{watched}")
-        if by_listing:
-            super().__init__(clock_ticks(stage.spark), self._on_tick, checkpoint)
-        else:
-            super().__init__(stage.arrivals(files_per_batch), self._on_arrivals, checkpoint)
-
-    def run_once(self) -> None:
-        loads_before = self._loads
-        super().run_once()
-        if self._loads == loads_before:
-            self._load(self.stage.overlooked())
+        super().__init__(clock_ticks(stage.spark), self._run, loader.table.checkpoint_folder(f"pipe-{watched}"))
 
     def queued_files(self) -> DataFrame:
         """Listing rows of the staged files that are waiting to be loaded."""
         return self.loader.history.unseen(self.stage.listing(), self.stage.prefix)
 
-    def _on_tick(self, tick: DataFrame, batch_id: int) -> None:
-        self._load(self.stage.listing())
-
-    def _on_arrivals(self, arrived: DataFrame, batch_id: int) -> None:
-        # Without the checkpoint, Spark would join each half of the union to the load history separately.
-        self._load(checkpointed(self.stage.overlooked().unionByName(arrived)))
-
-    def _load(self, listing: DataFrame) -> None:
-        self.loader.load_unseen(self.stage.fetch(self.loader.history.unseen(listing, self.stage.prefix)))
-        self._loads += 1
+    def _run(self, tick: DataFrame, batch_id: int) -> None:
+        report = self.loader.load(self.stage)
         if self._after_load:
-            self._after_load()
+            self._after_load(report)

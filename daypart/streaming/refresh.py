@@ -1,5 +1,6 @@
 """The two standing ways to keep the enriched table current: the scheduled one and the event-driven one."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -7,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.plans.enrichment.enricher import Enricher
-from daypart.plans.loading.loader import Loader, landing_columns, raw_columns
+from daypart.plans.loading.loader import Loader, LoadReport, landing_columns, raw_columns
 from daypart.plans.refresh.jobs import merge_events, merge_raw
 from daypart.schemas import INSTANT, LANDING
 from daypart.sources.stage import FolderStage
-from daypart.sources.table import Notes, Table
+from daypart.sources.table import BATCH, Notes, Table
 from daypart.streaming.change_stream import ChangeStream
-from daypart.streaming.job import FIVE_MINUTES, StreamJob, on_change
+from daypart.streaming.job import FIVE_MINUTES, StreamJob, on_schedule
 from daypart.streaming.pipe import Pipe
+from daypart.streaming.runs import RunHistory
 
 STREAM_NAME = "enrichment"
 
@@ -35,23 +37,23 @@ class HistoryMerge:
     @cached_property
     def job(self) -> StreamJob:
         """The merge as a job that can be left running."""
-        return on_change(self._source, "history-merge", self.run_if_behind)
+        return on_schedule(self._source, "history-merge", self.run_if_behind)
 
     @property
     def merged_version(self) -> int:
         """The version of the source that the last stored merge covered."""
         return self._enriched.notes.get(self._note, 0)
 
-    def run_once(self) -> None:
+    def run_once(self) -> int:
+        """Merge now, and return the number of rows inserted."""
         version = self._source.version
         merge = merge_events if self._source.schema == LANDING else merge_raw
         rows = self._source.added(0, version)
-        merge(self._enriched, rows, self._enricher, self._columns, {self._note: version})
+        return merge(self._enriched, rows, self._enricher, self._columns, {self._note: version})
 
-    def run_if_behind(self) -> None:
-        """Merge unless the source's current version has been, as when a run is repeated after a crash."""
-        if self.merged_version != self._source.version:
-            self.run_once()
+    def run_if_behind(self) -> int:
+        """Merge if rows have been added since the last merge. A compaction or a repeated run adds none."""
+        return self.run_once() if self._source.has_added(self.merged_version) else 0
 
     def cut_over(self) -> "ChangeMerge":
         """Stop this job, merge a last time, and return the change merge that takes the landing table over.
@@ -70,6 +72,7 @@ class ChangeMerge:
 
     def __init__(self, changes: ChangeStream, enriched: Table, enricher: Enricher):
         self.changes, self._enriched, self._enricher = changes, enriched, enricher
+        self.rows_inserted = 0
 
     @cached_property
     def job(self) -> StreamJob:
@@ -81,93 +84,92 @@ class ChangeMerge:
         return self.changes.consume(self._enriched, self._merge)
 
     def _merge(self, pending: DataFrame, notes: Notes) -> None:
-        merge_events(self._enriched, pending, self._enricher, notes=notes)
+        self.rows_inserted += merge_events(self._enriched, pending, self._enricher, notes=notes)
 
 
-class LoadThenMerge:
-    """The scheduled job: load new files into a raw table and, once that is stored, merge its history."""
+class StandingRefresh(ABC):
+    """A pipe whose every run ends in a merge. Runs, pauses and resumes are stored in ``runs``."""
 
-    def __init__(
-        self,
-        stage: FolderStage,
-        raw: Table,
-        enriched: Table,
-        enricher: Enricher,
-        columns: Sequence[str] | None = None,
-        by_listing: bool = False,
-    ):
-        self._merge = HistoryMerge(raw, enriched, enricher, columns)
-        loader = Loader(raw, raw_columns)
-        self.pipe = Pipe(stage, loader, self._merge.run_if_behind, files_per_batch=None, by_listing=by_listing)
+    def __init__(self, stage: FolderStage, loader: Loader):
+        self.pipe, self.runs = Pipe(stage, loader, self._after_load), RunHistory(loader.table)
 
     def run_once(self) -> None:
-        """Load and merge now. A run asked for merges even if no file is new."""
-        before = self._merge.merged_version
+        """Load what has arrived, then merge once."""
         self.pipe.run_once()
-        if self._merge.merged_version == before:
-            self._merge.run_once()
 
     def resume(self, every_seconds: int = FIVE_MINUTES) -> None:
+        """Run in the background: now, and then on the interval."""
+        self.runs.record("resume", "running", files_queued=self.pipe.queued_files().count())
         self.pipe.resume(every_seconds)
 
     def pause(self) -> None:
+        """Stop, and record that the job is paused, or that it had failed."""
         self.pipe.pause()
+        self.runs.record("pause", self.pipe.state, files_queued=self.pipe.queued_files().count())
 
     def wait(self, seconds: float) -> bool:
         return self.pipe.wait(seconds)
 
     def status(self) -> DataFrame:
-        """One row for the ``loader``, which the merge is a step of."""
-        return _loader_status(self.pipe)
+        """One row for the ``loader`` as it is at the time of the call. Its queue is the files not tried yet."""
+        queued = self.pipe.queued_files().agg(F.count("*"), F.lit(None).cast("long"))
+        return _job_status("loader", self.pipe, queued, self.pipe.loader.history.loaded())
 
+    @abstractmethod
+    def _merge(self) -> int:
+        """Merge if there is anything to, and return the number of rows inserted."""
 
-class EventDrivenRefresh:
-    """The event-driven job: a pipe lands arriving files, and a change merge takes the new rows from there.
+    def _after_load(self, load: LoadReport) -> None:
+        self.runs.record("run", "running", load, rows_inserted=self._merge())
 
-    The two are separate streaming queries, so either can be paused while the other goes on. Rows that were in
-    the landing table before the job first existed are not merged.
-    """
+
+class LoadThenMerge(StandingRefresh):
+    """The scheduled job: load new files into a raw table and, once that is stored, merge its history."""
 
     def __init__(
-        self, stage: FolderStage, landing: Table, enriched: Table, enricher: Enricher, by_listing: bool = False
+        self, stage: FolderStage, raw: Table, enriched: Table, enricher: Enricher, columns: Sequence[str] | None = None
     ):
-        self.changes = ChangeStream.create(landing, STREAM_NAME)
-        self._change_merge = ChangeMerge(self.changes, enriched, enricher)
-        self.pipe = Pipe(stage, Loader(landing, landing_columns), by_listing=by_listing)
-        self.merge = self._change_merge.job
+        super().__init__(stage, Loader(raw, raw_columns))
+        self._history_merge, self._is_on_demand = HistoryMerge(raw, enriched, enricher, columns), False
 
     def run_once(self) -> None:
-        """Land what has arrived, then merge once."""
-        if self.merge.state == "running":
-            raise RuntimeError("Pause the standing merge before running one on demand")
-        self.pipe.run_once()
-        self._change_merge.run_once()
+        """Load and merge now. A run asked for merges even if no file is new."""
+        self._is_on_demand = True
+        try:
+            super().run_once()
+        finally:
+            self._is_on_demand = False
 
-    def resume(self, every_seconds: int = FIVE_MINUTES) -> None:
-        self.pipe.resume(every_seconds)
-        self.merge.resume(every_seconds)
+    def _merge(self) -> int:
+        return self._history_merge.run_once() if self._is_on_demand else self._history_merge.run_if_behind()
 
-    def pause(self) -> None:
-        self.pipe.pause()
-        self.merge.pause()
 
-    def wait(self, seconds: float) -> bool:
-        return self.pipe.wait(seconds / 2) or self.merge.wait(seconds / 2)
+class EventDrivenRefresh(StandingRefresh):
+    """The event-driven job: a pipe lands arriving files, and a change merge takes the new rows from there.
+
+    Rows that were in the landing table before the job first existed are not merged. To pause loading and merging
+    separately, run a ``Pipe`` and a ``ChangeMerge.job`` instead.
+    """
+
+    def __init__(self, stage: FolderStage, landing: Table, enriched: Table, enricher: Enricher):
+        super().__init__(stage, Loader(landing, landing_columns))
+        self.changes = ChangeStream.create(landing, STREAM_NAME)
+        self._change_merge = ChangeMerge(self.changes, enriched, enricher)
 
     def status(self) -> DataFrame:
-        """One row each for the ``loader`` and the ``merge``, as they are at the time of the call.
+        """Also a row for the ``merge``, whose queue is the pending rows and their files.
 
-        The loader's queue is the staged files it has not tried yet; the merge's, the files with pending rows.
-        ``last_load_ltz`` is the newest load that the job has dealt with.
+        ``last_load_ltz`` is the newest load that each has dealt with.
         """
         pending = self.changes.pending().agg(F.count_distinct("log_file_name"), F.count("*"))
-        merge = _job_status("merge", self.merge, pending, self.changes.last_consumed())
-        return _loader_status(self.pipe).union(merge)
-
+        is_merged = (F.col(BATCH) <= self.changes.position) & (F.col("row_count") > 0)
+        merged = self.pipe.loader.history.entries().where(is_merged)
+        return super().status().union(_job_status("merge", self.pipe, pending, merged))
 
-def _loader_status(pipe: Pipe) -> DataFrame:
-    queued = pipe.queued_files().agg(F.count("*"), F.lit(None).cast("long"))
-    return _job_status("loader", pipe, queued, pipe.loader.history.loaded())
+    def _merge(self) -> int:
+        before = self._change_merge.rows_inserted
+        self._change_merge.run_once()
+        return self._change_merge.rows_inserted - before
 
 
 def _job_status(name: str, job: StreamJob, queue: DataFrame, done: DataFrame) -> DataFrame:

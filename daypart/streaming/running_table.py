@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from daypart.sources.table import Notes, Table
 
 _WAITING = "waiting_batches"
+_COMBINED_BYTES = "combined_bytes"
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,7 @@ class RunningTable:
 
     def read(self) -> DataFrame:
         """The summary of all batches so far."""
-        folders = self.table.folders
-        is_combined = not self._waiting_batches() and len({folder.version for folder in folders}) <= 1
-        return self.table.read(folders) if is_combined else self._combine(self.table.read(folders))
+        return self._combine(self.table.read()) if self._waiting_batches() else self.table.read()
 
     def upsert(self, events: DataFrame, notes: Notes | None = None) -> None:
         """Count a batch of events in."""
@@ -55,7 +54,8 @@ class RunningTable:
         if self._rewrite_is_due():
             self.table.overwrite(self._combine(self.table.read().unionByName(arrived)), notes | {_WAITING: 0})
         else:
-            self.table.append(self._combine(arrived), notes | {_WAITING: self._waiting_batches() + 1})
+            waiting = {_WAITING: self._waiting_batches() + 1, _COMBINED_BYTES: self._combined_bytes()}
+            self.table.append(self._combine(arrived), notes | waiting)
 
     def _waiting_batches(self) -> int:
         return self.table.notes.get(_WAITING, 0)
@@ -63,9 +63,10 @@ class RunningTable:
     def _combine(self, rows: DataFrame) -> DataFrame:
         return self._summary.combine(rows).toDF(*self._summary.schema.names)
 
+    def _combined_bytes(self) -> int:
+        return self.table.notes[_COMBINED_BYTES] if self._waiting_batches() else self.table.size_bytes
+
     def _rewrite_is_due(self) -> bool:
-        folders = self.table.folders
-        oldest = min((folder.version for folder in folders), default=0)
-        waiting_bytes = self.table.size_bytes([folder for folder in folders if folder.version > oldest])
-        is_cheap = self.table.size_bytes(folders) <= max(self._rewrite_bytes, 4 * waiting_bytes)
+        size_bytes = self.table.size_bytes
+        is_cheap = size_bytes <= max(self._rewrite_bytes, 4 * (size_bytes - self._combined_bytes()))
         return is_cheap or self._waiting_batches() >= self._max_waiting

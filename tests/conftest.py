@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from daypart.session import start_session
+from daypart.sources.inputs import GRAIN_SETTING
 from tests import odd_tables
 from tests.support import NO_BROADCASTS, NO_COALESCING, settings, write_tables
 
@@ -46,8 +47,7 @@ def data_dir(request):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Nothing fits a broadcast, every shuffle has several tasks, and stored tables are partitioned by day."""
-    monkeypatch.setattr("daypart.sources.inputs.grain_for", lambda size_bytes: "day")
-    with settings(spark, NO_BROADCASTS | NO_COALESCING):
+    with settings(spark, NO_BROADCASTS | NO_COALESCING | {GRAIN_SETTING: "day"}):
         yield

@@ -83,6 +83,8 @@ UNUSUAL_FILES = {
     "scalars.json": b'[null, 17, "heartbeat", [{"user_login": "nested"}], {}]',
     "lone_object.json": b'\r\n{"user_login": 7, "User_Login": "x", "": true, "a.b": [1, 2.5], "agent": null}\r',
     "two_members.json.gz": gzip.compress(b'[{"user_login":') + gzip.compress(b' "\\u661f \\"a\\""}]'),
+    "nested.json": b'[{"device": {"agent": "x"}, "mods": ["m", 1], "ping_ms": 7}, {"device": "agent", "mods": [1], '
+    b'"ping_ms": "7"}, {"device": {"agent": 1}, "mods": "m", "ping_ms": true}, {"mods": [], "ping_ms": 1.5}]',
     "lines.json": b'[\r\n\r\n{"note": "a,b ], },{"},\r{"agent": ""}\n]\n\n',
 }
 

@@ -8,7 +8,7 @@ from daypart.sources.table import Table
 from daypart.sources.upkeep import compact
 from daypart.streaming.change_stream import ChangeStream
 from daypart.streaming.refresh import ChangeMerge, HistoryMerge
-from tests.support import assert_rows, at, frame, landed, simple_enricher
+from tests.support import assert_rows, at, bag, executed_plan, frame, landed, simple_enricher
 
 
 @pytest.fixture
@@ -26,6 +26,10 @@ def land(table, *rows):
     table.append(frame(table.spark, schemas.LANDING, rows))
 
 
+def files_of(rows):
+    return set(bag(rows.select(F.input_file_name())))
+
+
 def assert_gamers(enriched, *names):
     assert_rows(enriched.read().select("gamer_name"), [(name,) for name in names])
 
@@ -83,10 +87,10 @@ def test_compaction_and_deletes_leave_every_stream_as_it_was(landing):
     land(landing, landed("c"), landed("test"))
     fast = ChangeStream.create(landing, "fast")
     land(landing, landed("d"), landed("test"))
-    pending_files = slow.pending().inputFiles()
+    pending_files = files_of(slow.pending())
     assert compact(landing) >= 2
-    assert sorted(slow.pending().inputFiles()) == sorted(pending_files)
-    assert len(slow.consumed().inputFiles()) == 1
+    assert files_of(slow.pending()) == pending_files
+    assert len(files_of(slow.consumed())) == 1
     delete_where(landing, F.col("user_login") == "test")
     assert_rows(landing.read(), map(landed, "abcd"))
     assert_rows(slow.pending(), map(landed, "cd"))
@@ -106,3 +110,40 @@ def test_cutover_hands_over_without_a_gap_and_happens_once(spark, landing, enric
     old.cut_over().run_once()
     expected = [("old", None), (None, None), ("new", at("2024-12-01 13:00"))]
     assert_rows(enriched.read().select("gamer_name", "game_event_ltz"), expected)
+
+
+def test_a_stream_can_be_reset_and_a_dropped_one_holds_nothing_back(landing):
+    stream = ChangeStream.create(landing, "s")
+    land(landing, landed("a"))
+    assert not ChangeStream.create(landing, "s", if_exists="replace").has_data()
+    land(landing, landed("b"))
+    assert_rows(stream.pending(), [landed("b")])
+    assert compact(landing) == 0
+    stream.drop()
+    assert not stream.exists() and compact(landing) == 2
+
+
+def test_pending_rows_are_pruned_by_partition_and_the_stored_state_does_not_grow(spark, landing, tmp_path):
+    stream, row = ChangeStream.create(landing, "s"), frame(spark, schemas.LANDING, [landed("a")])
+    for _ in range(40):
+        stream.advance(landing.version)
+        landing.append(row)
+    assert "PartitionFilters: [isnotnull(load_batch_id" in executed_plan(stream.pending())
+    assert len(stream.pending().inputFiles()) == 1
+    sizes = [marker.stat().st_size for marker in tmp_path.glob("landing/data/*/_marker.json")]
+    assert max(sizes) - min(sizes) < 10 and len(list(tmp_path.glob("landing/streams/*"))) == 1
+
+
+def test_neither_compaction_nor_an_empty_load_starts_a_history_merge(spark, landing, enriched):
+    merge = HistoryMerge(landing, enriched, simple_enricher(spark))
+    for _ in range(2):
+        land(landing, landed(None))
+    merge.job.run_once()
+    assert compact(landing) == 2
+    land(landing)
+    merge.job.run_once()
+    assert_gamers(enriched, None, None)
+    for login in "ab":
+        land(landing, landed(login))
+    assert compact(landing) == 2
+    assert merge.run_if_behind() == 4

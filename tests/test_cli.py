@@ -1,3 +1,4 @@
+import re
 import signal
 
 import pytest
@@ -66,7 +67,9 @@ def test_from_files_to_the_enriched_table(spark, run, stage, ranges, tmp_path, c
     put_file(stage, "live/b.json", [record("bo")])
     run(*command, stage, ranges, tmp_path / "tables")
     assert "/enriched/data/" in run("compact", tmp_path / "tables" / "enriched")
-    enriched = Table(spark, str(tmp_path / "tables" / "enriched")).read()
+    table = Table(spark, str(tmp_path / "tables" / "enriched"))
+    assert table.grain == "day"
+    enriched = table.read()
     assert_rows(enriched.select("gamer_name", "tod_name"), [("ada", "Early evening"), ("bo", "Early evening")])
 
 
@@ -81,4 +84,50 @@ def test_a_standing_refresh_reports_its_status_until_it_is_asked_to_stop(run, st
     monkeypatch.setattr(signal, "signal", handlers.__setitem__)
     monkeypatch.setattr(EventDrivenRefresh, "status", status_then_stop)
     assert "running" in run("refresh", stage, ranges, tmp_path / "tables", "--every", 1)
-    assert [(job.pipe.state, job.merge.state) for job in jobs] == [("paused", "paused")]
+    assert [job.pipe.state for job in jobs] == ["paused"]
+    assert "paused" in run("status", stage, tmp_path / "tables" / "landing")
+    assert "resume" in run("runs", tmp_path / "tables" / "landing")
+
+
+def test_status_tells_another_process_the_state_the_queue_and_the_last_run(run, stage, ranges, tmp_path):
+    landing = tmp_path / "tables" / "landing"
+    run("refresh", stage, ranges, tmp_path / "tables")
+    put_file(stage, "live/b.json", [record("bo")])
+    assert re.search(r"running *\|1 *\|\d{4}-\d\d-\d\d ", run("status", stage, landing))
+    run("load", stage, landing, "--landing")
+    assert "live/b.json" in run("stream", landing, "enrichment", "peek")
+    run("stream", landing, "enrichment", "reset")
+    run("delete", landing, "--where", "user_login = 'ada'")
+    run("repair", stage, landing)
+    assert re.findall(r"live/\w.json", run("stream", landing, "enrichment", "peek")) == ["live/a.json"]
+
+
+def test_sql_reads_whole_records_of_a_stage_in_place(spark, run, stage, tmp_path):
+    put_file(stage, "live/deep/b.json", [record("bo") | {"device": {"mods": ["hd"]}}])
+    statement = "SELECT file_path, row_no, record:device.mods[0]::string FROM files"
+    run("sql", statement, "--stage", f"files={stage}", "--prefix", "live/deep", "--output", tmp_path / "out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [("live/deep/b.json", 1, "hd")])
+
+
+def test_commands_change_a_stored_table(spark, run, stage, tmp_path):
+    landing, backup, raw = tmp_path / "landing", tmp_path / "backup", tmp_path / "raw"
+
+    def assert_events(*events):
+        assert_rows(Table(spark, str(landing)).read().select("user_event"), [(event,) for event in events])
+
+    run("load", stage, landing, "--landing")
+    run("load", stage, raw)
+    run("insert", raw, "--json", '{"user_login": "bo"}')
+    assert run("delete", raw, "--where", "json_text(raw_log) LIKE '%bo%'") == "1 rows deleted\n"
+    assert run("clone", landing, backup) == "1 rows copied\n"
+    with pytest.raises(FileExistsError):
+        run("clone", landing, backup)
+    matching = ["--table", f"raw={raw}", "--source", "TABLE raw_typed", "--on", "user_login=user_login"]
+    run("update", landing, "--set", "user_event=upper(user_event)", *matching)
+    run("update", landing, "--set", "user_event=user_event || '=1'", "--where", "ip_to_int(ip_address) > 0")
+    assert_events("LOGIN=1")
+    assert run("truncate", landing) == "1 rows deleted\n"
+    assert_events()
+    for _ in range(2):
+        run("insert", landing, "--table", f"backup={backup}", "--source", "TABLE backup", "--key", "user_login")
+    assert_events("login")

@@ -16,7 +16,7 @@ from daypart.sources.file_tasks import cut_array
 from daypart.sources.formats import check_files, read_records
 from tests import brute_force
 from tests.odd_tables import MALFORMED_FILES, UNUSUAL_FILES
-from tests.support import assert_rows, dicts, frame, read_table
+from tests.support import assert_rows, bag, dicts, frame, read_table
 
 TRICKY_TEXT = st.text('a,[]{}"\\ \u661f', max_size=4)
 JSON_VALUES = st.recursive(
@@ -85,6 +85,32 @@ def test_json_scan(spark, data_dir):
     assert_rows(queries.stage_json_scan(spark, data_dir), expected)
 
 
+def test_file_lineage(spark, data_dir):
+    expected = brute_force.typed_records(read_table(data_dir, "stage_files"))
+    assert_rows(queries.stage_file_lineage(spark, data_dir), expected)
+
+
+def test_whole_records_in_sql(spark, data_dir):
+    def member(value, key, kinds):
+        found = value.get(key) if isinstance(value, dict) else None
+        return found if type(found) in kinds else None
+
+    def shown(row):
+        record = row["record"]
+        keys = set(record) - set(brute_force.FIELDS) if isinstance(record, dict) else ()
+        return row | {
+            "raw_log": json.dumps(record, sort_keys=True),
+            "new_keys": ",".join(sorted(keys)),
+            "device_agent": member(member(record, "device", [dict]), "agent", [str]),
+            "first_mod": member(dict(enumerate(member(record, "mods", [list]) or [])), 0, [str]),
+            "ping_ms": member(record, "ping_ms", [int, float]),
+        }
+
+    result = queries.stage_record_sql(spark, data_dir)
+    rows = [row | {"raw_log": json.dumps(json.loads(row["raw_log"]), sort_keys=True)} for row in dicts(result)]
+    assert bag(rows) == bag(map(shown, brute_force.staged_records(read_table(data_dir, "stage_files"))), result.columns)
+
+
 def test_text_scan(spark, data_dir):
     expected = []
     for file in read_table(data_dir, "stage_files"):

@@ -5,7 +5,6 @@ import pytest
 
 from daypart import schemas
 from daypart.sources.inputs import Inputs
-from daypart.sources.table import grain_for
 from tests.support import arrow_table, executed_plan
 
 
@@ -21,7 +20,3 @@ def test_a_table_is_dealt_out_only_if_its_scan_cannot_be_split(
     spread = Inputs(spark, str(tmp_path)).spread("game_logs")
     assert spread.count() == 2000
     assert ("Exchange" in executed_plan(spread)) == (is_shuffled and spark.sparkContext.defaultParallelism > 1)
-
-
-def test_larger_tables_get_finer_partitions():
-    assert [grain_for(gigabytes << 30) for gigabytes in (1, 50, 100_000)] == [None, "month", "day"]

@@ -7,10 +7,10 @@ from tests.support import NO_BROADCASTS, NO_COALESCING, assert_rows, bag, dicts,
 ROWS = 60_000
 
 
-def with_hot_key(spark, hot):
+def with_hot_key(spark, hot, partitions=16):
     """A third of the rows are exact copies."""
     key = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(F.col("id")).cast("int")
-    return spark.range(ROWS, numPartitions=16).select(key.alias("key"))
+    return spark.range(ROWS, numPartitions=partitions).select(key.alias("key"))
 
 
 @pytest.mark.parametrize("hot", [7, -7, None], ids=["matching", "not matching", "null"])
@@ -20,10 +20,10 @@ def test_salting_does_not_change_the_result(spark, how, hot):
     assert_rows(salted_join(rows, per_key, ["key"], how), dicts(rows.join(per_key, "key", how)))
 
 
-@pytest.mark.parametrize("hot", [7, None])
-def test_copies_of_a_hot_key_are_spread_over_the_tasks(spark, hot):
+@pytest.mark.parametrize(("hot", "partitions"), [(7, 16), (None, 16), (7, 1)])
+def test_copies_of_a_hot_key_are_spread_over_the_tasks(spark, hot, partitions):
     with settings(spark, NO_BROADCASTS | NO_COALESCING):
-        joined = Lookup(spark.range(100).toDF("key"), ["key"]).join(with_hot_key(spark, hot), "left")
+        joined = Lookup(spark.range(100).toDF("key"), ["key"]).join(with_hot_key(spark, hot, partitions), "left")
         rows_per_task = bag(joined.select(F.spark_partition_id()))
     assert len(rows_per_task) == 8
     assert max(rows_per_task.values()) < ROWS / 4

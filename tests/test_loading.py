@@ -3,18 +3,20 @@
 import gzip
 import json
 import time
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daypart import schemas
-from daypart.plans.loading import history, queries
+from daypart.plans.loading import queries, repair
 from daypart.plans.loading.jobs import load_landing, load_raw, reload_landing
 from daypart.plans.loading.loader import Loader, LoadReport, MalformedFilesError, landing_columns
 from daypart.sources.inputs import Inputs
 from daypart.sources.stage import FolderStage
 from daypart.sources.table import Table
+from daypart.sources.upkeep import compact
 from daypart.streaming.pipe import Pipe
 from tests import brute_force
 from tests.support import assert_rows, bag, dicts, frame, instant, put_file, read_table, record
@@ -41,12 +43,8 @@ def logins(table):
 
 @pytest.mark.parametrize(
     "load",
-    [
-        lambda stage, loader: loader.load(stage),
-        lambda stage, loader: Pipe(stage, loader, files_per_batch=20).run_once(),
-        lambda stage, loader: Pipe(stage, loader, by_listing=True).run_once(),
-    ],
-    ids=["batch", "pipe", "listing pipe"],
+    [lambda stage, loader: loader.load(stage), lambda stage, loader: Pipe(stage, loader).run_once()],
+    ids=["batch", "pipe"],
 )
 def test_every_file_is_landed_or_reported_exactly_once(odd_dir, folder, stage, loader, load):
     load(stage, loader)
@@ -103,22 +101,26 @@ def test_emptying_a_table_makes_its_files_loadable_again(spark, folder, stage, t
     assert logins(landing) == ["ada"]
 
 
-def test_rows_and_history_agree_if_the_cache_is_lost_while_a_file_arrives(spark, folder, stage, loader):
-    write_history = loader.history.write
+def test_a_backlog_that_is_stopped_goes_on_after_its_last_batch_and_caches_nothing(
+    spark, folder, stage, loader, monkeypatch
+):
+    monkeypatch.setattr("daypart.sources.stage._FILES_PER_BATCH", 2)
+    check = loader._check
 
-    def write_and_lose_the_cache(entries):
-        notes = write_history(entries)
-        spark.catalog.clearCache()
-        put_file(folder, "live/b.json", [record("bo")])
-        return notes
+    def fail_in_the_second_batch(entries):
+        assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+        if logins(loader.table):
+            raise RuntimeError("made-up failure")
+        return check(entries)
 
-    put_file(folder, "live/a.json", [record("ada")])
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(loader.history, "write", write_and_lose_the_cache)
+    for name in "abcde":
+        put_file(folder, f"live/{name}.json", [record(name)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up failure"):
+        patch.setattr(loader, "_check", fail_in_the_second_batch)
         loader.load(stage)
-    assert logins(loader.table) == ["ada"]
-    loader.load(stage)
-    assert logins(loader.table) == ["ada", "bo"]
+    assert len(logins(loader.table)) == loader.history.loaded().count() == 2
+    assert loader.load(stage) == LoadReport(files_loaded=3, rows_loaded=3)
+    assert logins(loader.table) == list("abcde")
 
 
 def test_an_archive_is_loaded_once_too(spark, odd_dir, loader):
@@ -138,13 +140,38 @@ def test_an_adopted_history_is_respected(spark, folder, stage, loader):
     assert logins(loader.table) == ["bo"]
 
 
-def test_the_history_stays_whole_when_its_small_folders_are_joined(folder, stage, loader, monkeypatch):
-    monkeypatch.setattr(history, "_MAX_SMALL_FOLDERS", 2)
-    for name in "abcd":
+def test_the_history_stays_whole_when_the_table_is_compacted(folder, stage, loader):
+    for name in "abc":
         put_file(folder, f"live/{name}.json", [record(name)])
         loader.load(stage)
-    assert (logins(loader.table), loader.history.loaded().count()) == (list("abcd"), 4)
-    assert len(loader.table.notes) == 2
+    assert compact(loader.table) == 3
+    assert loader.load(stage) == LoadReport()
+    assert (logins(loader.table), loader.history.loaded().count()) == (list("abc"), 3)
+    assert loader.table.unused_paths().count() == 4
+
+
+def test_a_running_pipe_takes_a_repaired_file_and_a_lone_hidden_one(folder, stage, loader, tmp_path):
+    def deliver_and_wait(name, login):
+        put_file(tmp_path, "upload", [record(login)])
+        (tmp_path / "upload").rename(folder / name)
+        runs_before, deadline = len(reports), time.monotonic() + 120
+        while len(reports) < runs_before + 2 and time.monotonic() < deadline:
+            assert not pipe.wait(0.1)
+
+    put_file(folder, "live/a.json", b"[{", instant("2024-12-01"))
+    reports = []
+    pipe = Pipe(stage, loader, reports.append)
+    pipe.resume(every_seconds=1)
+    try:
+        while not reports:
+            assert not pipe.wait(0.1)
+        deliver_and_wait("live/a.json", "ada")
+        assert logins(loader.table) == ["ada"]
+        deliver_and_wait("live/_x.json", "bo")
+    finally:
+        pipe.pause()
+    assert logins(loader.table) == ["ada", "bo"]
+    assert [report.files_rejected for report in reports if report != LoadReport()] == [1, 0, 0]
 
 
 def test_files_that_arrive_during_a_pause_load_once_however_old(folder, stage, loader):
@@ -164,7 +191,7 @@ def test_files_that_arrive_during_a_pause_load_once_however_old(folder, stage, l
     assert logins(loader.table) == ["ada", "bo"]
 
 
-def test_a_run_on_demand_finds_files_that_start_no_batch(folder, stage, loader):
+def test_a_run_on_demand_finds_hidden_and_empty_files(folder, stage, loader):
     put_file(folder, "live/_a.json", [record("ada")])
     put_file(folder, "live/empty.json", b"")
     Pipe(stage, loader).run_once()
@@ -172,7 +199,7 @@ def test_a_run_on_demand_finds_files_that_start_no_batch(folder, stage, loader):
 
 
 def test_a_batch_that_is_repeated_after_a_failure_loads_nothing_twice(folder, stage, loader):
-    def fail():
+    def fail(report):
         raise RuntimeError("made-up failure")
 
     put_file(folder, "live/a.json", [record("ada")])
@@ -184,12 +211,37 @@ def test_a_batch_that_is_repeated_after_a_failure_loads_nothing_twice(folder, st
     assert logins(loader.table) == ["ada"]
 
 
-def test_feed_upgrade(spark, data_dir):
+@pytest.mark.parametrize(
+    ("query", "prefixes", "view_name"),
+    [(queries.feed_upgrade_load, ("launch/", "revised/"), "logs"), (queries.live_logs_view, "live/", "live_logs")],
+)
+def test_a_loaded_feed_is_published_as_a_view(spark, data_dir, query, prefixes, view_name):
     def canonical(row, value):
         return row | {"raw_log": json.dumps(value, sort_keys=True)}
 
-    records = brute_force.typed_records(read_table(data_dir, "stage_files"), ("launch/", "revised/"))
+    records = brute_force.typed_records(read_table(data_dir, "stage_files"), prefixes)
     expected = [canonical(row, row["record"]) for row in brute_force.version_2(records)]
-    view = queries.feed_upgrade_load(spark, data_dir)
+    view = query(spark, data_dir)
     assert bag(canonical(row, json.loads(row["raw_log"])) for row in dicts(view)) == bag(expected, view.columns)
-    assert spark.table("logs").columns == view.columns
+    assert spark.table(view_name).columns == view.columns
+
+
+def test_landing_repair(spark, data_dir):
+    def place(row):
+        return row["log_file_name"], row["log_file_row_id"]
+
+    landed = sorted(read_table(data_dir, "landed_logs"), key=lambda row: row["load_ltz"], reverse=True)
+    loaded = {row["log_file_name"] for row in landed + read_table(data_dir, "file_loads")}
+    staged = brute_force.typed_records([f for f in read_table(data_dir, "stage_files") if f["file_path"] in loaded])
+    copies = Counter(map(place, landed))
+    expected = {place(row): row | {"copies": copies[place(row)]} for row in staged + landed}
+    assert_rows(queries.landing_repair(spark, data_dir), expected.values())
+
+
+def test_a_second_repair_writes_nothing(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    landing = inputs.working_copy("landed_logs")
+    for is_first in (True, False):
+        assert bool(repair.remove_surplus_rows(landing)) == is_first
+        assert bool(repair.land_lost_records(landing, inputs.stage(), inputs["file_loads"])) == is_first
+        assert landing.version == 3

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daypart.operators.ordered import count_sum_median, with_next, with_running_totals, with_sort_position
-from tests.support import NO_COALESCING, assert_rows, dicts, frame, settings
+from tests.support import NO_COALESCING, assert_rows, dicts, executed_plan, frame, settings
 
 
 @pytest.fixture
@@ -23,6 +23,15 @@ def test_next_row_is_found_across_slices(spark, groups, slice_width):
     assert_rows(result.select("key", "at", F.col("next.at").alias("next_at")), expected)
 
 
+def test_a_hot_group_is_sliced_and_its_rows_are_still_shuffled_once(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id DIV 6 AS at")
+    with settings(spark, NO_COALESCING):
+        followed = with_next(rows, ["key"], ["at"], F.expr("at DIV 100"), distinct=True)
+        result = followed.selectExpr("key", "at", "next.at n")
+        assert_rows(result, dicts(rows.distinct().selectExpr("*", "lead(at) OVER (PARTITION BY key ORDER BY at) n")))
+        assert "ReusedExchange" in executed_plan(result)
+
+
 @pytest.mark.parametrize("slice_width", [1, 50, 10_000])
 def test_running_totals_carry_across_slices(spark, groups, slice_width):
     rows = [(key, at, at % 7 - 3) for key, ats in groups.items() for at in ats]

@@ -20,11 +20,12 @@ def plan_of(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", ["enrich_logs", "ip_range_join", "ip_bucket_join"])
-def test_logs_are_located_in_one_pass_inside_the_jvm(plan_of, name):
+def test_logs_are_located_in_one_pass_and_python_sees_only_refused_texts(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("NestedLoop|Cartesian|Python|ShuffleQueryStage", plan)
+    assert not re.search("NestedLoop|Cartesian|ShuffleQueryStage", plan)
     assert plan.count("parseJson") == 1
-    assert plan.count("RLIKE") == 1
+    assert len(re.findall(r"RLIKE\(ip_address", plan)) == 1
+    assert plan.count("Python") == plan.count("_parse_beyond_limits(CASE WHEN ((isnull(_value") == 1
 
 
 @pytest.mark.parametrize("name", ["stage_json_scan", "json_format_strict", "feed_schema_profile", "ingest_status"])
@@ -66,3 +67,9 @@ def test_top_cities_are_cut_before_the_shuffle(plan_of):
 @pytest.mark.parametrize("name", ["key_anti_join", "key_match_join", "geo_range_audit", "shared_address_groups"])
 def test_sides_that_grow_are_not_broadcast_on_an_estimate(plan_of, name):
     assert "Broadcast" not in plan_of(name)
+
+
+@pytest.mark.parametrize("name", ["play_sessions", "country_hops"])
+def test_ordered_reports_shuffle_their_rows_once(spark, plan_of, name):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert plan_of(name).count("Exchange") == 1

@@ -106,7 +106,7 @@ def test_the_standing_job_and_its_status(spark, folder, stage, new_table, enrich
 
     put_file(folder, "1.json", [record("ada"), record("bo")])
     assert status() == [("paused", 1, None, True, True), ("paused", 0, 0, True, True)]
-    job.pipe.run_once()
+    job.pipe.loader.load(stage)
     assert status() == [("paused", 0, None, False, True), ("paused", 1, 2, True, True)]
     job.resume(every_seconds=1)
     try:

@@ -1,9 +1,14 @@
+import gzip
+import json
+
+import pyarrow as pa
 import pytest
 
 from daypart.plans.staging import scans
+from daypart.sources import file_tasks
 from daypart.sources.inputs import Inputs
 from daypart.sources.stage import FolderStage
-from tests.support import assert_rows, dicts, put_file, read_table
+from tests.support import assert_rows, dicts, executed_plan, put_file, read_table
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +23,7 @@ def folder(tmp_path_factory, odd_dir):
 def test_a_folder_reads_like_its_archive(spark, folder, odd_dir, prefix):
     stage, archive = FolderStage(spark, folder).under(prefix), Inputs(spark, odd_dir).stage(prefix)
     assert_rows(stage.listing(), dicts(archive.listing()))
-    assert_rows(stage.files(), dicts(archive.files()))
+    assert_rows(scans.validate(stage), dicts(scans.validate(archive)))
 
 
 def test_a_tree_too_large_for_one_task_is_listed_in_steps(spark, folder, odd_dir, monkeypatch):
@@ -26,16 +31,37 @@ def test_a_tree_too_large_for_one_task_is_listed_in_steps(spark, folder, odd_dir
     assert_rows(FolderStage(spark, folder).listing(), dicts(Inputs(spark, odd_dir).stage().listing()))
 
 
-@pytest.mark.parametrize("task_bytes", [-1, 100], ids=["all long", "some long"])
+@pytest.mark.parametrize("piece_bytes", [1, 100, 1 << 20], ids=["all long", "some long", "none long"])
 @pytest.mark.parametrize("report", [scans.validate, scans.scan_json, scans.scan_text])
-def test_files_too_long_for_one_task_read_the_same(spark, folder, odd_dir, monkeypatch, task_bytes, report):
+def test_files_too_long_for_one_row_read_the_same(spark, folder, odd_dir, monkeypatch, piece_bytes, report):
     expected = dicts(report(Inputs(spark, odd_dir).stage("live/")))
-    monkeypatch.setattr("daypart.sources.stage._TASK_BYTES", task_bytes)
-    monkeypatch.setattr("daypart.sources.stage._OPEN_COST_BYTES", 0)
-    monkeypatch.setattr("daypart.sources.file_tasks.PIECE_BYTES", 16)
+    monkeypatch.setattr("daypart.sources.file_tasks.PIECE_BYTES", piece_bytes)
     assert_rows(report(FolderStage(spark, folder, "live/")), expected)
 
 
 def test_a_prefix_cannot_be_widened(spark, folder):
     with pytest.raises(ValueError, match="not under"):
         FolderStage(spark, folder, "live/").under("launch/")
+
+
+def test_ordinary_files_are_read_by_spark_itself(spark, tmp_path):
+    put_file(tmp_path, "live/day=1/a.json", [1, 2])
+    plan = executed_plan(scans.scan_json(FolderStage(spark, str(tmp_path))))
+    assert plan.count("FileScan binaryFile") == 1
+    assert "LocalTableScan <empty>" in plan.partition("MapInArrow")[2].splitlines()[1]
+
+
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path):
+    for n in range(35):
+        put_file(tmp_path, f"{n}.json", [])
+    batches = file_tasks.explore(f"file:{tmp_path}", 10, [pa.record_batch({"file_path": [""]})])
+    assert [len(batch) for batch in batches] == [10, 10, 10, 5]
+
+
+@pytest.mark.parametrize("cut", [file_tasks.json_pieces, file_tasks.line_pieces])
+def test_a_small_file_that_inflates_hugely_becomes_many_short_rows(cut):
+    content = gzip.compress(json.dumps([{"a": 1}] * 20_000, indent=0).encode())
+    assert len(content) < 1000
+    file = pa.record_batch({"file_path": ["a.gz"], "modified_at": [None], "content": [content]})
+    pieces = pa.Table.from_batches(file_tasks.open_files(cut, 1000, [file]))["content"].to_pylist()
+    assert len(pieces) > 200 and max(map(len, pieces)) < 2100

@@ -119,7 +119,7 @@ def test_a_late_event_joins_two_sessions_before_the_table_is_rewritten(spark, tm
         job.run_once()
     alone = at("2024-12-01 11:30:00.000001")
     sessions = [("ada", at("2024-12-01 10:00"), at("2024-12-01 11:00"), 3), ("ada", alone, alone, 1)]
-    assert len(running.table.folders) == 2
+    assert running.table.read().count() == 4
     assert_rows(running.read(), sessions)
     compact(running.table)
     assert_rows(running.read(), sessions)

@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from daypart.operators import changes
 from daypart.plans.enrichment.time_of_day import create_lookup
 from daypart.schemas import TEXT, WALL_CLOCK, schema_of
 from daypart.sources.table import Table
-from daypart.sources.upkeep import compact, retired_folders
+from daypart.sources.upkeep import compact
 from tests.support import NO_BROADCASTS, assert_rows, at, frame, settings
 
 SCHEMA = schema_of(name=TEXT, time=WALL_CLOCK, note=TEXT)
@@ -50,7 +53,7 @@ def test_overwrite_may_read_the_table_and_leaves_earlier_readers_alone(table):
 
 
 def test_truncate_keeps_the_schema_and_forgets_progress(table):
-    table.annotate({"batch": 3})
+    table.append(table.read(), {"batch": 3})
     checkpoint = table.checkpoint_folder("job")
     table.truncate()
     assert (table.read().schema, table.read().count(), table.notes) == (SCHEMA, 0, {})
@@ -71,7 +74,7 @@ def test_of_two_rewrites_at_once_the_later_one_fails(spark, table):
         return rows
 
     with pytest.raises(RuntimeError, match="meanwhile"):
-        table.rewrite(table.folders, overtaken)
+        table.rewrite(lambda rows: rows, overtaken)
     assert_rows(table.read(), STORED[2:])
 
 
@@ -91,14 +94,30 @@ def test_delete_keeps_rows_whose_condition_is_null_and_a_rerun_writes_nothing(ta
     assert_rows(table.read(), STORED[2:])
 
 
-def test_only_the_folders_with_affected_rows_are_rewritten(spark, table):
-    untouched = set(table.folders)
-    table.append(frame(spark, SCHEMA, [("di", MAY, "new"), ("ed", MAY, "new")]))
-    (touched,) = set(table.folders) - untouched
-    changes.delete_where(table, F.col("name") == "di")
-    assert untouched < set(table.folders)
-    (retired,) = retired_folders(table)
-    assert f"{table.path}/{touched.name}".startswith(retired)
+def test_only_the_files_with_affected_rows_are_rewritten_and_none_is_removed(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), schema_of(name=TEXT), spark.range(400, numPartitions=40))
+    before = set(tmp_path.rglob("*.parquet"))
+    assert changes.delete_where(table, F.col("name") == "17") == 1
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("data/write_id=2/load*/*/*.parquet")] == [9]
+    assert before < set(tmp_path.rglob("*.parquet"))
+    (unused,) = table.unused_paths().collect()
+    assert {"name": "17"} in pq.ParquetFile(Path(unused.path.removeprefix("file:"))).read().to_pylist()
+    assert_rows(table.read(), [(str(n),) for n in range(400) if n != 17])
+
+
+def test_reads_stop_opening_replaced_files_once_those_are_most(spark, tmp_path):
+    table = Table.create(spark, str(tmp_path), schema_of(name=TEXT), spark.range(30, numPartitions=3))
+    for n in range(7):
+        changes.delete_where(table, F.col("name") == str(n))
+        assert len(table.read().inputFiles()) <= 3 * 3
+    assert_rows(table.read(), [(str(n),) for n in range(7, 30)])
+
+
+def test_a_table_can_be_given_a_finer_grain(table):
+    compact(table, "day")
+    assert table.grain == "day"
+    assert_rows(table.read(days=["2024-03-10"]), STORED[:2])
+    assert_rows(table.read(), STORED)
 
 
 def test_update_matched_changes_each_row_once_and_never_matches_null(spark, table):
@@ -134,23 +153,24 @@ def test_merge_fills_only_the_listed_columns(spark, table):
     assert_rows(table.read(), [*STORED, ("di", MAY, None)])
 
 
-def test_merge_does_not_open_the_days_that_the_source_lacks(spark, tmp_path):
+def test_merge_and_update_do_not_open_the_days_that_the_source_lacks(spark, tmp_path):
     rows = frame(spark, SCHEMA, STORED)
     table = Table.create(spark, str(tmp_path), SCHEMA, rows, time_column="time", grain="day")
-    (april,) = tmp_path.glob("data/*/period=2024-04-01/*.parquet")
+    (april,) = tmp_path.glob("data/*/*/period=2024-04-01/*.parquet")
     # Corrupted on purpose: reading this file would fail the merge.
     april.write_bytes(b"not Parquet")
     assert changes.insert_missing(table, frame(spark, SCHEMA, [("ada", MARCH, ""), ("di", MARCH, "")]), KEY) == 1
+    source = frame(spark, SCHEMA, [("ada", MARCH, "")])
+    assert changes.update_matched(table, source, {name: name for name in KEY}, {"note": F.lit("new")}) == 2
 
 
 def test_compaction_keeps_the_rows_and_merges_still_find_them(spark, table):
     added = [("di", at(f"2024-03-{day} 12:00"), "new") for day in (10, 11, 12)]
     for row in added:
         table.append(frame(spark, SCHEMA, [row]))
-    files_before = len(table.read().inputFiles())
-    assert compact(table, "month") >= 4
-    assert compact(table, "month") == 0
-    assert len(table.read().inputFiles()) < files_before
+    assert compact(table, table.grain and "month") == 3
+    assert compact(table, table.grain and "month") == 0
+    assert len([file for file in table.read().inputFiles() if f"write_id={table.version}/" in file]) == 1
     assert changes.insert_missing(table, frame(spark, SCHEMA, added), KEY) == 0
     assert_rows(table.read(), STORED + added)
 
