@@ -48,7 +48,7 @@ class Scratch:
 
 
 def sort_suffixes(symbols: np.ndarray, scratch: Scratch = Scratch()) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of up to 2^30 symbols that end in their only 0, and each suffix's prefix shared with the last."""
+    """The suffix array of up to 2^30 symbols that end in their only 0, and the prefixes that neighbours share."""
     if len(symbols) == 1:
         return np.zeros(1, np.int32), np.zeros(1, np.int32)
     level = _Level(symbols, scratch)
@@ -227,7 +227,8 @@ class _Level:
 
             tail = np.minimum.accumulate(shared[::-1])[::-1]
             steps, kept = arrays.run_bounds(tail)[1:] - 1, lows.searchsorted(tail[0])
-            low_ranks, lows = np.concatenate([low_ranks[:kept], first + steps]), np.concatenate([lows[:kept], tail[steps]])
+            low_ranks = np.concatenate([low_ranks[:kept], first + steps])
+            lows = np.concatenate([lows[:kept], tail[steps]])
 
     def count_in_symbols(self, suffixes: np.ndarray, shared: np.ndarray) -> None:
         """Add what neighbours still share where their keys first differ: the shorter of two runs of one symbol."""

@@ -3,8 +3,8 @@
 Equal paragraphs first collapse into one. Those that then agree in a band of their signatures are verified by the
 exact Jaccard similarity of their word shingles, and every component of verified links keeps its first paragraph.
 
-A passage pasted into the middle of another paragraph leaves the two paragraphs dissimilar. So long paragraphs also
-yield excerpts, at places that their own words decide, and equal excerpts are clustered along with the paragraphs.
+A passage pasted into the middle of another paragraph leaves the two paragraphs dissimilar. So documents also yield
+excerpts, at places that their own words decide, and equal excerpts are clustered along with the paragraphs.
 """
 
 import math
@@ -37,7 +37,7 @@ class Similarity:
     Lines of ``min_words`` or more are paragraphs; shorter ones recur by chance and are left alone. Two are alike if
     the Jaccard similarity of their ``shingle_words``-word shingles reaches ``threshold``. A pair right at the
     threshold is found with probability ``recall``, closer ones more surely. A run of ``passage_words`` that two
-    paragraphs share always loses at least its middle in the later document; None turns that off.
+    documents share always loses at least half of its words in the later one; None turns that off.
     """
 
     threshold: float = 0.8
@@ -71,26 +71,25 @@ def remove_repeated_paragraphs(
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     found = texts.select(*document_key(), whole_text().alias("text")).mapInArrow(partial(_units, similarity), _UNITS)
-    units = stored(found.withColumn("unit", F.monotonically_increasing_id()), "paragraphs")
-
-    classes = units.groupBy("digest", "opening").agg(F.min("unit").alias("first"), F.count("*").alias("copies"))
-    repeated = Lookup(classes.where("copies > 1").drop("copies"), ["digest", "opening"])
-    classed = repeated.join(units, "left").withColumn("node", F.coalesce("first", "unit"))
-    members = classed.where("node = unit").select(
+    numbers = {"unit": F.monotonically_increasing_id(), "is_paragraph": F.size("bands") > 0}
+    units, words = stored(found.withColumns(numbers), "paragraphs"), ["digest", "opening"]
+    paragraphs = units.where("is_paragraph").withColumn("node", F.col("unit"))
+
+    classes = units.groupBy(words).agg(F.min("unit").alias("node"), F.count("*").alias("copies"))
+    repeated = Lookup(classes.where("copies > 1").drop("copies"), words)
+    equals = stored(repeated.join(units.drop("bands"), "inner").drop(*words), "equal-paragraphs")
+    represented = Lookup(equals.where("is_paragraph AND unit != node").select("unit"), ["unit"])
+    members = represented.join(paragraphs, "left_anti").select(
         F.explode("bands").alias("bucket"),
         F.struct("node").alias("member"),
         F.ceil((F.col("end") - F.col("start")) / _CHARS_PER_TILE_PLACE).alias("weight"),
     )
-    components = linked_components(members, partial(_alike, similarity), partial(_with_texts, texts, units), tile_size)
+    load = partial(_with_texts, texts, paragraphs)
+    components = Lookup(linked_components(members, partial(_alike, similarity), load, tile_size), ["node"])
 
     place = F.struct("doc_id", "version", "start")
-    clustered = checkpointed(
-        Lookup(components, ["node"])
-        .join(classed, "left")
-        .withColumn("component", F.coalesce("component", "first"))
-        .where(F.col("component").isNotNull())
-        .select("component", "doc_id", "version", "start", "end", (F.size("bands") > 0).alias("is_paragraph"))
-    )
+    linked = components.join(paragraphs.select(equals.columns), "inner").unionByName(components.join(equals, "left"))
+    clustered = stored(linked.withColumn("component", F.coalesce("component", "node")), "paragraph-clusters")
     keepers = Lookup(clustered.groupBy("component").agg(F.min(place).alias("keeper")), ["component"])
     is_later = F.when(F.col("is_paragraph"), place != F.col("keeper")).otherwise(F.expr("doc_id != keeper.doc_id"))
     removals = keepers.join(clustered, "inner").where(is_later)
@@ -113,15 +112,15 @@ def _report(removals: Column) -> Column:
     return let(merged(removals), fields)
 
 
-def _with_texts(texts: DataFrame, units: DataFrame, tiles: DataFrame) -> DataFrame:
+def _with_texts(texts: DataFrame, places: DataFrame, tiles: DataFrame) -> DataFrame:
     """Give the members of tiles their paragraphs. The same members often meet in several bands; once is enough."""
     numbered = tiles.distinct().withColumn("tile", F.xxhash64("members", "n"))
     seats = checkpointed(numbered.select("tile", "n", F.posexplode("members.node").alias("seat", "node")))
-    wanted = Lookup(seats.select(F.col("node").alias("unit")).distinct(), ["unit"]).join(units, "left_semi")
+    wanted = Lookup(seats.select("node").distinct(), ["node"])
     cut = with_findings(
         texts,
-        wanted.select("doc_id", "version", "start", "end", "unit"),
-        lambda spans: F.struct(spans.unit.alias("node"), excerpts(whole_text(), spans).alias("paragraph")),
+        wanted.join(places.select("doc_id", "version", "start", "end", "node"), "left_semi"),
+        lambda spans: F.struct(spans.node.alias("node"), excerpts(whole_text(), spans).alias("paragraph")),
     )
     paragraphs = cut.select(F.inline(F.arrays_zip("node", "paragraph")))
     return (
@@ -182,7 +181,8 @@ def _units_of(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     if similarity.passage_words:
         width = max(similarity.passage_words // 2 + 1, similarity.shingle_words)
         windows = arrays.window_hashes(hashes, width)
-        at = _winnowed(windows, similarity.passage_words - width + 1, firsts, sizes - similarity.passage_words + 1)
+        passages = np.diff(words.bounds) - similarity.passage_words + 1
+        at = _winnowed(windows, similarity.passage_words - width + 1, words.bounds[:-1], passages)
         starts, ends = np.append(starts, words.starts[at]), np.append(ends, words.ends[at + width - 1])
         firsts, digests = np.append(firsts, at), np.append(digests, windows[at])
 

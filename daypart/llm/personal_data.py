@@ -13,9 +13,9 @@ import regex
 
 # Common given names by kind and script.
 GIVEN_NAMES = {
-    ("female_name", "LATIN"): """alice amanda ana anna barbara camille carmen charlotte claire elena elizabeth emily emma
-        fatima hannah helen isabel jane jennifer jessica julia karen laura linda lisa lucia margaret maria marie mary
-        monika nancy olivia patricia petra priya rachel sarah sofia sophie susan ursula""".split(),
+    ("female_name", "LATIN"): """alice amanda ana anna barbara camille carmen charlotte claire elena elizabeth emily
+        emma fatima hannah helen isabel jane jennifer jessica julia karen laura linda lisa lucia margaret maria marie
+        mary monika nancy olivia patricia petra priya rachel sarah sofia sophie susan ursula""".split(),
     ("male_name", "LATIN"): """ahmed andrew antonio bob brian carlos charles daniel david edward françois george hans
         henry jacques james javier john josé joseph juan kevin klaus lukas luis marco matthew michael miguel mohammed
         paul pedro peter pierre richard robert stefan steven thomas william wolfgang""".split(),

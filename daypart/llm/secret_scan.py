@@ -183,7 +183,8 @@ def _in_order(by_kind: tuple[Column, ...]) -> Column:
     """Sort the spans of all kinds, and drop those of the last kind that lie inside another."""
 
     def ranked(spans: Column, rank: int) -> Column:
-        return F.transform(spans, lambda it: F.struct(it.start.alias("start"), F.lit(rank).alias("rank"), it.end.alias("end")))
+        place = F.lit(rank).alias("rank")
+        return F.transform(spans, lambda it: F.struct(it.start.alias("start"), place, it.end.alias("end")))
 
     def prune(spans: Column, reach: Column) -> Column:
         kept = F.filter(spans, lambda it, at: (it.rank < len(KINDS) - 1) | (at == 0) | (it.end > F.get(reach, at - 1)))

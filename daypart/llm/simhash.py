@@ -56,17 +56,15 @@ def near_duplicate_groups(
     fingerprint zero and link like any other. Repeated rows are all returned. A null ``doc_id`` never names a group,
     so a group of only such rows has a null name. Other columns are ignored, and no rows give no rows.
     """
-    keyed = docs.select(*document_key(), "text")
-    prints = checkpointed(with_fingerprints(keyed, shingle_words).select("doc_id", "version", F.expr("fingerprint node")))
+    keyed = with_fingerprints(docs.select(*document_key(), "text"), shingle_words)
+    prints = checkpointed(keyed.select("doc_id", "version", F.col("fingerprint").alias("node")))
     distinct = checkpointed(prints.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
 
     table = F.array(*(F.bit_count(F.col("node").bitwiseXOR(_long(pivot))).cast("byte") for pivot in _pivots(pivots)))
     masks = map(_long, _bucket_masks(max_distance, distinct.count()))
-    members = distinct.select(F.struct("node", table.alias("distances")).alias("member")).select(
-        F.explode(F.array(*(F.xxhash64(mask, F.col("member.node").bitwiseAND(mask)) for mask in masks))).alias("bucket"),
-        "member",
-        F.lit(1).alias("weight"),
-    )
+    buckets = F.array(*(F.xxhash64(mask, F.col("member.node").bitwiseAND(mask)) for mask in masks))
+    tabled = distinct.select(F.struct("node", table.alias("distances")).alias("member"))
+    members = tabled.select(F.explode(buckets).alias("bucket"), "member", F.lit(1).alias("weight"))
     components = linked_components(members, partial(_within, max_distance), tile_size=tile_size)
 
     grouped = checkpointed(

@@ -138,8 +138,8 @@ def _split_off_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     holders = pieces.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     marked = Lookup(holders.where("first < last").drop("last"), ["digest"]).join(pieces, "left")
     is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
-    end = F.col("start") + F.length("piece")
-    return marked.where(~is_copy).drop("digest", "first"), marked.where(is_copy).select("doc_id", "version", "start", end)
+    copies = marked.where(is_copy).select("doc_id", "version", "start", F.col("start") + F.length("piece"))
+    return marked.where(~is_copy).drop("digest", "first"), copies
 
 
 def _single_strings(pieces: DataFrame, length: int) -> DataFrame:

@@ -25,8 +25,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     layout. An entity has one surrogate in all documents, which no other entity has and which is no entity of the
     corpus. The same corpus and ``key`` give the same result. The entities pass through the shared folder in clear.
 
-    Texts of any length count whole. A null text stays null; rows without a ``doc_id`` and repeated rows are treated like
-    any other. No rows give no rows, and the added columns replace any of the same names.
+    Texts of any length count whole. A null text stays null; rows without a ``doc_id`` and repeated rows are treated
+    like any other. No rows give no rows, and the added columns replace any of the same names.
     """
     mentions = checkpointed(docs.select(*document_key(), whole_text().alias("text")).mapInArrow(_mentions, _MENTIONS))
     surrogates = Lookup(assign_surrogates(mentions.select("kind", "entity").distinct(), key), ["kind", "entity"])
@@ -73,5 +73,5 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [(row, *mention) for row, text in enumerate(batch["text"]) for mention in find_mentions(text.as_py())]
         if found:
             rows, *fields = zip(*found, strict=True)
-            keys = batch.select(["doc_id", "version"]).take(list(rows))
-            yield pa.record_batch([*keys.columns, *map(pa.array, fields, types)], [*keys.schema.names, *Mention._fields])
+            keys = {name: batch[name].take(list(rows)) for name in ("doc_id", "version")}
+            yield pa.record_batch(keys | dict(zip(Mention._fields, map(pa.array, fields, types), strict=True)))

@@ -36,7 +36,7 @@ class PrefixCounter:
         self._model = arrays.broadcast(spark, PrefixModel(json.loads(read_vocabulary(spark, tokenizer_path))))
 
     def prefix_table(self, text: Column) -> Column:
-        """A storable table of the counts of all prefixes: per character, a signed byte with the change that it makes."""
+        """A storable table of the counts of all prefixes: per character, a signed byte with the change it makes."""
         return arrays.batched_udf(partial(_tables, self._model), "binary", chunk_bytes=4 << 20)(
             F.make_valid_utf8(F.coalesce(text, F.lit("")))
         )

@@ -83,7 +83,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         F.struct(F.lit(False).alias("is_trusted"), F.col("target").alias("host"), F.col("source").alias("neighbour")),
     )
     key = ["host", "is_trusted"]
-    links = checkpointed(edges.where("source != target").select("source", "target").distinct().select(F.inline(both_ways)))
+    between_hosts = edges.where("source != target").select("source", "target").distinct()
+    links = checkpointed(between_hosts.select(F.inline(both_ways)))
     degrees = Lookup(links.groupBy(key).agg(F.count("*").alias("degree")), key)
 
     arriving = checkpointed(seeds.select(key).dropna().distinct().withColumn("mass", F.lit(1.0)))

@@ -14,7 +14,9 @@ from daypart.llm.suffix_dedup import remove_repeated_bytes
 from daypart.llm.surrogates import replace_personal_data
 from daypart.llm.token_counts import PrefixCounter
 from tests.llm.corpus import documents, prose
-from tests.support import dicts, frame
+from tests.support import dicts
+
+ITEMS = [(None, prose(0, 20))]
 
 OPERATORS = {
     "quality": clean_lines,
@@ -25,7 +27,7 @@ OPERATORS = {
     "tokens": lambda docs: PrefixCounter(docs.sparkSession, BYTE_TOKENIZER).count(docs, 5),
     "secrets": lambda docs: scan_secrets(docs, RandomnessModel.train(labelled_samples(docs, sample_docs=10))),
     "simhash": near_duplicate_groups,
-    "leaks": lambda docs: find_leaks(docs, frame(docs.sparkSession, "item_id long, text string", [(None, prose(0, 20))])),
+    "leaks": lambda docs: find_leaks(docs, documents(docs.sparkSession, ITEMS).toDF("item_id", "text")),
 }
 
 WORKING_NAMES = "version key found row start end node component bucket kind routes piece rank firsts a.b".split()

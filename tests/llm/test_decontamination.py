@@ -68,7 +68,8 @@ def test_reformatted_and_partial_leaks_are_found_in_one_block_or_several(spark):
 
 
 def test_an_empty_benchmark_leaves_all_clean(spark):
-    assert not any(row["contaminated"] for row in in_order(find_leaks(documents(spark, ODD_TEXTS), benchmark(spark, []))))
+    rows = in_order(find_leaks(documents(spark, ODD_TEXTS), benchmark(spark, [])))
+    assert [row["contaminated"] for row in rows] == [False] * len(ODD_TEXTS)
 
 
 def test_the_query_finds_the_items_and_flags_no_clean_document(spark, sample_dir):

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from daypart.llm.paragraph_dedup import Similarity, remove_repeated_paragraphs
@@ -7,12 +9,10 @@ from tests.support import NO_BROADCASTS, settings
 
 def without_repeats(texts):
     """Compare every pair of paragraphs and keep the first of each component."""
-    lines = [(n, line) for n, text in enumerate(texts) for line in (text or "").replace("\n", "\n\uffff").split("\uffff")]
+    lines = [(n, line) for n, text in enumerate(texts) for line in re.findall(".*\n?", text or "")]
     words = {at: found for at, (_, line) in enumerate(lines) if len(found := line.encode().lower().split()) >= 10}
     sets = [set(zip(*(found[offset:] for offset in range(5)))) for found in words.values()]
-    names = smallest_reachable(
-        len(sets), lambda a, b: not sets[a].isdisjoint(sets[b]) and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
-    )
+    names = smallest_reachable(len(sets), lambda a, b: 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
     removed = {at for number, at in enumerate(words) if names[number] != number}
     kept = [text and "" for text in texts]
     for at, (n, line) in enumerate(lines):
@@ -38,7 +38,7 @@ def test_removals_match_all_pairs_also_in_large_buckets(spark, corpus_texts):
 
 
 def test_passages_are_found_inside_paragraphs_and_long_texts(spark):
-    passage, long = prose(0, 50, 50), prose(1, 100_000, 50_000)
+    passage, long = prose(0, 50, 25), prose(1, 100_000, 50_000)
     rows = [
         (0, f"{prose(2, 30)} {passage} {prose(3, 30)}"),
         (1, f"{prose(4, 35)} {passage} {prose(5, 35)}"),
@@ -49,7 +49,8 @@ def test_passages_are_found_inside_paragraphs_and_long_texts(spark):
         *[(6, prose(8, 70, 70))] * 2,
         (None, prose(8, 70, 70)),
     ]
-    first, pasted, clean, original, copy, doubled, *others = in_order(remove_repeated_paragraphs(documents(spark, rows)))
+    result = remove_repeated_paragraphs(documents(spark, rows))
+    first, pasted, clean, original, copy, doubled, *others = in_order(result)
     assert all(row["deduplicated_text"] == row["text"] for row in (first, clean, original, *others))
     assert pasted["copied_from"] == [0] and pasted["n_removed_chars"] > 0.4 * len(passage)
     assert pasted["deduplicated_text"].startswith(prose(4, 35)) and pasted["deduplicated_text"].endswith(prose(5, 35))

@@ -25,7 +25,8 @@ def statistics(text):
 
 
 def test_statistics_match_a_plain_count(spark, corpus_texts):
-    texts = [*ODD_TEXTS, *corpus_texts, "a a a a", "a b c\na b c\n \n \n", prose(0, 49), prose(0, 50), prose(1, 200_000)]
+    texts = [*ODD_TEXTS, *corpus_texts, "a a a a", "a b c\na b c\n \n \n"]
+    texts += [prose(0, words) for words in (49, 50, 200_000)]
     for text, row in zip(texts, in_order(clean_lines(documents(spark, texts))), strict=True):
         assert row == row | statistics(text)
         assert not (row["kept"] and row["base_failed"])

@@ -53,7 +53,8 @@ def test_the_models_tell_held_out_random_strings_from_identifiers(spark, model,
     draw = random.Random(1)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")] + ["0123456789ABCDEF"]
     keys = ["".join(draw.choices(alphabet, k=draw.randint(24, 48))) for alphabet in alphabets * 100]
-    names = ["getElementsByTagName", "AbstractSingletonProxyFactoryBean", "MAXIMUM_RETRY_ATTEMPTS", "internationalization"]
+    names = ["getElementsByTagName", "AbstractSingletonProxyFactoryBean", "MAXIMUM_RETRY_ATTEMPTS"]
+    names += ["internationalization"]
     names += ["usr/share/applications", "quarterly-report-2024", "convert_to_uppercase", "XMLHttpRequestUpload"]
     words = {word for row in read_table(sample_dir, "documents") for word in re.findall("[a-z]{16,}", row["text"])}
     rows = in_order(scan_secrets(documents(spark, [f"see {token} here" for token in [*keys, *names, *words]]), model))
@@ -65,7 +66,8 @@ def test_overlapping_secrets_get_one_mask_and_all_else_stays(spark, model):
     # A made-up token that is an assigned value and hexadecimal at once.
     texts = [f'\ufeff🙂 token = "{"0f" * 20}"\ufeff and passwd:hunter22', *ODD_TEXTS]
     rows = in_order(scan_secrets(documents(spark, texts), model))
-    assert [row["redacted_text"] for row in rows] == ['\ufeff🙂 token = "[SECRET]"\ufeff and passwd:[SECRET]', *ODD_TEXTS]
+    masked = '\ufeff🙂 token = "[SECRET]"\ufeff and passwd:[SECRET]'
+    assert [row["redacted_text"] for row in rows] == [masked, *ODD_TEXTS]
     assert [it["kind"] for it in rows[0]["secrets"]] == ["assign", "hex", "assign"]
 
 

@@ -58,7 +58,8 @@ def test_a_shard_is_sorted_in_far_less_memory_than_its_arrays_take():
 
 def test_the_query_matches_a_table_of_all_strings(spark, corpus_dir, corpus_texts):
     rows = in_order(queries.suffix_array_dedup(spark, corpus_dir))
-    for row, text, (doc_id, kept, spans) in zip(rows, corpus_texts, without_repeats(enumerate(corpus_texts)), strict=True):
+    expected = without_repeats(enumerate(corpus_texts))
+    for row, text, (doc_id, kept, spans) in zip(rows, corpus_texts, expected, strict=True):
         size = len(text.encode())
         assert tuple(row.values()) == (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
 

@@ -28,7 +28,8 @@ def test_the_longest_rule_that_fits_decides(spark):
         None: ("", "", None, "allow"),
     }
     pages = frame(spark, PAGES, [(n, url, None) for n, url in enumerate(cases)] * 2)
-    rows = in_order(filter_urls(pages.selectExpr("*", "1 host", "2 verdict", "3 targets"), queries.URL_RULES), "page_id")
+    clashing = pages.selectExpr("*", "1 host", "2 verdict", "3 targets")
+    rows = in_order(filter_urls(clashing, queries.URL_RULES), "page_id")
     assert [(row["host"], row["path"], row["rule"], row["verdict"]) for row in rows[::2]] == list(cases.values())
     assert rows[::2] == rows[1::2]
 
