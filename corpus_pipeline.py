@@ -44,7 +44,8 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Add each document's sampled ``piece_ids``, their number, and whether they decode to its text."""
     codec = PieceCodec(spark, PIECE_MODEL)
     round_trip = codec.decode(F.col("piece_ids")).eqNullSafe(F.col("text"))
-    return codec.encode(docs).withColumns({"n_pieces": F.array_size("piece_ids").cast("long"), "round_trip": round_trip})
+    n_pieces = F.array_size("piece_ids").cast("long")
+    return codec.encode(docs).withColumns({"n_pieces": n_pieces, "round_trip": round_trip})
 
 
 STAGES = [
