@@ -12,6 +12,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.daypart.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 
+# Building a broadcast takes several times its size, and a job may hold a few.
+_BROADCASTS_PER_HEAP = 16
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. The library itself works on any session it is given."""
@@ -60,12 +63,17 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    The shuffles that made them are released at once. Spark would keep them on disk until its next garbage collection.
+    """
     folder = shared_folder(rows.sparkSession)
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    result = rows.checkpoint()
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return result
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -79,4 +87,6 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether data of a measured size may be broadcast. Nothing may where broadcasts are switched off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    heap_bytes = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    default = min(DEFAULT_BROADCAST_LIMIT, heap_bytes // _BROADCASTS_PER_HEAP)
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
