@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daypart.operators.frames import never_broadcast
 from daypart.operators.key_joins import Lookup
+from daypart.session import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -41,10 +43,13 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(fields)))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column], are_common: bool = False
+) -> DataFrame:
     """Bring rows keyed by ``document_key`` back to their documents, and add the ``fields`` made from them.
 
-    ``fields`` gets a document's distinct findings as a sorted array of structs, which may be empty.
+    ``fields`` gets a document's distinct findings as a sorted array of structs, which may be empty. Findings that
+    ``are_common`` are a sizeable share of the corpus and never broadcast; rare ones are, if measured to be small.
     """
     longest = max(map(len, docs.columns))
     key, found = "key".rjust(longest + 1, "_"), "found".rjust(longest + 1, "_")
@@ -52,7 +57,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column
     gathered = findings.groupBy(F.struct("doc_id", "version").alias(key)).agg(
         F.sort_array(F.collect_set(finding)).alias(found)
     )
-    joined = Lookup(gathered, [key]).join(docs.withColumn(key, F.struct(*document_key())), "left")
+    keyed = docs.withColumn(key, F.struct(*document_key()))
+    if are_common:
+        joined = keyed.join(never_broadcast(checkpointed(gathered)), key, "left")
+    else:
+        joined = Lookup(gathered, [key]).join(keyed, "left")
     return with_fields(joined, fields(F.coalesce(found, F.array()))).drop(key, found)
 
 

@@ -22,7 +22,7 @@ from daypart.llm import arrays
 from daypart.llm.buckets import linked_components
 from daypart.llm.columns import document_key, excerpts, let, merged, spliced, whole_text, with_findings
 from daypart.operators.frames import never_broadcast
-from daypart.operators.key_joins import Lookup
+from daypart.operators.key_joins import Lookup, salted_join
 from daypart.session import checkpointed, stored
 
 _UNITS = "doc_id long, version int, start int, end int, digest long, opening int, bands array<long>"
@@ -76,8 +76,8 @@ def remove_repeated_paragraphs(
     paragraphs = units.where("is_paragraph").withColumn("node", F.col("unit"))
 
     classes = units.groupBy(words).agg(F.min("unit").alias("node"), F.count("*").alias("copies"))
-    repeated = Lookup(classes.where("copies > 1").drop("copies"), words)
-    equals = stored(repeated.join(units.drop("bands"), "inner").drop(*words), "equal-paragraphs")
+    repeated = checkpointed(classes.where("copies > 1").drop("copies"))
+    equals = stored(salted_join(units.drop("bands"), repeated, words, "inner").drop(*words), "equal-paragraphs")
     represented = Lookup(equals.where("is_paragraph AND unit != node").select("unit"), ["unit"])
     members = represented.join(paragraphs, "left_anti").select(
         F.explode("bands").alias("bucket"),
@@ -90,12 +90,11 @@ def remove_repeated_paragraphs(
     place = F.struct("doc_id", "version", "start")
     linked = components.join(paragraphs.select(equals.columns), "inner").unionByName(components.join(equals, "left"))
     clustered = stored(linked.withColumn("component", F.coalesce("component", "node")), "paragraph-clusters")
-    keepers = Lookup(clustered.groupBy("component").agg(F.min(place).alias("keeper")), ["component"])
+    keepers = clustered.groupBy("component").agg(F.min(place).alias("keeper"))
     is_later = F.when(F.col("is_paragraph"), place != F.col("keeper")).otherwise(F.expr("doc_id != keeper.doc_id"))
-    removals = keepers.join(clustered, "inner").where(is_later)
-    return with_findings(
-        docs, removals.select("doc_id", "version", "start", "end", F.col("keeper.doc_id").alias("source")), _report
-    )
+    later = salted_join(clustered, keepers, ["component"], "inner").where(is_later)
+    removals = later.select("doc_id", "version", "start", "end", F.col("keeper.doc_id").alias("source"))
+    return with_findings(docs, removals, _report, are_common=True)
 
 
 def _report(removals: Column) -> Column:
