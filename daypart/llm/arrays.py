@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 2 MiB at a time, unless the session says how much. A task holds several copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 << 20)
+
 
 def batched_udf(function: Callable[..., pa.Array], returns: str, chunk_bytes: int = 1 << 20) -> Callable[..., Column]:
     """An Arrow UDF whose working memory follows ``chunk_bytes`` of its first argument, not Spark's batch size."""

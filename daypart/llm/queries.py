@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daypart.llm.arrays import use_small_batches
 from daypart.llm.columns import whole_text
 from daypart.llm.decontamination import find_leaks
 from daypart.llm.paragraph_dedup import remove_repeated_paragraphs
@@ -83,13 +84,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str, length: int = 50) ->
 
 def sentencepiece_sampling(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL, seed: int = 0) -> DataFrame:
     """A sampled segmentation of each document, and whether decoding it gives the text back."""
-    codec = PieceCodec(spark, model)
-    return codec.encode(_documents(spark, data_dir), seed=seed).select(
-        "doc_id",
-        F.array_size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        codec.decode(F.col("piece_ids")).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = PieceCodec(spark, model).encode(_documents(spark, data_dir), seed=seed)
+    return encoded.select("doc_id", F.array_size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trip")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER, limit: int = 512) -> DataFrame:
@@ -144,4 +140,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return Inputs(spark, data_dir).spread("documents").select("doc_id", "text")

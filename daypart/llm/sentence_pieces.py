@@ -35,20 +35,24 @@ class PieceCodec:
         self._model = arrays.broadcast(spark, PieceModel(read_vocabulary(spark, model_path), alpha))
 
     def encode(self, docs: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
-        """Add the ``piece_ids`` of one sampled segmentation of each ``text``. Nothing is shuffled.
+        """Add the ``piece_ids`` of one sampled segmentation of each ``text``, and whether they ``round_trip`` to it.
 
         The same ``key``, text and ``seed`` give the same pieces in any partition and on any retry; a null key is a key
         like any other. Texts of any length are encoded whole, an empty one has no pieces, and a null one gives null.
-        No rows give no rows, and a column already called ``piece_ids`` is replaced.
+        Nothing is shuffled, no rows give no rows, and the added columns replace any of the same names.
         """
-        sample = arrays.batched_udf(partial(_sample, self._model), "array<int>", chunk_bytes=4 << 20)
-        ids = sample(whole_text(), F.xxhash64(F.lit(seed), key))
-        fields = let(ids, lambda found: F.struct(F.when(F.col("text").isNotNull(), found).alias("piece_ids")))
-        return with_fields(docs, fields)
+        returns = "piece_ids array<int>, round_trip boolean"
+        sample = arrays.batched_udf(partial(_sample, self._model), returns, chunk_bytes=4 << 20)
+
+        def keeping_null(found: Column) -> Column:
+            return found.withField("piece_ids", F.when(F.col("text").isNotNull(), found.piece_ids))
+
+        return with_fields(docs, let(sample(whole_text(), F.xxhash64(F.lit(seed), key)), keeping_null))
 
     def decode(self, piece_ids: Column) -> Column:
         """The text of the pieces; null for null. Control pieces are silent and broken UTF-8 is replaced."""
-        return F.make_valid_utf8(F.arrow_udf(partial(_decode, self._model), "binary")(piece_ids).cast("string"))
+        model = self._model
+        return F.make_valid_utf8(F.arrow_udf(lambda ids: model.value.decode(ids), "binary")(piece_ids).cast("string"))
 
 
 class PieceModel:
@@ -111,6 +115,16 @@ class PieceModel:
         places = np.flatnonzero(chosen != NO_TOKEN)
         return arrays.lists(chosen[places], np.searchsorted(places, bounds))
 
+    def decode(self, piece_ids: pa.Array) -> pa.Array:
+        texts = [pa.array([], pa.binary())]
+        sizes = piece_ids.value_lengths().fill_null(0).to_numpy()
+        for rows in arrays.slices(sizes, 1 << 18):
+            surfaces = self.surfaces.take(piece_ids[rows].flatten())
+            joined = pc.binary_join(arrays.lists(surfaces, arrays.bounds_of(sizes[rows])), pa.scalar(b""))
+            joined = pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
+            texts.append(pc.if_else(piece_ids[rows].is_valid(), joined, None))
+        return pa.concat_arrays(texts)
+
     def _path_weights(self, pieces: np.ndarray, totals: np.ndarray, nodes: np.ndarray, left) -> np.ndarray:
         """The log weight of all paths that reach each node, ``left`` bytes into its word, by the given piece."""
         sizes = self.lattice.length[pieces]
@@ -171,15 +185,6 @@ def _uniform(origins: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _sample(model: Broadcast, texts: pa.Array, seeds: pa.Array) -> pa.Array:
-    return model.value.sample(texts, seeds.to_numpy().view(np.uint64))
-
-
-def _decode(model, piece_ids):
-    texts = [pa.array([], pa.binary())]
-    sizes = piece_ids.value_lengths().fill_null(0).to_numpy()
-    for rows in arrays.slices(sizes, 1 << 18):
-        surfaces = model.value.surfaces.take(piece_ids[rows].flatten())
-        joined = pc.binary_join(arrays.lists(surfaces, arrays.bounds_of(sizes[rows])), pa.scalar(b""))
-        joined = pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
-        texts.append(pc.if_else(piece_ids[rows].is_valid(), joined, None))
-    return pa.concat_arrays(texts)
+    piece_ids = model.value.sample(texts, seeds.to_numpy().view(np.uint64))
+    round_trip = pc.equal(model.value.decode(piece_ids), texts.cast(pa.binary()))
+    return arrays.structs(piece_ids=piece_ids, round_trip=round_trip)

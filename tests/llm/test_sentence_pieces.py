@@ -67,7 +67,7 @@ def test_the_library_decodes_any_sampled_text(library, model, texts):
 def test_round_trip(spark, codec, library, corpus_texts):
     texts = [*ODD_TEXTS, *corpus_texts, "<s> <unk> <0x41>", "a" * 100_000, " " * 1000, prose(0, 100_000)]
     rows = in_order(codec.encode(documents(spark, texts)).withColumn("decoded", codec.decode(F.col("piece_ids"))))
-    assert [row["decoded"] for row in rows] == texts
+    assert [(row["decoded"], row["round_trip"]) for row in rows] == [(text, True) for text in texts]
     assert [row["piece_ids"] for row in rows[:2]] == [None, []]
     assert [library.decode(row["piece_ids"]) for row in rows[1:]] == texts[1:]
 
