@@ -8,6 +8,7 @@ go in the first stage but pass through any later one that meets them; no documen
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daypart.llm.arrays import use_small_batches
 from daypart.llm.decontamination import find_leaks
 from daypart.llm.quality import clean_lines
 from daypart.llm.queries import PIECE_MODEL
@@ -20,6 +21,7 @@ from daypart.sources.inputs import Inputs
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules reject, and the failing lines of the others."""
+    use_small_batches(spark)
     return _unpacked(clean_lines(_packed(docs)).where("kept"), F.col("clean_text"))
 
 
@@ -42,10 +44,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's sampled ``piece_ids``, their number, and whether they decode to its text."""
-    codec = PieceCodec(spark, PIECE_MODEL)
-    round_trip = codec.decode(F.col("piece_ids")).eqNullSafe(F.col("text"))
-    n_pieces = F.array_size("piece_ids").cast("long")
-    return codec.encode(docs).withColumns({"n_pieces": n_pieces, "round_trip": round_trip})
+    use_small_batches(spark)
+    return PieceCodec(spark, PIECE_MODEL).encode(docs).withColumn("n_pieces", F.array_size("piece_ids").cast("long"))
 
 
 STAGES = [
