@@ -97,7 +97,7 @@ class LineRules:
 def clean_lines(
     docs: DataFrame,
     rules: LineRules = LineRules(),
-    max_loss: float = 0.3,
+    max_loss: float = 0.5,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:

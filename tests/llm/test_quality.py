@@ -51,7 +51,7 @@ def test_each_rule_removes_its_lines_and_no_others(spark):
 
 
 def test_a_document_that_loses_too_much_is_rejected(spark):
-    texts = [prose(0, 200) + "\n" + " | ".join(prose(1, words).split()) for words in (40, 100)]
+    texts = [prose(0, 200) + "\n" + " | ".join(prose(1, words).split()) for words in (140, 170)]
     assert [(row["base_failed"], row["kept"]) for row in in_order(clean_lines(documents(spark, texts)))] == [
         (False, True),
         (False, False),
