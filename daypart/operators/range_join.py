@@ -4,6 +4,7 @@ Spark plans a bare ``BETWEEN`` join as a nested loop. Joining on the 65,536-addr
 either: a bucket can hold thousands of narrow ranges, and every address in it would be compared with them all.
 So each bucket is cut into cells about as wide as its own ranges are on average. That lists a bucket's ranges
 under at most three cells each on average, leaves few ranges in a cell, and gives an address exactly one key.
+Where no bucket is crowded, the buckets themselves are the cells.
 """
 
 from functools import cached_property
@@ -17,6 +18,9 @@ from daypart.operators.frames import hash_table_bytes, never_broadcast
 from daypart.operators.salting import Salt, Sampler
 from daypart.session import fits_broadcast
 
+# Comparing an address with up to so many ranges costs no more than looking up its cell first.
+_UNCROWDED_RANGES = 128
+
 
 def usable_ranges(ranges: DataFrame, low: Column, high: Column, *columns: Column | str) -> DataFrame:
     """``low`` and ``high`` cut to the address space, and ``columns``, of the ranges that hold anything."""
@@ -26,7 +30,7 @@ def usable_ranges(ranges: DataFrame, low: Column, high: Column, *columns: Column
 
 
 class _Index(NamedTuple):
-    cell_widths: DataFrame
+    cell_widths: DataFrame | None
     cells: DataFrame
     is_small: bool
 
@@ -52,7 +56,7 @@ class RangeIndex:
         cell_widths, cells, is_small = self._index
 
         def placed(numbered: DataFrame) -> DataFrame:
-            return numbered.withColumn("_bucket", bucket_of(number)).join(cell_widths, "_bucket", how)
+            return _with_cell_width(numbered.withColumn("_bucket", bucket_of(number)), cell_widths, how)
 
         probes, cell = placed(rows), _cell_of(number)
         holds = (cell == F.col("_cell")) & F.col(number).between(F.col("low"), F.col("high"))
@@ -80,16 +84,24 @@ class RangeIndex:
         per_bucket = pieces.groupBy("_bucket").agg(
             F.pow(2, F.ceil(F.log2(F.avg(width)))).cast("long").alias("_cell_width"),
             (F.sum(row_bytes * width) / F.avg(width) + 2 * F.sum(row_bytes)).alias("bytes_at_most"),
+            F.count("*").alias("ranges"),
         )
-        measured = per_bucket.toArrow()
-        cell_widths = F.broadcast(spark.createDataFrame(measured.drop_columns("bytes_at_most")))
+        measured, cell_widths = per_bucket.toArrow(), None
+        if measured["ranges"].to_numpy().max(initial=0) > _UNCROWDED_RANGES:
+            cell_widths = F.broadcast(spark.createDataFrame(measured.select(["_bucket", "_cell_width"])))
 
         touched = F.explode(F.sequence(_cell_of("_first"), _cell_of("_last"), "_cell_width"))
-        cells = pieces.join(cell_widths, "_bucket").select(*self._ranges.columns, touched.alias("_cell"))
+        cells = _with_cell_width(pieces, cell_widths).select(*self._ranges.columns, touched.alias("_cell"))
         is_small = fits_broadcast(spark, measured["bytes_at_most"].to_numpy().sum())
         return _Index(cell_widths, cells, is_small)
 
 
+def _with_cell_width(rows: DataFrame, cell_widths: DataFrame | None, how: str = "inner") -> DataFrame:
+    if cell_widths is None:
+        return rows.withColumn("_cell_width", F.lit(2**BUCKET_BITS).cast("long"))
+    return rows.join(cell_widths, "_bucket", how)
+
+
 def _cell_of(number: str) -> Column:
     """A cell is known by its first address. Its width is a power of two."""
     return F.col(number).bitwiseAND(-F.col("_cell_width"))

@@ -31,14 +31,16 @@ def random_ranges(count):
     return [(start, start + draw.choice([0, 1, 100, 70_000])) for start in starts]
 
 
+@pytest.mark.parametrize("uncrowded", [0, 128], ids=["cells", "buckets"])
 @pytest.mark.parametrize("session_settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
 @given(st.lists(st.tuples(st.none() | BORDERS, BORDERS), max_size=60), st.lists(BORDERS, max_size=40))
 @hypothesis_settings(max_examples=10, deadline=None, database=None)
-def test_join_equals_a_nested_loop(spark, session_settings, bounds, others):
+def test_join_equals_a_nested_loop(spark, session_settings, uncrowded, bounds, others):
     near_bounds = [b + step for pair in bounds for b in pair if b is not None for step in (-1, 0, 1)]
     numbers = [n for n in near_bounds + others if 0 <= n <= LAST_ADDRESS]
     expected = [(n, i) for n in numbers for i, (a, b) in enumerate(bounds) if a is not None and a <= n <= b]
-    with settings(spark, session_settings):
+    with settings(spark, session_settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("daypart.operators.range_join._UNCROWDED_RANGES", uncrowded)
         assert_rows(joined(spark, bounds, [*numbers, None]), expected)
 
 
