@@ -38,15 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels, remaining = [], math.inf
     while remaining:
         dealt = edges.repartition(1) if remaining <= _FEW_EDGES else _by_node(edges)
-        members = checkpointed(_local_groups(dealt, seed=len(levels)))
-        chosen = members.groupBy("node").agg(F.min("group").alias("component"))
-        levels.append(chosen)
-        edges = checkpointed(
-            members.join(never_broadcast(chosen), "node")
-            .where(F.col("group") != F.col("component"))
-            .select(F.col("group").alias("a"), F.col("component").alias("b"))
-            .distinct()
-        )
+        # A node has one group at most for each task that saw it, however many edges it has.
+        members = _local_groups(dealt, seed=len(levels)).groupBy("node").agg(F.collect_set("group").alias("groups"))
+        chosen = checkpointed(members.withColumn("component", F.array_min("groups")))
+        levels.append(chosen.select("node", "component"))
+        edges = chosen.select(F.explode("groups").alias("a"), F.col("component").alias("b")).where("a != b").distinct()
         remaining = edges.count()
 
     components = levels.pop()
