@@ -6,6 +6,7 @@ next. Spark ML's ``KMeans`` cannot be given a start, so each step is one aggrega
 """
 
 import json
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from daypart.plans.models.hours import HOURS, hour_profiles, sum_of_shares
 from daypart.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 4
 
 # Learning stops once no more than this share of the gamers changes segment in a step.
@@ -48,6 +51,7 @@ def _learn(profiles: DataFrame) -> list[_Score]:
         if not gamers or (step and sum(segment.moved for segment in segments) <= _SETTLED_SHARE * gamers):
             return previous
         previous, scores = scores, [_nearness_to_mean(segment) for segment in segments]
+    log.warning("The segments have not settled in %d steps; those of the last step are used", _MAX_STEPS)
     return scores
 
 

@@ -165,7 +165,10 @@ class Table:
 
     def added(self, after: int, through: int) -> DataFrame:
         """The rows that arrived after one version and by another. Older writes are not even listed."""
-        return self._rows(self._marker(), F.col(BATCH).between(after + 1, through), after + 1).drop(*_FILE)
+        marker = self._marker()
+        if 0 < after < marker.compacted_through:
+            raise ValueError(f"The batches of {self.path} up to {marker.compacted_through} have been joined into one")
+        return self._rows(marker, F.col(BATCH).between(after + 1, through), after + 1).drop(*_FILE)
 
     def has_added(self, after: int) -> bool:
         """Whether rows have arrived after a version. Rewrites add none."""
@@ -259,7 +262,8 @@ class Table:
         all rows are rewritten.
         """
         old = self._marker()
-        marker, grain = old.next(compacted_through=max(through, old.compacted_through)), grain or old.grain
+        through = max(min(through, old.last_append), old.compacted_through)
+        marker, grain = old.next(compacted_through=through), grain or old.grain
         if _PERIOD_LENGTH[grain] > _PERIOD_LENGTH[old.grain]:
             rows = self._rows(old)
             marker = replace(marker.without_older_rows(), grain=grain, size_bytes=old.size_bytes)

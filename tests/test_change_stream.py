@@ -121,6 +121,8 @@ def test_a_stream_can_be_reset_and_a_dropped_one_holds_nothing_back(landing):
     assert compact(landing) == 0
     stream.drop()
     assert not stream.exists() and compact(landing) == 2
+    with pytest.raises(ValueError, match="joined into one"):
+        ChangeStream.create(landing, "s", after_version=2).pending()
 
 
 def test_pending_rows_are_pruned_by_partition_and_the_stored_state_does_not_grow(spark, landing, tmp_path):
@@ -147,3 +149,15 @@ def test_neither_compaction_nor_an_empty_load_starts_a_history_merge(spark, land
         land(landing, landed(login))
     assert compact(landing) == 2
     assert merge.run_if_behind() == 4
+
+
+def test_tables_and_streams_work_on_a_file_system_that_only_hadoop_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./all", tmp_path.as_uri())
+    landing = Table.create(spark, "viewfs://tables/all/landing", schemas.LANDING)
+    stream = ChangeStream.create(landing, "s")
+    land(landing, landed("a"), landed("test"))
+    stream.advance(landing.version)
+    land(landing, landed("b"))
+    assert delete_where(landing, F.col("user_login") == "test") == 1
+    assert_rows(stream.consumed(), [landed("a")])
+    assert_rows(stream.pending(), [landed("b")])
