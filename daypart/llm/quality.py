@@ -1,4 +1,4 @@
-"""Line-first cleaning: judge every line, remove those that fail, and reject documents that lose too much."""
+"""Line-first cleaning: assess every line, remove those that fail, and reject documents that lose too much."""
 
 import re
 from dataclasses import dataclass
@@ -73,7 +73,7 @@ class LineRules:
     def fault(self, line: Column) -> Column:
         """The first of ``FAULTS`` that the line has by itself, or null. A line without words has none."""
 
-        def judge(its_words: Column) -> Column:
+        def assess(its_words: Column) -> Column:
             count = F.size(its_words)
 
             def dense(pattern: str, fewest: int, per_word: float) -> Column:
@@ -91,7 +91,7 @@ class LineRules:
                 .when(is_notice | stutters, "boilerplate")
             )
 
-        return let(words(line), judge)
+        return let(words(line), assess)
 
 
 def clean_lines(

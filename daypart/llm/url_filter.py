@@ -111,7 +111,7 @@ def _ascii_lower(text: Column) -> Column:
 def _located(rules: Sequence[Rule]) -> Column:
     """A struct of the URL's ``host`` and ``path``, and of the ``rule`` that fits with its ``verdict``."""
 
-    def judge(url: Column) -> Column:
+    def assess(url: Column) -> Column:
         def result(rule: str | None, verdict: str | None) -> Column:
             given = {"rule": rule, "verdict": verdict}
             ruling = (F.lit(value).cast("string").alias(name) for name, value in given.items())
@@ -125,4 +125,4 @@ def _located(rules: Sequence[Rule]) -> Column:
         return F.coalesce(*rulings, result(None, None))
 
     host, path = (F.regexp_extract(whole_text("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    return let(F.struct(_ascii_lower(host).alias("host"), path.alias("path")), judge)
+    return let(F.struct(_ascii_lower(host).alias("host"), path.alias("path")), assess)
