@@ -33,9 +33,10 @@ LARGEST_VARIANT_BYTES = 128 << 20
 _MARK = "\ufdd0\ufdef"
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
-_MAY_BE_ROUNDED = r"\d(?:[eE][-+]?\d{3}|[\d.]{15,}+[eE]|[\d.]{38})"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
-_ROUNDED_NUMBER = rf"(?=-?[\d.]{{0,40}}{_MAY_BE_ROUNDED}){_NUMBER}(?=\s*+(?:[,\]}}]|\z))"
+_TOO_MANY_DIGITS = r"-?\d(?:[\d.]{38}|[\d.]{15,}+[eE]|[\d.]*+[eE][-+]?\d{3})"
+_MAY_BE_ROUNDED = rf'[:,\[](?!")\s*+{_TOO_MANY_DIGITS}'
+_ROUNDED_NUMBER = rf"(?={_TOO_MANY_DIGITS}){_NUMBER}(?=\s*+(?:[,\]}}]|\z))"
 _UP_TO_A_ROUNDED_NUMBER = rf'\G((?:{STRING}|[^"\d-]++|(?!{_ROUNDED_NUMBER})[\d.eE+-]++)*+)({_ROUNDED_NUMBER})'
 
 # The lowest of the parser's limits is on nesting, which no shorter text can reach.
@@ -66,7 +67,7 @@ class _WideVariantBuilder(VariantBuilder):
 def with_parsed(rows: DataFrame, text: Column, name: str, data_type: str = "variant") -> DataFrame:
     """Add the text's value as ``data_type``: null unless it is exactly one standard JSON value of that shape."""
     quoted = F.regexp_replace(text, _UP_TO_A_ROUNDED_NUMBER, f'$1"{_MARK}$2"')
-    exact, seal = F.when(text.rlike(_MAY_BE_ROUNDED), quoted).otherwise(text), F.xxhash64(text)
+    exact, seal = F.when(F.concat(F.lit("["), text).rlike(_MAY_BE_ROUNDED), quoted).otherwise(text), F.xxhash64(text)
     envelope = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(","), seal.cast("string"), F.lit("]")))
     is_one_value = F.try_variant_get("_envelope", "$[1]", "long") == seal
     value = F.when(is_one_value, F.try_variant_get("_envelope", "$[0]", data_type))

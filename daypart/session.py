@@ -27,6 +27,9 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
             # The default, INT96, has no statistics for time filters to use.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Otherwise every start of a stream gets new Python workers and compiles its plans again.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
