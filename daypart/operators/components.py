@@ -38,8 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels, remaining = [], math.inf
     while remaining:
         dealt = edges.repartition(1) if remaining <= _FEW_EDGES else _by_node(edges)
-        # A node has one group at most for each task that saw it, however many edges it has.
-        members = _local_groups(dealt, seed=len(levels)).groupBy("node").agg(F.collect_set("group").alias("groups"))
+        # A retried task may group its edges differently, so its groups are fixed before they are shuffled.
+        local = checkpointed(_local_groups(dealt, seed=len(levels)))
+        # A node has about one group for each task that saw it, however many edges it has.
+        members = local.groupBy("node").agg(F.collect_set("group").alias("groups"))
         chosen = checkpointed(members.withColumn("component", F.array_min("groups")))
         levels.append(chosen.select("node", "component"))
         edges = chosen.select(F.explode("groups").alias("a"), F.col("component").alias("b")).where("a != b").distinct()
