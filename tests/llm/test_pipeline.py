@@ -40,11 +40,15 @@ def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, [])).count() == 0
 
 
-def test_stages_keep_other_columns_whatever_their_names(spark, tmp_path):
+def test_each_stage_copes_with_odd_rows_and_keeps_other_columns_whatever_their_names(spark, tmp_path):
     data_dir = write_inputs(tmp_path, [])
-    extras = {name: F.lit("mine") for name in ("kept", "row", "contaminated", "secrets", "firsts", "fingerprint")}
-    docs = documents(spark, [prose(0, 80), None]).withColumns(extras)
+    extras = {name: F.lit("mine") for name in ("kept", "row", "contaminated", "secrets", "firsts", "piece_ids")}
+    rows = [*[(0, prose(0, 80))] * 2, (1, None), (None, prose(1, 80)), (2, prose(2, 50_000))]
+    docs = documents(spark, rows).withColumns(extras | {"n_chars": F.lit(None).cast("long")})
+    expected = {"quality_rules": docs.where("text IS NOT NULL"), "simhash_near_dedup": docs.distinct()}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, data_dir)
         assert result.dtypes == docs.dtypes
-        assert bag(result) == bag(docs.dropna() if name == "quality_rules" else docs)
+        assert bag(result) == bag(expected.get(name, docs))
+    encoded = corpus_pipeline.encode_pieces(spark, docs, data_dir)
+    assert bag(encoded.select("doc_id", "text", "round_trip")) == bag((*row, True) for row in rows)
