@@ -12,8 +12,9 @@ caches as much of them as it has room for, and the code itself holds only blocks
 import mmap
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 
@@ -27,17 +28,23 @@ class Scratch:
     """A task's working space: ``block`` entries are handled at a time, and arrays over ``in_memory`` go to disk."""
 
     block: int = 1 << 16
-    in_memory: int = 1 << 22
+    in_memory: int = 1 << 20
 
     def array(self, size: int, dtype: type = np.int32) -> np.ndarray:
         return np.zeros(size, dtype) if size <= self.in_memory else self.disk_array(size, dtype)
 
     def disk_array(self, size: int, dtype: type = np.int32) -> np.ndarray:
-        """Zeros in a nameless file beside Spark's own spill files, which is gone once the array is."""
-        with tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None) as file:
+        with _spill_file() as file:
             file.truncate(max(1, size * np.dtype(dtype).itemsize))
             return np.frombuffer(mmap.mmap(file.fileno(), 0), dtype, size)
 
+    def spooled(self, blocks: Iterable[np.ndarray], dtype: type) -> np.ndarray:
+        """The blocks end to end on disk, without ever holding two of them."""
+        with _spill_file() as file:
+            file.writelines(block.astype(dtype).tobytes() for block in blocks)
+            file.flush()
+            return np.frombuffer(mmap.mmap(file.fileno(), 0), dtype)
+
     def blocks(self, size: int) -> Iterator[slice]:
         return (slice(start, min(start + self.block, size)) for start in range(0, size, self.block))
 
@@ -47,6 +54,11 @@ class Scratch:
         return bounds
 
 
+def _spill_file() -> BinaryIO:
+    """A nameless file beside Spark's own spill files. It is gone with its array, and no other task ever needs it."""
+    return tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
+
+
 def sort_suffixes(symbols: np.ndarray, scratch: Scratch = Scratch()) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of up to 2^30 symbols that end in their only 0, and the prefixes that neighbours share."""
     if len(symbols) == 1:

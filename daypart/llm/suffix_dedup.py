@@ -31,7 +31,7 @@ _SPANS = "doc_id long, version int, start int, end int"
 
 # Strings go to the stretch of this size in which their anchor first occurs, in pieces of at most so many.
 _STRETCH = 1024
-_TEXT_BYTES_PER_BUCKET = 24 << 20
+_TEXT_BYTES_PER_BUCKET = 16 << 20
 
 # Anchors seen so often in a sample are routed by themselves. That only spreads the work; it changes no result.
 _SAMPLED_SHARE = 1 / 64
@@ -56,7 +56,7 @@ def remove_repeated_bytes(
     other, and rows without one take no part. No rows give no rows, and the added columns replace any of the same names.
     """
     texts = docs.where(F.col("doc_id").isNotNull() & (F.length(_data()) >= length)).select("doc_id", "text")
-    routed = with_findings(texts, _routes(texts, length), lambda routes: F.struct(routes.alias("routes")))
+    routed = with_findings(texts, _routes(texts, length), lambda own: F.struct(own.alias("routes")), are_common=True)
     pieces = routed.select(*document_key(), F.inline(let(_data(), lambda data: _cut(data, F.col("routes"), length))))
     fresh, copies = _split_off_copies(pieces)
 
@@ -72,14 +72,17 @@ def remove_repeated_bytes(
         to_sort, copies = to_sort.unionByName(singles), copies.union(more_copies)
         total = to_sort.agg(F.sum(F.length("piece"))).first()[0]
 
+    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _repeats_in(*_spooled(batches, scratch), length, scratch)
+
     shards = max(math.ceil((total or 0) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     repeats = (
         to_sort.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
         .repartition(2 * shards, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _repeats_in(shard, length, scratch), _SPANS)
+        .applyInArrow(sort_shard, _SPANS)
     )
-    return with_findings(docs, repeats.union(copies), lambda spans: let(merged(spans), _report))
+    return with_findings(docs, repeats.union(copies), lambda spans: let(merged(spans), _report), are_common=True)
 
 
 def _data() -> Column:
@@ -220,17 +223,29 @@ def _route_shared(bucket: pa.Table) -> pa.Table:
     return pa.table(columns, names=["doc_id", "version", "start", "end", "route"])
 
 
-def _repeats_in(shard: pa.Table, length: int, scratch: Scratch) -> pa.Table:
+def _spooled(batches: Iterator[pa.RecordBatch], scratch: Scratch) -> tuple[np.ndarray, pa.Table]:
+    """Stream a shard's pieces to disk as one text, keeping only where each is from and its ``size`` there.
+
+    Bytes count from 2, each piece is followed by a 1, and the shard ends in a 0.
+    """
+    origins = []
+
+    def blocks() -> Iterator[np.ndarray]:
+        for batch in batches:
+            data, bounds = arrays.bytes_of(batch["piece"])
+            origins.append(batch.select(["doc_id", "version", "start"]).append_column("size", np.diff(bounds) + 1))
+            yield np.insert(data + np.uint16(2), bounds[1:], 1)
+        yield np.zeros(1)
+
+    return scratch.spooled(blocks(), np.uint16), pa.Table.from_batches(origins)
+
+
+def _repeats_in(symbols: np.ndarray, shard: pa.Table, length: int, scratch: Scratch) -> pa.RecordBatch:
     """The spans of a shard's pieces that are covered by strings which an earlier document has too."""
-    data, bounds = arrays.bytes_of(shard["piece"].combine_chunks())
-    ids = shard["doc_id"].to_numpy()
-    # Bytes count from 2, each piece is followed by a 1, and the shard ends in a 0.
-    starts = bounds + np.arange(len(bounds))
-    symbols, pieces = scratch.array(starts[-1] + 1, np.uint16), scratch.array(starts[-1] + 1)
-    for some in arrays.slices(np.diff(starts), scratch.block):
-        own, places = bounds[some.start : some.stop + 1], slice(starts[some.start], starts[some.stop])
-        symbols[places] = np.insert(data[own[0] : own[-1]] + np.uint16(2), own[1:] - own[0], 1)
-        pieces[places] = np.repeat(np.arange(some.start, some.stop), np.diff(own) + 1)
+    ids, sizes = shard["doc_id"].to_numpy(), shard["size"].to_numpy()
+    starts, pieces = arrays.bounds_of(sizes), scratch.array(len(symbols))
+    for some in arrays.slices(sizes, scratch.block):
+        pieces[starts[some.start] : starts[some.stop]] = np.repeat(np.arange(some.start, some.stop), sizes[some])
     suffixes, shared = sort_suffixes(symbols, scratch)
 
     def classes() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -253,7 +268,7 @@ def _repeats_in(shard: pa.Table, length: int, scratch: Scratch) -> pa.Table:
     edges = np.concatenate([np.flatnonzero(is_repeat[1:][own] != is_repeat[own]) + own.start for own in blocks])
     owners = pieces[edges[::2]]
     shifts = shard["start"].to_numpy()[owners] - starts[owners]
-    return pa.table(
+    return pa.record_batch(
         {
             "doc_id": ids[owners],
             "version": shard["version"].to_numpy()[owners],
