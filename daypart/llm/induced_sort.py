@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from daypart.llm import arrays
 
@@ -146,6 +148,20 @@ class _Level:
 
     def name_seeds(self) -> tuple[np.ndarray, int]:
         """Number the substrings from each seed to the next in sorted order, equal ones alike; and count the numbers."""
+        return self._name_by_sorting() if len(self.symbols) <= 4 * self.scratch.in_memory else self._name_by_induction()
+
+    def _name_by_sorting(self) -> tuple[np.ndarray, int]:
+        """Where the substrings fit in memory, sorting the distinct ones is far cheaper than two more sweeps."""
+        text, ends = self.keys.astype(">u4"), np.append(self.seeds[1:], self.seeds[-1]).astype(np.int64)
+        bodies = arrays.cut(text, 4 * np.append(self.seeds[0], ends)).dictionary_encode().indices.to_numpy()
+        codes = pa.array(bodies.astype(np.int64) << 32 | self.keys[ends]).dictionary_encode().indices.to_numpy()
+        examples = np.empty(codes.max() + 1, np.int64)
+        examples[codes] = np.arange(len(codes))
+        starts, sizes = self.seeds[examples], ends[examples] + 1 - self.seeds[examples]
+        distinct = arrays.cut(text[arrays.ranges(starts, sizes)], 4 * arrays.bounds_of(sizes))
+        return (pc.rank(distinct).to_numpy().astype(np.int32) - 1)[codes], len(distinct)
+
+    def _name_by_induction(self) -> tuple[np.ndarray, int]:
         scratch, seeds = self.scratch, self.seeds
         numbers = scratch.array(len(self.symbols))
         for block in scratch.blocks(len(seeds)):
@@ -154,7 +170,7 @@ class _Level:
 
         names, distinct, carried = scratch.array(len(seeds)), 0, 0
         for block in scratch.blocks(len(suffixes)):
-            found = numbers[suffixes[block]]
+            found = numbers.take(suffixes[block])
             at = np.flatnonzero(found)
             padded = np.concatenate([[carried], shared[block], [len(suffixes)]])
             common = np.minimum.reduceat(padded, np.append(0, at + 2))
@@ -176,27 +192,27 @@ class _Level:
     def ordered_seeds(self, order: np.ndarray, shared_names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The seeds in their final order. Each shares with the last its equal substrings and part of one more."""
         for block in self.scratch.blocks(len(order)):
-            previous = order[np.arange(block.start, block.stop) - 1]
-            a, b = self.seeds[order[block] + shared_names[block]], self.seeds[previous + shared_names[block]]
+            current, previous = order[block], order[np.arange(block.start, block.stop) - 1]
+            a, b = (self.seeds.take(numbers + shared_names[block]).astype(np.intp) for numbers in (current, previous))
             open_ = np.flatnonzero(a != b)
-            while len(open_ := open_[self.keys[a[open_]] == self.keys[b[open_]]]):
-                step = self.ahead[a[open_]]
+            while len(open_ := open_.compress(self.keys.take(a[open_]) == self.keys.take(b[open_]))):
+                step = self.ahead.take(a[open_])
                 a[open_] += step
                 b[open_] += step
-            own = self.seeds[order[block]]
+            own = self.seeds.take(current)
             yield own, a - own
 
     def induce(self, seeds: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         upward = DiskQueue(self.first_counts, self.scratch)
         for suffixes, shared in seeds:
-            keys = self.keys[suffixes]
+            keys = self.keys.take(suffixes)
             upward.push(keys, arrays.run_bounds(keys), suffixes, shared)
         self._sweep(upward, is_downward=False)
 
         downward = DiskQueue(self.counts[::-1], self.scratch)
         for block in reversed(list(self.scratch.blocks(len(upward.suffixes)))):
-            at = np.flatnonzero(~self.rises[upward.suffixes[block]])[::-1] + block.start
-            keys = len(self.counts) - 1 - self.keys[upward.suffixes[at]]
+            at = np.flatnonzero(~self.rises.take(upward.suffixes[block]))[::-1] + block.start
+            keys = len(self.counts) - 1 - self.keys.take(upward.suffixes[at])
             downward.push(keys, arrays.run_bounds(keys), upward.suffixes[at], upward.shared.take(at + 1, mode="wrap"))
         self._sweep(downward, is_downward=True)
 
@@ -213,14 +229,16 @@ class _Level:
         pushed_by = self.scratch.array(len(self.counts))
         low_ranks, lows = np.zeros(1, np.int64), np.zeros(1, np.int32)
         for first, suffixes, shared in queue:
-            behind = self.behind[suffixes]
+            behind = self.behind.take(suffixes)
             at = (behind < 0 if is_downward else behind > 0).nonzero()[0]
             if len(at):
                 sizes = np.abs(behind[at])
-                if sizes.max() > 1:
-                    at, sizes = at.repeat(sizes), arrays.ranges(1, sizes)
+                if len(longer := (sizes > 1).nonzero()[0]):
+                    more = sizes[longer] - 1
+                    at = np.concatenate([at, at[longer].repeat(more)])
+                    sizes = np.concatenate([np.ones_like(sizes), arrays.ranges(2, more)])
                 induced = suffixes[at] - sizes
-                keys = self.keys[induced]
+                keys = self.keys.take(induced)
                 keys, order = arrays.stable_order(len(self.counts) - 1 - keys if is_downward else keys)
                 at, runs = at[order], arrays.run_bounds(keys)
                 heads = runs[:-1]
@@ -237,9 +255,10 @@ class _Level:
                 pushed_by[keys[heads]] = first + 1 + at[runs[1:] - 1]
                 queue.push(keys, runs, induced[order], common)
 
-            tail = np.minimum.accumulate(shared[::-1])[::-1]
+            lowest = len(shared) - 1 - shared[::-1].argmin()
+            tail = np.minimum.accumulate(shared[lowest:][::-1])[::-1]
             steps, kept = arrays.run_bounds(tail)[1:] - 1, lows.searchsorted(tail[0])
-            low_ranks = np.concatenate([low_ranks[:kept], first + steps])
+            low_ranks = np.concatenate([low_ranks[:kept], first + lowest + steps])
             lows = np.concatenate([lows[:kept], tail[steps]])
 
     def count_in_symbols(self, suffixes: np.ndarray, shared: np.ndarray) -> None:
@@ -247,7 +266,7 @@ class _Level:
         for block in self.scratch.blocks(len(suffixes) - 1):
             common = shared[1:][block]
             a, b = suffixes[:-1][block] + common, suffixes[1:][block] + common
-            same = np.flatnonzero(self.symbols[a] == self.symbols[b])
+            same = np.flatnonzero(self.symbols.take(a) == self.symbols.take(b))
             common[same] += np.minimum(self.ahead[a[same]], self.ahead[b[same]])
 
 

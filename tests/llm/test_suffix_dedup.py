@@ -5,6 +5,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -34,11 +35,12 @@ def assert_exact(spark, rows, length=50, **options):
     assert bag(result.selectExpr("doc_id", "kept_bytes", "size(removed)")) == bag(without_repeats(rows, length))
 
 
+@pytest.mark.parametrize("in_memory", [0, 1000])
 @examples(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(st.lists(st.integers(1, 4), max_size=6), st.integers(1, 9)), max_size=8), st.integers(1, 300))
-def test_induced_sorting_gives_the_suffix_array_and_common_prefixes(repeats, block):
+def test_induced_sorting_gives_the_suffix_array_and_common_prefixes(in_memory, repeats, block):
     text = [symbol for unit, times in repeats for symbol in unit * times] + [0]
-    suffixes, shared = sort_suffixes(np.array(text), Scratch(block=block, in_memory=40))
+    suffixes, shared = sort_suffixes(np.array(text), Scratch(block=block, in_memory=in_memory))
     expected = sorted(range(len(text)), key=lambda at: text[at:])
     assert suffixes.tolist() == expected
     common = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(expected, expected[1:])]
