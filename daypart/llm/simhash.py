@@ -56,9 +56,35 @@ def near_duplicate_groups(
     fingerprint zero and link like any other. Repeated rows are all returned. A null ``doc_id`` never names a group,
     so a group of only such rows has a null name. Other columns are ignored, and no rows give no rows.
     """
+    groups = _with_keepers(docs, shingle_words, max_distance, pivots, tile_size)
+    return groups.select("doc_id", "version", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, pivots: int = 32, tile_size: int = 512
+) -> DataFrame:
+    """The rows of ``docs``, with their columns, that stay if each group keeps exactly one.
+
+    That is the row with the smallest ``doc_id``, nulls last. Of different texts with the same id, or with none, the
+    one with the smallest hash stays; of equal ones, any one.
+    """
+    groups = _with_keepers(docs, shingle_words, max_distance, pivots, tile_size)
+    fates = groups.groupBy("doc_id", "version").agg(F.count_if(F.col("keeper") == _precedence()).alias("firsts"))
+    fates = checkpointed(fates.where("firsts != 1"))
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    marked = with_findings(packed, fates, lambda found: F.struct(F.get(found, 0).firsts.alias("firsts")))
+    kept = marked.where("firsts IS NULL")
+    if not fates.where("firsts > 1").isEmpty():
+        kept = kept.unionByName(marked.where("firsts > 1").dropDuplicates(["doc_id", "text"]))
+    return kept.select("row.*")
+
+
+def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int, pivots: int, tile_size: int) -> DataFrame:
+    """Each row's key and ``fingerprint``, and as ``keeper`` the least ``_precedence`` in its group."""
     keyed = with_fingerprints(docs.select(*document_key(), "text"), shingle_words)
     prints = checkpointed(keyed.select("doc_id", "version", F.col("fingerprint").alias("node")))
-    distinct = checkpointed(prints.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
+    per_print = prints.groupBy("node").agg(F.min(_precedence()).alias("first"), F.count("*").alias("copies"))
+    distinct = checkpointed(per_print)
 
     table = F.array(*(F.bit_count(F.col("node").bitwiseXOR(_long(pivot))).cast("byte") for pivot in _pivots(pivots)))
     masks = map(_long, _bucket_masks(max_distance, distinct.count()))
@@ -72,25 +98,15 @@ def near_duplicate_groups(
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .select("node", "first", F.coalesce("component", "node").alias("component"))
     )
-    names = Lookup(grouped.groupBy("component").agg(F.min("first").alias("name")), ["component"])
-    named = Lookup(names.join(grouped, "inner").select("node", "name"), ["node"])
-    return named.join(prints, "left").select(
-        "doc_id", "version", F.col("node").alias("fingerprint"), F.coalesce("name", "doc_id").alias("component_id")
+    keepers = Lookup(grouped.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
+    by_print = Lookup(keepers.join(grouped, "inner").select("node", "keeper"), ["node"])
+    return by_print.join(prints, "left").select(
+        "doc_id", "version", F.col("node").alias("fingerprint"), F.coalesce("keeper", _precedence()).alias("keeper")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The rows of ``docs``, with their columns, that stay if each group keeps one row with its smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    fates = groups.groupBy("doc_id", "version").agg(F.count_if(is_first).alias("firsts"))
-    fates = checkpointed(fates.where("firsts != 1"))
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    marked = with_findings(packed, fates, lambda found: F.struct(F.get(found, 0).firsts.alias("firsts")))
-    kept = marked.where("firsts IS NULL")
-    if not fates.where("firsts > 1").isEmpty():
-        kept = kept.unionByName(marked.where("firsts > 1").dropDuplicates(["doc_id", "text"]))
-    return kept.select("row.*")
+def _precedence() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "version")
 
 
 def _ascii_lower(word: Column) -> Column:

@@ -71,3 +71,14 @@ def test_one_row_of_each_group_stays(spark):
     a, b, c = (prose(seed, 80) for seed in range(3))
     rows = [(5, a), (2, a), (2, a), (None, a), (3, b), (None, c), (None, c), (8, None), (9, "")]
     assert bag(simhash.drop_near_duplicates(documents(spark, rows))) == bag([(2, a), (3, b), (None, c), (8, None)])
+
+
+def test_different_texts_under_one_id_or_none_leave_one_row_whatever_their_order(spark):
+    a, b, c = (prose(seed, 2000) for seed in range(3))
+    near_a, near_b = with_words_changed(a, 1, 0), with_words_changed(b, 1, 0)
+    assert [name for _, name in groups([a, near_a, b, near_b, c])] == [0, 0, 2, 2, 4]
+    rows = [(1, a), (1, near_a), (1, c), (None, b), (None, near_b)]
+    kept = bag(simhash.drop_near_duplicates(documents(spark, rows)))
+    assert kept.total() == 3
+    assert kept[1, a] + kept[1, near_a] == kept[None, b] + kept[None, near_b] == kept[1, c] == 1
+    assert bag(simhash.drop_near_duplicates(documents(spark, rows[::-1]))) == kept
