@@ -76,8 +76,10 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
 
     Each seed starts with a mass of 1. A host keeps ``1 - damping`` of what reaches it and shares out the rest equally
     among its distinct neighbours, so scores do not shrink as the graph grows. It ends when no host receives more than
-    ``tolerance`` in a step.
+    ``tolerance`` in a step. Links are weighted once, so a step is one join, salted for hubs, and one aggregation.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("Scores settle only with a damping from 0 to below 1 and a positive tolerance.")
     both_ways = F.array(
         F.struct(F.lit(True).alias("is_trusted"), F.col("source").alias("host"), F.col("target").alias("neighbour")),
         F.struct(F.lit(False).alias("is_trusted"), F.col("target").alias("host"), F.col("source").alias("neighbour")),
@@ -85,17 +87,15 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     key = ["host", "is_trusted"]
     between_hosts = edges.where("source != target").select("source", "target").distinct()
     links = checkpointed(between_hosts.select(F.inline(both_ways)))
-    degrees = Lookup(links.groupBy(key).agg(F.count("*").alias("degree")), key)
-
-    arriving = checkpointed(seeds.select(key).dropna().distinct().withColumn("mass", F.lit(1.0)))
-    received = [arriving]
-    while (arriving.agg(F.max("mass")).first()[0] or 0) > tolerance:
-        shares = degrees.join(arriving, "inner").select(*key, (damping * F.col("mass") / F.col("degree")).alias("mass"))
-        sent = Lookup(shares, key).join(links, "inner")
-        arriving = checkpointed(
-            sent.groupBy(F.col("neighbour").alias("host"), "is_trusted").agg(F.sum("mass").alias("mass"))
-        )
-        received.append(arriving)
+    shares = Lookup(links.groupBy(key).agg((damping / F.count("*")).alias("share")), key)
+    weighted = checkpointed(shares.join(links, "inner"))
+
+    arriving = Lookup(seeds.select(key).dropna().distinct().withColumn("mass", F.lit(1.0)), key)
+    received = [arriving.rows]
+    while (arriving.rows.agg(F.max("mass")).first()[0] or 0) > tolerance:
+        by_receiver = arriving.join(weighted, "inner").groupBy(F.col("neighbour").alias("host"), "is_trusted")
+        arriving = Lookup(by_receiver.agg(F.sum(F.col("mass") * F.col("share")).alias("mass")), key)
+        received.append(arriving.rows)
 
     def score(side: Column) -> Column:
         return (1 - damping) * F.sum(F.when(side, F.col("mass")).otherwise(0.0))

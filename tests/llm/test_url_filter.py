@@ -6,7 +6,7 @@ import pytest
 from daypart.llm import queries
 from daypart.llm.url_filter import filter_urls, propagate
 from tests.llm.corpus import in_order
-from tests.support import frame, read_table
+from tests.support import NO_BROADCASTS, frame, read_table, settings
 
 PAGES = "page_id long, url string, html string"
 
@@ -68,6 +68,21 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert [scores[n][name] if n in scores else 0 for n in range(size)] == pytest.approx(exact, abs=1e-3)
 
 
+def test_a_hub_passes_on_all_its_distrust_where_nothing_is_broadcast(spark):
+    edges = spark.range(20_000).selectExpr("string(id) AS source", "'hub' AS target")
+    seeds = frame(spark, "host string, is_trusted boolean", [("hub", False)])
+    with settings(spark, NO_BROADCASTS):
+        scores = {row.host: row.distrust for row in propagate(edges, seeds, damping=0.8).collect()}
+    assert scores.pop("hub") == pytest.approx(0.2)
+    assert list(scores.values()) == pytest.approx([0.2 * 0.8 / 20_000] * 20_000)
+
+
+@pytest.mark.parametrize("unending", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_settings_under_which_scores_never_settle_are_refused(spark, unending):
+    with pytest.raises(ValueError, match="settle"):
+        filter_urls(frame(spark, PAGES, []), [], **unending)
+
+
 def test_the_query_judges_every_page(spark, corpus_dir):
     rows = in_order(queries.url_filter(spark, corpus_dir), "page_id")
     assert [row["page_id"] for row in rows] == sorted(page["page_id"] for page in read_table(corpus_dir, "pages"))
