@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from daypart.operators.frames import never_broadcast
 from daypart.operators.key_joins import Lookup
@@ -26,9 +27,14 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def document_key() -> list[Column]:
-    """``doc_id`` and a ``version``, which tells apart rows that share an id but not their text."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version")]
+def document_key(is_short: bool = False) -> list[Column]:
+    """``doc_id`` and a 64-bit ``version``, which tells apart rows that share an id, or have none, but not their text.
+
+    A version that ``is_short`` has 32 bits and confuses two of about 80,000 texts under one id. It is only for
+    operators in which rows without an id take no part.
+    """
+    version = F.hash("text") if is_short else F.xxhash64("text")
+    return [F.col("doc_id").cast("long").alias("doc_id"), version.alias("version")]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -57,7 +63,8 @@ def with_findings(
     gathered = findings.groupBy(F.struct("doc_id", "version").alias(key)).agg(
         F.sort_array(F.collect_set(finding)).alias(found)
     )
-    keyed = docs.withColumn(key, F.struct(*document_key()))
+    is_short = findings.schema["version"].dataType == IntegerType()
+    keyed = docs.withColumn(key, F.struct(*document_key(is_short)))
     if are_common:
         joined = keyed.join(never_broadcast(checkpointed(gathered)), key, "left")
     else:

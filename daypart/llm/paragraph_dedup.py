@@ -70,7 +70,8 @@ def remove_repeated_paragraphs(
     replace any of the same names.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    found = texts.select(*document_key(), whole_text().alias("text")).mapInArrow(partial(_units, similarity), _UNITS)
+    keyed = texts.select(*document_key(is_short=True), whole_text().alias("text"))
+    found = keyed.mapInArrow(partial(_units, similarity), _UNITS)
     numbers = {"unit": F.monotonically_increasing_id(), "is_paragraph": F.size("bands") > 0}
     units, words = stored(found.withColumns(numbers), "paragraphs"), ["digest", "opening"]
     paragraphs = units.where("is_paragraph").withColumn("node", F.col("unit"))

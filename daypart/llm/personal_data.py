@@ -6,7 +6,7 @@ import ipaddress
 import re
 import string
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import regex
@@ -38,9 +38,13 @@ _FAMILY_ENDINGS = ("ова", "ева", "ина", "ская", "ов", "ев", "и
 _TITLES = {
     **dict.fromkeys(("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr"), "male_name"),
     **dict.fromkeys(("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra"), "female_name"),
-    **dict.fromkeys(("Dr", "Prof"), "family_name"),
+    **dict.fromkeys(("Dr", "Prof"), "given_name"),
 }
-_KIND_OF_NAME = {name.capitalize(): kind for (kind, _), names in GIVEN_NAMES.items() for name in names}
+
+# A given name whose gender nothing shows has the kind given_name instead.
+GENDERED = ("female_name", "male_name")
+
+KIND_OF_NAME = {name.capitalize(): kind for (kind, _), names in GIVEN_NAMES.items() for name in names}
 
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}")
 _IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")
@@ -69,10 +73,10 @@ class Mention(NamedTuple):
     surface: str
 
 
-def find_mentions(text: str) -> list[Mention]:
+def find_mentions(text: str, kind_of_name: Mapping[str, str] = KIND_OF_NAME) -> list[Mention]:
     """The text's mentions in order. Of overlapping ones the first, and then the longest, counts."""
-    mentions = []
-    for start, end, kind in sorted([*_identifiers(text), *_names(text)], key=lambda span: (span[0], -span[1])):
+    mentions, spans = [], [*_identifiers(text), *_names(text, kind_of_name)]
+    for start, end, kind in sorted(spans, key=lambda span: (span[0], -span[1])):
         if not mentions or start >= mentions[-1].end:
             mentions.append(Mention(start, end, kind, _entity(kind, text[start:end]), text[start:end]))
     return mentions
@@ -95,10 +99,10 @@ def _is_ipv6(text: str) -> bool:
         return False
 
 
-def _names(text: str) -> Iterator[tuple[int, int, str]]:
+def _names(text: str, kind_of_name: Mapping[str, str]) -> Iterator[tuple[int, int, str]]:
     """A person is introduced by a title or a known given name before another name, and then known by either part."""
     seen = set(_CAPITALISED.findall(text))
-    if seen.isdisjoint(_TITLES) and seen.isdisjoint(_KIND_OF_NAME):
+    if seen.isdisjoint(_TITLES) and kind_of_name.keys().isdisjoint(seen):
         return
     words = list(_CAPITALISED.finditer(text))
 
@@ -106,15 +110,19 @@ def _names(text: str) -> Iterator[tuple[int, int, str]]:
         is_near = at + 1 < len(words) and text[words[at].end() : words[at + 1].start()] in gaps
         return words[at + 1][0] if is_near and words[at + 1][0] not in (words[at][0], *_TITLES) else None
 
-    kinds: dict[str, str] = {}
+    def learn(name: str | None, kind: str) -> None:
+        if name not in kinds or (kinds[name] == "given_name" and kind in GENDERED):
+            kinds[name] = kind
+
+    kinds: dict[str | None, str] = {}
     for at, word in enumerate(match[0] for match in words):
         if word in _TITLES and (name := following(at, (" ", ". "))):
             family = following(at + 1)
-            kinds.setdefault(name, _KIND_OF_NAME.get(name, _TITLES[word] if family else "family_name"))
-            kinds.setdefault(family, "family_name")
-        elif word in _KIND_OF_NAME and (family := following(at)):
-            kinds.setdefault(word, _KIND_OF_NAME[word])
-            kinds.setdefault(family, _KIND_OF_NAME.get(family, "family_name"))
+            learn(name, kind_of_name.get(name, _TITLES[word] if family else "family_name"))
+            learn(family, "family_name")
+        elif word in kind_of_name and (family := following(at)):
+            learn(word, kind_of_name[word])
+            learn(family, kind_of_name.get(family, "family_name"))
     yield from ((*word.span(), kinds[word[0]]) for word in words if word[0] in kinds)
 
 
@@ -147,20 +155,29 @@ class _Draws:
         return choices[(next(self._bytes) << 8 | next(self._bytes)) % len(choices)]
 
     def like(self, text: str) -> str:
-        """A digit for each digit, and a vowel or a consonant of the same script and case for each letter."""
+        """A digit for each digit, and a letter of the same script and case for each letter. Known vowels stay such."""
         return "".join(map(self._like, text))
 
     def _like(self, char: str) -> str:
         if not char.isalpha():
             return self.one_of(string.digits) if char.isalnum() else char
+        if _script_of(char) not in _LETTERS:
+            return self.one_of(_kindred_letters(char))
         vowels, consonants, *_ = _LETTERS[_script_of(char)]
         letter = self.one_of(vowels if unicodedata.normalize("NFD", char.lower())[0] in vowels else consonants)
         return letter.upper() if char.isupper() else letter
 
 
 def _script_of(text: str) -> str:
-    script = unicodedata.name(text[0], "").partition(" ")[0]
-    return script if script in _LETTERS else "LATIN"
+    return unicodedata.name(text[0], "").partition(" ")[0]
+
+
+def _kindred_letters(letter: str) -> Sequence[str]:
+    """The letters of the same script and case that Unicode places nearby; Latin ones for a sign that has hardly any."""
+    kind, first = (unicodedata.category(letter), _script_of(letter)), ord(letter) // 128 * 128
+    nearby = map(chr, range(first, first + 128))
+    kindred = [char for char in nearby if (unicodedata.category(char), _script_of(char)) == kind]
+    return kindred if len(kindred) >= 5 else string.ascii_lowercase
 
 
 def propose(key: bytes, kind: str, entity: str, attempt: int) -> str:
@@ -190,7 +207,9 @@ def propose(key: bytes, kind: str, entity: str, attempt: int) -> str:
 
 def _name_like(draws: _Draws, kind: str, name: str, attempt: int) -> str:
     script = _script_of(name)
-    if kind != "family_name" and attempt < 3:
+    if script not in _LETTERS:
+        return draws.like(name[0] * (attempt // 4) + name)
+    if (kind, script) in GIVEN_NAMES and attempt < 3:
         return draws.one_of(GIVEN_NAMES[kind, script])
     vowels, consonants, female, male = _LETTERS[script]
     family = next((ending for ending in _FAMILY_ENDINGS if name.endswith(ending)), "")

@@ -1,5 +1,7 @@
 """Each corpus operator applied to its whole input table, with the settings used in production."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from daypart.llm.token_counts import PrefixCounter
 from daypart.llm.url_filter import Rule, filter_urls
 from daypart.sources.inputs import Inputs
 
+log = logging.getLogger(__name__)
+
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
@@ -61,8 +65,10 @@ def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with surrogates for its personal data. Set ``spark.daypart.surrogateSecret`` to a private key."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
-    return replace_personal_data(_documents(spark, data_dir), key).select(
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can test guesses against these surrogates.", SURROGATE_KEY_SETTING)
+    return replace_personal_data(_documents(spark, data_dir), (key or _TRIAL_KEY).encode()).select(
         "doc_id",
         F.size("replacements").cast("long").alias("n_replaced"),
         "replacements",

@@ -57,8 +57,8 @@ def remove_repeated_bytes(
     """
     texts = docs.where(F.col("doc_id").isNotNull() & (F.length(_data()) >= length)).select("doc_id", "text")
     routed = with_findings(texts, _routes(texts, length), lambda own: F.struct(own.alias("routes")), are_common=True)
-    pieces = routed.select(*document_key(), F.inline(let(_data(), lambda data: _cut(data, F.col("routes"), length))))
-    fresh, copies = _split_off_copies(pieces)
+    pieces = let(_data(), lambda data: _cut(data, F.col("routes"), length))
+    fresh, copies = _split_off_copies(routed.select(*document_key(is_short=True), F.inline(pieces)))
 
     per_route = fresh.groupBy("route").agg(
         F.sum(F.length("piece")).alias("load"), (F.min("doc_id") < F.max("doc_id")).alias("is_contested")
@@ -97,7 +97,7 @@ def _report(removed: Column) -> Column:
 
 def _routes(texts: DataFrame, length: int) -> DataFrame:
     """Runs of ``strings`` that may repeat, from a ``start`` in a document, with the ``route`` that they take."""
-    keyed = texts.select(*document_key(), _data().alias("data"))
+    keyed = texts.select(*document_key(is_short=True), _data().alias("data"))
     sampled = keyed.sample(_SAMPLED_SHARE, seed=0)
     entry_lists = "bucket long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _ENTRY.items())
 

@@ -1,6 +1,6 @@
 """Replace personal data throughout a corpus by keyed surrogates, one for each entity and no two alike."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -8,27 +8,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypart.llm.columns import document_key, spliced, whole_text, with_findings
-from daypart.llm.personal_data import Mention, find_mentions, in_format_of, propose
+from daypart.llm.personal_data import GENDERED, KIND_OF_NAME, Mention, find_mentions, in_format_of, propose
 from daypart.operators.frames import never_broadcast
 from daypart.operators.key_joins import Lookup
 from daypart.session import checkpointed
 
-_MENTIONS = "doc_id long, version int, start int, end int, kind string, entity string, surface string"
+_MENTIONS = "doc_id long, version long, start int, end int, kind string, entity string, surface string"
 _MOST_ATTEMPTS = 64
 
 
-def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: bytes, female_names: Iterable[str] = (), male_names: Iterable[str] = ()
+) -> DataFrame:
     """Add to ``docs`` a ``surrogate_text``, and the ``replacements``: spans of ``text`` with a kind and a surrogate.
 
     It replaces e-mail, IPv4 and IPv6 addresses; phone, card, bank account and social security numbers; and people's
-    names in Latin, Cyrillic and Greek script. Surrogates keep the kind, a name's gender and script, and each mention's
-    layout. An entity has one surrogate in all documents, which no other entity has and which is no entity of the
-    corpus. The same corpus and ``key`` give the same result. The entities pass through the shared folder in clear.
+    names in scripts that have capitals. Surrogates keep the kind, the script, each mention's layout, and the gender of
+    a Latin, Cyrillic or Greek name. An entity has one surrogate in all documents, which no other entity has and which
+    is no entity of the corpus. The same corpus and ``key`` give the same result. The entities pass through the shared
+    folder in clear.
+
+    A person is recognised by a title or by a known given name; ``female_names`` and ``male_names`` add to those.
 
     Texts of any length count whole. A null text stays null; rows without a ``doc_id`` and repeated rows are treated
     like any other. No rows give no rows, and the added columns replace any of the same names.
     """
-    mentions = checkpointed(docs.select(*document_key(), whole_text().alias("text")).mapInArrow(_mentions, _MENTIONS))
+    added = {name.title(): kind for kind, names in zip(GENDERED, (female_names, male_names)) for name in names}
+    texts = docs.select(*document_key(), whole_text().alias("text"))
+    mentions = _with_genders(checkpointed(texts.mapInArrow(partial(_mentions, KIND_OF_NAME | added), _MENTIONS)))
     surrogates = Lookup(assign_surrogates(mentions.select("kind", "entity").distinct(), key), ["kind", "entity"])
     laid_out = F.arrow_udf(partial(_each, in_format_of), "string")("kind", "surface", "surrogate")
     replacements = surrogates.join(mentions, "inner").select(
@@ -58,6 +65,14 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"The corpus holds so many values of kind {waiting.first().kind} that no surrogate is free.")
 
 
+def _with_genders(mentions: DataFrame) -> DataFrame:
+    """A given name that shows no gender takes its commonest one in the corpus, and so shares that surrogate."""
+    gendered = mentions.where(F.col("kind").isin(*GENDERED))
+    usual = Lookup(gendered.groupBy("entity").agg(F.mode("kind", deterministic=True).alias("usual")), ["entity"])
+    kind = F.coalesce(F.when(F.col("kind") == "given_name", F.col("usual")), "kind")
+    return usual.join(mentions, "left").withColumn("kind", kind).drop("usual")
+
+
 def _report(replacements: Column) -> Column:
     text = F.when(F.col("text").isNotNull(), spliced(whole_text(), replacements, lambda it: it.surrogate))
     return F.struct(replacements.alias("replacements"), text.alias("surrogate_text"))
@@ -67,10 +82,11 @@ def _each(function, *columns):
     return pa.array(map(function, *(column.to_pylist() for column in columns)), pa.string())
 
 
-def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mentions(kind_of_name: Mapping[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = (pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string())
     for batch in batches:
-        found = [(row, *mention) for row, text in enumerate(batch["text"]) for mention in find_mentions(text.as_py())]
+        per_text = (find_mentions(text.as_py(), kind_of_name) for text in batch["text"])
+        found = [(row, *mention) for row, mentions in enumerate(per_text) for mention in mentions]
         if found:
             rows, *fields = zip(*found, strict=True)
             keys = {name: batch[name].take(list(rows)) for name in ("doc_id", "version")}

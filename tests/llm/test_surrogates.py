@@ -5,6 +5,7 @@ import re
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from daypart.llm import queries
 from daypart.llm.personal_data import GIVEN_NAMES, find_mentions, in_format_of, propose
@@ -52,6 +53,31 @@ def test_given_names_keep_gender_and_script(kind, script):
     assert invented.endswith(tuple("aаα")) == (kind == "female_name")
 
 
+@pytest.mark.parametrize(
+    ("text", "script"),
+    [
+        ("王伟@example.com", "Han"),
+        ("مريم@example.com", "Arabic"),
+        ("민준@example.com", "Hangul"),
+        ("さくら@example.com", "Hiragana"),
+        ("Dr. Պետրոսյան", "Armenian"),
+    ],
+)
+def test_letters_of_other_scripts_stay_in_their_script(text, script):
+    (mention,) = find_mentions(text)
+    surrogate = in_format_of(mention.kind, mention.surface, propose(KEY, mention.kind, mention.entity, 0))
+    old, new = mention.surface.partition("@")[0], surrogate.partition("@")[0]
+    assert new != old and new.istitle() == old.istitle()
+    assert regex.fullmatch(rf"\p{{{script}}}{{{len(old)}}}", new)
+
+
+def test_rows_without_an_id_never_get_each_others_replacements(spark):
+    many = spark.range(400_000).selectExpr("concat(left(sha1(string(id)), 12), '@example.com') AS text")
+    texts = many.groupBy(F.hash("text")).agg(F.collect_set("text").alias("same")).where("size(same) > 1").first().same
+    rows = in_order(replace_personal_data(documents(spark, [(None, text) for text in texts]), KEY))
+    assert {row["text"]: row["surrogate_text"] for row in rows} == {it: propose(KEY, "email", it, 0) for it in texts}
+
+
 def test_an_entity_has_one_surrogate_in_every_document_and_layout(spark):
     rows = [
         (0, "🙂 Анна Петрова, 017-555-0113. Петрова again."),
@@ -68,6 +94,15 @@ def test_an_entity_has_one_surrogate_in_every_document_and_layout(spark):
     assert [new[text] for text in ODD_TEXTS] == ODD_TEXTS
 
 
+def test_a_person_keeps_one_name_under_any_title_and_added_names_need_none(spark):
+    texts = ["Mr. Zoltan Kis", "Dr. Zoltan Kis", "Dr. Ilka Kis or Ms. Ilka Kis", "Prof. Robin Kis", "by Ngozi Kis"]
+    rows = in_order(replace_personal_data(documents(spark, texts), KEY, female_names=["ngozi"]))
+    assert rows[0]["surrogate_text"][3:] == rows[1]["surrogate_text"][3:] != texts[0][3:]
+    kinds = [row["replacements"][0]["kind"] for row in rows]
+    assert kinds == ["male_name", "male_name", "female_name", "given_name", "female_name"]
+    assert len({row["surrogate_text"].split()[-1] for row in rows}) == 1
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     addresses = [f"1.{a}.{b}.{c}" for a in range(1, 6) for b in range(1, 10) for c in range(1, 10)]
     first_tries = {propose(KEY, "ipv4", address, 0) for address in addresses}
@@ -76,8 +111,9 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert len(new) == len(addresses) and new.isdisjoint(addresses)
 
 
-def test_the_query_leaves_no_address_or_number_and_changes_nothing_else(spark, corpus_dir, corpus_texts):
+def test_the_query_leaves_no_address_or_number_and_changes_nothing_else(spark, corpus_dir, corpus_texts, caplog):
     personal = re.compile(r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
     for text, row in zip(corpus_texts, in_order(queries.pii_surrogates(spark, corpus_dir)), strict=True):
         assert personal.sub("", row["text"]) == personal.sub("", text)
         assert not any(value in row["text"] for value in personal.findall(text))
+    assert f"{queries.SURROGATE_KEY_SETTING} is not set" in caplog.text
