@@ -3,7 +3,7 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given, with ``n_chars`` following any change to ``text``. Null and empty texts
 go in the first stage but pass through any later one that meets them. Texts of any length count whole, repeated rows
-collapse in the second stage, and a row without a ``doc_id`` stays unless it has a near duplicate with one. Other
+collapse in the second stage, and there a row without a ``doc_id`` can stay only if no near duplicate has one. Other
 columns pass through whatever their names and nulls, except that the last stage replaces those that it adds. No
 documents give no rows.
 """
