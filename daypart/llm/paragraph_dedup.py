@@ -25,7 +25,7 @@ from daypart.operators.frames import never_broadcast
 from daypart.operators.key_joins import Lookup, salted_join
 from daypart.session import checkpointed, stored
 
-_UNITS = "doc_id long, version int, start int, end int, digest long, opening int, bands array<long>"
+_UNITS = "doc_id long, version int, start int, end int, digest long, opening int, is_paragraph boolean, bands array<long>"
 _CHARS_PER_TILE_PLACE = 4096
 _SHINGLES_AT_A_TIME = 4096
 
@@ -34,15 +34,14 @@ _SHINGLES_AT_A_TIME = 4096
 class Similarity:
     """What counts as a repeat. Words are compared with A to Z in lower case.
 
-    Lines of ``min_words`` or more are paragraphs; shorter ones recur by chance and are left alone. Two are alike if
-    the Jaccard similarity of their ``shingle_words``-word shingles reaches ``threshold``. A pair right at the
+    Every line with a word is a paragraph. Two are alike if the Jaccard similarity of their ``shingle_words``-word
+    shingles reaches ``threshold``; a shorter line is one shingle, and so alike only to its equals. A pair right at the
     threshold is found with probability ``recall``, closer ones more surely. A run of ``passage_words`` that two
     documents share always loses at least half of its words in the later one; None turns that off.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    min_words: int = 10
     recall: float = 0.999
     max_hashes: int = 64
     passage_words: int | None = 50
@@ -72,8 +71,8 @@ def remove_repeated_paragraphs(
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     keyed = texts.select(*document_key(is_short=True), whole_text().alias("text"))
     found = keyed.mapInArrow(partial(_units, similarity), _UNITS)
-    numbers = {"unit": F.monotonically_increasing_id(), "is_paragraph": F.size("bands") > 0}
-    units, words = stored(found.withColumns(numbers), "paragraphs"), ["digest", "opening"]
+    numbered = found.withColumn("unit", F.monotonically_increasing_id())
+    units, words = stored(numbered, "paragraphs"), ["digest", "opening"]
     paragraphs = units.where("is_paragraph").withColumn("node", F.col("unit"))
 
     classes = units.groupBy(words).agg(F.min("unit").alias("node"), F.count("*").alias("copies"))
@@ -154,7 +153,10 @@ def _alike(similarity: Similarity, members: pa.StructArray, n: int) -> np.ndarra
 
 
 def _units(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Paragraphs with their bands, and excerpts with none. ``digest`` and ``opening`` together identify the words."""
+    """Paragraphs and excerpts, whose words ``digest`` and ``opening`` together identify.
+
+    Excerpts and lines shorter than a shingle match only their equals, so they have no bands.
+    """
     for batch in batches:
         for rows in arrays.chunks(batch["text"], 1 << 20):
             yield _units_of(batch[rows], similarity)
@@ -169,13 +171,16 @@ def _units_of(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
 
     lines = np.union1d(bounds, np.flatnonzero(data == ord("\n")) + 1)
     firsts = np.searchsorted(words.starts, lines)
-    chosen = np.flatnonzero(np.diff(firsts) >= max(similarity.min_words, similarity.shingle_words))
+    chosen = np.flatnonzero(np.diff(firsts))
     firsts, sizes = firsts[chosen], np.diff(firsts)[chosen]
     positions = arrays.ranges(0, sizes)
     placed = hashes[positions + np.repeat(firsts, sizes)] + positions.view(np.uint64) * np.uint64(arrays.GOLDEN)
     digests = np.add.reduceat(arrays.mix(placed), arrays.bounds_of(sizes)[:-1])
-    counts = sizes - similarity.shingle_words + 1
-    bands = _bands(shingles[arrays.ranges(firsts, counts)], counts, *similarity.banding())
+    is_banded = sizes >= similarity.shingle_words
+    counts = sizes[is_banded] - similarity.shingle_words + 1
+    bands = _bands(shingles[arrays.ranges(firsts[is_banded], counts)], counts, *similarity.banding())
+    openings = (hashes[firsts] >> 32).astype(np.uint32)
+    openings[is_banded] = shingles[firsts[is_banded]]
     starts, ends = lines[chosen], lines[chosen + 1]
 
     if similarity.passage_words:
@@ -184,11 +189,11 @@ def _units_of(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
         passages = np.diff(words.bounds) - similarity.passage_words + 1
         at = _winnowed(windows, similarity.passage_words - width + 1, words.bounds[:-1], passages)
         starts, ends = np.append(starts, words.starts[at]), np.append(ends, words.ends[at + width - 1])
-        firsts, digests = np.append(firsts, at), np.append(digests, windows[at])
+        openings, digests = np.append(openings, shingles[at]), np.append(digests, windows[at])
 
     rows, skipped = np.searchsorted(bounds, starts, "right") - 1, arrays.continuation_bytes(data)
     origins, starts, ends = (places - np.searchsorted(skipped, places) for places in (bounds[rows], starts, ends))
-    band_bounds = np.minimum(np.arange(len(rows) + 1), len(bands)) * bands.shape[1]
+    band_bounds = arrays.bounds_of(np.pad(is_banded, (0, len(rows) - len(chosen)))) * bands.shape[1]
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(rows),
@@ -196,7 +201,8 @@ def _units_of(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
             "start": (starts - origins).astype(np.int32),
             "end": (ends - origins).astype(np.int32),
             "digest": digests.view(np.int64),
-            "opening": shingles[firsts].view(np.int32),
+            "opening": openings.view(np.int32),
+            "is_paragraph": np.arange(len(rows)) < len(chosen),
             "bands": arrays.lists(bands.ravel().view(np.int64), band_bounds),
         }
     )

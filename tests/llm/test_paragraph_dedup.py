@@ -10,8 +10,8 @@ from tests.support import NO_BROADCASTS, settings
 def without_repeats(texts):
     """Compare every pair of paragraphs and keep the first of each component."""
     lines = [(n, line) for n, text in enumerate(texts) for line in re.findall(".*\n?", text or "")]
-    words = {at: found for at, (_, line) in enumerate(lines) if len(found := line.encode().lower().split()) >= 10}
-    sets = [set(zip(*(found[offset:] for offset in range(5)))) for found in words.values()]
+    words = {at: found for at, (_, line) in enumerate(lines) if (found := line.encode().lower().split())}
+    sets = [set(zip(*(found[offset:] for offset in range(5)))) or {tuple(found)} for found in words.values()]
     names = smallest_reachable(len(sets), lambda a, b: 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])))
     removed = {at for number, at in enumerate(words) if names[number] != number}
     kept = [text and "" for text in texts]
@@ -37,6 +37,23 @@ def test_removals_match_all_pairs_also_in_large_buckets(spark, corpus_texts):
         assert [row["deduplicated_text"] for row in in_order(result)] == without_repeats(texts)
 
 
+def test_short_lines_and_short_documents_are_kept_once(spark):
+    notice, shorts = prose(0, 9), [prose(words, words) for words in range(1, 9)]
+    bodies = [prose(seed, 20) for seed in range(10, 40)]
+    cases = [
+        (f"{notice}\n{bodies[0]}", f"{notice}\n{bodies[0]}"),
+        *((f"{notice}\n{body}", body) for body in bodies[1:]),
+        (f"{notice} more", ""),
+        *((short, short) for short in shorts),
+        *((short, "") for short in reversed(shorts)),
+        ("to top\n\ntop to\n\nTo  Top\nto", "to top\n\ntop to\n\nto"),
+    ]
+    texts, kept = zip(*cases)
+    rows = in_order(remove_repeated_paragraphs(documents(spark, texts)))
+    assert tuple(row["deduplicated_text"] for row in rows) == kept
+    assert all(row["copied_from"] == [0] for row in rows[1 : len(bodies) + 1])
+
+
 def test_passages_are_found_inside_paragraphs_and_long_texts(spark):
     passage, long = prose(0, 50, 25), prose(1, 100_000, 50_000)
     rows = [
