@@ -1,7 +1,8 @@
 """Allow or block pages: by rules where one fits, and otherwise by their host's standing in the link graph.
 
 Trust flows from trusted hosts along links, since good sites link to good sites. Distrust flows from blocked hosts
-against links, since a site answers for what it links to but not for who links to it. Both are personalised PageRank.
+against links, since a site answers for what it links to but not for who links to it. Both are personalised PageRank:
+trust is the rank that the trusted hosts give a host, and distrust the rank that a host gives the blocked ones.
 """
 
 import string
@@ -74,9 +75,12 @@ def seeds_from(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> Data
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that ``seeds`` reach over ``edges`` (``source``, ``target``).
 
-    Each seed starts with a mass of 1. A host keeps ``1 - damping`` of what reaches it and shares out the rest equally
-    among its distinct neighbours, so scores do not shrink as the graph grows. It ends when no host receives more than
-    ``tolerance`` in a step. Links are weighted once, so a step is one join, salted for hubs, and one aggregation.
+    Each seed starts with a mass of 1, and a host scores ``1 - damping`` of what reaches it. In both directions a link
+    carries ``damping`` divided by the number of hosts that its source links to. So a host shares out its trust among
+    those and takes on their mean distrust, however many others link to them.
+
+    It ends when no host receives more than ``tolerance`` in a step.
+    Links are weighted once, so a step is one join, salted for hubs, and one aggregation.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Scores settle only with a damping from 0 to below 1 and a positive tolerance.")
@@ -85,10 +89,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         F.struct(F.lit(False).alias("is_trusted"), F.col("target").alias("host"), F.col("source").alias("neighbour")),
     )
     key = ["host", "is_trusted"]
-    between_hosts = edges.where("source != target").select("source", "target").distinct()
-    links = checkpointed(between_hosts.select(F.inline(both_ways)))
-    shares = Lookup(links.groupBy(key).agg((damping / F.count("*")).alias("share")), key)
-    weighted = checkpointed(shares.join(links, "inner"))
+    links = checkpointed(edges.where("source != target").select("source", "target").distinct())
+    shares = Lookup(links.groupBy("source").agg((damping / F.count("*")).alias("share")), ["source"])
+    weighted = checkpointed(shares.join(links, "inner").select(F.inline(both_ways), "share"))
 
     arriving = Lookup(seeds.select(key).dropna().distinct().withColumn("mass", F.lit(1.0)), key)
     received = [arriving.rows]

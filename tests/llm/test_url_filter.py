@@ -52,6 +52,20 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert {row.host for row in result.collect()} == {"casino.com", "feeder.com", "backer.com"}
 
 
+@pytest.mark.parametrize("feeders, target", [(2, "casino"), (3, "casino"), (20_000, "casino"), (20_000, "relay")])
+def test_a_link_farm_is_blocked_whatever_its_size(spark, feeders, target):
+    # Made-up sites and the sites that they link to.
+    links = {"casino": [], "relay": ["casino"], "directory": ["casino", "news", "maps", "weather"]}
+    links |= {f"feeder{n}": [target] for n in range(feeders)}
+    rows = [
+        (n, f"https://{name}.com/", "".join(f"<a href='//{other}.com/'>" for other in others))
+        for n, (name, others) in enumerate(links.items())
+    ]
+    judged = in_order(filter_urls(frame(spark, PAGES, rows), []), "page_id")
+    assert len(judged) == len(rows)
+    assert [row["host"] for row in judged if row["verdict"] != "block"] == ["directory.com"]
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     draw, size, damping = random.Random(0), 30, 0.3
     pairs = [(draw.randrange(size), draw.choice([0, draw.randrange(size)])) for _ in range(120)]
@@ -62,9 +76,9 @@ def test_scores_solve_the_pagerank_equations(spark):
     linked = np.zeros((size, size))
     linked[tuple(zip(*pairs))] = 1
     np.fill_diagonal(linked, 0)
-    for name, graph, sources in (("trust", linked, [1, 2]), ("distrust", linked.T, [0])):
-        steps = graph / np.maximum(graph.sum(axis=1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(size) - damping * steps.T, (1 - damping) * np.isin(range(size), sources))
+    shares = linked / np.maximum(linked.sum(axis=1, keepdims=True), 1)
+    for name, steps, sources in (("trust", shares.T, [1, 2]), ("distrust", shares, [0])):
+        exact = np.linalg.solve(np.eye(size) - damping * steps, (1 - damping) * np.isin(range(size), sources))
         assert [scores[n][name] if n in scores else 0 for n in range(size)] == pytest.approx(exact, abs=1e-3)
 
 
@@ -74,7 +88,7 @@ def test_a_hub_passes_on_all_its_distrust_where_nothing_is_broadcast(spark):
     with settings(spark, NO_BROADCASTS):
         scores = {row.host: row.distrust for row in propagate(edges, seeds, damping=0.8).collect()}
     assert scores.pop("hub") == pytest.approx(0.2)
-    assert list(scores.values()) == pytest.approx([0.2 * 0.8 / 20_000] * 20_000)
+    assert list(scores.values()) == pytest.approx([0.2 * 0.8] * 20_000)
 
 
 @pytest.mark.parametrize("unending", [{"damping": 1.0}, {"tolerance": 0.0}])
