@@ -79,7 +79,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     carries ``damping`` divided by the number of hosts that its source links to. So a host shares out its trust among
     those and takes on their mean distrust, however many others link to them.
 
-    It ends when no host receives more than ``tolerance`` in a step.
+    It ends when all hosts together receive at most ``tolerance`` in a step, which bounds the error of every score.
     Links are weighted once, so a step is one join, salted for hubs, and one aggregation.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
@@ -95,7 +95,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
 
     arriving = Lookup(seeds.select(key).dropna().distinct().withColumn("mass", F.lit(1.0)), key)
     received = [arriving.rows]
-    while (arriving.rows.agg(F.max("mass")).first()[0] or 0) > tolerance:
+    while (arriving.rows.agg(F.sum("mass")).first()[0] or 0) > tolerance:
         by_receiver = arriving.join(weighted, "inner").groupBy(F.col("neighbour").alias("host"), "is_trusted")
         arriving = Lookup(by_receiver.agg(F.sum(F.col("mass") * F.col("share")).alias("mass")), key)
         received.append(arriving.rows)

@@ -91,6 +91,15 @@ def test_a_hub_passes_on_all_its_distrust_where_nothing_is_broadcast(spark):
     assert list(scores.values()) == pytest.approx([0.2 * 0.8] * 20_000)
 
 
+@pytest.mark.parametrize("name, ends", [("trust", ("source", "target")), ("distrust", ("target", "source"))])
+def test_a_host_two_hops_behind_a_hub_gets_its_exact_score(spark, name, ends):
+    middle = spark.range(20_000).selectExpr("string(id) AS host")
+    edges = middle.selectExpr("'hub'", "host").union(middle.selectExpr("host", "'behind'")).toDF(*ends)
+    seeds = frame(spark, "host string, is_trusted boolean", [("hub", name == "trust")])
+    scores = {row.host: row[name] for row in propagate(edges, seeds).collect()}
+    assert scores.get("behind", 0) == pytest.approx(0.15 * 0.85**2)
+
+
 @pytest.mark.parametrize("unending", [{"damping": 1.0}, {"tolerance": 0.0}])
 def test_settings_under_which_scores_never_settle_are_refused(spark, unending):
     with pytest.raises(ValueError, match="settle"):
