@@ -4,7 +4,8 @@ Equal paragraphs first collapse into one. Those that then agree in a band of the
 exact Jaccard similarity of their word shingles, and every component of verified links keeps its first paragraph.
 
 A passage pasted into the middle of another paragraph leaves the two paragraphs dissimilar. So documents also yield
-excerpts, at places that their own words decide, and equal excerpts are clustered along with the paragraphs.
+excerpts, at places that their own words decide, and equal excerpts are clustered along with the paragraphs. Where
+words remain near a removed excerpt, all windows around it and its equals are compared, so the whole shared run goes.
 """
 
 import math
@@ -15,17 +16,19 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypart.llm import arrays
 from daypart.llm.buckets import linked_components
-from daypart.llm.columns import document_key, excerpts, let, merged, spliced, whole_text, with_findings
+from daypart.llm.columns import document_key, excerpts, let, merged, span, spliced, whole_text, with_findings
 from daypart.operators.frames import never_broadcast
 from daypart.operators.key_joins import Lookup, salted_join
 from daypart.session import checkpointed, stored
 
-_UNITS = "doc_id long, version int, start int, end int, digest long, opening int, is_paragraph boolean, bands array<long>"
+_WINDOWS = "doc_id long, version int, start int, end int, digest long, opening int"
+_UNITS = f"{_WINDOWS}, before int, after int, is_paragraph boolean, bands array<long>"
+_WORDS = ["digest", "opening"]
 _CHARS_PER_TILE_PLACE = 4096
 _SHINGLES_AT_A_TIME = 4096
 
@@ -37,7 +40,7 @@ class Similarity:
     Every line with a word is a paragraph. Two are alike if the Jaccard similarity of their ``shingle_words``-word
     shingles reaches ``threshold``; a shorter line is one shingle, and so alike only to its equals. A pair right at the
     threshold is found with probability ``recall``, closer ones more surely. A run of ``passage_words`` that two
-    documents share always loses at least half of its words in the later one; None turns that off.
+    documents share, or a longer one, is always removed whole from the later one; None turns that off.
     """
 
     threshold: float = 0.8
@@ -46,6 +49,10 @@ class Similarity:
     max_hashes: int = 64
     passage_words: int | None = 50
 
+    @property
+    def excerpt_words(self) -> int:
+        return max(self.passage_words // 2 + 1, self.shingle_words)
+
     def banding(self) -> tuple[int, int]:
         """The number of bands and of hashes in each: the most selective that reach ``recall`` within ``max_hashes``."""
         for rows in range(self.max_hashes, 0, -1):
@@ -71,13 +78,12 @@ def remove_repeated_paragraphs(
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     keyed = texts.select(*document_key(is_short=True), whole_text().alias("text"))
     found = keyed.mapInArrow(partial(_units, similarity), _UNITS)
-    numbered = found.withColumn("unit", F.monotonically_increasing_id())
-    units, words = stored(numbered, "paragraphs"), ["digest", "opening"]
+    units = stored(found.withColumn("unit", F.monotonically_increasing_id()), "paragraphs")
     paragraphs = units.where("is_paragraph").withColumn("node", F.col("unit"))
 
-    classes = units.groupBy(words).agg(F.min("unit").alias("node"), F.count("*").alias("copies"))
+    classes = units.groupBy(_WORDS).agg(F.min("unit").alias("node"), F.count("*").alias("copies"))
     repeated = checkpointed(classes.where("copies > 1").drop("copies"))
-    equals = stored(salted_join(units.drop("bands"), repeated, words, "inner").drop(*words), "equal-paragraphs")
+    equals = stored(salted_join(units.drop("bands"), repeated, _WORDS, "inner").drop(*_WORDS), "equal-paragraphs")
     represented = Lookup(equals.where("is_paragraph AND unit != node").select("unit"), ["unit"])
     members = represented.join(paragraphs, "left_anti").select(
         F.explode("bands").alias("bucket"),
@@ -93,10 +99,50 @@ def remove_repeated_paragraphs(
     keepers = clustered.groupBy("component").agg(F.min(place).alias("keeper"))
     is_later = F.when(F.col("is_paragraph"), place != F.col("keeper")).otherwise(F.expr("doc_id != keeper.doc_id"))
     later = salted_join(clustered, keepers, ["component"], "inner").where(is_later)
-    removals = later.select("doc_id", "version", "start", "end", F.col("keeper.doc_id").alias("source"))
+    later = stored(later.withColumn("source", F.col("keeper.doc_id")).drop("keeper", "component", "unit"), "repeats")
+    removals = later.select("doc_id", "version", "start", "end", "source")
+    if similarity.passage_words:
+        unfinished = Lookup(_with_words_nearby(later), ["node"]).join(equals, "left_semi")
+        removals = removals.unionByName(_repeats_around(texts, unfinished, similarity))
     return with_findings(docs, removals, _report, are_common=True)
 
 
+def _surroundings() -> list[Column]:
+    """The span of all the passages that hold an excerpt."""
+    return [(F.col("start") - F.col("before")).alias("start"), (F.col("end") + F.col("after")).alias("end")]
+
+
+def _with_words_nearby(removed: DataFrame) -> DataFrame:
+    """The ``node`` of each removed excerpt whose surroundings are not yet removed whole."""
+    by_document = removed.groupBy("doc_id", "version").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans"),
+        F.collect_list(F.when(~F.col("is_paragraph"), F.struct(*_surroundings(), "node"))).alias("surroundings"),
+    )
+    cuts = F.transform(merged(F.col("spans")), lambda it: span(it.start, it.end, node=F.lit(None).cast("long")))
+    in_order = Window.partitionBy("doc_id", "version").orderBy("start")
+    return (
+        by_document.select("doc_id", "version", F.inline(F.concat(cuts, "surroundings")))
+        .withColumn("cut_until", F.max(F.when(F.col("node").isNull(), F.col("end")).otherwise(0)).over(in_order))
+        .where("end > cut_until")
+        .select("node")
+        .distinct()
+    )
+
+
+def _repeats_around(texts: DataFrame, places: DataFrame, similarity: Similarity) -> DataFrame:
+    """The windows around the excerpts at ``places`` that an earlier document, their ``source``, has there too."""
+
+    def pieces(spans: Column) -> Column:
+        return F.struct(spans.start.alias("start"), excerpts(whole_text(), spans).alias("piece"))
+
+    cut = with_findings(texts, places.select("doc_id", "version", *_surroundings()), lambda it: let(merged(it), pieces))
+    keyed = cut.select(*document_key(is_short=True), F.inline(F.arrays_zip("start", "piece")))
+    windows = stored(keyed.mapInArrow(partial(_windows, similarity), _WINDOWS), "windows")
+    holders = windows.groupBy(_WORDS).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+    shared = checkpointed(holders.where("source < last").drop("last"))
+    return salted_join(windows, shared, _WORDS, "inner").where("doc_id != source").drop(*_WORDS)
+
+
 def _report(removals: Column) -> Column:
     def fields(spans: Column) -> Column:
         text = F.when(F.col("text").isNotNull(), spliced(whole_text(), spans, lambda _: F.lit("")))
@@ -155,19 +201,51 @@ def _alike(similarity: Similarity, members: pa.StructArray, n: int) -> np.ndarra
 def _units(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Paragraphs and excerpts, whose words ``digest`` and ``opening`` together identify.
 
-    Excerpts and lines shorter than a shingle match only their equals, so they have no bands.
+    Excerpts and lines shorter than a shingle match only their equals, so they have no bands. The passages that hold an
+    excerpt reach so many code points ``before`` and ``after`` it.
     """
     for batch in batches:
         for rows in arrays.chunks(batch["text"], 1 << 20):
             yield _units_of(batch[rows], similarity)
 
 
+def _windows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of ``excerpt_words`` in each ``piece``, which lies at ``start`` in its document."""
+    width = similarity.excerpt_words
+    for pieces in (batch[rows] for batch in batches for rows in arrays.chunks(batch["piece"], 1 << 20)):
+        data, bounds = arrays.bytes_of(pieces["piece"])
+        words, hashes, shingles = _hashed_words(data, bounds, similarity.shingle_words)
+        counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
+        at, rows = arrays.ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+        origins, starts, ends = _in_code_points(data, bounds[:-1], words.starts[at], words.ends[at + width - 1])
+        shifts = (pieces["start"].to_numpy() - origins)[rows]
+        yield pa.record_batch(
+            {
+                "doc_id": pieces["doc_id"].take(rows),
+                "version": pieces["version"].take(rows),
+                "start": (starts + shifts).astype(np.int32),
+                "end": (ends + shifts).astype(np.int32),
+                "digest": arrays.window_hashes(hashes, width)[at].view(np.int64),
+                "opening": shingles[at].view(np.int32),
+            }
+        )
+
+
+def _hashed_words(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[arrays.Words, np.ndarray, np.ndarray]:
+    """The words, their hashes, and a shorter hash of each shingle of ``width`` words."""
+    words = arrays.split_words(np.frombuffer(data.tobytes().lower(), np.uint8), bounds)
+    hashes = pd.util.hash_array(words.distinct.to_numpy(zero_copy_only=False), categorize=False)[words.codes]
+    return words, hashes, (arrays.window_hashes(hashes, width) >> 32).astype(np.uint32)
+
+
+def _in_code_points(data: np.ndarray, *offsets: np.ndarray) -> list[np.ndarray]:
+    skipped = arrays.continuation_bytes(data)
+    return [places - np.searchsorted(skipped, places) for places in offsets]
+
+
 def _units_of(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     data, bounds = arrays.bytes_of(docs["text"])
-    data = np.frombuffer(data.tobytes().lower(), np.uint8)
-    words = arrays.split_words(data, bounds)
-    hashes = pd.util.hash_array(words.distinct.to_numpy(zero_copy_only=False), categorize=False)[words.codes]
-    shingles = (arrays.window_hashes(hashes, similarity.shingle_words) >> 32).astype(np.uint32)
+    words, hashes, shingles = _hashed_words(data, bounds, similarity.shingle_words)
 
     lines = np.union1d(bounds, np.flatnonzero(data == ord("\n")) + 1)
     firsts = np.searchsorted(words.starts, lines)
@@ -181,18 +259,21 @@ def _units_of(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     bands = _bands(shingles[arrays.ranges(firsts[is_banded], counts)], counts, *similarity.banding())
     openings = (hashes[firsts] >> 32).astype(np.uint32)
     openings[is_banded] = shingles[firsts[is_banded]]
-    starts, ends = lines[chosen], lines[chosen + 1]
+    starts, ends = lefts, rights = lines[chosen], lines[chosen + 1]
 
     if similarity.passage_words:
-        width = max(similarity.passage_words // 2 + 1, similarity.shingle_words)
+        width, slack = similarity.excerpt_words, similarity.passage_words - similarity.excerpt_words
         windows = arrays.window_hashes(hashes, width)
         passages = np.diff(words.bounds) - similarity.passage_words + 1
-        at = _winnowed(windows, similarity.passage_words - width + 1, words.bounds[:-1], passages)
+        at = _winnowed(windows, slack + 1, words.bounds[:-1], passages)
         starts, ends = np.append(starts, words.starts[at]), np.append(ends, words.ends[at + width - 1])
         openings, digests = np.append(openings, shingles[at]), np.append(digests, windows[at])
+        following = np.searchsorted(words.bounds, at, "right")
+        lefts = np.append(lefts, words.starts[np.maximum(at - slack, words.bounds[following - 1])])
+        rights = np.append(rights, words.ends[np.minimum(at + width + slack, words.bounds[following]) - 1])
 
-    rows, skipped = np.searchsorted(bounds, starts, "right") - 1, arrays.continuation_bytes(data)
-    origins, starts, ends = (places - np.searchsorted(skipped, places) for places in (bounds[rows], starts, ends))
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    origins, starts, ends, lefts, rights = _in_code_points(data, bounds[rows], starts, ends, lefts, rights)
     band_bounds = arrays.bounds_of(np.pad(is_banded, (0, len(rows) - len(chosen)))) * bands.shape[1]
     return pa.record_batch(
         {
@@ -202,6 +283,8 @@ def _units_of(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
             "end": (ends - origins).astype(np.int32),
             "digest": digests.view(np.int64),
             "opening": openings.view(np.int32),
+            "before": (starts - lefts).astype(np.int32),
+            "after": (rights - ends).astype(np.int32),
             "is_paragraph": np.arange(len(rows)) < len(chosen),
             "bands": arrays.lists(bands.ravel().view(np.int64), band_bounds),
         }

@@ -54,6 +54,23 @@ def test_short_lines_and_short_documents_are_kept_once(spark):
     assert all(row["copied_from"] == [0] for row in rows[1 : len(bodies) + 1])
 
 
+def test_a_shared_run_is_removed_from_its_first_word_to_its_last(spark):
+    cases = []
+    for size in (50, 51, 63, 75, 120, 400):
+        run = prose(size, size, 45)
+        start, end = run.rsplit(" ", 3)[0], run.split(" ", 3)[3]
+        frames = [f"{prose(1000 * size + n, 30)} {{}} {prose(2000 * size + n + 500, 30)}" for n in range(4)]
+        # The first document to hold an excerpt need not be the one that shares the longest run around it.
+        if size > 60:
+            cases += [(frames[0].format(start), None), (frames[1].format(end), None)]
+        cases += [(frames[2].format(run), None), (frames[3].format(run), frames[3].format(""))]
+    with settings(spark, NO_BROADCASTS):
+        rows = in_order(remove_repeated_paragraphs(documents(spark, [text for text, _ in cases])))
+    expected = {n: kept for n, (_, kept) in enumerate(cases) if kept}
+    assert {n: rows[n]["deduplicated_text"] for n in expected} == expected
+    assert rows[0]["removed"] == []
+
+
 def test_passages_are_found_inside_paragraphs_and_long_texts(spark):
     passage, long = prose(0, 50, 25), prose(1, 100_000, 50_000)
     rows = [
@@ -69,7 +86,7 @@ def test_passages_are_found_inside_paragraphs_and_long_texts(spark):
     result = remove_repeated_paragraphs(documents(spark, rows))
     first, pasted, clean, original, copy, doubled, *others = in_order(result)
     assert all(row["deduplicated_text"] == row["text"] for row in (first, clean, original, *others))
-    assert pasted["copied_from"] == [0] and pasted["n_removed_chars"] > 0.4 * len(passage)
+    assert pasted["copied_from"] == [0] and pasted["n_removed_chars"] == len(passage)
     assert pasted["deduplicated_text"].startswith(prose(4, 35)) and pasted["deduplicated_text"].endswith(prose(5, 35))
     assert (copy["deduplicated_text"], copy["copied_from"]) == ("", [3])
     assert doubled["deduplicated_text"] == prose(7, 20) + "\n"
