@@ -108,7 +108,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKEN
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts by kind, a digest of those found by shape, and all spans."""
+    """Each document's secrets: counts by kind, a digest of the whole matches found by shape, and all spans."""
     model = RandomnessModel.train(labelled_samples(Inputs(spark, data_dir)["documents"]))
 
     def of_kind(*kinds: str) -> Column:
@@ -118,7 +118,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
 
     by_shape = ("assign", "access", "hex")
-    return scan_secrets(_documents(spark, data_dir), model).select(
+    return scan_secrets(_documents(spark, data_dir), model, whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in by_shape),
         F.sha2(listed(of_kind(*by_shape)), 256).alias("base_sha256"),

@@ -120,12 +120,14 @@ def scan_secrets(
     min_bits: float = 20.0,
     min_bits_per_char: float = 1.0,
     mask: str = "[SECRET]",
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add to ``docs`` the ``secrets`` in each ``text``, and a ``redacted_text`` with ``mask`` in their place.
 
     Secrets are spans in code points with a ``kind``, ordered by start and then as in ``KINDS``; they may overlap.
 
-    - assign: the value, of six or more characters, given to a name such as ``password`` or ``api_key``.
+    - assign: the value, of six or more characters, given to a name such as ``password`` or ``api_key``. With
+      ``whole_assignments`` the span, and so the mask, starts at that name.
     - access: ``AKIA`` and 16 or more capitals or digits.
     - hex: 24 or more lower-case hexadecimal digits.
     - random: a token of 16 or more characters with a letter, inside none of the others, whose log-likelihood ratio
@@ -146,9 +148,9 @@ def scan_secrets(
         def in_tokens(pattern: str) -> Column:
             return located(pattern, F.exists(tokens, lambda token: token.rlike(pattern)))
 
-        assigned = F.transform(located(_ASSIGNMENT, text.contains(":") | text.contains("=")), _assigned_value)
+        assignments = F.filter(located(_ASSIGNMENT, text.contains(":") | text.contains("=")), _has_long_value)
         by_kind = (
-            F.filter(assigned, lambda it: it.end - it.start >= _SHORTEST_ASSIGNED),
+            assignments if whole_assignments else F.transform(assignments, _assigned_value),
             in_tokens(_ACCESS_KEY),
             in_tokens(_HEX),
             F.filter(located(_TOKEN, F.exists(tokens, looks_random)), lambda it: looks_random(it.value)),
@@ -175,8 +177,16 @@ def _steps(token: Column) -> Column:
     )
 
 
+def _value_length(assignment: Column) -> Column:
+    return F.length(F.regexp_extract(assignment.value, _ASSIGNMENT, 2))
+
+
+def _has_long_value(assignment: Column) -> Column:
+    return _value_length(assignment) >= _SHORTEST_ASSIGNED
+
+
 def _assigned_value(assignment: Column) -> Column:
-    return span(assignment.end - F.length(F.regexp_extract(assignment.value, _ASSIGNMENT, 2)), assignment.end)
+    return span(assignment.end - _value_length(assignment), assignment.end)
 
 
 def _in_order(by_kind: tuple[Column, ...]) -> Column:

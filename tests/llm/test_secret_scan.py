@@ -15,10 +15,10 @@ from tests.support import executed_plan, read_table
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def by_shape(text):
+def by_shape(text, whole_matches=False):
     shapes = ((ASSIGNMENT, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24))
     found = (
-        (match.start(group), rank, match.end(group))
+        (match.start(0 if whole_matches else group), rank, match.end(group))
         for rank, (pattern, group, shortest) in enumerate(shapes)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -43,12 +43,29 @@ def test_shapes_match_python_regular_expressions(spark, model):
 
 def test_the_query_digests_the_spans(spark, corpus_dir, corpus_texts):
     for text, row in zip(corpus_texts, in_order(queries.secret_scan(spark, corpus_dir)), strict=True):
-        spans = [f"{it['kind']}:{it['start']}:{it['end']}" for it in by_shape(text)]
+        spans = [f"{it['kind']}:{it['start']}:{it['end']}" for it in by_shape(text, whole_matches=True)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(spans) <= set(row["spans"].split(","))
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # Made-up credentials.
+    expected = {
+        "🙂 PassWord = 'hunter22'": "assign:2:22",
+        "token=abcde api_key:abcdef": "assign:12:26",
+        f'token = "{"0f" * 12}"': "assign:0:33,hex:9:33",
+        f"secret:AKIA{'Q7' * 8}": "assign:0:27,access:7:27",
+        f"{'0f' * 12}apikey=abcdef": "hex:0:25,assign:24:37",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    for spans, row in zip(expected.values(), in_order(queries.secret_scan(spark, str(tmp_path))), strict=True):
+        assert ",".join(it for it in row["spans"].split(",") if not it.startswith("random")) == spans
+        assert row["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in KINDS[:3]] == [spans.count(kind) for kind in KINDS[:3]]
+
+
 def test_the_models_tell_held_out_random_strings_from_identifiers(spark, model, sample_dir):
     draw = random.Random(1)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")] + ["0123456789ABCDEF"]
