@@ -102,11 +102,18 @@ def with_sort_position(rows: DataFrame, order: Sequence[Column], name: str) -> D
     """Sort all rows and number them from 1, in a first column ``name``. Ties are in no particular order.
 
     The input partition and a hash of the row join the sort key. That lets the range partitioner cut through a
-    run of equal keys, even of equal rows, and sends a row to the same place if its task is run again. The
-    sorted rows are checkpointed, because both passes over them must see the same partitions.
+    run of equal keys, even of equal rows, and sends a row to the same place if its task is run again.
     """
     in_order = rows.withColumn("_id", F.xxhash64(F.spark_partition_id(), *rows.columns)).orderBy(*order, "_id")
-    numbered = checkpointed(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    return with_position(in_order.drop("_id"), name)
+
+
+def with_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 as they lie, in a first column ``name``, without shuffling them.
+
+    The rows are checkpointed, because both passes over them must see the same partitions.
+    """
+    numbered = checkpointed(rows.withColumn("_id", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_part", F.shiftright("_id", _ROW_ID_BITS))
     rows_before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
     # One row per shuffle partition, whatever the size of the table.

@@ -1,7 +1,8 @@
 """The Python that runs inside tasks for what Spark's file reader cannot do.
 
 That reader does not see empty files or names that start with ``_`` or ``.``, holds a whole listing in one process,
-fails the job on one broken gzip file, and cannot split a long JSON array. Ordinary files are never opened here.
+fails the job on one broken gzip file, and cannot split a long JSON array.
+Ordinary files are opened here only when there are too many for such a listing.
 """
 
 import codecs

@@ -59,7 +59,7 @@ def read_lines(files: DataFrame) -> DataFrame:
 def _pieces(files: DataFrame, cut: file_tasks.Cutter) -> DataFrame:
     """The ``text`` of each short file, and of each piece of a long one with the number of items ``before`` it.
 
-    Only files that are compressed or long, or that Spark could not read, pass through Python.
+    Only files that are compressed or long, or that come without their content, pass through Python.
     """
     if "is_plain" in files.columns:
         is_plain = F.col("is_plain")

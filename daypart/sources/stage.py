@@ -1,7 +1,7 @@
 """Stages: the places where log files wait to be loaded. Files are named by their path within the stage."""
 
 import copy
-import itertools
+import math
 import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
@@ -16,7 +16,8 @@ from pyspark.sql.types import BooleanType, StructType
 
 from daypart import schemas
 from daypart.operators.frames import broadcast_if_small, no_rows
-from daypart.session import checkpointed, session_with
+from daypart.operators.ordered import with_position
+from daypart.session import checkpointed, session_with, work_folder
 from daypart.sources import file_tasks
 from daypart.sources.folders import FileSystem, literal_glob
 
@@ -27,9 +28,16 @@ _FETCHED = StructType([*schemas.STAGE_FILES, *schemas.schema_of(is_plain=Boolean
 # Paths that Spark's reader neither hides nor misreads.
 _ORDINARY_PATH = re.compile(r"(?!.*\._COPYING_)(?:[A-Za-z0-9][\w.=-]*+/?)+", re.ASCII)
 
-# So many paths are handed to Spark's reader at a time. A load stores each such batch by itself.
+# A load stores so many files at a time.
 _FILES_PER_BATCH = 100_000
 
+# Spark's reader gathers the name and status of every file in one process, so it is given no more than these.
+_MOST_FILES_BY_NAME = 1000
+
+# What a task reads on average. Opening a file counts as some bytes too.
+_BYTES_PER_TASK = 128 << 20
+_OPEN_COST_BYTES = 32 << 10
+
 # A listing task hands back the folders it has not opened once it has seen this many entries.
 _ENTRIES_PER_TASK = 50_000
 
@@ -98,9 +106,10 @@ class ArchivedStage(Stage):
 
 
 class FolderStage(Stage):
-    """A stage folder on a shared file system or object store. Tasks list it, and Spark's reader reads it.
+    """A stage folder on a shared file system or object store. Tasks list it and read it.
 
-    A file that is long, empty or oddly named comes without ``content``, but with the ``root`` to stream it from.
+    A few files are read by Spark's reader. Of many, not even the names are collected: they come without ``content``,
+    but with the ``root`` to stream it from. So does any file that is long, empty or oddly named.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
@@ -122,16 +131,36 @@ class FolderStage(Stage):
             folders = folders.repartition(min(folders.count(), 4 * self.spark.sparkContext.defaultParallelism))
 
     def files(self, choose: Chooser = _every_file) -> DataFrame:
-        return reduce(DataFrame.union, self.batches(choose), no_rows(self.spark, _FETCHED))
+        return self._fetched(self._chosen(choose))
 
     def batches(self, choose: Chooser = _every_file) -> Iterator[DataFrame]:
-        chosen = choose(self.listing()).select("file_path", "size_bytes", F.unix_micros("modified_at"))
-        listed = chosen.toLocalIterator()
-        while files := list(itertools.islice(listed, _FILES_PER_BATCH)):
-            yield reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), self._fetched(files))
-
-    def _fetched(self, files: list[Row]) -> Iterator[DataFrame]:
-        yield no_rows(self.spark, _FETCHED)
+        """The names of a backlog are stored by batch, so that no batch reads those of the others."""
+        chosen = self._chosen(choose)
+        batch_count = math.ceil(chosen.count() / _FILES_PER_BATCH)
+        if batch_count == 1:
+            yield self._fetched(chosen)
+        elif batch_count:
+            folder, batch = work_folder(self.spark, "backlog"), F.floor((F.col("position") - 1) / _FILES_PER_BATCH)
+            numbered = with_position(chosen, "position")
+            numbered.select(*chosen.columns, batch.alias("batch")).write.parquet(folder, partitionBy="batch")
+            for n in range(batch_count):
+                yield self._fetched(self.spark.read.schema(chosen.schema).parquet(literal_glob(f"{folder}/batch={n}")))
+
+    def _chosen(self, choose: Chooser) -> DataFrame:
+        listed = self.listing()
+        chosen = choose(listed)
+        return listed if chosen is listed else checkpointed(chosen.select(listed.columns))
+
+    def _fetched(self, listed: DataFrame) -> DataFrame:
+        count, cost = listed.agg(F.count("*"), F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
+        if count <= _MOST_FILES_BY_NAME:
+            parts = self._read_by_name(listed.select("file_path", "size_bytes", F.unix_micros("modified_at")).collect())
+        else:
+            tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(cost / _BYTES_PER_TASK))
+            parts = [self._unopened(listed.repartition(min(tasks, count)))]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, no_rows(self.spark, _FETCHED))
+
+    def _read_by_name(self, files: list[Row]) -> Iterator[DataFrame]:
         ordinary, others = defaultdict(list), []
         for path, size_bytes, micros in files:
             if 0 < size_bytes <= file_tasks.PIECE_BYTES and _ORDINARY_PATH.fullmatch(path):
@@ -147,16 +176,15 @@ class FolderStage(Stage):
                 F.lit(is_plain).alias("is_plain"),
             )
         if others:
-            yield self.spark.createDataFrame(pa.Table.from_pylist(others)).select(
-                "file_path",
-                F.timestamp_micros("micros").alias("modified_at"),
-                F.lit(False).alias("is_plain"),
-                F.lit(self.root).alias("root"),
-            )
+            listed = self.spark.createDataFrame(pa.Table.from_pylist(others))
+            yield self._unopened(listed.withColumn("modified_at", F.timestamp_micros("micros")))
+
+    def _unopened(self, listed: DataFrame) -> DataFrame:
+        return listed.select("file_path", "modified_at", F.lit(False).alias("is_plain"), F.lit(self.root).alias("root"))
 
     @cached_property
     def _reading_session(self) -> SparkSession:
         """By default Spark runs one task per file to look up its size, and gives a task only 32 small files."""
         tasks = str(self.spark.sparkContext.defaultParallelism)
         lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        return session_with(self.spark, lookups | {"spark.sql.files.openCostInBytes": "32k"})
+        return session_with(self.spark, lookups | {"spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES)})

@@ -110,6 +110,16 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def result_bytes(spark, action):
+    """How many bytes the tasks of ``action`` return as their results."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).resultSize() for stage in stages)
+
+
 def put_file(stage, name, content, modified_at=None):
     """Write a staged file. Anything but bytes is written as JSON."""
     path = Path(stage) / name

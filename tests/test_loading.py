@@ -19,7 +19,7 @@ from daypart.sources.table import Table
 from daypart.sources.upkeep import compact
 from daypart.streaming.pipe import Pipe
 from tests import brute_force
-from tests.support import assert_rows, bag, dicts, frame, instant, put_file, read_table, record
+from tests.support import assert_rows, bag, dicts, frame, instant, put_file, read_table, record, result_bytes
 
 
 @pytest.fixture
@@ -101,6 +101,31 @@ def test_emptying_a_table_makes_its_files_loadable_again(spark, folder, stage, t
     assert logins(landing) == ["ada"]
 
 
+def test_a_rebuild_collects_no_more_for_more_files(spark, folder, stage, loader):
+    collected = []
+    for count in (1500, 4500):
+        for n in range(count):
+            put_file(folder, f"live/{n}.json", [record(str(n))])
+        collected.append(result_bytes(spark, lambda: reload_landing(loader.table, stage)))
+        assert logins(loader.table) == sorted(map(str, range(count)))
+    assert collected[1] - collected[0] < 30_000
+
+
+def test_a_backlog_opened_by_tasks_lands_every_file_once_in_full_batches(odd_dir, folder, stage, loader, monkeypatch):
+    files = [file for file in read_table(odd_dir, "stage_files") if file["file_path"].startswith("live/")]
+    for file in files:
+        put_file(folder, file["file_path"], file["content"], file["modified_at"])
+    per_batch = len(files) // 3 + 1
+    monkeypatch.setattr("daypart.sources.stage._MOST_FILES_BY_NAME", 0)
+    monkeypatch.setattr("daypart.sources.stage._FILES_PER_BATCH", per_batch)
+    assert [batch.count() for batch in stage.batches()] == [per_batch, per_batch, len(files) - 2 * per_batch]
+    loader.load(stage)
+    assert loader.load(stage) == LoadReport()
+    assert_rows(loader.table.read().drop("load_ltz"), brute_force.typed_records(files, "live/"))
+    verdicts = [(file["file_path"], brute_force.parse(file["file_path"], file["content"])[0]) for file in files]
+    assert_rows(loader.history.entries().select("log_file_name", "verdict"), verdicts)
+
+
 def test_a_backlog_that_is_stopped_goes_on_after_its_last_batch_and_caches_nothing(
     spark, folder, stage, loader, monkeypatch
 ):
