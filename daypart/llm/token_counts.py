@@ -100,11 +100,12 @@ class PrefixModel:
 
         counts = arrays.bounds_of(self._changes(data, offsets[cuts]))[offsets]
         # A prefix is split differently from the whole text where it ends in a run of blanks or inside a contraction.
+        # Contractions come first, since they build on the count of blanks that a word follows.
+        counts[half_contractions + 2] = counts[half_contractions] + 2
         sizes = offsets[blank_ends] - offsets[blank_starts]
         run_bounds = arrays.bounds_of(sizes)
         in_runs = self._changes(data[arrays.ranges(offsets[blank_starts], sizes)], run_bounds)
         counts[blank_ends] = counts[blank_starts] + np.diff(arrays.bounds_of(in_runs)[run_bounds])
-        counts[half_contractions + 2] = counts[half_contractions] + 2
 
         changes = np.diff(counts)
         # A special token is ordinary text until its last character makes it one token.

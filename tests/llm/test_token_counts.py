@@ -4,7 +4,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,6 +41,7 @@ def prefix_counts(library, text):
 
 @settings(max_examples=600, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=20), max_size=4))
+@example(texts=["\n\n're"])
 def test_every_prefix_has_the_count_of_encoding_it_alone(library, model, texts):
     for text, table in zip(texts, model.tables(pa.array(texts, pa.string())).to_pylist(), strict=True):
         assert [0, *np.frombuffer(table, np.int8).cumsum()] == prefix_counts(library, text)
