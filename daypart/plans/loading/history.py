@@ -12,6 +12,9 @@ from daypart.sources.table import LOAD_ENTRY, Table
 # The history of a larger table is thinned out to the staged names before it is shuffled.
 _LARGE_BYTES = 64 << 20
 
+# That collects a hash of every staged name, which pays only if the history has this many entries for each.
+_ENTRIES_PER_STAGED_FILE = 4
+
 
 class LoadHistory:
     """A load stores its entries in the same write as its rows, so neither is ever seen without the other.
@@ -41,7 +44,9 @@ class LoadHistory:
             return files
         seen = entries.withColumnRenamed("log_file_name", "file_path").where(F.col("file_path").startswith(prefix))
         if self._table.size_bytes > _LARGE_BYTES:
-            seen = narrowed_to(seen, files, files.count(), ["file_path"])
+            staged = files.count()
+            if entries.count() >= _ENTRIES_PER_STAGED_FILE * staged:
+                seen = narrowed_to(seen, files, staged, ["file_path"])
         # File systems report modification times with different precision; all have milliseconds.
         written = F.unix_millis("modified_at")
         rejected_copy = F.when(F.col("verdict") != OK, written).alias("_rejected_copy")

@@ -116,7 +116,8 @@ def result_bytes(spark, action):
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
+    # A long session forgets skipped stages, which ran no task.
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
     return sum(context.statusStore().lastStageAttempt(stage).resultSize() for stage in stages)
 
 

@@ -19,7 +19,18 @@ from daypart.sources.table import Table
 from daypart.sources.upkeep import compact
 from daypart.streaming.pipe import Pipe
 from tests import brute_force
-from tests.support import assert_rows, bag, dicts, frame, instant, put_file, read_table, record, result_bytes
+from tests.support import (
+    assert_rows,
+    bag,
+    dicts,
+    executed_plan,
+    frame,
+    instant,
+    put_file,
+    read_table,
+    record,
+    result_bytes,
+)
 
 
 @pytest.fixture
@@ -216,6 +227,28 @@ def test_files_that_arrive_during_a_pause_load_once_however_old(folder, stage, l
     assert logins(loader.table) == ["ada", "bo"]
 
 
+def test_a_resumed_pipe_collects_no_more_for_more_files(folder, stage, loader, monkeypatch):
+    monkeypatch.setattr("daypart.plans.loading.history._LARGE_BYTES", 0)
+    collected = []
+    for arrivals in (range(1), range(1, 1500), range(1500, 9000)):
+        for n in arrivals:
+            put_file(folder, f"live/{n}.json", [record(str(n))])
+        collected.append(result_bytes(stage.spark, Pipe(stage, loader).run_once))
+    assert logins(loader.table) == sorted(map(str, range(9000)))
+    assert collected[2] - collected[1] < 75_000
+
+
+@pytest.mark.parametrize(("old_files", "is_thinned"), [(2, False), (50, True)])
+def test_only_a_history_far_longer_than_the_listing_is_thinned_out(spark, loader, monkeypatch, old_files, is_thinned):
+    monkeypatch.setattr("daypart.plans.loading.history._LARGE_BYTES", -1)
+    then = instant("2024-12-01")
+    loader.history.adopt(frame(spark, schemas.FILE_LOADS, [(n, f"{n}.json", then, 0) for n in range(old_files)]))
+    listed = frame(spark, "file_path string, modified_at timestamp", [("1.json", then), ("new.json", then)])
+    unseen = loader.history.unseen(listed)
+    assert_rows(unseen, [("new.json", then)])
+    assert ("BroadcastExchange" in executed_plan(unseen)) == is_thinned
+
+
 def test_a_run_on_demand_finds_hidden_and_empty_files(folder, stage, loader):
     put_file(folder, "live/_a.json", [record("ada")])
     put_file(folder, "live/empty.json", b"")
