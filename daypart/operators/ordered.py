recover_unlocated_events: shuffle located events as narrow rows

Symptom: The query shuffled about eight times the bytes it read, to return under a tenth of the events.
Evidence: On 2.4 million events, 226 of 251 MB were written for the per-login window, where every located event carried all its columns, its place as four texts and two more copies of its time.
Fix: A located event now travels as login, time and place number. Places are numbered in sort order, so ties fall as before, and are joined back to the unlocated events alone; their list is broadcast only if measured to be under the limit. with_running_totals can derive an amount after its shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 959 -> 645 s, shuffle 3.56 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.80 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 740 -> 370 MB; at 6 GB of input CPU 3642 -> 3247 s, shuffle 21.54 -> 10.96 GB, spill 16.72 -> 16.39 GB, read 6.59 -> 6.52 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 1313 -> 873 MB; with hot keys, at 1 GB of input CPU 1000 -> 726 s, shuffle 4.07 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.78 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 774 -> 370 MB.

@@ -54,26 +54,32 @@ def with_running_totals(
     order: str,
     slice_id: Column,
     totals: Mapping[str, str],
-    combine: Callable[[str], Column] = F.sum,
+    combine: Callable[[Column | str], Column] = F.sum,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add, for each ``total: amount`` of ``totals``, the sum of ``amount`` up to the row and those tied with it.
 
     ``order`` must not be null. ``combine`` may be another aggregate that applies to its own results, such as ``min``.
+    ``derived`` defines amounts that follow from the rows' own columns. They are added only after the shuffle.
     """
-    amounts = list(totals.values())
+    amounts, derived = list(totals.values()), derived or {}
     sliced = rows.withColumn("_slice", slice_id)
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
         sliced.groupBy(*by, "_slice")
-        .agg(*(combine(amount).alias(amount) for amount in amounts))
+        .agg(*(combine(derived.get(amount, amount)).alias(amount) for amount in amounts))
         .withColumns({amount: combine(amount).over(earlier_slices) for amount in amounts})
     )
     # What earlier slices add up to enters each slice as one more row, whose null order sorts first.
+    entries, is_given = sliced.unionByName(brought_forward, allowMissingColumns=True), F.col(order).isNotNull()
+    if derived:
+        entries = entries.repartition(*by, "_slice").withColumns(
+            {amount: F.when(is_given, value).otherwise(F.col(amount)) for amount, value in derived.items()}
+        )
     so_far = Window.partitionBy(*by, "_slice").orderBy(order)
     return (
-        sliced.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumns({total: combine(amount).over(so_far) for total, amount in totals.items()})
-        .where(F.col(order).isNotNull())
+        entries.withColumns({total: combine(amount).over(so_far) for total, amount in totals.items()})
+        .where(is_given)
         .drop("_slice")
     )
 

@@ -4,43 +4,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypart.functions.clock import is_known_zone, local_time, time_slice
-from daypart.operators.frames import all_present, nulls_last
+from daypart.operators.frames import all_present, broadcast_if_small, nulls_last
 from daypart.operators.intervals import flatten
-from daypart.operators.ordered import SLICE_SECONDS, with_running_totals
+from daypart.operators.ordered import SLICE_SECONDS, with_running_totals, with_sort_position
 from daypart.operators.range_join import RangeIndex
 from daypart.operators.salting import Salt, sample_of
 from daypart.plans.enrichment.time_of_day import with_time_of_day
 from daypart.plans.geo.lookup import PLACE, STORED_PLACE, address_sampler, held_addresses, with_ip_number
 from daypart.session import checkpointed
 
+_LOGIN_AND_TIME = ("user_login", "datetime_iso8601")
+
 
 def recover_unlocated(events: DataFrame, ranges: DataFrame, time_of_day: DataFrame) -> DataFrame:
     """The events with a login and a time that no range with a known zone holds, each with a borrowed place.
 
     It is that of the login's latest located event at or before them, at ``sighted_utc``; of several, the smallest.
     Without one, the place and the local time are null. Events are never paired: one ordered pass carries each
-    sighting forward, and a busy login's pass is cut into slices.
+    sighting forward, and a busy login's pass is cut into slices. A located event enters that pass as its login,
+    its time and the number of its place, and nothing else.
     """
     zoned = held_addresses(ranges.where(is_known_zone("timezone")), F.struct(*nulls_last(PLACE)).alias("_place"))
-    index = RangeIndex(checkpointed(flatten(zoned, "_place")))
-    timed, time = events.where(all_present(["user_login", "datetime_iso8601"])), F.col("datetime_iso8601")
+    # Places are numbered in their own order, so the smallest number stands for the smallest place.
+    places = broadcast_if_small(with_sort_position(zoned.select("_place").distinct(), [F.col("_place")], "_place_no"))
+    index = RangeIndex(checkpointed(flatten(zoned.join(places, "_place"), "_place_no")))
+    timed, time = events.where(all_present(_LOGIN_AND_TIME)), F.col("datetime_iso8601")
     placed = index.join(with_ip_number(timed), "_ip", "left", lambda: with_ip_number(address_sampler(timed)()))
 
+    is_unlocated = F.col("_place_no").isNull()
+    details = (F.when(is_unlocated, F.col(name)).alias(name) for name in events.columns if name not in _LOGIN_AND_TIME)
     age = F.expr("TIMESTAMP_NTZ '1970-01-01'") - time
-    sighting = F.when(F.col("low").isNotNull(), F.struct(age, time.alias("sighted_utc"), "_place"))
+    sighting = F.when(~is_unlocated, F.struct(age, time.alias("sighted_utc"), "_place_no"))
     is_hot = Salt(sample_of(timed.select("user_login")), F.xxhash64("user_login")).is_hot(F.xxhash64("user_login"))
     carried = with_running_totals(
-        placed.select(*events.columns, sighting.alias("_sighting")),
+        placed.select(*_LOGIN_AND_TIME, "_place_no", *details),
         ["user_login"],
         "datetime_iso8601",
         F.when(is_hot, time_slice(time, SLICE_SECONDS)).otherwise(0),
         {"_source": "_sighting"},
         F.min,
+        derived={"_sighting": sighting},
     )
-    place = (F.col(f"_source._place.{ours}").alias(theirs) for ours, theirs in zip(PLACE, STORED_PLACE, strict=True))
+    place = (F.col(f"_place.{ours}").alias(theirs) for ours, theirs in zip(PLACE, STORED_PLACE, strict=True))
     recovered = (
-        carried.where(F.col("_sighting").isNull())
-        .select(*events.columns, "_source.sighted_utc", *place)
+        carried.where(is_unlocated)
+        .select(*events.columns, "_source.sighted_utc", "_source._place_no")
+        .join(places, "_place_no", "left")
+        .select(*events.columns, "sighted_utc", *place)
         .withColumn("game_event_ltz", local_time(time, "gamer_ltz_name"))
         .withColumn("dow_name", F.dayname("game_event_ltz"))
     )

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections import Counter
+from collections import Counter, namedtuple
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -22,6 +22,8 @@ from daypart.sources.inputs import SCHEMAS
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+Exchange = namedtuple("Exchange", "columns rows raw_bytes")
+
 
 def at(text):
     """A wall-clock time."""
@@ -110,6 +112,21 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def exchanges(rows, kind="Exchange"):
+    """What went through each shuffle, or each ``BroadcastExchange``, of the plan as it finally ran."""
+    rows.collect()
+    found, waiting = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == kind:
+            metrics = ("shuffleRecordsWritten" if kind == "Exchange" else "numOutputRows", "dataSize")
+            found.append(Exchange(list(node.schema().names()), *(node.longMetric(name).value() for name in metrics)))
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return found
+
+
 def result_bytes(spark, action):
     """How many bytes the tasks of ``action`` return as their results."""
     context = spark.sparkContext._jsc.sc()

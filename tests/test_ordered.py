@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daypart.operators.ordered import count_sum_median, with_next, with_running_totals, with_sort_position
-from tests.support import NO_COALESCING, assert_rows, dicts, executed_plan, frame, settings
+from tests.support import NO_COALESCING, assert_rows, dicts, exchanges, executed_plan, frame, settings
 
 
 @pytest.fixture
@@ -40,6 +40,16 @@ def test_running_totals_carry_across_slices(spark, groups, slice_width):
     assert_rows(result, [(*row, sum(r[2] for r in rows if r[0] == row[0] and r[1] <= row[1])) for row in rows])
 
 
+def test_a_derived_amount_is_totalled_without_being_shuffled(spark, groups):
+    rows = frame(spark, "key string, at int", [(key, at) for key, ats in groups.items() for at in ats])
+    result = with_running_totals(rows, ["key"], "at", F.shiftright("at", 6), {"n": "one"}, derived={"one": F.lit(1)})
+    assert_rows(result, [(key, at, 1, n) for key, ats in groups.items() for n, at in enumerate(ats, start=1)])
+
+    padded = {"text": F.lpad("at", 1000, " ")}
+    result = with_running_totals(rows, ["key"], "at", F.shiftright("at", 9), {"most": "text"}, F.max, padded)
+    assert sum(shuffle.raw_bytes for shuffle in exchanges(result)) < 100 * rows.count()
+
+
 def test_median_is_exact(spark):
     values = {"odd": [5, 1, 9], "even": [1, 2, 900_000, 900_001], "tied": [4, 4, 4, 8], None: [-3]}
     rows = frame(spark, "key string, value long", [(key, v) for key, vs in values.items() for v in vs])
