recover_unlocated_events: connect slices only for busy logins

Symptom: Every event was located twice, and every login went through two extra shuffles to connect its time slices.
Evidence: On 2.4 million events that branch sorted all rows, took 6 CPU seconds and shuffled 6.6 MB, although only busy logins have more than one slice.
Fix: with_running_totals is told which groups are hot and brings totals forward for those alone. The filter runs before addresses are parsed. Other callers slice every group, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 959 -> 645 s, shuffle 3.56 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.80 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 740 -> 370 MB; at 6 GB of input CPU 3642 -> 3247 s, shuffle 21.54 -> 10.96 GB, spill 16.72 -> 16.39 GB, read 6.59 -> 6.52 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 1313 -> 873 MB; with hot keys, at 1 GB of input CPU 1000 -> 726 s, shuffle 4.07 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.78 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 774 -> 370 MB.

@@ -56,17 +56,20 @@ def with_running_totals(
     totals: Mapping[str, str],
     combine: Callable[[Column | str], Column] = F.sum,
     derived: Mapping[str, Column] | None = None,
+    is_hot: Column | bool = True,
 ) -> DataFrame:
     """Add, for each ``total: amount`` of ``totals``, the sum of ``amount`` up to the row and those tied with it.
 
     ``order`` must not be null. ``combine`` may be another aggregate that applies to its own results, such as ``min``.
     ``derived`` defines amounts that follow from the rows' own columns. They are added only after the shuffle.
+    Only the groups that meet ``is_hot``, a test of ``by``, are sliced; the others have nothing to bring forward.
     """
     amounts, derived = list(totals.values()), derived or {}
-    sliced = rows.withColumn("_slice", slice_id)
+    sliced = rows.withColumn("_slice", F.when(F.lit(is_hot), slice_id))
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
-        sliced.groupBy(*by, "_slice")
+        sliced.where(F.lit(is_hot))
+        .groupBy(*by, "_slice")
         .agg(*(combine(derived.get(amount, amount)).alias(amount) for amount in amounts))
         .withColumns({amount: combine(amount).over(earlier_slices) for amount in amounts})
     )

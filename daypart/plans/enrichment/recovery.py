@@ -40,10 +40,11 @@ def recover_unlocated(events: DataFrame, ranges: DataFrame, time_of_day: DataFra
         placed.select(*_LOGIN_AND_TIME, "_place_no", *details),
         ["user_login"],
         "datetime_iso8601",
-        F.when(is_hot, time_slice(time, SLICE_SECONDS)).otherwise(0),
+        time_slice(time, SLICE_SECONDS),
         {"_source": "_sighting"},
         F.min,
         derived={"_sighting": sighting},
+        is_hot=is_hot,
     )
     place = (F.col(f"_place.{ours}").alias(theirs) for ours, theirs in zip(PLACE, STORED_PLACE, strict=True))
     recovered = (

@@ -40,6 +40,14 @@ def test_running_totals_carry_across_slices(spark, groups, slice_width):
     assert_rows(result, [(*row, sum(r[2] for r in rows if r[0] == row[0] and r[1] <= row[1])) for row in rows])
 
 
+def test_running_totals_do_not_depend_on_which_groups_are_sliced(spark, groups):
+    rows = frame(spark, "key string, at int, one int", [(key, at, 1) for key, ats in groups.items() for at in ats])
+    expected = [(key, at, 1, n) for key, ats in groups.items() for n, at in enumerate(ats, start=1)]
+    for is_hot in (F.col("key") == "hot", F.col("key").isNull(), False):
+        result = with_running_totals(rows, ["key"], "at", F.shiftright("at", 6), {"n": "one"}, is_hot=is_hot)
+        assert_rows(result, expected)
+
+
 def test_a_derived_amount_is_totalled_without_being_shuffled(spark, groups):
     rows = frame(spark, "key string, at int", [(key, at) for key, ats in groups.items() for at in ats])
     result = with_running_totals(rows, ["key"], "at", F.shiftright("at", 6), {"n": "one"}, derived={"one": F.lit(1)})

@@ -69,6 +69,15 @@ def test_the_texts_of_located_events_and_their_places_are_not_shuffled(spark, tm
     assert 0 < shuffled_bytes("x") == shuffled_bytes("x" * 1000)
 
 
+@pytest.mark.parametrize("busy_events", [0, 8000])
+def test_ordinary_logins_are_shuffled_once(spark, tmp_path, busy_events):
+    events = [landed(f"moth{n}", address=address) for n in range(500) for address in ("10.0.0.1", None)]
+    events += [landed("guest")] * busy_events
+    data_dir = write_tables(tmp_path, landed_logs=events, ip_locations=[network(10, "Alta")])
+    shuffled_rows = sum(shuffle.rows for shuffle in exchanges(recover_unlocated_events(spark, data_dir)))
+    assert len(events) <= shuffled_rows < len(events) + 10
+
+
 @pytest.mark.usefixtures("either_join")
 def test_a_busy_login_keeps_its_place_across_slices(spark, tmp_path):
     addresses = [f"{10 + n % 3}.0.0.1" if n % 47 == 20 else None for n in range(8000)]
