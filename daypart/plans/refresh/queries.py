@@ -79,8 +79,9 @@ def merge_insert_missing(spark: SparkSession, data_dir: str, runs: int = 2) -> D
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day, without writing, what a merge of the landing table would do."""
     inputs = Inputs(spark, data_dir)
-    source = Enricher.from_inputs(inputs).enrich(inputs.spread("landed_logs"))
-    return trials.preview_merge(source, inputs["logs_enhanced"])
+    landed = inputs.spread("landed_logs")
+    source = Enricher.from_inputs(inputs).enrich(landed)
+    return trials.preview_merge(source, trials.on_days_of(inputs["logs_enhanced"], landed))
 
 
 def key_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:

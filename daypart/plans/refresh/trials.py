@@ -47,6 +47,17 @@ def preview_merge(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def on_days_of(target: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored rows from the days on which any of the logged ``events`` happened. No others can match one."""
+
+    def day_number(time: str) -> Column:
+        return F.unix_date(F.col(time).cast("date"))
+
+    # One row per calendar day, however many events there are. Numbers make a smaller hash table than dates.
+    days = events.select(day_number("datetime_iso8601").alias("_day")).distinct()
+    return target.join(F.broadcast(days), day_number("game_event_utc") == F.col("_day"), "left_semi")
+
+
 def insert_json_record(raw: Table, json_text: str) -> None:
     """Append one record to a raw table. Text that is not exactly one standard JSON value is refused."""
     text = F.lit(json_text)
