@@ -24,10 +24,13 @@ def preview_merge(source: DataFrame, target: DataFrame) -> DataFrame:
     keys = source.select(*MERGE_KEY, F.lit(True).alias("is_source")).union(
         target.where(all_present(MERGE_KEY)).select(*MERGE_KEY, F.lit(False))
     )
-    per_key = keys.groupBy(*MERGE_KEY).agg(
+    # The names are only compared, and one text shuffles in fewer bytes than two. The length keeps different pairs
+    # apart, and the text is null if either name is.
+    names = F.concat(F.octet_length("game_event_name"), F.lit(":"), "game_event_name", "gamer_name")
+    per_key = keys.groupBy("game_event_utc", names.alias("names")).agg(
         F.count_if("is_source").alias("arriving"), F.count_if(~F.col("is_source")).alias("stored")
     )
-    arriving, stored, complete = F.col("arriving"), F.col("stored"), all_present(MERGE_KEY)
+    arriving, stored, complete = F.col("arriving"), F.col("stored"), all_present(["game_event_utc", "names"])
     is_new = complete & (stored == 0)
 
     def arriving_if(condition: Column) -> Column:

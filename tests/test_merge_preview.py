@@ -42,6 +42,14 @@ def test_nulls_copies_and_the_ends_of_a_day(preview):
     )
 
 
+def test_names_that_read_alike_when_joined_are_different_keys(preview):
+    texts = ["", "1:a:1", "1" * 12, "\u661f\0:"]
+    pairs = [(text[:cut], text[cut:]) for text in texts for cut in range(len(text) + 1)]
+    source = [landed(login, event=event) for event, login in pairs]
+    target = [stored(login, event=event) for event, login in pairs[::2]]
+    assert_rows(preview(source, target), [(date(2024, 12, 1), 24, 0, 12, 12, 0, 12)])
+
+
 def test_an_empty_source_has_no_days(preview):
     assert_rows(preview([], [stored("moth")]), [])
 
@@ -51,3 +59,10 @@ def test_stored_rows_of_other_days_are_not_shuffled(preview):
     result = preview(source, [stored("moth"), *(stored(f"otter{n}", "2024-06-01") for n in range(500))])
     assert max(shuffle.rows for shuffle in exchanges(result)) == len(source) + 1
     assert [sent.rows for sent in exchanges(result, "BroadcastExchange") if sent.columns == ["_day"]] == [2]
+
+
+def test_copies_and_incomplete_keys_collapse_before_the_shuffle(preview):
+    source = [landed("guest")] * 500 + [landed(f"otter{n}", event=None) for n in range(500)]
+    result = preview(source, [stored("guest")] * 300)
+    assert_rows(result, [(date(2024, 12, 1), 1000, 500, 500, 0, 0, 300)])
+    assert max(shuffle.rows for shuffle in exchanges(result)) == 3
