recover_unlocated_events: number the ranges' places once

Symptom: Flattening the address ranges took more memory per task once places were numbered.
Evidence: flatten reads its input more than once. Each pass scanned the ranges and joined the places again, and its first sort shared a task with that join's hash table, peaking at 36 MB.
Fix: The numbered ranges, three numbers a row, are checkpointed before they are flattened.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 959 -> 645 s, shuffle 3.56 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.80 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 740 -> 370 MB; at 6 GB of input CPU 3642 -> 3247 s, shuffle 21.54 -> 10.96 GB, spill 16.72 -> 16.39 GB, read 6.59 -> 6.52 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 1313 -> 873 MB; with hot keys, at 1 GB of input CPU 1000 -> 726 s, shuffle 4.07 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.78 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 774 -> 370 MB.

@@ -27,7 +27,8 @@ def recover_unlocated(events: DataFrame, ranges: DataFrame, time_of_day: DataFra
     zoned = held_addresses(ranges.where(is_known_zone("timezone")), F.struct(*nulls_last(PLACE)).alias("_place"))
     # Places are numbered in their own order, so the smallest number stands for the smallest place.
     places = broadcast_if_small(with_sort_position(zoned.select("_place").distinct(), [F.col("_place")], "_place_no"))
-    index = RangeIndex(checkpointed(flatten(zoned.join(places, "_place"), "_place_no")))
+    numbered = checkpointed(zoned.join(places, "_place").drop("_place"))
+    index = RangeIndex(checkpointed(flatten(numbered, "_place_no")))
     timed, time = events.where(all_present(_LOGIN_AND_TIME)), F.col("datetime_iso8601")
     placed = index.join(with_ip_number(timed), "_ip", "left", lambda: with_ip_number(address_sampler(timed)()))
 
